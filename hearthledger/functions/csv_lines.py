@@ -1,12 +1,12 @@
 """Strict checks of raw CSV lines, as Spark string expressions.
 
 Spark's CSV reader repairs stray quotes, pads short lines and knows one null token. Survey files
-need the opposite: a line either fits its layout exactly or is set aside with the reason. One
-pattern per layout decides that in a single pass, and only rejected lines are examined further.
+need the opposite: a line either fits its layout exactly or is set aside with the reason. A
+pattern built from the layout decides that, and only rejected lines are examined field by field.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -67,11 +67,22 @@ NUMBER_PATTERNS = {
 }
 DATA_TYPES = ("string", *NUMBER_PATTERNS)
 
+# How nearly all numbers are written: unquoted, unsigned and too short to be out of range.
+USUAL_NUMBERS = {
+    "int": r" *+\d{1,9}+(?:\.0)?+ *+",
+    "bigint": r" *+\d{1,18}+(?:\.0)?+ *+",
+    "double": r" *+\d{1,18}+(?:\.\d++)?+ *+",
+}
+
+# Spark generates one method for a projection. With more casts than this it grows past the size
+# that the JVM compiles, and runs several times slower than the same casts inside a lambda.
+COMPILED_COLUMNS = 28
+
 
 class LineSyntax:
     """Expressions over the `line_text` of files in one format, and over the `fields` of a line.
 
-    Every repetition is possessive, so that no line, however long, makes a pattern backtrack.
+    Each field is matched atomically, so the time for a line grows only with its length.
     """
 
     def __init__(self, csv_format: CsvFormat) -> None:
@@ -88,10 +99,18 @@ class LineSyntax:
         return F.expr("ltrim(line_text) = ''")
 
     def fits(self, layout: Layout) -> Column:
-        """Whether a line has the layout's width, its required values and its types."""
+        """Whether a line has the layout's width, its required values and its types.
+
+        A cheap pattern accepts the usual lines; the others are left to the complete one.
+        """
+        complete = {name: self._maybe_quoted(number) for name, number in NUMBER_PATTERNS.items()}
         ends = [self._delimiter] * (len(layout) - 1) + [r"\z"]
-        cells = (f"(?>{self._cell(field, end)})" for field, end in zip(layout, ends))
-        return F.rlike("line_text", F.lit(r"\A" + "".join(cells)))
+
+        def matches(numbers: Mapping[str, str]) -> Column:
+            cells = (self._cell(field, numbers, end) for field, end in zip(layout, ends))
+            return F.rlike("line_text", F.lit(r"\A" + "".join(cells)))
+
+        return matches(USUAL_NUMBERS) | matches(complete)
 
     def width(self, header: str) -> int | None:
         """The number of fields in a header; None if its quoting is broken."""
@@ -113,7 +132,7 @@ class LineSyntax:
                 END"""
         )
 
-    def value(self, text: str, data_type: str) -> str:
+    def value(self, text: str, data_type: str, is_required: bool = False) -> str:
         """SQL for the typed value of one field of a line that fits its layout."""
         quote = self.format.quote
         if data_type == "string":
@@ -122,14 +141,18 @@ class LineSyntax:
             typed = f"CAST({text} AS DOUBLE)"
         else:
             typed = f"CAST(substring_index({text}, '.', 1) AS {data_type})"
-        return f"IF({one_of(text, self.format.null_tokens)}, NULL, {typed})"
+        is_null = one_of(text, self.format.null_tokens)
+        return typed if is_required else f"IF({is_null}, NULL, {typed})"
 
     def typed_columns(self, layout: Layout) -> list[str]:
         """SQL that gives `fields` the layout's names and types, by position."""
-        return [
-            f"{self.value(f'fields[{place}]', field.data_type)} AS {quoted(field.column_name)}"
-            for place, field in enumerate(layout)
+        columns = [
+            f"{self.value(f'fields[{place}]', data_type, is_required)} AS {quoted(name)}"
+            for place, (name, data_type, is_required) in enumerate(layout)
         ]
+        if len(columns) <= COMPILED_COLUMNS:
+            return columns
+        return [f"inline(transform(array(fields), fields -> struct({', '.join(columns)})))"]
 
     def first_fault(self) -> Column:
         """The `reason` and `column_name` of the leftmost fault of `fields` against `layout`."""
@@ -147,13 +170,15 @@ class LineSyntax:
                    named_struct('reason', 'shape', 'column_name', CAST(NULL AS STRING)))"""
         )
 
-    def _cell(self, field: Field, end: str) -> str:
+    def _cell(self, field: Field, numbers: Mapping[str, str], end: str) -> str:
         """The pattern of one valid field, up to and including its `end`."""
         tokens = "|".join(map(re.escape, self.format.null_tokens))
         null = self._maybe_quoted(tokens if self.format.null_tokens else "(?!)") + end
-        number = NUMBER_PATTERNS.get(field.data_type)
-        filled = (self._maybe_quoted(number) if number else self._any_field) + end
-        return f"(?!{null}){filled}" if field.is_required else f"{filled}|{null}"
+        filled = numbers.get(field.data_type, self._any_field) + end
+        if not field.is_required:
+            return f"(?>{filled}|{null})"
+        may_be_null = field.data_type == "string" or any(map(str.isdigit, tokens))
+        return f"(?>(?!{null}){filled})" if may_be_null else f"(?>{filled})"
 
     def _maybe_quoted(self, pattern: str) -> str:
         return f"(?:{pattern}|{self._quote}(?:{pattern}){self._quote})"

@@ -8,15 +8,16 @@ for its item, and the household's departures are split into a common level and w
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.functions.keys import HOUSEHOLD_ID, household_id
 from hearthledger.functions.spend import summary_item
 from hearthledger.method import CapPercentiles
 from hearthledger.models.traits import log_mpce_pipeline, with_traits
 from hearthledger.operators.capping import sector_thresholds
 from hearthledger.operators.grouping import stack
-from hearthledger.operators.joins import null_safe_join
 from hearthledger.operators.quantiles import exact_quantiles
+from hearthledger.parallel import run_together
 from hearthledger.schema import KEY
-from hearthledger.sources.scratch import materialize
+from hearthledger.sources.scratch import lookup, materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
@@ -27,6 +28,8 @@ SMALLEST_LOG_SPREAD = 0.2
 UNUSUAL = 3.5
 # A summary line this many times its itemised purchases is wrong, however ordinary it looks.
 CONTRADICTED = 20
+# One within this many times its itemised purchases is real, however large.
+CONFIRMED = 2
 
 
 def unusual_patterns(
@@ -56,8 +59,15 @@ def unusual_patterns(
                        WHEN mpce > cap THEN 'wealthy'
                        ELSE 'ordinary' END"""
     caps = sector_thresholds(households, cap_percentiles).select("sector", "cap")
-    levels = _level_scores(households, profiles).join(caps, "sector")
-    return null_safe_join(levels, _spikes(spend, durables), KEY, "left").selectExpr(
+    found = run_together(
+        households.sparkSession,
+        {
+            "levels": lambda: _level_scores(households, profiles),
+            "spikes": lambda: materialize(_spikes(spend, durables)),
+        },
+    )
+    levels = found["levels"].join(caps, "sector").withColumns(household_id())
+    return levels.join(found["spikes"], list(HOUSEHOLD_ID), "left").selectExpr(
         *KEY,
         "mpce",
         "expected_mpce",
@@ -98,41 +108,58 @@ def _level_scores(households: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _spikes(spend: DataFrame, durables: DataFrame) -> DataFrame:
+    """Per household id: its most conspicuous line, and what the itemised durables say."""
     item = ["sector", "item_code"]
-    lines = spend.where("item_code IS NOT NULL AND value_in_rs > 0")
-    purchases = durables.where("item_code > 0").withColumn("item_code", summary_item())
-    items = (
-        stack([lines, purchases.withColumn("is_purchase", F.lit(True))])
-        .groupBy(*KEY, "item_code")
-        .agg(
-            F.max("value_in_rs").alias("value"),
-            # A purchase without a total leaves the sum unknown rather than too small.
-            F.expr(
-                "IF(count(is_purchase) = count(total_expenditure_rs), sum(total_expenditure_rs), NULL)"
-            ).alias("itemised"),
-        )
-        .where("value IS NOT NULL")
-        .join(_norms(lines, item, "ln(value_in_rs)"), item)
-        .withColumn("excess", F.expr("ln(value) - usual"))
+    positive = spend.where("item_code IS NOT NULL AND value_in_rs > 0")
+    lines = (
+        positive.join(_norms(positive, item, "ln(value_in_rs)"), item)
+        .withColumns({**household_id(), "score": F.expr("(ln(value_in_rs) - usual) / spread")})
+        # The item code settles a tie between equal scores.
+        .withColumn("prominence", F.expr("score + item_code * 1e-12"))
     )
-    line = "excess / spread AS score, item_code, excess, spread, value <= 2 * itemised AS confirmed"
-    # The level of the other lines: their mean excess, each weighted by its precision.
-    others = """IF(lines > 1, (weighted_excess - top.excess / pow(top.spread, 2))
-                              / (precision - 1 / pow(top.spread, 2)), 0)"""
+    # The level of the other lines: their mean log excess, each weighted by its precision.
+    others = "try_divide(excess - top_score / top_spread, precision - 1 / pow(top_spread, 2))"
     return (
-        items.groupBy(*KEY)
+        lines.groupBy(*HOUSEHOLD_ID)
         .agg(
-            F.count("*").alias("lines"),
-            F.expr("sum(excess / pow(spread, 2)) AS weighted_excess"),
+            F.expr("sum(score / spread) AS excess"),
             F.expr("sum(1 / pow(spread, 2)) AS precision"),
-            F.expr(f"max(struct({line})) AS top"),
-            F.expr(f"count_if(itemised > 0 AND value > {CONTRADICTED} * itemised) AS contradicted_lines"),
+            F.max("score").alias("top_score"),
+            F.max_by("spread", "prominence").alias("top_spread"),
+            F.max_by("item_code", "prominence").alias("spike_item"),
         )
+        .join(_itemised_evidence(lines, durables), list(HOUSEHOLD_ID), "left")
         .selectExpr(
-            *KEY,
-            "top.item_code AS spike_item",
-            f"(top.excess - {others}) / top.spread AS spike_score",
-            "top.confirmed AS spike_confirmed",
+            *HOUSEHOLD_ID,
+            "spike_item",
+            f"top_score - coalesce({others}, 0) / top_spread AS spike_score",
+            "confirmed_score >= top_score AS spike_confirmed",
             "contradicted_lines",
         )
     )
+
+
+def _itemised_evidence(lines: DataFrame, durables: DataFrame) -> DataFrame:
+    """Per household id: its contradicted lines, and the highest score among the confirmed ones."""
+    purchases = (
+        durables.where("item_code > 0")
+        .withColumns({**household_id(), "item_code": summary_item()})
+        .selectExpr(*HOUSEHOLD_ID, "item_code", "total_expenditure_rs AS paid", "1 AS purchase")
+    )
+    itemised_items = lookup(purchases.select("item_code").distinct())
+    return (
+        stack([lines.join(itemised_items, "item_code", "left_semi"), purchases])
+        .groupBy(*HOUSEHOLD_ID, "item_code")
+        .agg(
+            F.max("value_in_rs").alias("value"),
+            F.max("score").alias("score"),
+            # A purchase without a total leaves the sum unknown rather than too small.
+            F.expr("IF(count(purchase) = count(paid), sum(paid), NULL) AS itemised"),
+        )
+        .where("itemised > 0")
+        .groupBy(*HOUSEHOLD_ID)
+        .agg(
+            F.expr(f"count_if(value > {CONTRADICTED} * itemised) AS contradicted_lines"),
+            F.expr(f"max(score) FILTER (WHERE value <= {CONFIRMED} * itemised) AS confirmed_score"),
+        )
+    )

@@ -1,5 +1,11 @@
-"""Market segments: k-means on the mix of each household's spending."""
+"""Market segments: k-means on the mix of each household's spending.
 
+Trying several starts is what makes k-means reliable, and also what makes it expensive. So the
+starts compete on a fixed-size draw of profiles, and only the winner is iterated to convergence on
+all households, with one aggregate per iteration.
+"""
+
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -8,50 +14,60 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.sql_text import literal
+from hearthledger.functions.aggregates import named, stable_sum
 from hearthledger.method import CATEGORIES
 from hearthledger.operators.categories import Categories
 from hearthledger.parallel import run_together
 from hearthledger.schema import KEY
-from hearthledger.sources.scratch import collect_small
+from hearthledger.sources.scratch import collect_small, materialize
 
 Centre = Sequence[float]
 
+STARTING_PROFILES = 5000
+MAX_ITERATIONS = 100
+# The iteration ends when moving the centres lowers the squared distances by less than this share.
+TOLERANCE = 5e-4
+
 
-def spending_profiles(households: DataFrame, categories: Categories = CATEGORIES) -> DataFrame:
-    """Each household's `profile`: its positive `spend_by_category` as fractions of their total."""
-    amounts = [f"greatest(spend_by_category[{no}], 0)" for no in range(len(categories))]
-    fractions = ", ".join(f"try_divide({amount}, budget)" for amount in amounts)
+def spending_profiles(lines: DataFrame, categories: Categories = CATEGORIES) -> DataFrame:
+    """Each household's `profile`: its positive category sums as fractions of their total."""
+    sums = {
+        f"spend_{no}": F.greatest(stable_sum(f"IF(category_no = {no}, monthly_value, 0)"), F.lit(0))
+        for no in range(len(categories))
+    }
+    fractions = ", ".join(f"try_divide({name}, budget)" for name in sums)
     return (
-        households.withColumn("budget", F.expr(" + ".join(amounts)))
+        lines.groupBy(*KEY)
+        .agg(*named(sums))
+        .withColumn("budget", F.expr(" + ".join(sums)))
         .where("budget > 0")
         .selectExpr(*KEY, f"array({fractions}) AS profile")
     )
 
 
-def fit_centres(profiles: DataFrame, segments: int = 6, starts: int = 3) -> list[Centre]:
-    """The best centres of several k-means runs over stored profiles, in a repeatable order."""
-    if profiles.isEmpty():
-        return []
-    # The random start follows the order of the rows, so that is fixed first.
-    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = profiles.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
-    points = ordered.select(array_to_vector("profile").alias("features")).persist()
-    try:
-        fits = {seed: partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(starts)}
-        models = run_together(profiles.sparkSession, fits).values()
-    finally:
-        points.unpersist()
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = [centre.tolist() for centre in best.clusterCenters()]
-    return sorted(_fill_empty_segments(profiles, centres, segments))
+def fit_centres(profiles: DataFrame, segments: int = 6, starts: int = 4) -> list[Centre]:
+    """Converged k-means centres of stored profiles; the same ones in the same order on a rerun."""
+    centres = _starting_centres(profiles, segments, starts)
+    for _ in range(MAX_ITERATIONS if centres else 0):
+        found = collect_small(segment_means(assign_segments(profiles, centres), len(centres[0])))
+        cost = sum(row.squared_distances for row in found)
+        gain = sum(row.households * math.dist(row.centre, centres[row.segment - 1]) ** 2 for row in found)
+        has_room = len(found) < segments and cost > 1e-18
+        if not has_room and (gain <= TOLERANCE * cost or cost <= 1e-18):
+            break
+        centres = sorted(row.centre for row in found)
+        if has_room:
+            centres.append(_worst_served(profiles, centres))
+    return centres
 
 
 def assign_segments(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the `segment`, counted from 1, whose centre is nearest, and the `distance` to it."""
-    distances = ", ".join(_distance([literal(value) for value in centre]) for centre in centres)
+    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    distance = _distance(len(centres[0]) if centres else 1)
+    distances = f"transform(CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>), centre -> {distance})"
     return (
-        profiles.withColumn("distances", F.expr(f"CAST(array({distances}) AS ARRAY<DOUBLE>)"))
+        profiles.withColumn("distances", F.expr(distances))
         .withColumn("distance", F.array_min("distances"))
         .withColumn("segment", F.expr("INT(array_position(distances, distance))"))
         .drop("distances")
@@ -59,17 +75,19 @@ def assign_segments(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame
 
 
 def segment_means(assigned: DataFrame, dimensions: int) -> DataFrame:
-    """Each segment's number of households and mean profile, its `centre`."""
+    """Each segment's households, their `squared_distances` and their mean profile, its `centre`."""
     means = ", ".join(f"avg(profile[{no}])" for no in range(dimensions))
     return assigned.groupBy("segment").agg(
-        F.count("*").alias("households"), F.expr(f"array({means}) AS centre")
+        F.count("*").alias("households"),
+        F.expr("sum(distance * distance) AS squared_distances"),
+        F.expr(f"array({means}) AS centre"),
     )
 
 
 def distances_to_means(assigned: DataFrame, means: DataFrame, dimensions: int) -> DataFrame:
     """Each household's segment and its distance from that segment's mean profile."""
-    distance = _distance([f"centre[{no}]" for no in range(dimensions)])
-    return assigned.join(means, "segment").selectExpr(*KEY, "segment", f"{distance} AS distance")
+    with_centres = assigned.join(means.select("segment", "centre"), "segment", "left")
+    return with_centres.selectExpr(*KEY, "segment", f"{_distance(dimensions)} AS distance")
 
 
 def centres_of(means: DataFrame) -> list[Centre]:
@@ -77,22 +95,25 @@ def centres_of(means: DataFrame) -> list[Centre]:
     return [row.centre for row in sorted(collect_small(means.select("segment", "centre")))]
 
 
-def _distance(centre: Sequence[str]) -> str:
-    gaps = [f"(profile[{no}] - {value})" for no, value in enumerate(centre)]
-    return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
-
-
-def _fill_empty_segments(profiles: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
-    """Where copies dominate, k-means can leave a segment empty; the worst-served household founds it."""
-    while True:
-        farthest = (
-            assign_segments(profiles, centres)
-            .groupBy("segment")
-            .agg(F.max(F.struct("distance", "profile")).alias("member"))
-        )
-        used = sorted(collect_small(farthest))
-        centres = [centres[row.segment - 1] for row in used]
-        worst = max(row.member for row in used)
-        if len(centres) == segments or worst.distance < 1e-12:
-            return centres
-        centres.append(worst.profile)
+def _distance(dimensions: int) -> str:
+    squares = (f"pow(profile[{no}] - centre[{no}], 2)" for no in range(dimensions))
+    return f"sqrt({' + '.join(squares)})"
+
+
+def _starting_centres(profiles: DataFrame, segments: int, starts: int) -> list[Centre]:
+    """The draw is by hash of the key, so it does not depend on how the rows are laid out."""
+    drawn = profiles.orderBy(F.xxhash64(*KEY), *KEY).limit(STARTING_PROFILES)
+    points = materialize(drawn.select("profile"))
+    if points.isEmpty():
+        return []
+    vectors = points.select(array_to_vector("profile").alias("features"))
+    fits = {seed: partial(KMeans(k=segments, seed=seed).fit, vectors) for seed in range(starts)}
+    models = run_together(profiles.sparkSession, fits).values()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
+def _worst_served(profiles: DataFrame, centres: Sequence[Centre]) -> Centre:
+    """The profile that founds a new segment when one has come up empty."""
+    farthest = assign_segments(profiles, centres).orderBy(F.desc("distance"), "profile")
+    return farthest.first().profile

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.aggregates import named, only_value
 from hearthledger.operators.joins import null_safe_join
 from hearthledger.schema import KEY
 
@@ -53,14 +52,14 @@ def with_traits(
 ) -> DataFrame:
     """Add the model inputs `codes` and `x_*` to households; `also` names further numeric inputs.
 
-    Every household keeps its one row. An answer that is missing, or that repeated rows disagree
-    on, becomes a code of its own.
+    Every household keeps its one row, and a missing answer is a code of its own. Of conflicting
+    profiles the one that sorts first is used.
     """
-    codes = {name: only_value(name) for name in PROFILE_CODES}
     answers = (
         profiles.withColumn("occupation_division", F.substring("occupation_code", 1, 1))
         .groupBy(*KEY)
-        .agg(*named(codes), *_aggregates(PROFILE_NUMBERS))
+        .agg(F.min(F.struct(*PROFILE_CODES)).alias("answers"), *_aggregates(PROFILE_NUMBERS))
+        .select(*KEY, "answers.*", *PROFILE_NUMBERS)
     )
     joined, numbers = null_safe_join(households, answers, KEY, "left"), list(PROFILE_NUMBERS)
     if persons is not None:
@@ -68,7 +67,8 @@ def with_traits(
         joined, numbers = null_safe_join(joined, rosters, KEY, "left"), [*numbers, *ROSTER_NUMBERS]
 
     numbers += ["ln(household_size)", *also]
-    tokens = [f"concat_ws('=', '{name}', STRING({name}))" for name in ("sector", "state", *codes)]
+    codes = ("sector", "state", *PROFILE_CODES)
+    tokens = [f"concat_ws('=', '{name}', STRING({name}))" for name in codes]
     tokens += [f"IF({number} IS NULL, 'x_{no}', NULL)" for no, number in enumerate(numbers)]
     return joined.selectExpr(
         *households.columns,
@@ -93,5 +93,5 @@ def log_mpce_pipeline(examples: DataFrame) -> Pipeline:
     return trait_pipeline(examples, ridge)
 
 
-def _aggregates(expressions: dict[str, str]) -> list:
+def _aggregates(expressions: dict[str, str]) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.aggregates import named, only_value, total, weighted_mean, weighted_pct
+from hearthledger.functions.keys import HOUSEHOLD_ID, household_id
 from hearthledger.method import QUESTIONNAIRES
 from hearthledger.operators.expenditure import Measures, visit_mean
 from hearthledger.operators.grouping import stack
@@ -17,15 +18,21 @@ HAS_WEIGHT = "final_weight > 0"
 
 
 def _with_households(lines: DataFrame, mart: DataFrame) -> DataFrame:
-    """Give item lines their household's quintile, scale factor, `weight` and `listings`.
+    """Give item lines their household's segment, scale factor, `weight` and `listings`.
 
     The rows of a household that is listed several times are merged first. Sums come out the
     same, and repeats on both sides can no longer multiply in the join.
     """
-    households = mart.groupBy(*KEY, "mpce_quintile", "winsor_scale_factor").agg(
-        F.count("*").alias("listings"), total("final_weight").alias("weight")
+    households = (
+        mart.withColumns(household_id())
+        .groupBy(*HOUSEHOLD_ID, *SEGMENT, "winsor_scale_factor")
+        .agg(F.count("*").alias("listings"), total("final_weight").alias("weight"))
     )
-    return null_safe_join(lines, households, KEY)
+    return lines.join(households, list(HOUSEHOLD_ID))
+
+
+def _by_id(lines: DataFrame) -> DataFrame:
+    return lines.withColumns(household_id()).drop(*KEY)
 
 
 def _segment_sizes(mart: DataFrame, amount: str) -> DataFrame:
@@ -36,7 +43,7 @@ def tail_items(mart: DataFrame, monthly_lines: DataFrame) -> DataFrame:
     """Each item's share in the spend of a sector's capped households, and in everyone else's."""
     in_tail, amount = "winsor_scale_factor < 1", "monthly_value * weight"
     return (
-        _with_households(monthly_lines, mart)
+        _with_households(_by_id(monthly_lines), mart)
         .groupBy("sector", "item_code")
         .agg(
             total(f"IF({in_tail}, listings, 0)").alias("tail_lines"),
@@ -57,8 +64,8 @@ def item_markets(mart: DataFrame, monthly_lines: DataFrame) -> DataFrame:
     """Buyers, penetration and yearly outlier-scaled spend of every item."""
     used = mart.where(HAS_WEIGHT)
     purchases = (
-        monthly_lines.where("item_code IS NOT NULL")
-        .groupBy(*KEY, "item_code")
+        _by_id(monthly_lines.where("item_code IS NOT NULL"))
+        .groupBy(*HOUSEHOLD_ID, "item_code")
         .agg(F.sum("monthly_value").alias("spend"))
         .where("spend > 0")
     )
@@ -89,7 +96,7 @@ def food_consumption(mart: DataFrame, food: DataFrame) -> DataFrame:
         "item_code IS NOT NULL AND total_consumption_quantity > 0 AND total_consumption_value_rs > 0"
     )
     return (
-        _with_households(consumed, used)
+        _with_households(_by_id(consumed), used)
         .groupBy(*SEGMENT, "item_code")
         .agg(
             F.sum("listings").alias("food_lines"),
@@ -119,7 +126,7 @@ def durable_mix(mart: DataFrame, durables: DataFrame) -> DataFrame:
     }
     sums = {name: total(f"{amount} * weight") for name, amount in amounts.items()}
     return (
-        _with_households(durables.where("item_code IS NOT NULL"), mart.where(HAS_WEIGHT))
+        _with_households(_by_id(durables.where("item_code IS NOT NULL")), mart.where(HAS_WEIGHT))
         .groupBy(*SEGMENT, "item_code")
         .agg(F.sum("listings").alias("purchase_lines"), *named(sums))
     )

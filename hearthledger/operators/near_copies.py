@@ -61,7 +61,7 @@ def _sheets_sharing_a_band(lines: DataFrame, min_lines: int, bands: int, width:
     """Sheets with their `shared_bands`. A minimum ignores repeats, so none need be removed."""
 
     def band(no: int) -> str:
-        minimums = (f"min(xxhash64(line_hash, {no * width + k}))" for k in range(width))
+        minimums = (f"min(hash(line_hash, {no * width + k}))" for k in range(width))
         return f"xxhash64(fsu_serial_no, {', '.join(minimums)})"
 
     signatures = materialize(

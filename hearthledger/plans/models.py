@@ -29,8 +29,8 @@ def spending_segments(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The centres are published as `segment_centres`, for `segments.assign_segments`.
     """
-    totals = categories.spend_by_category(categorized_lines(read_level(spark, data_dir, SPEND)))
-    profiles = materialize(segments.spending_profiles(totals))
+    lines = categorized_lines(read_level(spark, data_dir, SPEND))
+    profiles = materialize(segments.spending_profiles(lines))
     assigned = segments.assign_segments(profiles, segments.fit_centres(profiles))
     means = segments.segment_means(assigned, len(CATEGORIES))
     stored = Publication(spark, out_dir).replace("segment_centres", means)

@@ -75,13 +75,12 @@ def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> Dat
     """
     whole_numbers = {name for name, data_type in types.items() if data_type in ("int", "bigint")}
     as_read = {name: "string" if name in whole_numbers else kind for name, kind in types.items()}
-    zeros = literal(r"\.0+$")
 
     def typed(name: str) -> str:
         if name not in whole_numbers:
             return quoted(name)
-        digits = f"IF(contains({name}, '.'), regexp_replace({name}, {zeros}, ''), {name})"
-        return f"CAST(nullif({digits}, '') AS {types[name]}) AS {name}"
+        digits = f"IF(endswith({name}, '.0'), substring({name}, 1, length({name}) - 2), {name})"
+        return f"CAST({digits} AS {types[name]}) AS {name}"
 
     reader = spark.read.schema(ddl(as_read))
     return reader.csv(without_globs(path), mode="FAILFAST", **CSV_OPTIONS).selectExpr(

@@ -5,6 +5,8 @@ no value is sorted or shuffled. A pass counts the rows of each group in buckets
 buckets, or brackets, that hold a wanted rank. The next pass splits those, until every wanted rank
 is at the end of a bracket or among equal values, and so is known exactly. Two passes serve groups
 of up to some twenty million rows, and each further pass sixteen thousand times as many.
+
+An input that proves to be tiny is simply sorted instead, which gives the same figures sooner.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.operators.joins import null_safe_join
-from hearthledger.sources.scratch import lookup
+from hearthledger.sources.scratch import has_at_most, lookup
 
 # The first buckets are equally wide on a log scale, which bounds their number for any doubles.
 BUCKETS_PER_LOG_UNIT = 1024
 BUCKETS_PER_BRACKET = 16384
 
+# Up to this many values in all, 2 MB of them, are sorted rather than searched.
+SORTED_VALUES = 250_000
+
 
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
@@ -35,20 +40,17 @@ def exact_quantiles(
 
 
 def locate_quantiles(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    fractions: Iterable[float],
-    buckets_per_bracket: int = BUCKETS_PER_BRACKET,
+    rows: DataFrame, by: Sequence[str], value: str, fractions: Iterable[float]
 ) -> DataFrame:
     """One row per group, from which `quantile` can read any of the given fractions."""
     ranks = sorted({rank for fraction in fractions for rank in _position(fraction)[:2]})
     wanted = f"array({', '.join(ranks)})"
     values = rows.selectExpr(*by, f"CAST({value} AS DOUBLE) AS _value").dropna(subset="_value")
+    if has_at_most(values, SORTED_VALUES):
+        return _pick_from_sorted(values, by, wanted)
     located = _keep_brackets(_first_buckets(values, by), by, wanted)
     while not located.where("unsettled").isEmpty():
-        buckets = _split_brackets(values, located, by, buckets_per_bracket)
-        located = _keep_brackets(buckets, by, wanted)
+        located = _keep_brackets(_split_brackets(values, located, by), by, wanted)
     return located
 
 
@@ -81,6 +83,16 @@ def _position(fraction: float) -> tuple[str, str, str]:
     )
 
 
+def _pick_from_sorted(values: DataFrame, by: Sequence[str], wanted: str) -> DataFrame:
+    picked = "map_from_arrays(ranks, transform(ranks, rank -> ascending[INT(rank)]))"
+    return lookup(
+        values.groupBy(*by)
+        .agg(F.expr("count(*) AS row_count"), F.expr("sort_array(array_agg(_value)) AS ascending"))
+        .selectExpr("*", f"array_distinct({wanted}) AS ranks")
+        .selectExpr(*by, "row_count", f"{picked} AS value_at")
+    )
+
+
 def _count_buckets(values: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
     summary = ("count(*) AS size", "min(_value) AS low", "max(_value) AS high")
     return values.groupBy(*by, F.expr(f"{bucket} AS _bucket")).agg(*map(F.expr, summary))
@@ -99,13 +111,11 @@ def _first_buckets(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _split_brackets(
-    values: DataFrame, located: DataFrame, by: Sequence[str], buckets: int
-) -> DataFrame:
+def _split_brackets(values: DataFrame, located: DataFrame, by: Sequence[str]) -> DataFrame:
     brackets = located.selectExpr(*by, "row_count", "inline(brackets)")
     inside = null_safe_join(values, brackets, by).where("low <= _value AND _value <= high")
-    bucket = f"""IF(last_rank - first_rank < {buckets} OR low = high,
-                    _value, rint((_value - low) / (high - low) * {buckets}))"""
+    bucket = f"""IF(last_rank - first_rank < {BUCKETS_PER_BRACKET} OR low = high,
+                    _value, rint((_value - low) / (high - low) * {BUCKETS_PER_BRACKET}))"""
     return (
         _count_buckets(inside, [*by, "row_count", "first_rank"], bucket)
         .repartition(*by)

@@ -63,6 +63,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def has_at_most(rows: DataFrame, max_rows: int) -> bool:
+    """Whether a table is this small. Of a large one only the first few files are opened."""
+    return not rows.select().offset(max_rows).head(1)
+
+
 def lookup(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Compute a table that is expected to be small, ready to be joined to a large one.
 

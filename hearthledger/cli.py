@@ -3,22 +3,23 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger import catalog, monitoring
+from hearthledger import catalog
 from hearthledger.functions.csv_lines import CsvFormat
 from hearthledger.method import STANDARD
 from hearthledger.plans import marts, questions
 from hearthledger.session import build_session
 from hearthledger.sources.extraction import Extraction, LevelError
 from hearthledger.sources.files import Location
-from hearthledger.sources.layouts import read_layouts
+from hearthledger.sources.layouts import declared_layouts, read_layouts
 from hearthledger.sources.level_cache import cache_levels
-from hearthledger.sources.mart_files import LoadError, load_marts
+from hearthledger.sources.mart_files import LoadError, load_marts, open_exports
 from hearthledger.sources.releases import Publication
+from hearthledger.sources.tables import table_path
 
 log = logging.getLogger("hearthledger")
 
@@ -35,7 +36,7 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
         rejected = extraction.rejected_lines(extraction.lines())
         Publication(spark, args.quarantine_dir).replace("quarantine", rejected)
     if args.cache_dir:
-        monitoring.report_levels(spark, cache_levels(extraction, args.cache_dir))
+        log.info("Cached levels %s", list(cache_levels(extraction, args.cache_dir)))
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,14 +58,17 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(questions.summarize_answers(answers))
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a SQL query of your own from exported marts."""
+    for name, table in open_exports(spark, args.data_dir).items():
+        table.createOrReplaceTempView(name)
+    _deliver(spark.sql(args.statement), args.save)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet tables."""
     options = {"out_dir": args.out_dir} if args.out_dir else {}
-    result = catalog.jobs()[args.job](spark, args.data_dir, **options)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    _deliver(catalog.jobs()[args.job](spark, args.data_dir, **options), args.save)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -93,17 +97,29 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _extraction(spark: SparkSession, args: argparse.Namespace) -> Extraction:
-    layouts = args.layouts or f"{args.data_dir}/level_layouts.parquet"
-    if not Location(spark, layouts).exists():
-        raise FileNotFoundError(f"There is no layout table {layouts}; name one with --layouts")
+    table = args.layouts or table_path(args.data_dir, "level_layouts")
+    if Location(spark, table).exists():
+        layouts = read_layouts(spark, table)
+    elif args.layouts:
+        raise FileNotFoundError(f"There is no layout table {table}")
+    else:
+        layouts = declared_layouts()
+        log.warning("Without --layouts only levels %s can be loaded", sorted(layouts))
     csv_format = CsvFormat(args.delimiter, args.quote, encoding=args.encoding)
-    return Extraction.of_folder(spark, args.data_dir, read_layouts(spark, layouts), csv_format)
+    return Extraction.of_folder(spark, args.data_dir, layouts, csv_format)
 
 
 def _show(result: DataFrame, rows: int = ROWS_SHOWN) -> None:
     result.show(rows, truncate=False)
 
 
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        _show(result)
+
+
 def _sector_cap(text: str) -> tuple[int, float]:
     sector, _, percentile = text.partition("=")
     return int(sector), float(percentile)
@@ -115,19 +131,20 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the jobs that `run` knows.")
 
-    def command(action) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+    def command(action: Callable) -> argparse.ArgumentParser:
+        purpose = action.__doc__
+        added = commands.add_parser(action.__name__, help=purpose, description=purpose)
         added.set_defaults(action=action)
         return added
 
     extracting, building = command(extract), command(build)
     for raw in (extracting, building):
         raw.add_argument("data_dir", help="folder of raw level files")
-        raw.add_argument("--layouts", help="Parquet or CSV; default: data_dir/level_layouts.parquet")
+        raw.add_argument("--layouts", help="the layout table, as Parquet or CSV")
         raw.add_argument("--delimiter", default=CsvFormat.delimiter)
         raw.add_argument("--quote", default=CsvFormat.quote)
         raw.add_argument("--encoding", default=CsvFormat.encoding)
-    extracting.add_argument("--preview", type=int, metavar="ROWS", help="show each level's first rows")
+    extracting.add_argument("--preview", type=int, metavar="ROWS", help="show the first rows")
     extracting.add_argument("--cache-dir", help="store the typed levels here as Parquet")
     extracting.add_argument("--quarantine-dir", help="store the rejected lines here")
     building.add_argument("out_dir", help="folder for the exports")
@@ -141,9 +158,12 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("out_dir")
         loading.add_argument("--database", help="register the tables in this catalog database")
 
-    running = command(run)
+    asking, running = command(sql), command(run)
+    asking.add_argument("data_dir", metavar="export_dir", help="folder of exported marts")
+    asking.add_argument("statement")
     running.add_argument("job", choices=catalog.jobs(), metavar="job")
-    running.add_argument("data_dir", help="folder of Parquet tables")
+    running.add_argument("data_dir", help="folder of Parquet tables, or a level cache")
     running.add_argument("--out-dir", help="where a publishing job keeps its releases")
-    running.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet table")
+    for answering in (asking, running):
+        answering.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
     return parser

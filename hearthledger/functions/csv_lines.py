@@ -74,8 +74,8 @@ USUAL_NUMBERS = {
     "double": r" *+\d{1,18}+(?:\.\d++)?+ *+",
 }
 
-# Spark generates one method for a projection. With more casts than this it grows past the size
-# that the JVM compiles, and runs several times slower than the same casts inside a lambda.
+# Spark fuses a projection into one method, and with more casts than this that method grows past
+# the size that the JVM compiles. A projection that holds a lambda is compiled in pieces instead.
 COMPILED_COLUMNS = 28
 
 
@@ -146,13 +146,13 @@ class LineSyntax:
 
     def typed_columns(self, layout: Layout) -> list[str]:
         """SQL that gives `fields` the layout's names and types, by position."""
-        columns = [
-            f"{self.value(f'fields[{place}]', data_type, is_required)} AS {quoted(name)}"
-            for place, (name, data_type, is_required) in enumerate(layout)
+        texts = [f"fields[{place}]" for place in range(len(layout))]
+        if len(layout) > COMPILED_COLUMNS:
+            texts[0] = "transform(slice(fields, 1, 1), text -> text)[0]"
+        return [
+            f"{self.value(text, data_type, is_required)} AS {quoted(name)}"
+            for text, (name, data_type, is_required) in zip(texts, layout)
         ]
-        if len(columns) <= COMPILED_COLUMNS:
-            return columns
-        return [f"inline(transform(array(fields), fields -> struct({', '.join(columns)})))"]
 
     def first_fault(self) -> Column:
         """The `reason` and `column_name` of the leftmost fault of `fields` against `layout`."""

@@ -92,7 +92,9 @@ def _level_scores(households: DataFrame, profiles: DataFrame) -> DataFrame:
     examples = materialize(with_traits(labelled, profiles))
     training = examples.where("mpce > 0")
     if training.isEmpty():
-        return households.selectExpr("*", "DOUBLE(NULL) AS expected_mpce", "DOUBLE(NULL) AS level_score")
+        return households.selectExpr(
+            "*", "DOUBLE(NULL) AS expected_mpce", "DOUBLE(NULL) AS level_score"
+        )
     predicted = log_mpce_pipeline(training).fit(training).transform(examples)
     scored = materialize(
         predicted.selectExpr(

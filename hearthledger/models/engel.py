@@ -25,7 +25,8 @@ def engel_curves(master: DataFrame, categories: Categories = CATEGORIES) -> Data
             weighted_mean("x").alias("mean_x"), F.expr("min(x) < max(x) AS x_varies")
         )
     )
-    slope = "try_divide(sum(final_weight * (x - mean_x) * y), sum(final_weight * pow(x - mean_x, 2)))"
+    centred = "final_weight * (x - mean_x)"
+    slope = f"try_divide(sum({centred} * y), sum({centred} * (x - mean_x)))"
     return (
         rows.join(centres, "sector")
         .selectExpr("*", "posexplode(spend_by_category) AS (category_no, spend)")

@@ -1,32 +1,33 @@
 """Market segments: k-means on the mix of each household's spending.
 
-Trying several starts is what makes k-means reliable, and also what makes it expensive. So the
-starts compete on a fixed-size draw of profiles, and only the winner is iterated to convergence on
-all households, with one aggregate per iteration.
+Trying several starts is what makes k-means reliable, and also what makes it expensive. So one
+aggregate condenses all households into the cells of a coarse grid, the starts compete on those,
+and the winner is iterated to convergence on the households themselves, one aggregate a step.
+Nothing depends on how the rows are partitioned, so a rerun gives the same segments.
 """
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterable, Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.aggregates import named, stable_sum
+from hearthledger.functions.sql_text import literal
 from hearthledger.method import CATEGORIES
 from hearthledger.operators.categories import Categories
-from hearthledger.parallel import run_together
 from hearthledger.schema import KEY
-from hearthledger.sources.scratch import collect_small, materialize
+from hearthledger.sources.scratch import collect_small
 
 Centre = Sequence[float]
 
-STARTING_PROFILES = 5000
+GRID_CELLS = 50_000
 MAX_ITERATIONS = 100
 # The iteration ends when moving the centres lowers the squared distances by less than this share.
 TOLERANCE = 5e-4
+# Squared distances below this are rounding noise around equal profiles.
+NEGLIGIBLE = 1e-18
 
 
 def spending_profiles(lines: DataFrame, categories: Categories = CATEGORIES) -> DataFrame:
@@ -45,16 +46,20 @@ def spending_profiles(lines: DataFrame, categories: Categories = CATEGORIES) ->
     )
 
 
-def fit_centres(profiles: DataFrame, segments: int = 6, starts: int = 4) -> list[Centre]:
-    """Converged k-means centres of stored profiles; the same ones in the same order on a rerun."""
-    centres = _starting_centres(profiles, segments, starts)
+def fit_centres(
+    profiles: DataFrame, dimensions: int, segments: int = 6, starts: int = 10
+) -> list[Centre]:
+    """Converged k-means centres of stored profiles; fewer only if fewer profiles differ."""
+    centres = _starting_centres(profiles, dimensions, segments, starts)
     for _ in range(MAX_ITERATIONS if centres else 0):
-        found = collect_small(segment_means(assign_segments(profiles, centres), len(centres[0])))
+        found = collect_small(segment_means(assign_segments(profiles, centres), dimensions))
         cost = sum(row.squared_distances for row in found)
-        gain = sum(row.households * math.dist(row.centre, centres[row.segment - 1]) ** 2 for row in found)
-        has_room = len(found) < segments and cost > 1e-18
-        if not has_room and (gain <= TOLERANCE * cost or cost <= 1e-18):
-            break
+        gain = sum(
+            row.households * math.dist(row.centre, centres[row.segment - 1]) ** 2 for row in found
+        )
+        has_room = len(found) < segments
+        if cost <= NEGLIGIBLE or (gain <= TOLERANCE * cost and not has_room):
+            return sorted(centres[row.segment - 1] for row in found)
         centres = sorted(row.centre for row in found)
         if has_room:
             centres.append(_worst_served(profiles, centres))
@@ -63,11 +68,9 @@ def fit_centres(profiles: DataFrame, segments: int = 6, starts: int = 4) -> list
 
 def assign_segments(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the `segment`, counted from 1, whose centre is nearest, and the `distance` to it."""
-    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    distance = _distance(len(centres[0]) if centres else 1)
-    distances = f"transform(CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>), centre -> {distance})"
+    distances = ", ".join(_distance(map(literal, centre)) for centre in centres)
     return (
-        profiles.withColumn("distances", F.expr(distances))
+        profiles.withColumn("distances", F.expr(f"CAST(array({distances}) AS ARRAY<DOUBLE>)"))
         .withColumn("distance", F.array_min("distances"))
         .withColumn("segment", F.expr("INT(array_position(distances, distance))"))
         .drop("distances")
@@ -76,18 +79,18 @@ def assign_segments(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame
 
 def segment_means(assigned: DataFrame, dimensions: int) -> DataFrame:
     """Each segment's households, their `squared_distances` and their mean profile, its `centre`."""
-    means = ", ".join(f"avg(profile[{no}])" for no in range(dimensions))
     return assigned.groupBy("segment").agg(
         F.count("*").alias("households"),
         F.expr("sum(distance * distance) AS squared_distances"),
-        F.expr(f"array({means}) AS centre"),
+        _mean(dimensions),
     )
 
 
 def distances_to_means(assigned: DataFrame, means: DataFrame, dimensions: int) -> DataFrame:
     """Each household's segment and its distance from that segment's mean profile."""
     with_centres = assigned.join(means.select("segment", "centre"), "segment", "left")
-    return with_centres.selectExpr(*KEY, "segment", f"{_distance(dimensions)} AS distance")
+    distance = _distance(f"get(centre, {no})" for no in range(dimensions))
+    return with_centres.selectExpr(*KEY, "segment", f"{distance} AS distance")
 
 
 def centres_of(means: DataFrame) -> list[Centre]:
@@ -95,22 +98,50 @@ def centres_of(means: DataFrame) -> list[Centre]:
     return [row.centre for row in sorted(collect_small(means.select("segment", "centre")))]
 
 
-def _distance(dimensions: int) -> str:
-    squares = (f"pow(profile[{no}] - centre[{no}], 2)" for no in range(dimensions))
+def _mean(dimensions: int) -> Column:
+    return F.array(*(F.avg(F.col("profile")[no]) for no in range(dimensions))).alias("centre")
+
+
+def _distance(centre: Iterable[str]) -> str:
+    squares = (f"pow(get(profile, {no}) - {value}, 2)" for no, value in enumerate(centre))
     return f"sqrt({' + '.join(squares)})"
 
 
-def _starting_centres(profiles: DataFrame, segments: int, starts: int) -> list[Centre]:
-    """The draw is by hash of the key, so it does not depend on how the rows are laid out."""
-    drawn = profiles.orderBy(F.xxhash64(*KEY), *KEY).limit(STARTING_PROFILES)
-    points = materialize(drawn.select("profile"))
-    if points.isEmpty():
+def _starting_centres(
+    profiles: DataFrame, dimensions: int, segments: int, starts: int
+) -> list[Centre]:
+    """Fractions add up to 1, so a grid of n steps has at most C(n + dimensions, n) used cells."""
+    steps = max(n for n in range(1, 1000) if math.comb(n + dimensions, n) <= GRID_CELLS)
+    cell = [F.expr(f"INT(profile[{no}] * {steps}) AS step_{no}") for no in range(dimensions)]
+    summary = profiles.groupBy(*cell).agg(F.count("*").alias("households"), _mean(dimensions))
+    cells = sorted(collect_small(summary))
+    if not cells:
         return []
-    vectors = points.select(array_to_vector("profile").alias("features"))
-    fits = {seed: partial(KMeans(k=segments, seed=seed).fit, vectors) for seed in range(starts)}
-    models = run_together(profiles.sparkSession, fits).values()
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    points = np.array([row.centre for row in cells]).round(12)
+    weights = np.array([row.households for row in cells], dtype=float)
+    fits = (_cluster_cells(points, weights, segments, seed) for seed in range(starts))
+    return min(fits)[1]
+
+
+def _cluster_cells(
+    points: np.ndarray, weights: np.ndarray, segments: int, seed: int
+) -> tuple[float, list[Centre]]:
+    """The cost and centres of weighted k-means from one k-means++ start."""
+    chance, odds, centres = np.random.default_rng(seed), weights, []
+    while len(centres) < segments and odds.any():
+        centres.append(chance.choice(points, p=odds / odds.sum()))
+        squares = [((points - centre) ** 2).sum(axis=1) for centre in centres]
+        odds = weights * np.min(squares, axis=0)
+    centres, cost, norms = np.array(centres), math.inf, (points**2).sum(axis=1)
+    for _ in range(MAX_ITERATIONS):
+        squares = (centres**2).sum(axis=1, keepdims=True) - 2 * centres @ points.T + norms
+        members = weights * (squares.argmin(axis=0) == np.arange(len(centres))[:, None])
+        members = members[members.any(axis=1)]
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+        previous, cost = cost, squares.min(axis=0) @ weights
+        if previous - cost <= TOLERANCE * abs(cost) / 10:
+            break
+    return cost, sorted(centres.tolist())
 
 
 def _worst_served(profiles: DataFrame, centres: Sequence[Centre]) -> Centre:

@@ -47,12 +47,13 @@ def blend(households: DataFrame) -> DataFrame:
         .withColumn("trust", F.expr("coalesce(try_divide(signal, signal + noise), 1)"))
         .withColumn("error", F.expr("trust * noise + (1 - trust) * state_noise"))
     )
+    explained = "sum(IF(part = 'traits', trust * departure, 0))"
     return (
         shrunk.groupBy(*DISTRICT, "households", "fsus", "state_mpce")
         .agg(
             F.expr("state_mpce * (1 + sum(departure)) AS direct_mpce"),
             F.expr("abs(state_mpce) * sqrt(sum(noise)) AS direct_error"),
-            F.expr("state_mpce * (1 + sum(IF(part = 'traits', trust * departure, 0))) AS model_mpce"),
+            F.expr(f"state_mpce * (1 + {explained}) AS model_mpce"),
             F.expr("max(IF(part = 'rest', trust, NULL)) AS direct_weight"),
             F.expr("state_mpce * (1 + sum(trust * departure)) AS estimated_mpce"),
             F.expr("abs(state_mpce) * sqrt(sum(error)) AS standard_error"),
@@ -109,7 +110,8 @@ def _district_departures(clusters: DataFrame) -> DataFrame:
     within = "coalesce(try_divide(sum(household_squares), sum(households - fsus)), 0)"
     excess = f"try_divide(sum(unit_squares) - {within} * sum(household_leak), sum(fsus - 1))"
     components = districts.groupBy("sector", "part").agg(
-        F.expr(f"{within} AS within_units"), F.expr(f"IF({excess} < 0, 0, {excess}) AS between_units")
+        F.expr(f"{within} AS within_units"),
+        F.expr(f"IF({excess} < 0, 0, {excess}) AS between_units"),
     )
     in_state = "OVER (PARTITION BY sector, state, part)"
     return (

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.operators.joins import null_safe_join
+from hearthledger.operators.joins import attach
 from hearthledger.schema import KEY
 
 PROFILE_CODES = (
@@ -61,10 +61,10 @@ def with_traits(
         .agg(F.min(F.struct(*PROFILE_CODES)).alias("answers"), *_aggregates(PROFILE_NUMBERS))
         .select(*KEY, "answers.*", *PROFILE_NUMBERS)
     )
-    joined, numbers = null_safe_join(households, answers, KEY, "left"), list(PROFILE_NUMBERS)
+    joined, numbers = attach(households, answers), list(PROFILE_NUMBERS)
     if persons is not None:
         rosters = persons.groupBy(*KEY).agg(*_aggregates(ROSTER_NUMBERS))
-        joined, numbers = null_safe_join(joined, rosters, KEY, "left"), [*numbers, *ROSTER_NUMBERS]
+        joined, numbers = attach(joined, rosters), [*numbers, *ROSTER_NUMBERS]
 
     numbers += ["ln(household_size)", *also]
     codes = ("sector", "state", *PROFILE_CODES)
@@ -88,7 +88,10 @@ def trait_pipeline(examples: DataFrame, learner: Estimator) -> Pipeline:
 def log_mpce_pipeline(examples: DataFrame) -> Pipeline:
     """Ridge regression from traits to `actual_log_mpce`, solved in one pass over the data."""
     ridge = LinearRegression(
-        labelCol="actual_log_mpce", predictionCol="predicted_log_mpce", regParam=0.02, solver="normal"
+        labelCol="actual_log_mpce",
+        predictionCol="predicted_log_mpce",
+        regParam=0.02,
+        solver="normal",
     )
     return trait_pipeline(examples, ridge)
 

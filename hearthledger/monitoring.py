@@ -1,12 +1,11 @@
 """What a run logs about its data. These checks warn; they never stop a job."""
 
 import logging
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.method import QUESTIONNAIRES, Method
+from hearthledger.method import QUESTIONNAIRES
 from hearthledger.operators import audits
 from hearthledger.operators.expenditure import IS_COMPLETE, household_master
 from hearthledger.parallel import run_together
@@ -17,9 +16,9 @@ from hearthledger.survey import Survey
 log = logging.getLogger(__name__)
 
 
-def report_levels(spark: SparkSession, levels: Mapping[int, DataFrame]) -> None:
+def report_levels(shapes: DataFrame) -> None:
     """Log each level's shape and the state of its multiplier."""
-    for row in collect_small(audits.weight_profile(spark, levels)):
+    for row in sorted(collect_small(shapes)):
         log.info(
             "Level %(level)d: %(row_count)d rows, %(column_count)d columns; multiplier is "
             "%(multiplier_type)s with %(null_multipliers)d nulls, "

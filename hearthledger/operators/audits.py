@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.aggregates import named, total, weighted_mean
@@ -10,11 +10,11 @@ from hearthledger.functions.keys import key_hash
 from hearthledger.functions.spend import section_major, summary_item
 from hearthledger.functions.sql_text import literal, one_of
 from hearthledger.method import QUESTIONNAIRES, SECTIONS, STANDARD, Method
-from hearthledger.operators.expenditure import list_households
+from hearthledger.operators.expenditure import Measures, list_households, visit_mean
 from hearthledger.operators.grouping import stack
 from hearthledger.operators.quantiles import exact_quantiles
 from hearthledger.schema import HOUSEHOLDS, KEY, LEVEL_GRAINS, SHORT_KEY, quoted
-from hearthledger.sources.scratch import local_table, lookup, materialize
+from hearthledger.sources.scratch import lookup, materialize
 
 SPEND_RULES = {
     "bad_section": "section_major IS NULL",
@@ -55,7 +55,7 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
 
 
-def weight_profile(spark: SparkSession, levels: Mapping[int, DataFrame]) -> DataFrame:
+def weight_profile(levels: Mapping[int, DataFrame]) -> DataFrame:
     """Each level's shape, and the type, nulls and range of its multiplier."""
 
     def profile(level: int, table: DataFrame) -> DataFrame:
@@ -69,8 +69,6 @@ def weight_profile(spark: SparkSession, levels: Mapping[int, DataFrame]) -> Data
             "try_cast(max(multiplier) AS BIGINT) AS max_multiplier",
         )
 
-    if not levels:
-        return profile(0, local_table(spark, [], "multiplier bigint")).where("false")
     return stack(profile(level, table) for level, table in levels.items())
 
 
@@ -110,33 +108,81 @@ def join_cardinality(households: DataFrame, expenditure: DataFrame) -> DataFrame
 
 def incomplete_households(listing: DataFrame) -> DataFrame:
     """Listed households and their weight per sector and outcome: 'kept', or why they are not."""
-    reasons = " ".join(f"WHEN {test} THEN '{name}'" for name, test in DROP_REASONS.items())
-    return listing.groupBy("sector", F.expr(f"CASE {reasons} ELSE 'kept' END AS outcome")).agg(
+    return listing.groupBy("sector", _outcome()).agg(
         F.count("*").alias("households"), total("final_weight").alias("weight_total")
     )
 
 
+def dropped_households(listing: DataFrame) -> DataFrame:
+    """The listed rows that get no MPCE, with the reason and the sizes that their visits found."""
+    judged = listing.select(*KEY, "final_weight", "p1", "p2", "p3", _outcome())
+    return judged.where("outcome != 'kept'")
+
+
+def _outcome() -> Column:
+    reasons = " ".join(f"WHEN {test} THEN '{name}'" for name, test in DROP_REASONS.items())
+    return F.expr(f"CASE {reasons} ELSE 'kept' END AS outcome")
+
+
+def effort_measures() -> Measures:
+    """Per visit: whether it was recorded, how long it took and how many spend lines it gave."""
+    measures = {}
+    for no in QUESTIONNAIRES:
+        measures[f"held_{no}"] = F.expr(f"count_if(visit_no = {no} AND NOT is_spend) > 0")
+        measures[f"minutes_{no}"] = visit_mean(no, "interview_minutes")
+        measures[f"lines_{no}"] = F.expr(f"count_if(visit_no = {no} AND is_spend)")
+    return measures
+
+
+def interview_effort(expenditure: DataFrame) -> DataFrame:
+    """Time spent and lines recorded per visit, by field office and questionnaire.
+
+    Items that an interviewer skips count as zero spend. `lines_index` is 100 where an office
+    records as many lines per visit as all offices together.
+    """
+    visits = ", ".join(
+        f"'{code}', held_{no}, minutes_{no}, lines_{no}" for no, code in QUESTIONNAIRES.items()
+    )
+    long = f"stack({len(QUESTIONNAIRES)}, {visits}) AS (questionnaire_no, held, minutes, lines)"
+    everywhere = "OVER (PARTITION BY questionnaire_no)"
+    usual = f"sum(lines_per_visit * visits) {everywhere} / sum(visits) {everywhere}"
+    return (
+        expenditure.selectExpr("fod_sub_region", long)
+        .where("held")
+        .groupBy("fod_sub_region", "questionnaire_no")
+        .agg(
+            F.count("*").alias("visits"),
+            F.expr("count_if(lines = 0) AS empty_visits"),
+            F.avg("minutes").alias("mean_minutes"),
+            F.avg("lines").alias("lines_per_visit"),
+        )
+        .withColumn("lines_index", F.expr(f"try_divide(100 * lines_per_visit, {usual})"))
+    )
+
+
 def benchmark_gaps(stages: Mapping[str, DataFrame], method: Method = STANDARD) -> DataFrame:
     """Weighted MPCE of each named household table against the published figures.
 
     A sector without an estimate fails the check rather than slipping through it.
     """
+    sectors = [
+        F.struct(
+            F.lit(sector).alias("sector"),
+            weighted_mean(f"IF(sector = {sector}, mpce, NULL)").alias("weighted_mpce"),
+            F.lit(float(benchmark)).alias("benchmark"),
+        )
+        for sector, benchmark in method.benchmarks.items()
+    ]
     estimates = stack(
-        rows.groupBy("sector")
-        .agg(weighted_mean().alias("weighted_mpce"))
-        .withColumn("stage", F.lit(stage))
+        rows.agg(F.array(*sectors).alias("sectors")).selectExpr(
+            f"{literal(stage)} AS stage", "inline(sectors)"
+        )
         for stage, rows in stages.items()
     )
-    targets = local_table(
-        estimates.sparkSession,
-        [(stage, *target) for stage in stages for target in method.benchmarks.items()],
-        "stage string, sector int, benchmark double",
-    )
+    gap = "try_divide(100 * abs(weighted_mpce - benchmark), benchmark)"
     return (
-        targets.join(estimates, ["stage", "sector"], "left")
-        .select("stage", "sector", "weighted_mpce", "benchmark")
-        .selectExpr("*", "try_divide(100 * abs(weighted_mpce - benchmark), benchmark) AS gap_pct")
-        .selectExpr("*", f"(gap_pct <= {literal(method.tolerance_pct)}) IS TRUE AS within_tolerance")
+        estimates.withColumn("gap_pct", F.expr(gap))
+        .withColumn("within_tolerance", (F.col("gap_pct") <= method.tolerance_pct).eqNullSafe(True))
         .selectExpr("*", "bool_and(within_tolerance) OVER (PARTITION BY stage) AS stage_passed")
     )
 
@@ -188,7 +234,8 @@ def _repeats(levels: Mapping[int, DataFrame]) -> DataFrame:
         for no, table in levels.items()
     }
     every_hash = stack(table.select("grain_hash") for table in hashed.values())
-    repeated = materialize(every_hash.groupBy("grain_hash").count().where("count > 1").drop("count"))
+    counts = every_hash.groupBy("grain_hash").count()
+    repeated = materialize(counts.where("count > 1").drop("count"))
     versions = stack(
         table.join(repeated, "grain_hash", "left_semi")
         .groupBy(*levels[no].columns)

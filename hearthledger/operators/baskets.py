@@ -59,7 +59,7 @@ def frequent_baskets(food: DataFrame, min_support: float = 0.25) -> DataFrame:
 
 
 def _pack_blocks(baskets: DataFrame, codes: list[int]) -> DataFrame:
-    """One row per sector and run of 64 baskets; bit b of an item's word is set if basket b has it."""
+    """One row per sector and run of 64 baskets; bit b of an item's word says basket b has it."""
     words = (f"bit_or(IF(array_contains(codes, {code}), own_bit, 0L))" for code in codes)
     tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
@@ -89,7 +89,8 @@ def _count(blocks: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
     occurring = blocks.selectExpr("*", "posexplode(words) AS (last, word)").where("word != 0")
     together = " & ".join(["word", *(f"words[places[{no}]]" for no in range(size - 1))])
     return (
-        occurring.join(candidates.selectExpr("*", f"places[{size - 1}] AS last"), ["sector", "last"])
+        candidates.selectExpr("*", f"places[{size - 1}] AS last")
+        .join(occurring, ["sector", "last"])
         .groupBy("sector", "places", "baskets")
         .agg(F.expr(f"sum(bit_count({together})) AS households"))
     )

@@ -15,7 +15,9 @@ from hearthledger.operators.quantiles import locate_quantiles, quantile
 NO_CAP = 1.0
 
 
-def sector_thresholds(master: DataFrame, percentiles: CapPercentiles, classes: int = 1) -> DataFrame:
+def sector_thresholds(
+    master: DataFrame, percentiles: CapPercentiles, classes: int = 1
+) -> DataFrame:
     """Each sector's `cap_percentile`, its `cap`, and the `cuts` between classes of capped MPCE."""
     if classes < 1:
         raise ValueError(f"There must be at least one class, not {classes}")

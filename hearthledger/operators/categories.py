@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthledger.functions.aggregates import named, total
+from hearthledger.functions.aggregates import named, total, weighted_mean
 from hearthledger.functions.labels import quintile_label
 from hearthledger.functions.spend import category_name
 from hearthledger.functions.sql_text import literal
-from hearthledger.method import CATEGORIES, Category
+from hearthledger.method import CATEGORIES, RURAL, URBAN, Category
 from hearthledger.operators.expenditure import Measures
 from hearthledger.operators.grouping import also_pooled
 from hearthledger.schema import KEY, SEGMENT
@@ -62,7 +62,8 @@ def as_percentages(totals: DataFrame, categories: Categories = CATEGORIES) -> Da
     """Turn the columns of `scaled_totals` into shares of their sum; all null if that is 0."""
     columns = [c.share_column for c in categories]
     whole = " + ".join(columns)
-    return totals.withColumns({name: F.expr(f"try_divide(100 * {name}, {whole})") for name in columns})
+    shares = {name: F.expr(f"try_divide(100 * {name}, {whole})") for name in columns}
+    return totals.withColumns(shares)
 
 
 def share_table(
@@ -135,3 +136,42 @@ def state_profile(category_mart: DataFrame, categories: Categories = CATEGORIES)
         .where("state IS NOT NULL")
         .withColumn("share_index", F.expr("try_divide(100 * state_share, national_share)"))
     )
+
+
+def panel_seasonality(mart: DataFrame, categories: Categories = CATEGORIES) -> DataFrame:
+    """Spend per head on each category by sector and panel; the index is 100 at the sector's mean.
+
+    Panels are interviewed one after another through the year, so they trace its seasons.
+    """
+    all_year = "max(IF(panel IS NULL, spend_per_head, NULL)) OVER (PARTITION BY sector, category)"
+    return (
+        _per_head_rows(also_pooled(mart, "panel"), categories)
+        .groupBy("sector", "panel", "category")
+        .agg(F.count("*").alias("households"), weighted_mean("per_head").alias("spend_per_head"))
+        .withColumn("seasonal_index", F.expr(f"try_divide(100 * spend_per_head, {all_year})"))
+        .where("panel IS NOT NULL")
+    )
+
+
+def urban_rural_gap(mart: DataFrame, categories: Categories = CATEGORIES) -> DataFrame:
+    """Rural and urban spend per head by quintile and category, and each one's part of the gap."""
+    whole_gap = "sum(gap) OVER (PARTITION BY mpce_quintile)"
+    return (
+        _per_head_rows(mart.where(f"sector IN ({RURAL}, {URBAN})"), categories)
+        .groupBy("mpce_quintile", "category")
+        .agg(
+            weighted_mean(f"IF(sector = {RURAL}, per_head, NULL)").alias("rural_per_head"),
+            weighted_mean(f"IF(sector = {URBAN}, per_head, NULL)").alias("urban_per_head"),
+        )
+        .withColumn("gap", F.expr("urban_per_head - rural_per_head"))
+        .withColumn("gap_share", F.expr(f"try_divide(100 * gap, {whole_gap})"))
+    )
+
+
+def _per_head_rows(mart: DataFrame, categories: Categories) -> DataFrame:
+    """Every household under every `category`, with its outlier-scaled spend `per_head`."""
+    return (
+        mart.selectExpr("*", "posexplode(spend_by_category) AS (category_no, spend)")
+        .withColumn("category", category_name(categories))
+        .withColumn("per_head", F.expr("coalesce(spend, 0) * winsor_scale_factor / household_size"))
+    )

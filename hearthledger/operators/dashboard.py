@@ -74,6 +74,37 @@ def state_leaderboard(mart: DataFrame, state_names: DataFrame) -> DataFrame:
     return with_state_names(ranked, state_names)
 
 
+def rank_stability(mart: DataFrame, state_names: DataFrame) -> DataFrame:
+    """Each state's rank on the leaderboard, and its range over six ways of taking the mean.
+
+    MPCE is capped or not, and counts sample rows, represented households or represented persons.
+    """
+    values = {"capped": "mpce", "uncapped": "total_monthly_expenditure / household_size"}
+    persons = "final_weight * household_size"
+    weights = {"rows": "1D", "households": "final_weight", "persons": persons}
+    ways = ", ".join(
+        f"struct('{capping} {counted}' AS way, {value} AS mpce, {weight} AS final_weight)"
+        for capping, value in values.items()
+        for counted, weight in weights.items()
+    )
+    ranges = (
+        mart.selectExpr("state", f"inline(array({ways}))")
+        .groupBy("way", "state")
+        .agg(comparable(weighted_mean()).alias("mean"))
+        .where("mean IS NOT NULL")
+        .withColumn("rank", F.rank().over(Window.partitionBy("way").orderBy(F.desc("mean"))))
+        .groupBy("state")
+        .agg(
+            F.expr("max(rank) FILTER (WHERE way = 'capped households') AS mpce_rank"),
+            F.min("rank").alias("best_rank"),
+            F.max("rank").alias("worst_rank"),
+            F.min("mean").alias("lowest_mean"),
+            F.max("mean").alias("highest_mean"),
+        )
+    )
+    return with_state_names(ranges, state_names)
+
+
 def geography_rollup(mart: DataFrame) -> DataFrame:
     """Counts, weighted mean and median from the nation down to districts, by sector and pooled."""
     area = ["depth", "sector", *GEOGRAPHY]

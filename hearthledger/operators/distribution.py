@@ -31,7 +31,8 @@ def weighted_mpce(households: DataFrame, by: Sequence[str] = ("sector",)) -> Dat
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column."""
     values = rows.unpivot([], list(columns), "measure", "value")
-    quartiles = exact_quantiles(values, ["measure"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    quartiles = exact_quantiles(values, ["measure"], "value", fractions)
     moments = values.groupBy("measure").agg(
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean_value"),
@@ -159,7 +160,9 @@ def histogram(households: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def sketched_quantiles(
-    master: DataFrame, percents: Sequence[int] = (20, 40, 50, 60, 80, 90, 99), accuracy: int = 10_000
+    master: DataFrame,
+    percents: Sequence[int] = (20, 40, 50, 60, 80, 90, 99),
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Quantiles per sector and state from one pass, within 1 / `accuracy` of the true rank."""
     estimates = F.percentile_approx("mpce", [percent / 100 for percent in percents], accuracy)

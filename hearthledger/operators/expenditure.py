@@ -13,7 +13,7 @@ from hearthledger.functions import spend as line
 from hearthledger.functions.aggregates import named, stable_sum, total
 from hearthledger.method import QUESTIONNAIRES, STANDARD, Method, RecallRules
 from hearthledger.operators.grouping import stack
-from hearthledger.operators.joins import null_safe_join
+from hearthledger.operators.joins import attach
 from hearthledger.schema import KEY, MASTER_TYPES
 
 # Further aggregates over a household's spend lines and visit records, by name. They ride along
@@ -94,8 +94,7 @@ def household_expenditure(
 
 def list_households(households: DataFrame, expenditure: DataFrame) -> DataFrame:
     """Every row of the household list with its weight and, where known, its expenditure."""
-    listed = with_final_weight(households.selectExpr(*KEY, "multiplier"))
-    return null_safe_join(listed, expenditure, KEY, "left")
+    return attach(with_final_weight(households.selectExpr(*KEY, "multiplier")), expenditure)
 
 
 def household_master(listing: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def impute_durables(households: DataFrame, tolerance: float = 1e-6) -> DataFrame
     def cell(value: str) -> str:
         return f"rint({value} / {literal(2 * tolerance)})"
 
-    cells = (f"{cell(side)} + {step}" for side in ("mark_below", "mark_above") for step in (-1, 0, 1))
+    neighbours = (cell("mark_below"), cell("mark_above"))
+    cells = (f"{neighbour} + {step}" for neighbour in neighbours for step in (-1, 0, 1))
     searches = (
         nearest_marks(points, POOL, "food", "donors > 0")
         .where("has_recipient")

@@ -10,7 +10,7 @@ from hearthledger.sources.scratch import lookup, materialize
 
 
 def null_safe_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str] = KEY, how: str = "inner"
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a null matches a null.
 
@@ -23,6 +23,15 @@ def null_safe_join(
     return left.join(right, same_key, how).drop(*renamed.values())
 
 
+def attach(households: DataFrame, details: DataFrame) -> DataFrame:
+    """Give every household row the columns of a table with at most one row per key.
+
+    Both sides grow with the survey. The planner judges them by file size, and keys compress some
+    fifty-fold, so without the hint it would broadcast millions of households.
+    """
+    return null_safe_join(households, details.hint("merge"), KEY, "left")
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_block: int = 200
 ) -> DataFrame:

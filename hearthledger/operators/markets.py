@@ -8,7 +8,7 @@ from hearthledger.functions.keys import HOUSEHOLD_ID, household_id
 from hearthledger.method import QUESTIONNAIRES
 from hearthledger.operators.expenditure import Measures, visit_mean
 from hearthledger.operators.grouping import stack
-from hearthledger.operators.joins import null_safe_join
+from hearthledger.operators.joins import attach
 from hearthledger.schema import KEY, SEGMENT
 
 PROFILE_TRAITS = ("household_type", "social_group", "ration_card_type", "cooking_energy")
@@ -93,7 +93,8 @@ def food_consumption(mart: DataFrame, food: DataFrame) -> DataFrame:
     """Quantity per head of the whole segment, price paid and home-grown share of each food."""
     used = mart.where(HAS_WEIGHT)
     consumed = food.where(
-        "item_code IS NOT NULL AND total_consumption_quantity > 0 AND total_consumption_value_rs > 0"
+        "item_code IS NOT NULL"
+        " AND total_consumption_quantity > 0 AND total_consumption_value_rs > 0"
     )
     return (
         _with_households(_by_id(consumed), used)
@@ -140,6 +141,7 @@ def online_spend_measures() -> Measures:
 def online_spend(mart: DataFrame) -> DataFrame:
     """How many households buy online, for how much, and what share of their spending that is."""
     amount = " + ".join(f"coalesce(online_{no}, 0)" for no in QUESTIONNAIRES)
+    weighted_online = "sum(online * final_weight)"
     weighted_total = "sum(total_monthly_expenditure * final_weight)"
     return (
         mart.where(HAS_WEIGHT)
@@ -149,7 +151,7 @@ def online_spend(mart: DataFrame) -> DataFrame:
             F.count("*").alias("households"),
             weighted_pct("online > 0").alias("online_buyer_pct"),
             weighted_mean("online").alias("mean_online_spend"),
-            F.expr(f"try_divide(100 * sum(online * final_weight), {weighted_total}) AS online_share"),
+            F.expr(f"try_divide(100 * {weighted_online}, {weighted_total}) AS online_share"),
         )
     )
 
@@ -167,7 +169,7 @@ def mpce_by_traits(
     )
     kept = [*SEGMENT, "mpce", "final_weight"]
     return (
-        null_safe_join(mart, traits, KEY, "left")
+        attach(mart, traits)
         .unpivot(kept, list(names), "trait", "trait_code")
         .groupBy("sector", "trait", "trait_code")
         .agg(

@@ -33,8 +33,8 @@ def running_totals(
         .select(
             *by,
             "_slice",
-            *named({f"{name}_before": F.ifnull(F.sum(name).over(across), zero) for name in amounts}),
-            *named({f"{name}_total": F.sum(name).over(group) for name in amounts}),
+            *(F.ifnull(F.sum(name).over(across), zero).alias(f"{name}_before") for name in amounts),
+            *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
         )
     )
     before = {

@@ -1,47 +1,36 @@
 """Food price levels of the states, for comparing their spending in real terms."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.operators.distribution import weighted_mpce
+from hearthledger.operators.fitting import Ratio, iterate
 from hearthledger.operators.quantiles import exact_quantiles
-from hearthledger.sources.scratch import collect_small, local_table
+
+GEARY_KHAMIS = (
+    Ratio("price", ["item_code"], "spend / price_level", "quantity"),
+    Ratio("price_level", ["state"], "spend", "price * quantity"),
+)
 
 
 def price_levels(food: DataFrame, iterations: int = 30) -> DataFrame:
     """Each state's `price_level` by the Geary-Khamis method.
 
-    Recorded quantities hold unit errors, so a state's quantity of an item is its value divided
-    by the median price paid. Spark reduces the food lines to one row per state and item, and the
-    fixed-point iteration runs on that table of code-list size.
+    National prices and state price levels are derived from each other in turn. Recorded
+    quantities hold unit errors, so a state's quantity of an item is its value divided by the
+    median price paid.
     """
     by = ["state", "item_code"]
     value, quantity = "total_consumption_value_rs", "total_consumption_quantity"
-    used = food.where(f"item_code IS NOT NULL AND {quantity} > 0 AND {value} > 0 AND multiplier > 0")
-    prices = exact_quantiles(used, by, f"{value} / {quantity}", {"price": 0.5})
-    sums = (
+    positive = " AND ".join(f"{name} > 0" for name in (value, quantity, "multiplier"))
+    used = food.where(f"item_code IS NOT NULL AND {positive}")
+    cells = (
         used.groupBy(*by)
         .agg(F.expr(f"sum({value} * multiplier) AS spend"))
-        .join(prices, by)
-        .selectExpr(*by, "spend", "spend / price AS quantity")
+        .join(exact_quantiles(used, by, f"{value} / {quantity}", {"price": 0.5}), by)
+        .selectExpr(*by, "spend", "price", "spend / price AS quantity", "1D AS price_level")
     )
-    cells = pd.DataFrame(sorted(collect_small(sums)), columns=sums.columns)
-    levels = _geary_khamis(cells, iterations)
-    return local_table(food.sparkSession, levels.items(), "state bigint, price_level double")
-
-
-def _geary_khamis(cells: pd.DataFrame, iterations: int) -> pd.Series:
-    def total_per(column: str, amounts: pd.Series) -> pd.Series:
-        return amounts.groupby(cells[column]).transform("sum")
-
-    spend, quantity = cells["spend"], cells["quantity"]
-    item_quantity, state_spend = total_per("item_code", quantity), total_per("state", spend)
-    level = pd.Series(1.0, index=cells.index)
-    for _ in range(iterations):
-        national_price = total_per("item_code", spend / level) / item_quantity
-        level = state_spend / total_per("state", national_price * quantity)
-    return level.groupby(cells["state"]).first()
+    return iterate(cells, GEARY_KHAMIS, iterations).select("state", "price_level").distinct()
 
 
 def real_mpce(mart: DataFrame, levels: DataFrame) -> DataFrame:

@@ -86,7 +86,9 @@ def extreme_shares(shares: DataFrame, richest: int = 5) -> DataFrame:
     )
 
 
-def all_answers(mart: DataFrame, category_mart: DataFrame, shares: DataFrame) -> dict[str, DataFrame]:
+def all_answers(
+    mart: DataFrame, category_mart: DataFrame, shares: DataFrame
+) -> dict[str, DataFrame]:
     """The answer to every standing question, by report name."""
     return {
         "rural_households": sector_households(mart),

@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.aggregates import total
 from hearthledger.operators.expenditure import IS_COMPLETE
+from hearthledger.operators.fitting import Ratio, iterate
 from hearthledger.schema import KEY
-from hearthledger.sources.scratch import collect_small, local_table
 
 Margins = Sequence[Sequence[str]]
 
@@ -19,35 +17,19 @@ MARGINS = (("state",), ("panel",), ("sector", "second_stage_stratum_no"))
 def rake(listing: DataFrame, margins: Margins = MARGINS, sweeps: int = 20) -> DataFrame:
     """The complete households with a `raked_weight` that restores the list's total on each margin.
 
-    Households that share all margin cells get the same factor. So Spark sums them into those
-    cells, whose number is set by the code lists, and the sweeps never touch a household row.
+    This is iterative proportional fitting. Households that share all margin cells get the same
+    factor, so it runs on the cells' totals. A cell without complete households has no weight to
+    adjust, but still counts towards the targets.
     """
     cell = list(dict.fromkeys(name for margin in margins for name in margin))
     weighted = listing.where("final_weight > 0")
-    sums = weighted.groupBy(*cell).agg(
-        F.sum("final_weight").alias("listed"),
-        total(f"IF({IS_COMPLETE}, final_weight, NULL)").alias("kept"),
-    )
-    cells = pd.DataFrame(sorted(collect_small(sums)), columns=sums.columns)
-    cells["factor"] = _fit_factors(cells, margins, sweeps)
-    factors = local_table(
-        listing.sparkSession,
-        cells[[*cell, "factor"]].itertuples(index=False),
-        sums.select(*cell, F.lit(1.0).alias("factor")).schema,
+    kept = F.expr(f"sum(final_weight) FILTER (WHERE {IS_COMPLETE})")
+    cells = weighted.groupBy(*cell).agg(
+        F.sum("final_weight").alias("listed"), kept.alias("kept"), kept.alias("raked")
     )
+    steps = [Ratio("raked", margin, "listed", "raked", times="raked") for margin in margins]
     return (
         weighted.where(IS_COMPLETE)
-        .join(F.broadcast(factors), cell)
-        .selectExpr(*KEY, "final_weight", "final_weight * factor AS raked_weight")
+        .join(iterate(cells, steps, sweeps), cell)
+        .selectExpr(*KEY, "final_weight", "final_weight * raked / kept AS raked_weight")
     )
-
-
-def _fit_factors(cells: pd.DataFrame, margins: Margins, sweeps: int) -> pd.Series:
-    """Iterative proportional fitting. A cell without complete households gets no factor."""
-    groups = [cells.groupby(list(margin)).ngroup() for margin in margins]
-    targets = [cells["listed"].groupby(group).transform("sum") for group in groups]
-    start = weight = cells["kept"].where(cells["kept"] > 0)
-    for _ in range(sweeps):
-        for group, target in zip(groups, targets):
-            weight = weight * target / weight.groupby(group).transform("sum")
-    return weight / start

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthledger.functions.aggregates import total, weighted_mean
 from hearthledger.operators.grouping import stack
 from hearthledger.operators.joins import null_safe_join
-from hearthledger.schema import LINE_KEY, SPEND_TYPES
+from hearthledger.schema import KEY, LINE_KEY, SPEND_TYPES
 
 REVISION_COLUMNS = ("revision_id", "change_type", "edited_at", *SPEND_TYPES)
 
@@ -34,3 +35,35 @@ def apply_winners(spend: DataFrame, winners: DataFrame) -> DataFrame:
     untouched = null_safe_join(spend, winners.selectExpr(*LINE_KEY), LINE_KEY, "left_anti")
     upserts = winners.where("change_type = 'upsert'")
     return stack([untouched, upserts]).selectExpr(*SPEND_TYPES, "revision_id")
+
+
+def quintile_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How the rows of one household mart became those of another, per sector and pair of quintiles.
+
+    A household that enters has no `quintile_before`, and one that leaves no `quintile_after`.
+    """
+    sides = stack(
+        mart.selectExpr(
+            *KEY,
+            f"mpce_quintile AS quintile_{side}",
+            f"mpce AS mpce_{side}",
+            f"final_weight AS weight_{side}",
+        )
+        for side, mart in {"before": before, "after": after}.items()
+    )
+    return (
+        sides.groupBy(*KEY)
+        .agg(
+            F.max("quintile_before").alias("quintile_before"),
+            F.max("quintile_after").alias("quintile_after"),
+            F.expr("max(mpce_after) - max(mpce_before) AS change"),
+            F.expr("greatest(count(mpce_before), count(mpce_after)) AS listings"),
+            F.expr("coalesce(sum(weight_before), sum(weight_after)) AS weight"),
+        )
+        .groupBy("sector", "quintile_before", "quintile_after")
+        .agg(
+            F.sum("listings").alias("households"),
+            total("weight").alias("households_represented"),
+            weighted_mean("change", "weight").alias("mean_mpce_change"),
+        )
+    )

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.aggregates import named, total
+from hearthledger.functions.aggregates import named, total, weighted_mean
 from hearthledger.functions.keys import key_hash
 from hearthledger.method import CATEGORIES
 from hearthledger.operators.categories import Categories, as_percentages, scaled_totals, share_rows
@@ -39,7 +39,8 @@ def mean_standard_errors(mart: DataFrame) -> DataFrame:
     )
     means = lookup(
         clusters.groupBy(*group).agg(
-            F.sum("weight").alias("group_weight"), F.expr("sum(spend) / sum(weight) AS weighted_mpce")
+            F.sum("weight").alias("group_weight"),
+            F.expr("sum(spend) / sum(weight) AS weighted_mpce"),
         )
     )
     variance = "count(*) * var_samp((spend - weighted_mpce * weight) / group_weight)"
@@ -53,6 +54,26 @@ def mean_standard_errors(mart: DataFrame) -> DataFrame:
     )
 
 
+def half_sample_agreement(mart: DataFrame) -> DataFrame:
+    """Weighted MPCE from each half-sample, per sector and state; a null state pools the sector.
+
+    The halves are drawn and canvassed independently. `divergence_pct`, half their difference as
+    a percentage of their mean, therefore reflects errors of fieldwork as well as of sampling.
+    """
+    first, second = "first_half_mpce", "second_half_mpce"
+    divergence = f"abs(try_divide(100 * ({first} - {second}), {first} + {second}))"
+    return (
+        also_pooled(mart.where("sub_sample IN (1, 2)"), "state")
+        .groupBy("sector", "state")
+        .agg(
+            F.count("*").alias("households"),
+            weighted_mean("IF(sub_sample = 1, mpce, NULL)").alias(first),
+            weighted_mean("IF(sub_sample = 2, mpce, NULL)").alias(second),
+        )
+        .withColumn("divergence_pct", F.expr(divergence))
+    )
+
+
 def bootstrap_shares(
     category_mart: DataFrame,
     categories: Categories = CATEGORIES,

@@ -6,7 +6,7 @@ over many tasks, so no sector is ever sorted in one place and no pair of rows is
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.aggregates import weighted_mean
@@ -19,6 +19,8 @@ from hearthledger.sources.scratch import lookup
 # household that sits exactly on a class boundary or the median is placed the same way each time.
 HEADS = "multiplier * household_size"
 
+NESTED_AREAS = ("sector", "state", "district", "fsu_serial_no")
+
 
 def _ranked_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each distinct MPCE of a group with its households and heads, and the heads below it."""
@@ -68,6 +70,38 @@ def inequality(master: DataFrame) -> DataFrame:
     )
 
 
+def theil_decomposition(master: DataFrame, nesting: Sequence[str] = NESTED_AREAS) -> DataFrame:
+    """The national Theil index, split between and within the areas of each nested `area_level`."""
+    areas = (
+        master.where("multiplier > 0 AND mpce > 0")
+        .rollup(*nesting)
+        .agg(
+            F.bit_count(F.grouping_id()).alias("levels_pooled"),
+            F.expr(f"sum({HEADS}) AS heads"),
+            F.expr(f"sum({HEADS} * mpce) AS spend"),
+            F.expr(f"sum({HEADS} * mpce * ln(mpce)) AS log_spend"),
+            F.min("mpce").alias("lowest"),
+            F.max("mpce").alias("highest"),
+        )
+        .where(f"levels_pooled < {len(nesting)}")
+    )
+
+    def index(log_spend: str) -> Column:
+        value = f"greatest(sum({log_spend}) / sum(spend) - ln(sum(spend) / sum(heads)), 0)"
+        return F.expr(f"IF(min(lowest) = max(highest), 0, {value})")
+
+    return (
+        areas.groupBy(F.get(F.lit(list(nesting)[::-1]), "levels_pooled").alias("area_level"))
+        .agg(
+            F.count("*").alias("areas"),
+            index("log_spend").alias("theil"),
+            index("spend * ln(spend / heads)").alias("between_areas"),
+        )
+        .withColumn("within_areas", F.expr("theil - between_areas"))
+        .withColumn("between_pct", F.expr("try_divide(100 * between_areas, theil)"))
+    )
+
+
 def poverty(master: DataFrame, fraction_of_median: float = 0.6) -> DataFrame:
     """Headcount, gap and squared gap below a line set by each sector's median person."""
     rows = master.where("multiplier > 0 AND mpce > 0")

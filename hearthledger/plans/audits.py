@@ -13,7 +13,7 @@ from hearthledger.survey import Survey
 
 def weight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each typed level's shape and multiplier, to catch loading problems early."""
-    return audits.weight_profile(spark, read_stored_levels(spark, data_dir))
+    return audits.weight_profile(read_stored_levels(spark, data_dir))
 
 
 def level_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def level_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_cardinality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that attaching expenditure keeps the row count, and count repeated keys; warn if not."""
+    """Check that attaching expenditure keeps the row count and no key repeats; warn if not."""
     survey = Survey.open(spark, data_dir)
     audit = lookup(audits.join_cardinality(survey.households, survey.expenditure()))
     counts = audit.first()
@@ -37,6 +37,17 @@ def incomplete_household_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.incomplete_households(survey.listing())
 
 
+def dropped_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each household that gets no MPCE and why, so that field offices can follow it up."""
+    return audits.dropped_households(Survey.open(spark, data_dir).listing())
+
+
+def interview_effort_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find field offices whose interviews are short or thin, which makes households look poor."""
+    expenditure = Survey.open(spark, data_dir).expenditure(audits.effort_measures())
+    return audits.interview_effort(expenditure)
+
+
 def capped_household_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each sector's cap and how many households it touches."""
     survey = Survey.open(spark, data_dir)
@@ -47,7 +58,8 @@ def benchmark_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare weighted MPCE with the published figures before and after capping; warn of gaps."""
     survey = Survey.open(spark, data_dir)
     master = survey.stored_master("final_weight")
-    stages = {"uncapped": master, "capped": capping.winsorize(master, survey.method.cap_percentiles)}
+    capped = capping.winsorize(master, survey.method.cap_percentiles)
+    stages = {"uncapped": master, "capped": capped}
     gaps = lookup(audits.benchmark_gaps(stages, survey.method))
     monitoring.report_benchmarks(gaps)
     return gaps

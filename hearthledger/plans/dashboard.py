@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.operators import categories, dashboard
 from hearthledger.schema import HOUSEHOLDS
 from hearthledger.sources.releases import Publication
-from hearthledger.sources.tables import read_level, read_table
+from hearthledger.sources.tables import read_level, read_state_names
 from hearthledger.survey import Survey
 
 
@@ -24,6 +24,19 @@ def urban_rural_by_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.urban_rural_gap(Survey.open(spark, data_dir).mart("final_weight"))
 
 
+def urban_rural_gap_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which categories make up the gap between urban and rural spending in each quintile."""
+    mart = Survey.open(spark, data_dir).mart_with_categories("final_weight", "household_size")
+    return categories.urban_rural_gap(mart)
+
+
+def panel_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each category's spend per head through the panels of the survey year."""
+    survey = Survey.open(spark, data_dir)
+    mart = survey.mart_with_categories("panel", "final_weight", "household_size")
+    return categories.panel_seasonality(mart)
+
+
 def category_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each budget share changes from the poorest quintile to the richest."""
     return categories.share_shift(categories.share_rows(Survey.open(spark, data_dir).shares()))
@@ -37,13 +50,21 @@ def stacked_share_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank named states by weighted MPCE, overall and within each sector."""
     mart = Survey.open(spark, data_dir).mart("state", "final_weight")
-    return dashboard.state_leaderboard(mart, read_table(spark, data_dir, "state_names"))
+    return dashboard.state_leaderboard(mart, read_state_names(spark, data_dir))
+
+
+def state_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each state's rank depends on the choice of caps and weights."""
+    mart = Survey.open(spark, data_dir).mart(
+        "state", "final_weight", "household_size", "total_monthly_expenditure"
+    )
+    return dashboard.rank_stability(mart, read_state_names(spark, data_dir))
 
 
 def state_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which categories each state spends more or less on than its sector does nationally."""
     profile = categories.state_profile(Survey.open(spark, data_dir).category_mart("state"))
-    return dashboard.with_state_names(profile, read_table(spark, data_dir, "state_names"))
+    return dashboard.with_state_names(profile, read_state_names(spark, data_dir))
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +76,6 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one table per visual and the sector slicer together, and list every figure."""
     mart = Survey.open(spark, data_dir).mart_with_categories("state", "final_weight")
-    names = read_table(spark, data_dir, "state_names")
+    names = read_state_names(spark, data_dir)
     visuals = dashboard.visual_tables(mart, categories.category_rows(mart), names)
     return dashboard.figures(Publication(spark, out_dir).publish(visuals))

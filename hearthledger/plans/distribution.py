@@ -57,7 +57,8 @@ def recall_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how other treatments of the recall periods move each sector's weighted MPCE."""
     survey = Survey.open(spark, data_dir)
     variants = sensitivity.recall_variants(survey.method.recall)
-    return sensitivity.recall_effects(survey.master(sensitivity.recall_measures(variants)), variants)
+    master = survey.master(sensitivity.recall_measures(variants))
+    return sensitivity.recall_effects(master, variants)
 
 
 def usual_spend_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +79,11 @@ def inequality_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return welfare.inequality(Survey.open(spark, data_dir).master())
 
 
+def inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much inequality lies between sectors, states, districts and villages."""
+    return welfare.theil_decomposition(Survey.open(spark, data_dir).master())
+
+
 def poverty_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many people live below 60% of their sector's median, and how far below."""
     return welfare.poverty(Survey.open(spark, data_dir).stored_master("state", *PERSON_WEIGHT))

@@ -61,7 +61,7 @@ def level_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFram
 
 def level_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the shape and multiplier range of each level of a raw delivery before it is stored."""
-    return audits.weight_profile(spark, Extraction.of_archive(spark, data_dir).levels())
+    return Extraction.of_archive(spark, data_dir).shapes()
 
 
 def level_line_quarantine(
@@ -73,7 +73,9 @@ def level_line_quarantine(
     return Publication(spark, out_dir).replace("quarantine", rejected)
 
 
-def level_parquet_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def level_parquet_cache(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Cache the loaded levels as typed Parquet and profile every stored column.
 
     A rerun with the same `out_dir` reuses the levels that are finished and unchanged.

@@ -68,16 +68,22 @@ def build_and_export(
         spark,
         {
             "listing": lambda: materialize(survey.listing(measures)),
-            "levels": lambda: monitoring.report_levels(spark, extraction.levels()),
+            "levels": lambda: monitoring.report_levels(extraction.shapes()),
         },
     )["listing"]
-    monitoring.report_listing(survey, listing)
-
     master = expenditure.household_master(listing)
     marts = Marts.of(cap_and_classify(master, method.cap_percentiles, method.classes), method)
-    monitoring.report_caps(marts.households)
-    monitoring.report_benchmarks(audits.benchmark_gaps({"capped": marts.households}, method))
-    mart_files.export_marts(marts, out_dir, method)
+    gaps = audits.benchmark_gaps({"capped": marts.households}, method)
+    # The checks only warn, so the export need not wait for them.
+    run_together(
+        spark,
+        {
+            "export": lambda: mart_files.export_marts(marts, out_dir, method),
+            "listing": lambda: monitoring.report_listing(survey, listing),
+            "caps": lambda: monitoring.report_caps(marts.households),
+            "benchmarks": lambda: monitoring.report_benchmarks(gaps),
+        },
+    )
     return marts
 
 

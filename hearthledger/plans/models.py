@@ -31,10 +31,11 @@ def spending_segments(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     lines = categorized_lines(read_level(spark, data_dir, SPEND))
     profiles = materialize(segments.spending_profiles(lines))
-    assigned = segments.assign_segments(profiles, segments.fit_centres(profiles))
-    means = segments.segment_means(assigned, len(CATEGORIES))
+    dimensions = len(CATEGORIES)
+    assigned = segments.assign_segments(profiles, segments.fit_centres(profiles, dimensions))
+    means = segments.segment_means(assigned, dimensions)
     stored = Publication(spark, out_dir).replace("segment_centres", means)
-    return segments.distances_to_means(assigned, stored, len(CATEGORIES))
+    return segments.distances_to_means(assigned, stored, dimensions)
 
 
 def proxy_means_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -103,7 +103,9 @@ def summarize_answers(answers: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def analysis_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def analysis_report_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export and load the marts, answer all questions from that one state, and summarise."""
     out_dir = out_dir or scratch_path(spark, "report")
     mart_files.export_marts(Survey.open(spark, data_dir).marts(), f"{out_dir}/exports")

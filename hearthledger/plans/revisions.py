@@ -1,12 +1,14 @@
-"""The job that merges late corrections into the spend level."""
+"""Jobs on late corrections to the spend lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.operators.revisions import apply_winners, winning_revisions
-from hearthledger.schema import LEVEL_TABLES, SPEND
+from hearthledger.operators.capping import cap_and_classify
+from hearthledger.operators.revisions import apply_winners, quintile_moves, winning_revisions
+from hearthledger.schema import KEY, LEVEL_TABLES, SPEND
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.scratch import materialize
 from hearthledger.sources.tables import read_level, read_table
+from hearthledger.survey import Survey
 
 
 def apply_spend_revisions(
@@ -16,6 +18,18 @@ def apply_spend_revisions(
 
     Applying the log again changes nothing, and a stopped run leaves the previous table current.
     """
-    winners = materialize(winning_revisions(read_table(spark, data_dir, "spend_revisions")))
-    revised = apply_winners(read_level(spark, data_dir, SPEND), winners)
+    revised = apply_winners(read_level(spark, data_dir, SPEND), _stored_winners(spark, data_dir))
     return Publication(spark, out_dir).replace(LEVEL_TABLES[SPEND], revised)
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the logged corrections move households between quintiles, before they go live."""
+    survey, winners = Survey.open(spark, data_dir), _stored_winners(spark, data_dir)
+    before = survey.stored_master(*KEY, "final_weight")
+    after = materialize(survey.revised_master(before, winners, winners))
+    caps, classes = survey.method.cap_percentiles, survey.method.classes
+    return quintile_moves(*(cap_and_classify(master, caps, classes) for master in (before, after)))
+
+
+def _stored_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(winning_revisions(read_table(spark, data_dir, "spend_revisions")))

@@ -17,6 +17,12 @@ def mpce_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.mean_standard_errors(mart)
 
 
+def half_sample_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each state's MPCE by comparing the survey's two independent half-samples."""
+    mart = Survey.open(spark, data_dir).mart("state", "sub_sample", "final_weight")
+    return sampling.half_sample_agreement(mart)
+
+
 def bootstrap_share_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each budget share's sampling error by resampling whole FSUs."""
     return sampling.bootstrap_shares(Survey.open(spark, data_dir).category_mart(*sampling.CLUSTER))
@@ -42,4 +48,5 @@ def stratified_fsu_sample(
 def rake_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rake the weights of the complete households to the totals of the full household list."""
     listing = Survey.open(spark, data_dir).listing()
-    return rake(materialize(listing.select(*KEY, "final_weight", "total_monthly_expenditure", "p1")))
+    needed = listing.select(*KEY, "final_weight", "total_monthly_expenditure", "p1")
+    return rake(materialize(needed))

@@ -12,7 +12,8 @@ UNION ALL
 SELECT sector_label, 'state', state, state_name, weighted_mpce FROM state_leaderboard
 UNION ALL
 SELECT sector_label, 'category', mpce_quintile, names.category,
-       100 * sum(if(sums.category = names.category, category_spend, 0) * winsor_scale_factor * final_weight)
+       100 * sum(if(sums.category = names.category, category_spend, 0) * winsor_scale_factor
+           * final_weight)
            / nullif(sum(category_spend * winsor_scale_factor * final_weight), 0)
 FROM sliced_mart JOIN category_sums sums USING (household), category_names names
 GROUP BY sector_label, mpce_quintile, names.category

@@ -1,6 +1,7 @@
 -- The state and shape of all fifteen levels.
 -- uses: level_files, raw_lines, level_line_quarantine
-SELECT level, CASE is_loaded WHEN true THEN 'loaded' WHEN false THEN 'failed' ELSE 'missing' END AS status,
+SELECT level, CASE is_loaded WHEN true THEN 'loaded' WHEN false THEN 'failed' ELSE 'missing' END
+           AS status,
        file_name, if(is_loaded, width, NULL) AS column_count,
        if(is_loaded, count(line_id) - count(reason), NULL) AS row_count,
        if(is_loaded, count(reason), NULL) AS rejected_lines

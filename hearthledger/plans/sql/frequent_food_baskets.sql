@@ -3,7 +3,8 @@
 WITH RECURSIVE eaten AS (
     SELECT sector, item_code, dense_rank() OVER (PARTITION BY sector ORDER BY household) AS basket
     FROM keyed_levels
-    WHERE level_no = 5 AND sector IN (1, 2) AND item_code IS NOT NULL AND total_consumption_value_rs > 0
+    WHERE level_no = 5 AND sector IN (1, 2) AND item_code IS NOT NULL
+        AND total_consumption_value_rs > 0
 ), singles AS (
     SELECT sector, item_code, string_agg(if(has_it, '1', '0'), '' ORDER BY basket)::BIT AS holders
     FROM (SELECT DISTINCT sector, basket FROM eaten)

@@ -1,12 +1,4 @@
 -- Listed households by whether and why they get no MPCE.
--- uses: keyed_households, visit_totals
-SELECT sector,
-       CASE WHEN e1 IS NULL THEN 'no_spend'
-            WHEN p1 IS NULL THEN 'no_food_size'
-            WHEN p2 IS NULL OR p3 IS NULL THEN 'no_other_size'
-            WHEN p2 = 0 OR p3 = 0 THEN 'zero_other_size'
-            WHEN p1 <= 0 THEN 'food_size_not_positive'
-            ELSE 'kept' END AS outcome,
-       count(*) AS households, coalesce(sum(multiplier / 100), 0) AS weight_total
-FROM keyed_households LEFT JOIN visit_totals USING (household)
-GROUP BY ALL
+-- uses: listing_outcomes
+SELECT sector, outcome, count(*) AS households, coalesce(sum(final_weight), 0) AS weight_total
+FROM listing_outcomes GROUP BY ALL

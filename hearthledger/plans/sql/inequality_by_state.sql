@@ -6,7 +6,8 @@ WITH placed AS (
            sum(heads) OVER upward / total AS reached,
            coalesce(lead(mpce) OVER upward - mpce, 0) AS gap
     FROM persons_by_state
-    WINDOW whole AS (PARTITION BY sector, state), upward AS (PARTITION BY sector, state ORDER BY mpce)
+    WINDOW whole AS (PARTITION BY sector, state),
+           upward AS (PARTITION BY sector, state ORDER BY mpce)
 )
 SELECT sector, state, count(*) AS households, max(mean) AS mean_mpce,
        sum(gap * reached * (1 - reached) / mean) AS gini,

@@ -1,6 +1,7 @@
 -- Buyers and yearly spend per item.
 -- uses: weighted_mart, spend_lines
-SELECT sector, mpce_quintile, item_code, count(*) AS buyers, sum(final_weight) AS buyers_represented,
+SELECT sector, mpce_quintile, item_code, count(*) AS buyers,
+       sum(final_weight) AS buyers_represented,
        100 * sum(final_weight / segment_households) AS penetration_pct,
        12 * sum(spend * winsor_scale_factor * final_weight) AS annual_spend
 FROM weighted_mart

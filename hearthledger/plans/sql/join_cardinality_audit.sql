@@ -6,7 +6,8 @@ WITH per_key AS (
     FROM keyed_households GROUP BY ALL
 )
 SELECT (SELECT count(*) FROM keyed_households) AS rows_before,
-       (SELECT count(*) FROM keyed_households LEFT JOIN visit_totals USING (household)) AS rows_after,
+       (SELECT count(*) FROM keyed_households LEFT JOIN visit_totals USING (household))
+                   AS rows_after,
        (SELECT count(*) FROM keyed_households ANTI JOIN visit_totals USING (household))
            AS unmatched_rows,
        count(*) AS distinct_households,

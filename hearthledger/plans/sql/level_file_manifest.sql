@@ -1,7 +1,9 @@
 -- The delivered files with their level, status and line count.
 WITH named AS (
-    SELECT file_id, file_name, regexp_matches(file_name, '\.([cC][sS][vV]|[tT][xX][tT])$') AS is_text,
-           if(is_text, nullif(regexp_extract(file_name, '(?i)level[[:space:]_-]*0?([0-9]{1,2})', 1), ''),
+    SELECT file_id, file_name, regexp_matches(file_name, '\.([cC][sS][vV]|[tT][xX][tT])$')
+               AS is_text,
+           if(is_text, nullif(regexp_extract(file_name, '(?i)level[[:space:]_-]*0?([0-9]{1,2})',
+           1), ''),
               NULL)::INT AS level
     FROM survey_files
 )

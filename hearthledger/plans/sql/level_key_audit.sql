@@ -20,8 +20,10 @@ SELECT level,
        (SELECT count(*) FROM orphans SEMI JOIN listed USING (short_key) WHERE level_no = level)
            AS near_miss_households,
        (SELECT count(*) FROM listed)
-           - (SELECT count(*) FROM present SEMI JOIN listed USING (household) WHERE level_no = level)
+           - (SELECT count(*) FROM present SEMI JOIN listed USING (household)
+                         WHERE level_no = level)
            AS absent_households,
-       (SELECT coalesce(sum(surplus), 0)::BIGINT FROM grains WHERE level_no = level) AS surplus_copies,
+       (SELECT coalesce(sum(surplus), 0)::BIGINT FROM grains WHERE level_no = level)
+                   AS surplus_copies,
        (SELECT count(*) FROM grains WHERE level_no = level AND versions > 1) AS conflicting_keys
 FROM (SELECT unnest([1, 2, 3, 5, 13, 14, 15]) AS level)

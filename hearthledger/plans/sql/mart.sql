@@ -3,5 +3,6 @@
 -- uses: capped
 SELECT *,
        greatest(1, ceil((rank() OVER (PARTITION BY sector ORDER BY mpce) - 1) * 5
-                        / greatest(count(*) OVER (PARTITION BY sector) - 1, 1)))::INT AS mpce_quintile
+                        / greatest(count(*) OVER (PARTITION BY sector) - 1, 1)))::INT
+                            AS mpce_quintile
 FROM capped

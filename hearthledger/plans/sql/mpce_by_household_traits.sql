@@ -13,6 +13,8 @@ WITH answers AS (
 )
 SELECT sector, trait, trait_code, count(*) AS households,
        sum(mpce * final_weight) / nullif(sum(final_weight), 0) AS weighted_mpce,
-       100 * sum(if(mpce_quintile = 1, 1, 0) * final_weight) / nullif(sum(final_weight), 0) AS poorest_pct,
-       100 * sum(if(mpce_quintile = 5, 1, 0) * final_weight) / nullif(sum(final_weight), 0) AS richest_pct
+       100 * sum(if(mpce_quintile = 1, 1, 0) * final_weight) / nullif(sum(final_weight), 0)
+           AS poorest_pct,
+       100 * sum(if(mpce_quintile = 5, 1, 0) * final_weight) / nullif(sum(final_weight), 0)
+           AS richest_pct
 FROM mart JOIN traits USING (household) GROUP BY ALL

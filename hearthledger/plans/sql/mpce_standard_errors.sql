@@ -1,7 +1,8 @@
 -- Weighted MPCE with the standard error of a stratified cluster sample.
 -- uses: mart
 WITH members AS (
-    SELECT *, sum(final_weight) OVER area AS total, sum(final_weight * mpce) OVER area / total AS mean
+    SELECT *, sum(final_weight) OVER area AS total,
+           sum(final_weight * mpce) OVER area / total AS mean
     FROM (SELECT *, unnest([state, NULL]) AS shown_state FROM mart WHERE final_weight > 0)
     WINDOW area AS (PARTITION BY sector, shown_state)
 ), clusters AS (

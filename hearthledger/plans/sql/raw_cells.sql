@@ -11,6 +11,7 @@ SELECT line_id, level, column_no, column_name, data_type,
             WHEN regexp_matches(text, '\..*[1-9]') OR whole IS NULL THEN 'type'
             WHEN data_type = 'int' AND try_cast(whole AS INT) IS NULL THEN 'type'
        END AS fault
-FROM (SELECT line_id, level, unnest(fields) AS field, generate_subscripts(fields, 1)::INT AS column_no
+FROM (SELECT line_id, level, unnest(fields) AS field,
+             generate_subscripts(fields, 1)::INT AS column_no
       FROM raw_lines WHERE has_shape)
 JOIN level_layouts USING (level, column_no)

@@ -1,7 +1,8 @@
 -- Twenty classes of persons per sector. Persons are counted in hundredths, which add up exactly.
 -- uses: master
 WITH placed AS (
-    SELECT sector, mpce, heads, sum(heads) OVER whole AS total, sum(heads * mpce) OVER whole AS spend,
+    SELECT sector, mpce, heads, sum(heads) OVER whole AS total,
+           sum(heads * mpce) OVER whole AS spend,
            total - sum(heads) OVER (PARTITION BY sector ORDER BY mpce DESC) AS below
     FROM (SELECT *, multiplier * household_size AS heads FROM master WHERE final_weight > 0)
     WINDOW whole AS (PARTITION BY sector)

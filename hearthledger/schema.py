@@ -20,6 +20,7 @@ KEY_TYPES = {
     "sample_hhld_no": "bigint",
 }
 KEY = tuple(KEY_TYPES)
+OPTIONAL_KEY_PARTS = ("sample_su_no", "sample_sub_division_no")
 
 # Meant to identify a household on its own, though a few households share one.
 SHORT_KEY = ("fsu_serial_no", "second_stage_stratum_no", "sample_hhld_no")
@@ -56,6 +57,11 @@ LEVEL_GRAINS = {
 }
 
 
+def level_table(level: int) -> str:
+    """The name under which a level is stored."""
+    return LEVEL_TABLES.get(level, f"level{level:02d}")
+
+
 def level_types(**payload: str) -> dict[str, str]:
     """The columns of a level: the common identifiers, its own payload, then the multiplier."""
     return {

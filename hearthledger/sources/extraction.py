@@ -156,6 +156,39 @@ class Extraction:
             "IF(status = 'loaded', coalesce(lines - accepted, 0), NULL) AS rejected_lines",
         )
 
+    def shapes(self) -> DataFrame:
+        """Each loaded level's size, and the type, nulls and range of its multiplier."""
+        declared = local_table(
+            self.spark,
+            [
+                (level, len(self.layouts[level]), field.data_type, place)
+                for level in self.loaded
+                for place, field in enumerate(self.layouts[level])
+                if field.column_name == "multiplier"
+            ],
+            "level int, column_count int, multiplier_type string, place int",
+        )
+        whole = "try_cast(substring_index(multiplier, '.', 1) AS BIGINT)"
+        found = (
+            self._checked(self.lines())
+            .where("fits")
+            .join(F.broadcast(declared), "level")
+            .withColumn("text", F.get(self.syntax.fields(), "place"))
+            .withColumn("multiplier", F.expr(self.syntax.value("text", "string")))
+            .groupBy("level")
+            .agg(
+                F.expr("count(*) AS row_count"),
+                F.expr("count_if(multiplier IS NULL) AS null_multipliers"),
+                F.expr(f"min({whole}) AS min_multiplier"),
+                F.expr(f"max({whole}) AS max_multiplier"),
+            )
+        )
+        return (
+            declared.join(found, "level", "left")
+            .fillna({"row_count": 0, "null_multipliers": 0})
+            .select("level", "row_count", "column_count", "multiplier_type", *found.columns[2:])
+        )
+
     def preview(self, rows: int = 5) -> DataFrame:
         """The first accepted rows of every loaded level, one output row per column."""
         # Spark keeps only the leading rows of each input split before it shuffles this window.
@@ -198,7 +231,8 @@ class Extraction:
             "level int, "
             "layout array<struct<column_name string, data_type string, is_required boolean>>",
         )
-        return checked.join(F.broadcast(layouts), "level").withColumn("fields", self.syntax.fields())
+        laid_out = checked.join(F.broadcast(layouts), "level")
+        return laid_out.withColumn("fields", self.syntax.fields())
 
     def _choose_files(self) -> dict[int, RawFile]:
         chosen = {}

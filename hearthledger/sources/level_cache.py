@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from hearthledger.parallel import run_together
+from hearthledger.schema import level_table
 from hearthledger.sources.extraction import Extraction
 from hearthledger.sources.releases import Publication
 
@@ -16,19 +17,21 @@ def cache_levels(extraction: Extraction, cache_dir: str) -> dict[int, DataFrame]
     """Store every loaded level and return the stored tables.
 
     Each level is published on its own, so a restart keeps the levels that were finished. A level
-    is parsed again only if its file, its layout or the reading options have changed.
+    is parsed again only if its file, its layout or the reading options have changed. The batch
+    jobs accept `cache_dir` as their `data_dir`.
     """
     stores = {no: partial(_cache_level, extraction, cache_dir, no) for no in extraction.loaded}
     return run_together(extraction.spark, stores)
 
 
 def _cache_level(extraction: Extraction, cache_dir: str, level: int) -> DataFrame:
-    publication = Publication(extraction.spark, f"{cache_dir}/level{level:02d}")
+    name = level_table(level)
+    publication = Publication(extraction.spark, f"{cache_dir}/{name}")
     source = extraction.fingerprint(level)
     cached = publication.current()
     if cached and cached.notes.get("source") == source:
         log.info("Level %d is already cached", level)
-        return cached.read("rows")
+        return cached.read(name)
     with publication.release() as draft:
         draft.notes["source"] = source
-        return draft.write("rows", extraction.level(level))
+        return draft.write(name, extraction.level(level))

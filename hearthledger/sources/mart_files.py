@@ -62,7 +62,8 @@ def export_marts(marts: Marts, export_dir: str | None, method: Method = STANDARD
             rows.write.csv(draft.add(name), **CSV_OPTIONS)
             return rows.count()
 
-        exports = {name: partial(export, name, rows) for name, rows in as_tables(marts, method).items()}
+        tables = as_tables(marts, method)
+        exports = {name: partial(export, name, rows) for name, rows in tables.items()}
         draft.notes["row_counts"] = run_together(spark, exports)
     log.info("Exported %s to %s/%s", draft.notes["row_counts"], draft.root, draft.folder)
     return draft
@@ -88,6 +89,13 @@ def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> Dat
     )
 
 
+def open_exports(
+    spark: SparkSession, export_dir: str, method: Method = STANDARD
+) -> dict[str, DataFrame]:
+    """The three marts as they lie in a folder of `export_marts`, or in its `<table>.csv` files."""
+    return _open_exports(spark, export_dir, Publication(spark, export_dir).current(), method)
+
+
 def load_marts(
     spark: SparkSession,
     export_dir: str,
@@ -97,26 +105,16 @@ def load_marts(
 ) -> dict[str, DataFrame]:
     """Load the exports into typed Parquet tables, check them, and name them for SQL.
 
-    `export_dir` comes from `export_marts`, or holds plain files named `<table>.csv`. The names
-    are session views, or external tables of `database` if one is given. A load that fails its
-    check publishes nothing, and a reload replaces the tables.
+    The names are session views, or external tables of `database` if one is given. A load that
+    fails its check publishes nothing, and a reload replaces the tables.
     """
     export = Publication(spark, export_dir).current()
     with Publication(spark, table_dir).release() as draft:
-
-        def load(name: str, types: Mapping[str, str]) -> DataFrame:
-            source = export.path(name) if export else f"{export_dir}/{name}.csv"
-            if not Location(spark, source).exists():
-                raise FileNotFoundError(f"There is no export {source}")
-            table = draft.write(name, read_export(spark, source, types))
-            loaded = table.count()
-            if export and loaded != (exported := export.notes["row_counts"][name]):
-                raise LoadError(f"{name}: {exported:,} rows were exported, but {loaded:,} loaded")
-            log.info("Loaded %d rows into %s", loaded, name)
-            return table
-
-        loads = {name: partial(load, name, types) for name, types in mart_types(method).items()}
-        tables = run_together(spark, loads)
+        tables = draft.write_all(_open_exports(spark, export_dir, export, method))
+        loaded = run_together(spark, {name: table.count for name, table in tables.items()})
+        if export and loaded != export.notes["row_counts"]:
+            raise LoadError(f"Exported {export.notes['row_counts']} rows, but loaded {loaded}")
+    log.info("Loaded %s rows", loaded)
 
     for name, types in mart_types(method).items():
         if database:
@@ -126,10 +124,23 @@ def load_marts(
     return tables
 
 
+def _open_exports(
+    spark: SparkSession, export_dir: str, export: Release | None, method: Method
+) -> dict[str, DataFrame]:
+    tables = {}
+    for name, types in mart_types(method).items():
+        source = export.path(name) if export else f"{export_dir}/{name}.csv"
+        if not Location(spark, source).exists():
+            raise FileNotFoundError(f"There is no export {source}")
+        tables[name] = read_export(spark, source, types)
+    return tables
+
+
 def _point_table_at(
     spark: SparkSession, database: str, name: str, types: Mapping[str, str], path: str
 ) -> None:
     table, location = f"{quoted(database)}.{name}", literal(Location(spark, path).uri())
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(types)}) USING parquet LOCATION {location}")
+    columns = ddl(types)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {location}")
     spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")

@@ -13,7 +13,10 @@ from pyspark.sql.types import StructType
 
 from hearthledger.sources.files import Location, without_globs
 
+# Beyond this size a derived table is stored instead of being held in memory and broadcast.
 SMALL_TABLE_ROWS = 100_000
+# The most rows that a list of files, layouts or findings may have.
+COLLECTED_ROWS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +58,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "stage"))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows of parameters as a DataFrame that needs no Python worker to be read."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -64,25 +69,31 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def has_at_most(rows: DataFrame, max_rows: int) -> bool:
-    """Whether a table is this small. Of a large one only the first few files are opened."""
+    """Whether a stored table is this small. Of a large one only the first files are opened."""
     return not rows.select().offset(max_rows).head(1)
 
 
-def lookup(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+def if_small(rows: DataFrame) -> list[Row] | None:
+    """All rows of a table that has at most `SMALL_TABLE_ROWS`; None for a larger one."""
+    head = rows.take(SMALL_TABLE_ROWS + 1)
+    return head if len(head) <= SMALL_TABLE_ROWS else None
+
+
+def lookup(rows: DataFrame) -> DataFrame:
     """Compute a table that is expected to be small, ready to be joined to a large one.
 
-    It is marked for broadcast only if it proves to have at most `max_rows`. A larger one is
-    stored and joins like any other table.
+    It is marked for broadcast only if it proves small. A larger one is stored and joins like any
+    other table.
     """
-    head = rows.take(max_rows + 1)
-    if len(head) > max_rows:
+    few = if_small(rows)
+    if few is None:
         return materialize(rows)
-    return F.broadcast(local_table(rows.sparkSession, head, rows.schema))
+    return F.broadcast(local_table(rows.sparkSession, few, rows.schema))
 
 
-def collect_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
-    """Collect a table whose size is set by code lists. More rows are an error, never cut off."""
-    head = rows.take(max_rows + 1)
-    if len(head) > max_rows:
-        raise ValueError(f"Expected at most {max_rows:,} rows of {', '.join(rows.columns)}")
+def collect_small(rows: DataFrame) -> list[Row]:
+    """Collect a table of settings or report lines. Too many rows are an error, never cut off."""
+    head = rows.take(COLLECTED_ROWS + 1)
+    if len(head) > COLLECTED_ROWS:
+        raise ValueError(f"Expected at most {COLLECTED_ROWS:,} rows of {', '.join(rows.columns)}")
     return head

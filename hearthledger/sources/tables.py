@@ -1,19 +1,37 @@
-"""The Parquet tables of a survey folder, each a file or a folder named `<table>.parquet`."""
+"""The tables of a survey folder.
+
+Each is a Parquet file or folder named `<table>.parquet`, or else the current release of a folder
+named `<table>`, which is how the cache of a raw delivery keeps its levels.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.schema import LEVEL_TABLES, TABLE_TYPES, ddl
 from hearthledger.sources.files import Location, without_globs
+from hearthledger.sources.releases import Publication
+from hearthledger.sources.scratch import local_table
+
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table's files are."""
+    if Location(spark, plain := table_path(data_dir, name)).exists():
+        return plain
+    if release := Publication(spark, f"{data_dir}/{name}").current():
+        return release.path(name)
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, or under its stored one if none is declared."""
     reader = spark.read.schema(ddl(TABLE_TYPES[name])) if name in TABLE_TYPES else spark.read
-    return reader.parquet(without_globs(table_path(data_dir, name)))
+    return reader.parquet(without_globs(find_table(spark, data_dir, name)))
 
 
 def read_level(spark: SparkSession, data_dir: str, level: int) -> DataFrame:
@@ -24,18 +42,25 @@ def read_level(spark: SparkSession, data_dir: str, level: int) -> DataFrame:
 def read_stored_levels(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
     """Every typed level with the columns and types that its files really have, for audits."""
     return {
-        level: spark.read.parquet(without_globs(table_path(data_dir, name)))
+        level: spark.read.parquet(without_globs(find_table(spark, data_dir, name)))
         for level, name in LEVEL_TABLES.items()
     }
 
 
+def read_state_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of the states. The lookup is not part of a delivery, so it may be absent."""
+    try:
+        return read_table(spark, data_dir, "state_names")
+    except FileNotFoundError:
+        return local_table(spark, [], ddl(TABLE_TYPES["state_names"]))
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read a table as a stream of its files, under its declared schema."""
     reader = spark.readStream.schema(ddl(TABLE_TYPES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     table = Location(spark, table_path(data_dir, name))
     if table.is_folder() or not table.exists():
         return reader.parquet(without_globs(table.path))

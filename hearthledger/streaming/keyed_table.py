@@ -36,7 +36,8 @@ class KeyedTable:
         try:
             touched = collect_small(changes.selectExpr(self.partition).distinct())
             if touched:
-                self._rewrite(changes, [f"{self.name}/part={part}" for (part,) in touched], batch_id)
+                parts = [f"{self.name}/part={part}" for (part,) in touched]
+                self._rewrite(changes, parts, batch_id)
         finally:
             changes.unpersist()
 

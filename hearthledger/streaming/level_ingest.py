@@ -1,6 +1,7 @@
 """Typing raw level lines as they arrive."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthledger.functions.aggregates import named, total
 from hearthledger.operators.grouping import stack
-from hearthledger.schema import KEY, KEY_TYPES, ddl
+from hearthledger.parallel import run_together
+from hearthledger.schema import KEY, KEY_TYPES, ddl, level_table
 from hearthledger.sources.extraction import Extraction
+from hearthledger.sources.files import without_globs
 from hearthledger.sources.scratch import local_table, scratch_path
-from hearthledger.sources.tables import stream_table
+from hearthledger.sources.tables import stream_table, table_path
 from hearthledger.streaming.runner import finish, start
 
 QUARANTINE = "quarantine"
@@ -21,25 +24,26 @@ QUARANTINE_SCHEMA = "line_id bigint, level int, reason string, column_name strin
 def start_level_ingest(
     lines: DataFrame, extraction: Extraction, out_dir: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append typed rows to `level01` and so on, and rejected lines to `quarantine`.
+    """Append typed rows to the levels of a survey folder, and rejected lines to its `quarantine`.
 
     Each table has a query of its own, so Spark's file sink stores every line exactly once and a
     level that fails holds up no other. A level's query pushes its file id down to the scan.
     """
-    tables = {_table_name(no): extraction.typed_rows(lines, no) for no in extraction.loaded}
-    tables[QUARANTINE] = extraction.rejected_lines(lines)
-    writers = {
-        name: rows.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
-        for name, rows in tables.items()
-    }
-    return [start(writer, out_dir, name, interval) for name, writer in writers.items()]
+    tables = {level_table(no): partial(extraction.typed_rows, level=no) for no in extraction.loaded}
+    tables[QUARANTINE] = extraction.rejected_lines
+
+    def append_to(name: str) -> StreamingQuery:
+        writer = tables[name](lines).writeStream.format("parquet")
+        return start(writer.option("path", table_path(out_dir, name)), out_dir, name, interval)
+
+    starts = {name: partial(append_to, name) for name in tables}
+    return list(run_together(extraction.spark, starts).values())
 
 
 def ingested_levels(extraction: Extraction, out_dir: str) -> dict[int, DataFrame]:
     """The rows stored so far, by level."""
-    spark = extraction.spark
     return {
-        no: spark.read.schema(extraction.schema(no)).parquet(f"{out_dir}/{_table_name(no)}")
+        no: _stored(extraction.spark, out_dir, level_table(no), extraction.schema(no))
         for no in extraction.loaded
     }
 
@@ -65,14 +69,16 @@ def summarize_ingest(levels: Mapping[int, DataFrame], quarantine: DataFrame) ->
     )
 
 
-def stream_level_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_level_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Ingest the archived raw lines as a stream into typed tables, and summarise what is stored."""
     out_dir = out_dir or scratch_path(spark, "ingest")
     extraction = Extraction.of_archive(spark, data_dir)
     finish(*start_level_ingest(stream_table(spark, data_dir, "survey_lines"), extraction, out_dir))
-    quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir}/{QUARANTINE}")
+    quarantine = _stored(spark, out_dir, QUARANTINE, QUARANTINE_SCHEMA)
     return summarize_ingest(ingested_levels(extraction, out_dir), quarantine)
 
 
-def _table_name(level: int) -> str:
-    return f"level{level:02d}"
+def _stored(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(without_globs(table_path(out_dir, name)))

@@ -1,15 +1,10 @@
 """Keeping the household mart current while corrections to the spend lines stream in."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthledger.functions.sql_text import one_of
 from hearthledger.operators.capping import cap_and_classify
-from hearthledger.operators.joins import null_safe_join
-from hearthledger.operators.revisions import apply_winners, effective_revisions, winning_revisions
-from hearthledger.schema import KEY
+from hearthledger.operators.revisions import effective_revisions, winning_revisions
 from hearthledger.sources.mart_files import HOUSEHOLD_MART
 from hearthledger.sources.releases import Publication, Release
 from hearthledger.sources.scratch import scratch_path
@@ -21,9 +16,6 @@ from hearthledger.survey import Survey
 # and the revisions of the last batch.
 UNCAPPED, WINNERS, LAST_BATCH = "uncapped_households", "winning_revisions", "last_revisions"
 
-# A batch that touches at most this many FSUs names them in the scans, so that files are skipped.
-PUSHED_DOWN_UNITS = 1000
-
 
 class MartRefresher:
     """Applies batches of revisions to a published mart, which always equals a full rebuild.
@@ -53,29 +45,13 @@ class MartRefresher:
             arrived = draft.write(LAST_BATCH, effective_revisions(revisions))
             known = arrived.union(draft.read(WINNERS)) if WINNERS in draft.tables else arrived
             winners = draft.write(WINNERS, winning_revisions(known))
-
-            touched = arrived.selectExpr(*KEY).distinct()
-            untouched = null_safe_join(draft.read(UNCAPPED), touched, KEY, "left_anti")
-            self._write_mart(draft, untouched.union(self._recompute(touched, winners)), batch_id)
-
-    def _recompute(self, touched: DataFrame, winners: DataFrame) -> DataFrame:
-        units = touched.select("fsu_serial_no").distinct().take(PUSHED_DOWN_UNITS + 1)
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            if len(units) <= PUSHED_DOWN_UNITS:
-                rows = rows.where(one_of("fsu_serial_no", (unit for (unit,) in units)))
-            return null_safe_join(rows, touched, KEY, "left_semi")
-
-        return replace(
-            self.survey,
-            households=of_touched(self.survey.households),
-            spend=apply_winners(of_touched(self.survey.spend), of_touched(winners)),
-            visits=of_touched(self.survey.visits),
-        ).master()
+            master = self.survey.revised_master(draft.read(UNCAPPED), arrived, winners)
+            self._write_mart(draft, master, batch_id)
 
     def _write_mart(self, draft: Release, master: DataFrame, batch_id: int) -> None:
         method, stored = self.survey.method, draft.write(UNCAPPED, master)
-        draft.write(HOUSEHOLD_MART, cap_and_classify(stored, method.cap_percentiles, method.classes))
+        mart = cap_and_classify(stored, method.cap_percentiles, method.classes)
+        draft.write(HOUSEHOLD_MART, mart)
         draft.notes["mart_batch"] = batch_id
 
 
@@ -88,7 +64,9 @@ def start_mart_refresh(
     return start(revisions.writeStream.foreachBatch(refresher.apply), out_dir, "mart", interval)
 
 
-def stream_mart_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_mart_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Apply the correction log to the household mart as a stream, and return the current mart."""
     out_dir = out_dir or scratch_path(spark, "mart")
     revisions = stream_table(spark, data_dir, "spend_revisions")

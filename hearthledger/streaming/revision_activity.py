@@ -44,7 +44,8 @@ def revision_activity(revisions: DataFrame) -> DataFrame:
 
 def activity_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The stored `revision_activity`, partitioned by year."""
-    return KeyedTable(spark, out_dir, "revision_activity", ["edit_date", "state"], "year(edit_date)")
+    key = ["edit_date", "state"]
+    return KeyedTable(spark, out_dir, "revision_activity", key, partition="year(edit_date)")
 
 
 def start_revision_activity(

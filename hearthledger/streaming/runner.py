@@ -14,7 +14,9 @@ STATE_ON_DISK = {
 }
 
 
-def start(writer: DataStreamWriter, out_dir: str, name: str, interval: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, out_dir: str, name: str, interval: str | None
+) -> StreamingQuery:
     """Start a query with its checkpoint in `out_dir`, every `interval` or else until drained."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{out_dir}/_checkpoints/{name}"

@@ -1,14 +1,17 @@
 """The three levels behind the analysis, and the household tables that are built from them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.functions.sql_text import one_of
 from hearthledger.method import STANDARD, Method
 from hearthledger.operators import categories, expenditure
 from hearthledger.operators.capping import cap_and_classify
 from hearthledger.operators.expenditure import Measures
+from hearthledger.operators.joins import null_safe_join
+from hearthledger.operators.revisions import apply_winners
 from hearthledger.schema import (
     CATEGORY_MART_TYPES,
     HOUSEHOLD_MART_TYPES,
@@ -22,6 +25,9 @@ from hearthledger.schema import (
 from hearthledger.sources.scratch import materialize
 from hearthledger.sources.tables import read_level
 
+# Revisions that touch at most this many FSUs name them in the scans, so that files are skipped.
+PUSHED_DOWN_UNITS = 1000
+
 
 class Marts(NamedTuple):
     """The three tables that analysts work with."""
@@ -73,6 +79,25 @@ class Survey:
         """The complete households with uncapped MPCE. Nothing is computed yet."""
         return expenditure.household_master(self.listing(measures))
 
+    def revised_master(self, master: DataFrame, edits: DataFrame, winners: DataFrame) -> DataFrame:
+        """`master` after the winning revisions; only the households in `edits` are recomputed."""
+        touched = edits.selectExpr(*KEY).distinct()
+        units = edits.select("fsu_serial_no").distinct().take(PUSHED_DOWN_UNITS + 1)
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            if len(units) <= PUSHED_DOWN_UNITS:
+                rows = rows.where(one_of("fsu_serial_no", (unit for (unit,) in units)))
+            return null_safe_join(rows, touched, KEY, "left_semi")
+
+        part = replace(
+            self,
+            households=of_touched(self.households),
+            spend=apply_winners(of_touched(self.spend), of_touched(winners)),
+            visits=of_touched(self.visits),
+        )
+        untouched = null_safe_join(master, touched, KEY, "left_anti")
+        return untouched.union(part.master().selectExpr(*master.columns))
+
     def category_spend(self) -> DataFrame:
         """One row per master row and category, for questions that need no caps or classes."""
         master = self.master(categories.category_measure(self.method.categories))

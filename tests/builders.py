@@ -117,8 +117,7 @@ class SurveyBuilder:
 
     def describe_layouts(self) -> None:
         """Fill the layout table from the columns of the typed levels."""
-        optional = {"sample_su_no", "sample_sub_division_no"}
-        required = {"survey_name", "year", "level", *KEY} - optional
+        required = {"survey_name", "year", "level", *KEY} - set(schema.OPTIONAL_KEY_PARTS)
         self.rows["level_layouts"] = [
             {"level": level, "column_no": no, "column_name": column, "data_type": data_type}
             | {"is_required": column in required}

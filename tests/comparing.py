@@ -1,5 +1,7 @@
 """Comparing Spark results with expected rows."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -31,10 +33,19 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def rows_of(frame, *columns: str) -> list[tuple]:
     """Some or all columns of a small DataFrame as sorted tuples, nulls first."""
-    rows = (frame.select(*columns) if columns else frame).collect()
+    return in_order((frame.select(*columns) if columns else frame).collect())
+
+
+def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
+def plan_of(frame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

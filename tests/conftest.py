@@ -3,6 +3,8 @@ import os
 import pytest
 
 from hearthledger import build_session
+from hearthledger.operators import quantiles
+from hearthledger.sources import scratch
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +15,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The tests run many short plans, which the optimising compiler only slows down.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
@@ -24,6 +30,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Send small inputs down the paths for large ones: nothing is broadcast, sorted or merged."""
+    monkeypatch.setattr(quantiles, "SORTED_VALUES", 0)
+    monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 0)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -79,9 +79,12 @@ def _fill(survey: SurveyBuilder, household: dict, chance: random.Random) -> None
         survey.spends(household, line)
     for code in usually("FCD", "FC", "FFCD", "FCDD", "", "FCDf"):
         size = chance.randrange(1, 7) if chance.random() < 0.95 else chance.choice([None, 0])
-        spends = {"usual_monthly_spend_rs": amount(), "online_spend_rs": chance.choice([0, amount()])}
+        usual, online = amount(), chance.choice([0, amount()])
+        spends = {"usual_monthly_spend_rs": usual, "online_spend_rs": online}
         minutes = usually(chance.randrange(5, 90), None, 0)
-        survey.visited(household, (code, size), multiplier=weight(), interview_minutes=minutes, **spends)
+        survey.visited(
+            household, (code, size), multiplier=weight(), interview_minutes=minutes, **spends
+        )
     for member in range(usually(3, 0, 1)):
         survey.add(
             PERSONS,
@@ -92,7 +95,8 @@ def _fill(survey: SurveyBuilder, household: dict, chance: random.Random) -> None
             age_in_years=usually(chance.randrange(80), None, 999),
         )
     for _ in range(usually(1, 0, 2)):
-        traits = {"household_type": usually(chance.choice("123")), "social_group": usually("1", " 1")}
+        kind, group = usually(chance.choice("123")), usually("1", " 1")
+        traits = {"household_type": kind, "social_group": group}
         survey.add(PROFILES, household, hh_size_for_fdq=usually(3, None, 0, 4), **traits)
     for item in chance.sample([101, 102, 111, 20, 1000], usually(3, 0, 5)):
         survey.add(

@@ -76,7 +76,7 @@ USUAL_NUMBERS = {
 
 # Spark fuses a projection into one method, and with more casts than this that method grows past
 # the size that the JVM compiles. A projection that holds a lambda is compiled in pieces instead.
-COMPILED_COLUMNS = 28
+COMPILED_COLUMNS = 24
 
 
 class LineSyntax:

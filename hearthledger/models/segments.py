@@ -10,18 +10,20 @@ import math
 from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthledger.functions.aggregates import named, stable_sum
 from hearthledger.functions.sql_text import literal
 from hearthledger.method import CATEGORIES
-from hearthledger.operators.categories import Categories
 from hearthledger.schema import KEY
-from hearthledger.sources.scratch import collect_small
+from hearthledger.sources.scratch import collect_small, lookup
 
 Centre = Sequence[float]
 
+# The columns of a profile, one for each category.
+SHARES = tuple(category.share_column for category in CATEGORIES)
+
 GRID_CELLS = 50_000
 MAX_ITERATIONS = 100
 # The iteration ends when moving the centres lowers the squared distances by less than this share.
@@ -30,97 +32,106 @@ TOLERANCE = 5e-4
 NEGLIGIBLE = 1e-18
 
 
-def spending_profiles(lines: DataFrame, categories: Categories = CATEGORIES) -> DataFrame:
-    """Each household's `profile`: its positive category sums as fractions of their total."""
+def spending_profiles(lines: DataFrame, shares: Sequence[str] = SHARES) -> DataFrame:
+    """Each household's positive category sums as fractions of their total."""
     sums = {
-        f"spend_{no}": F.greatest(stable_sum(f"IF(category_no = {no}, monthly_value, 0)"), F.lit(0))
-        for no in range(len(categories))
+        name: F.greatest(stable_sum(f"IF(category_no = {no}, monthly_value, 0)"), F.lit(0))
+        for no, name in enumerate(shares)
     }
-    fractions = ", ".join(f"try_divide({name}, budget)" for name in sums)
     return (
         lines.groupBy(*KEY)
         .agg(*named(sums))
-        .withColumn("budget", F.expr(" + ".join(sums)))
+        .withColumn("budget", F.expr(" + ".join(shares)))
         .where("budget > 0")
-        .selectExpr(*KEY, f"array({fractions}) AS profile")
+        .selectExpr(*KEY, *(f"try_divide({name}, budget) AS {name}" for name in shares))
     )
 
 
 def fit_centres(
-    profiles: DataFrame, dimensions: int, segments: int = 6, starts: int = 10
+    profiles: DataFrame, shares: Sequence[str] = SHARES, segments: int = 6, starts: int = 10
 ) -> list[Centre]:
     """Converged k-means centres of stored profiles; fewer only if fewer profiles differ."""
-    centres = _starting_centres(profiles, dimensions, segments, starts)
+    centres = _starting_centres(profiles, shares, segments, starts)
     for _ in range(MAX_ITERATIONS if centres else 0):
-        found = collect_small(segment_means(assign_segments(profiles, centres), dimensions))
+        found = collect_small(segment_means(assign_segments(profiles, centres, shares), shares))
+        used = [centres[row.segment - 1] for row in found]
+        means = [_point(row, shares) for row in found]
         cost = sum(row.squared_distances for row in found)
-        gain = sum(
-            row.households * math.dist(row.centre, centres[row.segment - 1]) ** 2 for row in found
-        )
+        gain = sum(row.households * math.dist(a, b) ** 2 for row, a, b in zip(found, used, means))
         has_room = len(found) < segments
         if cost <= NEGLIGIBLE or (gain <= TOLERANCE * cost and not has_room):
-            return sorted(centres[row.segment - 1] for row in found)
-        centres = sorted(row.centre for row in found)
+            return sorted(used)
+        centres = sorted(means)
         if has_room:
-            centres.append(_worst_served(profiles, centres))
+            # The profile that is served worst founds the missing segment.
+            served = assign_segments(profiles, centres, shares)
+            centres.append(_point(served.orderBy(F.desc("distance"), *shares).first(), shares))
     return centres
 
 
-def assign_segments(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+def assign_segments(
+    profiles: DataFrame, centres: Sequence[Centre], shares: Sequence[str] = SHARES
+) -> DataFrame:
     """Add the `segment`, counted from 1, whose centre is nearest, and the `distance` to it."""
-    distances = ", ".join(_distance(map(literal, centre)) for centre in centres)
+    distances = F.array(*(_distance(shares, map(literal, centre)) for centre in centres))
     return (
-        profiles.withColumn("distances", F.expr(f"CAST(array({distances}) AS ARRAY<DOUBLE>)"))
+        profiles.withColumn("distances", distances.cast("array<double>"))
         .withColumn("distance", F.array_min("distances"))
         .withColumn("segment", F.expr("INT(array_position(distances, distance))"))
         .drop("distances")
     )
 
 
-def segment_means(assigned: DataFrame, dimensions: int) -> DataFrame:
-    """Each segment's households, their `squared_distances` and their mean profile, its `centre`."""
+def segment_means(assigned: DataFrame, shares: Sequence[str] = SHARES) -> DataFrame:
+    """Each segment's households, their `squared_distances` and their mean profile."""
     return assigned.groupBy("segment").agg(
         F.count("*").alias("households"),
         F.expr("sum(distance * distance) AS squared_distances"),
-        _mean(dimensions),
+        *_means(shares),
     )
 
 
-def distances_to_means(assigned: DataFrame, means: DataFrame, dimensions: int) -> DataFrame:
+def distances_to_means(
+    assigned: DataFrame, means: DataFrame, shares: Sequence[str] = SHARES
+) -> DataFrame:
     """Each household's segment and its distance from that segment's mean profile."""
-    with_centres = assigned.join(means.select("segment", "centre"), "segment", "left")
-    distance = _distance(f"get(centre, {no})" for no in range(dimensions))
-    return with_centres.selectExpr(*KEY, "segment", f"{distance} AS distance")
+    renamed = {name: f"mean_{name}" for name in shares}
+    with_means = assigned.join(lookup(means.withColumnsRenamed(renamed)), "segment", "left")
+    return with_means.select(*KEY, "segment", _distance(shares, renamed.values()).alias("distance"))
 
 
-def centres_of(means: DataFrame) -> list[Centre]:
+def centres_of(means: DataFrame, shares: Sequence[str] = SHARES) -> list[Centre]:
     """The centres in a `segment_means` table, ready for `assign_segments`."""
-    return [row.centre for row in sorted(collect_small(means.select("segment", "centre")))]
+    return [_point(row, shares) for row in sorted(collect_small(means))]
+
+
+def _point(row: Row, shares: Sequence[str]) -> Centre:
+    return [row[name] for name in shares]
 
 
-def _mean(dimensions: int) -> Column:
-    return F.array(*(F.avg(F.col("profile")[no]) for no in range(dimensions))).alias("centre")
+def _means(shares: Sequence[str]) -> list[Column]:
+    return named({name: F.avg(name) for name in shares})
 
 
-def _distance(centre: Iterable[str]) -> str:
-    squares = (f"pow(get(profile, {no}) - {value}, 2)" for no, value in enumerate(centre))
-    return f"sqrt({' + '.join(squares)})"
+def _distance(shares: Sequence[str], centre: Iterable[str]) -> Column:
+    squares = (f"pow({name} - {value}, 2)" for name, value in zip(shares, centre))
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
 def _starting_centres(
-    profiles: DataFrame, dimensions: int, segments: int, starts: int
+    profiles: DataFrame, shares: Sequence[str], segments: int, starts: int
 ) -> list[Centre]:
-    """Fractions add up to 1, so a grid of n steps has at most C(n + dimensions, n) used cells."""
-    steps = max(n for n in range(1, 1000) if math.comb(n + dimensions, n) <= GRID_CELLS)
-    cell = [F.expr(f"INT(profile[{no}] * {steps}) AS step_{no}") for no in range(dimensions)]
-    summary = profiles.groupBy(*cell).agg(F.count("*").alias("households"), _mean(dimensions))
+    """A profile's d fractions add up to 1, so a grid of n steps uses at most C(n + d, n) cells."""
+    steps = max(n for n in range(1, 1000) if math.comb(n + len(shares), n) <= GRID_CELLS)
+    cell = [F.expr(f"INT({name} * {steps}) AS {name}_step") for name in shares]
+    summary = profiles.groupBy(*cell).agg(F.count("*").alias("households"), *_means(shares))
     cells = sorted(collect_small(summary))
     if not cells:
         return []
-    points = np.array([row.centre for row in cells]).round(12)
+    points = np.array([_point(row, shares) for row in cells]).round(12)
     weights = np.array([row.households for row in cells], dtype=float)
-    fits = (_cluster_cells(points, weights, segments, seed) for seed in range(starts))
-    return min(fits)[1]
+    _, centres = min(_cluster_cells(points, weights, segments, seed) for seed in range(starts))
+    return centres
 
 
 def _cluster_cells(
@@ -142,9 +153,3 @@ def _cluster_cells(
         if previous - cost <= TOLERANCE * abs(cost) / 10:
             break
     return cost, sorted(centres.tolist())
-
-
-def _worst_served(profiles: DataFrame, centres: Sequence[Centre]) -> Centre:
-    """The profile that founds a new segment when one has come up empty."""
-    farthest = assign_segments(profiles, centres).orderBy(F.desc("distance"), "profile")
-    return farthest.first().profile

@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.method import CATEGORIES
 from hearthledger.models import anomalies, engel, segments, small_areas, targeting
 from hearthledger.operators import categories, imputation
 from hearthledger.operators.expenditure import categorized_lines
@@ -31,11 +30,10 @@ def spending_segments(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     lines = categorized_lines(read_level(spark, data_dir, SPEND))
     profiles = materialize(segments.spending_profiles(lines))
-    dimensions = len(CATEGORIES)
-    assigned = segments.assign_segments(profiles, segments.fit_centres(profiles, dimensions))
-    means = segments.segment_means(assigned, dimensions)
+    assigned = segments.assign_segments(profiles, segments.fit_centres(profiles))
+    means = segments.segment_means(assigned)
     stored = Publication(spark, out_dir).replace("segment_centres", means)
-    return segments.distances_to_means(assigned, stored, dimensions)
+    return segments.distances_to_means(assigned, stored)
 
 
 def proxy_means_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

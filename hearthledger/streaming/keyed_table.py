@@ -47,8 +47,7 @@ class KeyedTable:
             if stored := [part for part in parts if part in draft.tables]:
                 kept = null_safe_join(draft.read(*stored), changes, self.key, "left_anti")
                 rows = changes.unionByName(kept)
-            # Rebalancing writes few files per partition and still splits a large one.
-            rows = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+            rows = rows.withColumn("part", F.expr(self.partition))
             rows.write.partitionBy("part").parquet(f"{draft.root}/{draft.folder}/{self.name}")
             for part in parts:
                 draft.add(part)

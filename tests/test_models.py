@@ -51,9 +51,9 @@ def test_segments_are_converged_and_as_good_as_the_best_of_ten_runs(spark, data_
 
 @pytest.mark.parametrize("distinct", [3, 7])
 def test_there_are_fewer_segments_only_for_fewer_profiles(spark, distinct):
-    share = f"0.3333D + id % {distinct} * 1e-6"
-    profiles = spark.range(70).selectExpr(f"array({share}, 1 - ({share})) AS profile")
-    assigned = segments.assign_segments(profiles, segments.fit_centres(profiles, dimensions=2))
+    profiles = spark.range(70).selectExpr(f"0.3333D + id % {distinct} * 1e-6 AS a", "1 - a AS b")
+    centres = segments.fit_centres(profiles, profiles.columns)
+    assigned = segments.assign_segments(profiles, centres, profiles.columns)
     assert {row.segment for row in assigned.collect()} == set(range(1, min(distinct, 6) + 1))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthledger.models.traits import log_mpce_pipeline, trait_pipeline, with_traits
 from hearthledger.operators.expenditure import Measures
 from hearthledger.schema import KEY
-from hearthledger.sources.scratch import materialize
+from hearthledger.sources.scratch import lookup, materialize
 
 IS_TRAINING = "sub_sample = 1"
 
@@ -45,7 +45,7 @@ def proxy_means(households: DataFrame, profiles: DataFrame, persons: DataFrame)
     scores = materialize(model.transform(test).select(*columns, "predicted_log_mpce"))
     sector_means = training.groupBy("sector").agg(F.avg("actual_log_mpce").alias("baseline"))
     errors = (
-        scores.join(sector_means, "sector", "left")
+        scores.join(lookup(sector_means), "sector", "left")
         .withColumn("baseline", F.coalesce("baseline", training.agg(F.avg(columns[-1])).scalar()))
         .selectExpr(
             "avg(pow(actual_log_mpce - predicted_log_mpce, 2)) AS test_mse",

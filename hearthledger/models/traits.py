@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.operators.grouping import stack
 from hearthledger.operators.joins import attach
 from hearthledger.schema import KEY
 
@@ -27,7 +28,7 @@ PROFILE_CODES = (
     "welfare_benefit",
     "occupation_division",
 )
-PROFILE_NUMBERS = {"log_land": "avg(log1p(greatest(land_area_acres, 0)))"}
+PROFILE_NUMBERS = {"log_land": "log1p(greatest(land_area_acres, 0))"}
 
 # Shares and means, which a repeated or missing member hardly moves.
 ROSTER_NUMBERS = {
@@ -55,22 +56,25 @@ def with_traits(
     Every household keeps its one row, and a missing answer is a code of its own. Of conflicting
     profiles the one that sorts first is used.
     """
-    answers = (
-        profiles.withColumn("occupation_division", F.substring("occupation_code", 1, 1))
+    coded = profiles.withColumn("occupation_division", F.substring("occupation_code", 1, 1))
+    answers = F.struct(*PROFILE_CODES).alias("answers")
+    sources = [coded.select(*KEY, answers, *_named(PROFILE_NUMBERS))]
+    numbers = list(PROFILE_NUMBERS)
+    if persons is not None:
+        sources.append(persons.groupBy(*KEY).agg(*_named(ROSTER_NUMBERS)))
+        numbers += ROSTER_NUMBERS
+    traits = (
+        stack(sources)
         .groupBy(*KEY)
-        .agg(F.min(F.struct(*PROFILE_CODES)).alias("answers"), *_aggregates(PROFILE_NUMBERS))
-        .select(*KEY, "answers.*", *PROFILE_NUMBERS)
+        .agg(F.min("answers").alias("answers"), *(F.avg(name).alias(name) for name in numbers))
+        .selectExpr(*KEY, "answers.*", *numbers)
     )
-    joined, numbers = attach(households, answers), list(PROFILE_NUMBERS)
-    if persons is not None:
-        rosters = persons.groupBy(*KEY).agg(*_aggregates(ROSTER_NUMBERS))
-        joined, numbers = attach(joined, rosters), [*numbers, *ROSTER_NUMBERS]
 
     numbers += ["ln(household_size)", *also]
     codes = ("sector", "state", *PROFILE_CODES)
     tokens = [f"concat_ws('=', '{name}', STRING({name}))" for name in codes]
     tokens += [f"IF({number} IS NULL, 'x_{no}', NULL)" for no, number in enumerate(numbers)]
-    return joined.selectExpr(
+    return attach(households, traits).selectExpr(
         *households.columns,
         f"array_compact(array({', '.join(tokens)})) AS codes",
         *(f"coalesce({number}, 0) AS x_{no}" for no, number in enumerate(numbers)),
@@ -96,5 +100,5 @@ def log_mpce_pipeline(examples: DataFrame) -> Pipeline:
     return trait_pipeline(examples, ridge)
 
 
-def _aggregates(expressions: dict[str, str]) -> list[Column]:
+def _named(expressions: dict[str, str]) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

@@ -7,6 +7,7 @@ from hearthledger.functions.sql_text import literal
 from hearthledger.operators.expenditure import Measures
 from hearthledger.operators.ordered import nearest_marks
 from hearthledger.schema import KEY
+from hearthledger.sources.scratch import materialize
 
 POOL = ("sector", "state")
 
@@ -57,9 +58,10 @@ def impute_durables(households: DataFrame, tolerance: float = 1e-6) -> DataFrame
             F.expr("sum(durables) / sum(donors) AS durables_per_head"),
         )
     )
+    # Stored matches let adaptive execution split a food spend that very many recipients share.
     return (
         rows.where("NOT is_donor")
-        .join(matches, [*POOL, "food"], "left")
+        .join(materialize(matches), [*POOL, "food"], "left")
         .selectExpr(
             *KEY,
             "coalesce(donors, 0) AS nearest_donors",

@@ -39,7 +39,7 @@ def near_copies(
     """
     lines = spend.where("item_code IS NOT NULL AND value_in_rs > 0").select(*SHORT_KEY, *LINE)
     suspects = materialize(_sheets_sharing_a_band(lines, min_lines, bands, hashes_per_band))
-    suspect_lines = materialize(lines.join(suspects, list(SHORT_KEY), "left_semi").distinct())
+    suspect_lines = materialize(lines.join(suspects, list(SHORT_KEY), "left_semi")).distinct()
     sheets = materialize(_fingerprints(suspect_lines).where(f"size >= {min_lines}"))
 
     # One sheet speaks for all those with the same content.

@@ -128,9 +128,24 @@ def choose_units(households: DataFrame, one_in: int = 10, seed: int = 0) -> Data
     )
 
 
-def sample_level(level: DataFrame, units: DataFrame) -> DataFrame:
-    """All rows of a level that lie in the chosen units, with their `inflation`."""
-    return level.join(units, list(UNIT)).selectExpr(*level.columns, "inflation")
+def sample_levels(
+    levels: Mapping[int, DataFrame], one_in: int = 10, seed: int = 0
+) -> dict[int, DataFrame]:
+    """All rows of each level that lie in the chosen units of level 1, with their `inflation`.
+
+    A state's chosen units are those with the lowest lots. So each row can tell from its own lot
+    whether it is out, and only the others need be joined to the units.
+    """
+    lot = key_hash(UNIT, seed)
+    units = materialize(choose_units(levels[HOUSEHOLDS], one_in, seed))
+    cutoffs = lookup(units.groupBy("sector", "state").agg(F.max(lot).alias("last_lot")))
+    return {
+        no: rows.join(cutoffs, ["sector", "state"])
+        .where(lot <= F.col("last_lot"))
+        .join(units, list(UNIT))
+        .selectExpr(*rows.columns, "inflation")
+        for no, rows in levels.items()
+    }
 
 
 def describe_sample(levels: Mapping[int, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from hearthledger import monitoring
 from hearthledger.operators import audits, capping
 from hearthledger.operators.near_copies import near_copies
 from hearthledger.schema import DURABLES, FOOD, PERSONS, PROFILES, SPEND, VISITS
-from hearthledger.sources.scratch import lookup
+from hearthledger.sources.scratch import materialize
 from hearthledger.sources.tables import read_level, read_stored_levels
 from hearthledger.survey import Survey
 
@@ -24,7 +24,7 @@ def level_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_cardinality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that attaching expenditure keeps the row count and no key repeats; warn if not."""
     survey = Survey.open(spark, data_dir)
-    audit = lookup(audits.join_cardinality(survey.households, survey.expenditure()))
+    audit = materialize(audits.join_cardinality(survey.households, survey.expenditure()))
     counts = audit.first()
     monitoring.warn_of_join_faults(counts.rows_before, counts.rows_after, counts.repeated_keys)
     return audit
@@ -60,7 +60,7 @@ def benchmark_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     master = survey.stored_master("final_weight")
     capped = capping.winsorize(master, survey.method.cap_percentiles)
     stages = {"uncapped": master, "capped": capped}
-    gaps = lookup(audits.benchmark_gaps(stages, survey.method))
+    gaps = materialize(audits.benchmark_gaps(stages, survey.method))
     monitoring.report_benchmarks(gaps)
     return gaps
 

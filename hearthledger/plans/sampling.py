@@ -33,15 +33,13 @@ def stratified_fsu_sample(
 ) -> DataFrame:
     """Publish a working sample of whole FSUs from levels 1, 14 and 15, and describe its units.
 
-    The release folder is laid out like `data_dir`, so other jobs can run on it.
+    The release folder is laid out like `data_dir`, so other jobs can run on it. Its multipliers
+    are unchanged: times `inflation`, they stand for the full survey.
     """
     levels = {no: read_level(spark, data_dir, no) for no in (HOUSEHOLDS, SPEND, VISITS)}
-    units = materialize(sampling.choose_units(levels[HOUSEHOLDS], one_in))
-    sampled = {
-        f"{LEVEL_TABLES[no]}.parquet": sampling.sample_level(rows, units)
-        for no, rows in levels.items()
-    }
-    stored = Publication(spark, out_dir).publish(sampled)
+    sampled = sampling.sample_levels(levels, one_in)
+    files = {f"{LEVEL_TABLES[no]}.parquet": rows for no, rows in sampled.items()}
+    stored = Publication(spark, out_dir).publish(files)
     return sampling.describe_sample(dict(zip(levels, stored.values())))
 
 

@@ -20,6 +20,7 @@ from hearthledger.sources.level_cache import cache_levels
 from hearthledger.sources.mart_files import LoadError, load_marts, open_exports
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.tables import table_path
+from hearthledger.survey import Survey
 
 log = logging.getLogger("hearthledger")
 
@@ -65,6 +66,11 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args.save)
 
 
+def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store household totals in a folder of tables, so that most jobs skip the spend lines."""
+    Survey.prepare(spark, args.data_dir)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet tables."""
     options = {"out_dir": args.out_dir} if args.out_dir else {}
@@ -162,7 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("data_dir", metavar="export_dir", help="folder of exported marts")
     asking.add_argument("statement")
     running.add_argument("job", choices=catalog.jobs(), metavar="job")
-    running.add_argument("data_dir", help="folder of Parquet tables, or a level cache")
+    for reading in (command(prepare), running):
+        reading.add_argument("data_dir", help="folder of Parquet tables, or a level cache")
     running.add_argument("--out-dir", help="where a publishing job keeps its releases")
     for answering in (asking, running):
         answering.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")

@@ -1,13 +1,14 @@
 """Easily observed traits of a household, and linear models over them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.functions.aggregates import named
 from hearthledger.operators.grouping import stack
 from hearthledger.operators.joins import attach
 from hearthledger.schema import KEY
@@ -30,14 +31,14 @@ PROFILE_CODES = (
 )
 PROFILE_NUMBERS = {"log_land": "log1p(greatest(land_area_acres, 0))"}
 
-# Shares and means, which a repeated or missing member hardly moves.
-ROSTER_NUMBERS = {
-    "head_schooling": "avg(years_of_education) FILTER (WHERE relation_to_head_code = '1')",
-    "adult_schooling": "avg(years_of_education) FILTER (WHERE age_in_years BETWEEN 18 AND 120)",
-    "child_share": "avg(INT(age_in_years < 15))",
-    "elder_share": "avg(INT(age_in_years BETWEEN 60 AND 120))",
-    "internet_share": "avg(INT(used_internet = '1'))",
-    "paid_meals": "avg(log1p(greatest(meals_on_payment, 0)))",
+# Averaged over the members, which a repeated or missing one hardly moves.
+MEMBER_NUMBERS = {
+    "head_schooling": "IF(relation_to_head_code = '1', years_of_education, NULL)",
+    "adult_schooling": "IF(age_in_years BETWEEN 18 AND 120, years_of_education, NULL)",
+    "child_share": "INT(age_in_years < 15)",
+    "elder_share": "INT(age_in_years BETWEEN 60 AND 120)",
+    "internet_share": "INT(used_internet = '1')",
+    "paid_meals": "log1p(greatest(meals_on_payment, 0))",
 }
 
 # A model has a term for at most this many codes, the most common ones. Rarer codes count as
@@ -54,29 +55,24 @@ def with_traits(
     """Add the model inputs `codes` and `x_*` to households; `also` names further numeric inputs.
 
     Every household keeps its one row, and a missing answer is a code of its own. Of conflicting
-    profiles the one that sorts first is used.
+    answers the lowest code is used.
     """
-    coded = profiles.withColumn("occupation_division", F.substring("occupation_code", 1, 1))
-    answers = F.struct(*PROFILE_CODES).alias("answers")
-    sources = [coded.select(*KEY, answers, *_named(PROFILE_NUMBERS))]
-    numbers = list(PROFILE_NUMBERS)
+    profiles = profiles.withColumn("occupation_division", F.substring("occupation_code", 1, 1))
+    answers = {name: _as_number(name) for name in PROFILE_CODES}
+    sources, numbers = [_by_key(profiles, answers | PROFILE_NUMBERS)], list(PROFILE_NUMBERS)
     if persons is not None:
-        sources.append(persons.groupBy(*KEY).agg(*_named(ROSTER_NUMBERS)))
-        numbers += ROSTER_NUMBERS
-    traits = (
-        stack(sources)
-        .groupBy(*KEY)
-        .agg(F.min("answers").alias("answers"), *(F.avg(name).alias(name) for name in numbers))
-        .selectExpr(*KEY, "answers.*", *numbers)
-    )
+        sources.append(_by_key(persons, MEMBER_NUMBERS))
+        numbers += MEMBER_NUMBERS
+    summaries = {name: F.min(name) for name in answers} | {name: F.avg(name) for name in numbers}
+    traits = stack(sources).groupBy(*KEY).agg(*named(summaries))
 
     numbers += ["ln(household_size)", *also]
-    codes = ("sector", "state", *PROFILE_CODES)
-    tokens = [f"concat_ws('=', '{name}', STRING({name}))" for name in codes]
-    tokens += [f"IF({number} IS NULL, 'x_{no}', NULL)" for no, number in enumerate(numbers)]
+    codes = {name: name for name in ("sector", "state", *PROFILE_CODES)}
+    codes["unknown"] = " || ".join(f"IF({number} IS NULL, '1', '0')" for number in numbers)
+    tokens = (f"concat_ws('=', '{name}', STRING({code}))" for name, code in codes.items())
     return attach(households, traits).selectExpr(
         *households.columns,
-        f"array_compact(array({', '.join(tokens)})) AS codes",
+        f"array({', '.join(tokens)}) AS codes",
         *(f"coalesce({number}, 0) AS x_{no}" for no, number in enumerate(numbers)),
     )
 
@@ -100,5 +96,10 @@ def log_mpce_pipeline(examples: DataFrame) -> Pipeline:
     return trait_pipeline(examples, ridge)
 
 
-def _named(expressions: dict[str, str]) -> list[Column]:
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+def _as_number(code: str) -> str:
+    """Numbers aggregate without a sort, and make '1', '01' and ' 1' one answer."""
+    return f"coalesce(try_cast({code} AS INT), IF({code} IS NULL, NULL, hash({code})))"
+
+
+def _by_key(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*KEY, *(f"{value} AS {name}" for name, value in expressions.items()))

@@ -20,6 +20,7 @@ from hearthledger.schema import KEY, SEGMENT
 
 Categories = Sequence[Category]
 
+SPEND_BY_CATEGORY = "spend_by_category"
 SCALED_SPEND = "category_spend * winsor_scale_factor * final_weight"
 
 
@@ -29,7 +30,7 @@ def category_measure(categories: Categories = CATEGORIES) -> Measures:
         f"sum(IF(category_no = {no}, coalesce(monthly_value, 0), NULL))"
         for no in range(len(categories))
     )
-    return {"spend_by_category": F.expr(f"array({', '.join(sums)})")}
+    return {SPEND_BY_CATEGORY: F.expr(f"array({', '.join(sums)})")}
 
 
 def spend_by_category(lines: DataFrame, categories: Categories = CATEGORIES) -> DataFrame:
@@ -43,7 +44,7 @@ def category_rows(households: DataFrame, categories: Categories = CATEGORIES) ->
         households.selectExpr("*", "posexplode(spend_by_category) AS (category_no, category_spend)")
         .where("category_spend IS NOT NULL")
         .withColumn("category", category_name(categories))
-        .drop("spend_by_category", "category_no")
+        .drop(SPEND_BY_CATEGORY, "category_no")
     )
 
 

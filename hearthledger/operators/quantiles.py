@@ -43,6 +43,8 @@ def locate_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, fractions: Iterable[float]
 ) -> DataFrame:
     """One row per group, from which `quantile` can read any of the given fractions."""
+    if not by:
+        rows, by = rows.withColumn("_everyone", F.lit(0)), ["_everyone"]
     ranks = sorted({rank for fraction in fractions for rank in _position(fraction)[:2]})
     wanted = f"array({', '.join(ranks)})"
     values = rows.selectExpr(*by, f"CAST({value} AS DOUBLE) AS _value").dropna(subset="_value")
@@ -70,7 +72,8 @@ def quantile(fraction: float, ceiling: str | None = None) -> Column:
 def _position(fraction: float) -> tuple[str, str, str]:
     """SQL for the ranks around position (n - 1) * p and the weight of the upper one.
 
-    Whole numbers keep a position such as 5 * 0.6 from landing a hair beside its row.
+    Whole numbers keep a position such as 5 * 0.6 from landing a hair beside its row. The
+    fraction is exact to five decimals.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"A quantile must lie between 0 and 1, not {fraction}")

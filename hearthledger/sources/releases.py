@@ -61,7 +61,7 @@ class Publication:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root) if root else scratch_path(spark, "output")
+        self.root = str(root).rstrip("/") if root else scratch_path(spark, "output")
         self._made_here: list[Release] = []
 
     def current(self) -> Release | None:

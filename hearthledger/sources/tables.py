@@ -4,8 +4,11 @@ Each is a Parquet file or folder named `<table>.parquet`, or else the current re
 named `<table>`, which is how the cache of a raw delivery keeps its levels.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.parallel import run_together
 from hearthledger.schema import LEVEL_TABLES, TABLE_TYPES, ddl
 from hearthledger.sources.files import Location, without_globs
 from hearthledger.sources.releases import Publication
@@ -41,10 +44,11 @@ def read_level(spark: SparkSession, data_dir: str, level: int) -> DataFrame:
 
 def read_stored_levels(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
     """Every typed level with the columns and types that its files really have, for audits."""
-    return {
-        level: spark.read.parquet(without_globs(find_table(spark, data_dir, name)))
+    reads = {
+        level: partial(spark.read.parquet, without_globs(find_table(spark, data_dir, name)))
         for level, name in LEVEL_TABLES.items()
     }
+    return run_together(spark, reads)
 
 
 def read_state_names(spark: SparkSession, data_dir: str) -> DataFrame:

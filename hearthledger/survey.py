@@ -1,6 +1,7 @@
 """The three levels behind the analysis, and the household tables that are built from them."""
 
-from dataclasses import dataclass, replace
+import logging
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,21 @@ from hearthledger.schema import (
     HOUSEHOLD_MART_TYPES,
     HOUSEHOLDS,
     KEY,
+    LEVEL_TABLES,
     MASTER_TYPES,
     SEGMENT,
     SPEND,
     VISITS,
 )
+from hearthledger.sources.files import Location
+from hearthledger.sources.releases import Publication
 from hearthledger.sources.scratch import materialize
-from hearthledger.sources.tables import read_level
+from hearthledger.sources.tables import find_table, read_level
+
+log = logging.getLogger(__name__)
+
+ANALYSIS_LEVELS = (HOUSEHOLDS, SPEND, VISITS)
+PREPARED = "household_totals"
 
 # Revisions that touch at most this many FSUs name them in the scans, so that files are skipped.
 PUSHED_DOWN_UNITS = 1000
@@ -47,7 +56,7 @@ class Marts(NamedTuple):
         )
 
 
-@dataclass(frozen=True)
+@dataclass
 class Survey:
     """A household list (level 1), its spend lines (level 14) and its visit records (level 15).
 
@@ -60,12 +69,31 @@ class Survey:
     spend: DataFrame
     visits: DataFrame
     method: Method = STANDARD
+    # Not an argument, so that a copy with other levels or another method never inherits it.
+    prepared: DataFrame | None = field(default=None, init=False)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, method: Method = STANDARD) -> "Survey":
-        """The survey held by a folder of typed tables."""
-        levels = (read_level(spark, data_dir, level) for level in (HOUSEHOLDS, SPEND, VISITS))
-        return cls(*levels, method)
+        """The survey held by a folder of typed tables, with its prepared totals if still valid."""
+        survey = cls(*(read_level(spark, data_dir, level) for level in ANALYSIS_LEVELS), method)
+        if release := Publication(spark, f"{data_dir}/{PREPARED}").current():
+            if release.notes["sources"] == _sources(spark, data_dir, method):
+                survey.prepared = release.read(PREPARED)
+            else:
+                log.warning("The prepared totals are of other levels or rules, and are not used")
+        return survey
+
+    @classmethod
+    def prepare(cls, spark: SparkSession, data_dir: str, method: Method = STANDARD) -> "Survey":
+        """Store each household's totals in the folder, to spare later jobs the spend lines."""
+        sources = _sources(spark, data_dir, method)
+        survey = cls.open(spark, data_dir, method)
+        if survey.prepared is None:
+            totals = survey.listing(categories.category_measure(method.categories))
+            with Publication(spark, f"{data_dir}/{PREPARED}").release() as draft:
+                draft.notes["sources"] = sources
+                survey.prepared = draft.write(PREPARED, totals)
+        return survey
 
     def expenditure(self, measures: Measures | None = None) -> DataFrame:
         """Spend and size per visit for every household that has either."""
@@ -73,6 +101,9 @@ class Survey:
 
     def listing(self, measures: Measures | None = None) -> DataFrame:
         """Every listed household, complete or not, with its weight and expenditure."""
+        wanted, stored = set(measures or ()), {categories.SPEND_BY_CATEGORY}
+        if self.prepared is not None and wanted <= stored:
+            return self.prepared.drop(*stored - wanted)
         return expenditure.list_households(self.households, self.expenditure(measures))
 
     def master(self, measures: Measures | None = None) -> DataFrame:
@@ -134,3 +165,10 @@ class Survey:
     def marts(self) -> Marts:
         """The three marts in full, all from one state of the households."""
         return Marts.of(self.mart_with_categories(*MASTER_TYPES), self.method)
+
+
+def _sources(spark: SparkSession, data_dir: str, method: Method) -> list[str]:
+    """Everything that a household's totals depend on. Caps and classes are applied afterwards."""
+    paths = (find_table(spark, data_dir, LEVEL_TABLES[level]) for level in ANALYSIS_LEVELS)
+    rules = repr((method.recall, method.categories))
+    return [*(Location(spark, path).stamp() for path in paths), rules]

@@ -31,19 +31,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def configure(spark):
+    """Change a session setting for the length of one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
     """Send small inputs down the paths for large ones: nothing is broadcast, sorted or merged."""
     monkeypatch.setattr(quantiles, "SORTED_VALUES", 0)
     monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture(scope="session")

@@ -67,18 +67,14 @@ def test_a_failing_level_is_reported_and_holds_up_no_other(spark, tmp_path, capl
         extraction.level(16)
 
 
-def test_a_file_read_by_many_tasks_loses_only_its_header(spark, tmp_path):
+def test_a_file_read_by_many_tasks_loses_only_its_header(spark, tmp_path, configure):
     text = "header,0\n" + "".join(f"row,{no}\n" for no in range(1, 2001))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        extraction = extract(spark, tmp_path, {"level_1.csv": text, "level_2.csv": text})
-        shapes = rows_of(extraction.shapes(), "row_count", "min_multiplier", "max_multiplier")
-        numbers = extraction.preview(2).dropna(subset="number_value")
-        first = rows_of(numbers, "row_no", "number_value")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    extraction = extract(spark, tmp_path, {"level_1.csv": text, "level_2.csv": text})
+    shapes = rows_of(extraction.shapes(), "row_count", "min_multiplier", "max_multiplier")
     assert shapes == [(2000, 1, 2000)] * 2
-    assert first == [(1, 1), (1, 1), (2, 2), (2, 2)]
+    numbers = extraction.preview(2).dropna(subset="number_value")
+    assert rows_of(numbers, "row_no", "number_value") == [(1, 1), (1, 1), (2, 2), (2, 2)]
 
 
 def test_reading_options(spark, tmp_path):

@@ -1,15 +1,21 @@
 """The paths that only large or lopsided inputs take, and the shape of the plans."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hearthledger import Survey, catalog
-from hearthledger.operators import fitting, ordered
+from hearthledger.operators import fitting, markets, ordered
+from hearthledger.operators.expenditure import monthly_equivalent
 from hearthledger.operators.joins import many_to_many_join
+from hearthledger.operators.revisions import apply_winners, winning_revisions
 from hearthledger.plans import ingest
+from hearthledger.schema import KEY
 from hearthledger.sources import scratch
+from hearthledger.sources.tables import read_table
 from tests.comparing import assert_same_table, plan_of, rows_of, run_sql
 from tests.odd_survey import odd_survey
 
@@ -56,6 +62,36 @@ def test_the_matches_of_a_crowded_key_are_spread_and_complete(spark, as_if_large
     assert np.bincount(found["task"]).max() < found.num_rows / 3
 
 
+def crowded(rows):
+    """A level in many input splits, in which the rows of one household far outnumber the rest."""
+    copies = "explode(sequence(1, IF(sample_hhld_no = 500, 300, 1))) AS copy"
+    spread = rows.selectExpr("*", "explode(sequence(1, 16)) AS split").repartition(8, "split")
+    varied = spread.selectExpr("*", copies).where("sample_hhld_no = 500 OR split = 1")
+    noise = F.expr("1 + abs(hash(split, copy) % 1000000)")
+    amounts = {name: noise for name in ("multiplier", "value_in_rs") if name in rows.columns}
+    return varied.withColumns(amounts).drop("split", "copy")
+
+
+@pytest.mark.parametrize("join", ["household list", "item lines", "revisions"])
+def test_a_household_with_most_rows_is_split_among_tasks(
+    spark, as_if_large, configure, odd_dir, join
+):
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    survey = Survey.open(spark, odd_dir)
+    if join == "household list":
+        result = replace(survey, households=crowded(survey.households)).master()
+    elif join == "item lines":
+        lines = monthly_equivalent(crowded(survey.spend))
+        result = markets.tail_items(survey.mart(*KEY, "final_weight"), lines)
+    else:
+        winners = winning_revisions(read_table(spark, odd_dir, "spend_revisions"))
+        result = apply_winners(crowded(survey.spend), scratch.materialize(winners))
+    result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_iterating_on_the_cluster_equals_iterating_in_memory(spark, monkeypatch):
     amounts = {"target": [5.0, 1, 7, 2, 4], "weight": [1.0, 2, None, 4, 3]}
     margins = {"a": [1, 1, 2, 2, None], "b": [1, 2, 1, 2, 1]}

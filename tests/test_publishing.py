@@ -1,15 +1,18 @@
 """Releases, CSV exports and their load."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from hearthledger import Survey
+from hearthledger import Method, RecallRules, Survey, catalog
 from hearthledger.sources import mart_files, scratch
 from hearthledger.sources.releases import RELEASES_KEPT, Publication
-from tests.comparing import assert_same_table, rows_of
+from hearthledger.survey import PREPARED
+from tests.comparing import assert_same_table, plan_of, rows_of, run_sql
+from tests.odd_survey import odd_survey
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +58,22 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_prepared_totals_replace_the_spend_lines_until_something_changes(spark, tmp_path):
+    folder = odd_survey().write(tmp_path)
+    for _ in range(2):
+        Survey.prepare(spark, folder)
+    assert Publication(spark, tmp_path / PREPARED).current().number == 1
+    survey = Survey.open(spark, folder, Method(cap_percentiles=0.5))
+    assert "value_in_rs" not in plan_of(survey.master())
+    for name in ("household_master", "household_category_mart", "weight_choice_sensitivity"):
+        expected = run_sql(catalog.definitions()[name], folder)
+        assert_same_table(catalog.jobs()[name](spark, folder).toArrow(), expected)
+
+    assert replace(survey, spend=survey.spend.limit(1)).prepared is None
+    assert Survey.open(spark, folder, Method(RecallRules(annual_items=()))).prepared is None
+    assert Survey.open(spark, odd_survey(seed=8).write(tmp_path)).prepared is None
+
+
 def test_marts_survive_export_and_reload(spark, tmp_path, marts):
     exports, tables = str(tmp_path / "exports"), str(tmp_path / "tables")
     mart_files.export_marts(marts, exports)

@@ -51,6 +51,11 @@ def test_searching_gives_interpolated_quantiles(spark, as_if_large, monkeypatch,
     assert_quantiles_match_numpy(spark)
 
 
+def test_a_whole_table_is_a_group_too(spark, as_if_large):
+    found = quantiles.exact_quantiles(spark.range(100_000), [], "id", {"median": 0.5})
+    assert rows_of(found) == [(100_000, 49_999.5)]
+
+
 def test_caps_and_classes_match_pandas(spark):
     chance = np.random.default_rng(4)
     sectors = chance.choice([1, 2, 9], 900)

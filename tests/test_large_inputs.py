@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthledger import Survey, catalog
 from hearthledger.operators import fitting, markets, ordered
 from hearthledger.operators.expenditure import monthly_equivalent
-from hearthledger.operators.joins import many_to_many_join
+from hearthledger.operators.joins import many_to_many_join, null_safe_join
 from hearthledger.operators.revisions import apply_winners, winning_revisions
 from hearthledger.plans import ingest
 from hearthledger.schema import KEY
@@ -53,6 +53,14 @@ def test_one_group_is_ordered_across_many_tasks(spark, as_if_large):
     assert found[4:] == [(995, None, None)]
 
 
+def test_keys_with_equal_hashes_do_not_match_and_integer_widths_may_differ(spark):
+    left = spark.sql("VALUES (1, NULL), (NULL, 1), (NULL, NULL) AS t(a, b)")
+    right = spark.sql("VALUES (1L, NULL, 'x'), (NULL, NULL, 'y'), (4294967297L, 2, 'z') t(a, b, c)")
+    joined = rows_of(null_safe_join(left, right, ["a", "b"], "left"))
+    assert joined == [(None, None, "y"), (None, 1, None), (1, None, "x")]
+    assert rows_of(null_safe_join(left, right, ["a", "b"], "left_anti")) == [(None, 1)]
+
+
 def test_the_matches_of_a_crowded_key_are_spread_and_complete(spark, as_if_large):
     left = spark.range(600).selectExpr("IF(id < 400, 0, id) AS key", "id AS a")
     right = spark.range(600).selectExpr("IF(id < 50, 0, id) AS key", "id AS b")

@@ -128,6 +128,8 @@ def _deliver(result: DataFrame, path: str | None) -> None:
 
 def _sector_cap(text: str) -> tuple[int, float]:
     sector, _, percentile = text.partition("=")
+    if not 0 <= float(percentile) <= 1:
+        raise argparse.ArgumentTypeError(f"a percentile lies between 0 and 1, unlike {percentile}")
     return int(sector), float(percentile)
 
 

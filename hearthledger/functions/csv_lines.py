@@ -132,6 +132,17 @@ class LineSyntax:
                 END"""
         )
 
+    def fitting_fields(self, layout: Layout) -> Column:
+        """`fields` of a line that fits its layout. Quotes that guard nothing are just removed."""
+        quote, delimiter = self.format.quote, self.format.delimiter
+        guards_nothing = F.expr(
+            f"""NOT contains(line_text, {literal(quote * 2)}) AND {len(layout) - 1} =
+                length(line_text) - length(replace(line_text, {literal(delimiter)}))"""
+        )
+        unquoted = F.split(F.replace("line_text", F.lit(quote)), self._delimiter)
+        is_quoted = F.col("line_text").contains(quote)
+        return F.when(is_quoted & guards_nothing, unquoted).otherwise(self.fields())
+
     def value(self, text: str, data_type: str, is_required: bool = False) -> str:
         """SQL for the typed value of one field of a line that fits its layout."""
         quote = self.format.quote

@@ -87,7 +87,7 @@ def extreme_shares(shares: DataFrame, richest: int = 5) -> DataFrame:
 
 
 def all_answers(
-    mart: DataFrame, category_mart: DataFrame, shares: DataFrame
+    mart: DataFrame, category_mart: DataFrame, shares: DataFrame, richest: int = 5
 ) -> dict[str, DataFrame]:
     """The answer to every standing question, by report name."""
     return {
@@ -100,5 +100,5 @@ def all_answers(
         "household_category_listing": category_listing(mart, category_mart),
         "above_average_households": above_average(mart),
         "state_rank": state_ranks(mart),
-        "extreme_quintile_shares": extreme_shares(shares).orderBy(*SEGMENT),
+        "extreme_quintile_shares": extreme_shares(shares, richest).orderBy(*SEGMENT),
     }

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.method import STANDARD
 from hearthledger.operators import categories, questions
 from hearthledger.operators.grouping import stack
 from hearthledger.schema import SHORT_KEY
@@ -90,7 +91,9 @@ def answer_from_exports(
     )
     if not marts.shares.head():
         log.warning("The share table is empty")
-    return Publication(spark, f"{out_dir}/answers").publish(questions.all_answers(*marts))
+    export = Publication(spark, export_dir).current()
+    richest = export.notes["classes"] if export else STANDARD.classes
+    return Publication(spark, f"{out_dir}/answers").publish(questions.all_answers(*marts, richest))
 
 
 def summarize_answers(answers: Mapping[str, DataFrame]) -> DataFrame:

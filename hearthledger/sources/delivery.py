@@ -1,6 +1,7 @@
 """A raw delivery of level files: a real folder, or the same folder archived in two tables."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from hearthledger.operators.grouping import stack
 from hearthledger.schema import LEVELS, TABLE_TYPES, ddl
 from hearthledger.sources.files import Location, without_globs
 from hearthledger.sources.scratch import collect_small, local_table
-from hearthledger.sources.tables import read_table, table_path
+from hearthledger.sources.tables import find_table, read_table
 
 # How level files are named: their endings, and the level number after the word "level".
 TEXT_FILE_PATTERN = r"(?i)\.(csv|txt)\z"
@@ -100,8 +101,11 @@ class ArchivedDelivery:
         return self._lines.where(one_of("file_id", (file.file_id for file in files)))
 
     def stamp(self, file: RawFile) -> str:
-        archive = Location(self.spark, table_path(self.data_dir, "survey_lines"))
-        return f"{archive.stamp()}:{file.file_id}"
+        return f"{self._archive_stamp}:{file.file_id}"
+
+    @cached_property
+    def _archive_stamp(self) -> str:
+        return Location(self.spark, find_table(self.spark, self.data_dir, "survey_lines")).stamp()
 
 
 def assign_levels(files: DataFrame) -> DataFrame:

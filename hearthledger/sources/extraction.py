@@ -125,7 +125,7 @@ class Extraction:
         return (
             lines.where(f"file_id = {self.file(level).file_id}")
             .where(~self.syntax.is_blank() & self.syntax.fits(layout))
-            .select(self.syntax.fields().alias("fields"))
+            .select(self.syntax.fitting_fields(layout).alias("fields"))
             .selectExpr(*self.syntax.typed_columns(layout))
         )
 

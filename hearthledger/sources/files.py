@@ -37,10 +37,15 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
 
     def stamp(self) -> str:
-        """Text that changes when the file, or the set of files in the folder, does."""
-        size = self._system.getContentSummary(self._path).getLength()
-        changed = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri()}:{size}:{changed}"
+        """Text that changes when the file, or any file below the folder, does."""
+        if not self.is_folder():
+            status = self._system.getFileStatus(self._path)
+            return f"{self.uri()}:{status.getLen()}:{status.getModificationTime()}"
+        # A folder's own time says nothing about nested files, and object stores do not keep one.
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(without_globs(self.path))
+        (digest,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{self.uri()}:{digest}"
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

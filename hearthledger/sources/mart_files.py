@@ -64,6 +64,7 @@ def export_marts(marts: Marts, export_dir: str | None, method: Method = STANDARD
 
         tables = as_tables(marts, method)
         exports = {name: partial(export, name, rows) for name, rows in tables.items()}
+        draft.notes["classes"] = method.classes
         draft.notes["row_counts"] = run_together(spark, exports)
     log.info("Exported %s to %s/%s", draft.notes["row_counts"], draft.root, draft.folder)
     return draft

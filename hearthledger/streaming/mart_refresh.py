@@ -35,24 +35,27 @@ class MartRefresher:
         current = self.publication.current()
         if current is None or UNCAPPED not in current.tables:
             with self.publication.release(carry_over=True) as draft:
-                self._write_mart(draft, self.survey.master(), batch_id=-1)
+                self._write_mart(draft, self.survey.master())
 
     def apply(self, revisions: DataFrame, batch_id: int) -> None:
         """Publish the mart as it stands after one more batch."""
-        if batch_id <= self.publication.current().notes["mart_batch"]:
+        # A new checkpoint counts from 0 again, so a batch is named by its query as well.
+        query_id = revisions.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch = f"{query_id}/{batch_id}"
+        if batch == self.publication.current().notes.get("mart_batch"):
             return
         with self.publication.release(carry_over=True) as draft:
             arrived = draft.write(LAST_BATCH, effective_revisions(revisions))
             known = arrived.union(draft.read(WINNERS)) if WINNERS in draft.tables else arrived
             winners = draft.write(WINNERS, winning_revisions(known))
             master = self.survey.revised_master(draft.read(UNCAPPED), arrived, winners)
-            self._write_mart(draft, master, batch_id)
+            self._write_mart(draft, master)
+            draft.notes["mart_batch"] = batch
 
-    def _write_mart(self, draft: Release, master: DataFrame, batch_id: int) -> None:
+    def _write_mart(self, draft: Release, master: DataFrame) -> None:
         method, stored = self.survey.method, draft.write(UNCAPPED, master)
         mart = cap_and_classify(stored, method.cap_percentiles, method.classes)
         draft.write(HOUSEHOLD_MART, mart)
-        draft.notes["mart_batch"] = batch_id
 
 
 def start_mart_refresh(

@@ -21,7 +21,8 @@ def raw_folder(folder, levels=(HOUSEHOLDS, SPEND, VISITS)) -> str:
 
 def test_from_raw_files_to_answers(spark, tmp_path, caplog):
     exports, report, answer = (str(tmp_path / name) for name in ("exports", "report", "answer"))
-    assert main(["build", raw_folder(tmp_path / "raw"), exports, "--cap", "1=0.75"]) == 0
+    options = ["--cap", "1=0.75", "--classes", "2"]
+    assert main(["build", raw_folder(tmp_path / "raw"), exports, *options]) == 0
     assert "Level 14: 5 rows, 22 columns" in caplog.text
     assert "Capped 1 of 5 households" in caplog.text
 
@@ -29,6 +30,7 @@ def test_from_raw_files_to_answers(spark, tmp_path, caplog):
     answers = Publication(spark, f"{report}/answers").current()
     assert len(answers.tables) == 10
     assert rows_of(answers.read("overall_mpce_stats")) == [(5, 280, 100, 400)]
+    assert rows_of(answers.read("extreme_quintile_shares"), "mpce_quintile") == [(1,), (2,)]
 
     statement = "SELECT min(`Food, Beverages & Tobacco`) AS food FROM category_share_by_quintile"
     assert main(["sql", exports, statement, "--save", answer]) == 0

@@ -6,13 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hearthledger import catalog
+from hearthledger import Survey, catalog
 from hearthledger.operators.revisions import apply_winners, winning_revisions
 from hearthledger.schema import LEVEL_TABLES, SPEND, SPEND_TYPES, VISITS
+from hearthledger.sources.mart_files import HOUSEHOLD_MART
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.tables import stream_table
 from hearthledger.streaming import fieldwork
-from hearthledger.streaming.runner import finish
+from hearthledger.streaming.mart_refresh import MartRefresher
+from hearthledger.streaming.runner import finish, start
 from tests.builders import TYPES, arrow_table
 from tests.comparing import assert_same_table, run_sql
 from tests.odd_survey import odd_survey
@@ -87,6 +89,17 @@ def test_stops_before_and_after_publishing_lose_and_repeat_nothing(
     feed.assert_result(job, run())
 
 
+def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path):
+    feed, out_dir = Feed(tmp_path / "in", ["spend_revisions"], pieces=2), str(tmp_path / "out")
+    refresher = MartRefresher(Survey.open(spark, str(feed.folder)), out_dir)
+    refresher.publish_initial_mart()
+    for piece in range(2):
+        feed.deliver(piece)
+        writer = stream_table(spark, str(feed.folder), "spend_revisions").writeStream
+        finish(start(writer.foreachBatch(refresher.apply), out_dir, f"attempt_{piece}", None))
+    feed.assert_result("stream_mart_refresh", refresher.publication.current().read(HOUSEHOLD_MART))
+
+
 def test_a_backlog_is_published_batch_by_batch(spark, tmp_path):
     feed, out_dir = Feed(tmp_path / "in", [LEVEL_TABLES[SPEND]], pieces=3), str(tmp_path / "out")
     for piece in range(3):

@@ -17,7 +17,11 @@ def weight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each level's orphaned, miskeyed and absent households, copies and conflicts."""
+    """Count each level's orphaned, miskeyed and absent households, copies and conflicts.
+
+    An orphan is not on the household list, and a near miss is an orphan whose short key is, which
+    points to a miskeyed column. A conflict is a key with several different rows.
+    """
     return audits.level_keys(read_stored_levels(spark, data_dir))
 
 
@@ -55,7 +59,10 @@ def capped_household_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare weighted MPCE with the published figures before and after capping; warn of gaps."""
+    """Compare weighted MPCE with the published figures before and after capping; warn of gaps.
+
+    A large gap usually means lost items or a faulty join. Means are weighted by household.
+    """
     survey = Survey.open(spark, data_dir)
     master = survey.stored_master("final_weight")
     capped = capping.winsorize(master, survey.method.cap_percentiles)
@@ -71,19 +78,30 @@ def spend_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_detail_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find summary spend lines that disagree with the food and durable records behind them."""
+    """Find summary spend lines that disagree with the food and durable records behind them.
+
+    MPCE is built from the summary lines alone, so a slip in carrying a total over goes straight
+    into it.
+    """
     levels = (read_level(spark, data_dir, level) for level in (FOOD, DURABLES, SPEND))
     return audits.summary_detail_gaps(*levels)
 
 
 def household_size_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find households whose roster, profile and food visit give different sizes."""
+    """Find households whose roster, profile and food visit give different sizes.
+
+    The size is the divisor of MPCE, so an error of one member moves a household a long way.
+    """
     levels = (read_level(spark, data_dir, level) for level in (PERSONS, PROFILES, VISITS))
     return audits.size_conflicts(*levels)
 
 
 def item_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag spend lines far above what is usual for their item and sector."""
+    """Flag spend lines far above what is usual for their item and sector.
+
+    They are entry errors or true large purchases, and only a person can tell which. Items with
+    fewer than twenty lines in a sector flag nothing.
+    """
     return audits.value_outliers(read_level(spark, data_dir, SPEND))
 
 

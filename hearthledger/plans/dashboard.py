@@ -68,13 +68,20 @@ def state_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill MPCE down from the nation through states and regions to districts."""
+    """Drill MPCE down from the nation through states and regions to districts.
+
+    Columns below an area's depth are null, and so is the sector of a row that pools all sectors.
+    Medians and FSU counts are exact.
+    """
     mart = Survey.open(spark, data_dir).mart(*dashboard.GEOGRAPHY, "fsu_serial_no", "final_weight")
     return dashboard.geography_rollup(mart)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish one table per visual and the sector slicer together, and list every figure."""
+    """Publish one table per visual and the sector slicer together, and list every figure.
+
+    A `slice` is a setting of the slicer: one sector's label, or 'All'.
+    """
     mart = Survey.open(spark, data_dir).mart_with_categories("state", "final_weight")
     names = read_state_names(spark, data_dir)
     visuals = dashboard.visual_tables(mart, categories.category_rows(mart), names)

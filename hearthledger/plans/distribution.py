@@ -30,25 +30,39 @@ def approx_mpce_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the top 1% of households pull each sector's weighted mean up."""
+    """Show how far the top 1% of households pull each sector's weighted mean up.
+
+    Those households are left out of the trimmed mean altogether, not capped.
+    """
     return distribution.trimmed_means(Survey.open(spark, data_dir).stored_master("final_weight"))
 
 
 def cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sweep the cap percentile and set each weighted mean beside the published figure."""
+    """Sweep the cap percentile and set each weighted mean beside the published figure.
+
+    Each cap is applied to uncapped MPCE; 100 means no cap.
+    """
     survey = Survey.open(spark, data_dir)
     return distribution.cap_sweep(survey.stored_master("final_weight"), survey.method.benchmarks)
 
 
 def calibrate_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solve for the cap at which each sector meets its published figure."""
+    """Solve for the cap at which each sector meets its published figure.
+
+    This replaces trying percentiles one by one. A cap can only lower a mean, so it is null for a
+    sector that is already at or below its figure.
+    """
     survey = Survey.open(spark, data_dir)
     master = survey.stored_master("final_weight")
     return distribution.calibrated_caps(master, survey.method.benchmarks)
 
 
 def weight_choice_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare MPCE under the listed weight and each visit's, per household and per person."""
+    """Compare MPCE under the listed weight and each visit's, per household and per person.
+
+    The analysis uses the weight on the household list, although weights change between visits. This
+    shows the size of that shortcut.
+    """
     master = Survey.open(spark, data_dir).master(sensitivity.visit_weight_measures())
     return sensitivity.weight_choices(master)
 
@@ -85,5 +99,9 @@ def inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poverty_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many people live below 60% of their sector's median, and how far below."""
+    """Estimate how many people live below 60% of their sector's median, and how far below.
+
+    The line is the same for all states of a sector. The gap and its square are averaged over
+    everyone, poor or not; a null state pools the sector.
+    """
     return welfare.poverty(Survey.open(spark, data_dir).stored_master("state", *PERSON_WEIGHT))

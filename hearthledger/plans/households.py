@@ -38,7 +38,11 @@ def household_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_expenditure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each household's three visits, rescaled to its size at the food visit."""
+    """Total each household's three visits, rescaled to its size at the food visit.
+
+    Every household with a spend line or a visit gets a row, listed or not. The total is null where
+    a size is unknown, or zero at a later visit.
+    """
     spend, visits = (read_level(spark, data_dir, level) for level in (SPEND, VISITS))
     monitoring.warn_of_absent_sizes(visits)
     return expenditure.household_expenditure(spend, visits)
@@ -63,7 +67,11 @@ def weighted_mean_mpce(spark: SparkSession, data_dir: str) -> DataFrame:
 def winsorize_mpce(
     spark: SparkSession, data_dir: str, percentiles: CapPercentiles = STANDARD.cap_percentiles
 ) -> DataFrame:
-    """Cap extreme MPCE without dropping a household, and log how many are capped."""
+    """Cap extreme MPCE without dropping a household, and log how many are capped.
+
+    A few true but huge purchases would otherwise decide the mean. `percentiles` is one fraction for
+    all sectors, or a mapping by sector.
+    """
     master = Survey.open(spark, data_dir).stored_master(*MASTER_TYPES)
     capped = capping.winsorize(master, percentiles)
     monitoring.report_caps(capped)

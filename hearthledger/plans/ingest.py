@@ -28,13 +28,21 @@ CACHE_PROFILE = (
 
 
 def level_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each delivered file to a level by its name, and count its lines."""
+    """Assign each delivered file to a level by its name, and count its lines.
+
+    Deliveries are named by hand, so this shows which file each level will be read from and why
+    every other file is passed over.
+    """
     files, lines = (read_table(spark, data_dir, name) for name in ("survey_files", "survey_lines"))
     return file_manifest(files, lines)
 
 
 def extract_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for all fifteen levels whether they load, and with how many rows and rejects."""
+    """Report for all fifteen levels whether they load, and with how many rows and rejects.
+
+    A level is 'missing' without a file and 'failed' if its header has the wrong width. Neither
+    affects another level.
+    """
     return Extraction.of_archive(spark, data_dir).report()
 
 

@@ -13,7 +13,11 @@ from hearthledger.survey import Survey
 
 
 def top_tail_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which items make up the spend of capped households, compared with everyone else's."""
+    """Show which items make up the spend of capped households, compared with everyone else's.
+
+    If a few durables dominate, the tail consists of large purchases rather than a higher standard
+    of living, which is the case for capping it.
+    """
     survey = Survey.open(spark, data_dir)
     return markets.tail_items(survey.mart(*KEY, "final_weight"), monthly_equivalent(survey.spend))
 
@@ -25,7 +29,10 @@ def item_market_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def food_consumption_by_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare poorer and richer diets by quantity per head, price paid and home-grown share."""
+    """Compare poorer and richer diets by quantity per head, price paid and home-grown share.
+
+    Quantities are per head of the whole quintile, whether or not a household eats the food.
+    """
     mart = Survey.open(spark, data_dir).mart(*KEY, "final_weight", "household_size")
     return markets.food_consumption(mart, read_level(spark, data_dir, FOOD))
 
@@ -66,7 +73,10 @@ def frequent_food_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each state's food price level and compare the states' MPCE in real terms."""
+    """Derive each state's food price level and compare the states' MPCE in real terms.
+
+    A level above 1 marks a dear state, whose spending buys less than it seems to.
+    """
     inputs = run_together(
         spark,
         {

@@ -30,7 +30,11 @@ WAVE_FIGURES = "sector int, mpce_quintile int, weighted_mpce double, food_share
 def household_master_mart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the household mart: MPCE capped per sector, then cut into quintiles."""
+    """Publish the household mart: MPCE capped per sector, then cut into quintiles.
+
+    A household that is listed twice keeps both rows, each with its own weight. Quintiles divide the
+    sample, not the weighted population.
+    """
     mart = Survey.open(spark, data_dir).mart(*MASTER_TYPES)
     return Publication(spark, out_dir).replace(mart_files.HOUSEHOLD_MART, mart)
 
@@ -38,7 +42,11 @@ def household_master_mart(
 def household_category_mart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish each household's spend per category, with its quintile, weight and scale factor."""
+    """Publish each household's spend per category, with its quintile, weight and scale factor.
+
+    The spend is neither weighted nor scaled, so that readers can apply either. A category in which
+    a household has no line gets no row.
+    """
     mart = Survey.open(spark, data_dir).category_mart(*KEY).select(*CATEGORY_MART_TYPES)
     return Publication(spark, out_dir).replace(mart_files.CATEGORY_MART, mart)
 
@@ -118,7 +126,11 @@ def survey_folder_to_marts(
 def mart_export_and_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Export the marts as CSV, load them as named, typed tables, and profile every column."""
+    """Export the marts as CSV, load them as named, typed tables, and profile every column.
+
+    The exports go to `exports` and the tables to `tables` below `out_dir`. The profile's counts and
+    sums let a receiving system check its own load.
+    """
     out_dir = out_dir or scratch_path(spark, "marts")
     mart_files.export_marts(Survey.open(spark, data_dir).marts(), f"{out_dir}/exports")
     tables = mart_files.load_marts(spark, f"{out_dir}/exports", f"{out_dir}/tables", database)

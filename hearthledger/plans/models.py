@@ -67,13 +67,19 @@ def impute_missing_durables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_small_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate capped MPCE for thinly sampled districts by blending their sample with a model."""
+    """Estimate capped MPCE for thinly sampled districts by blending their sample with a model.
+
+    Each district gets its direct estimate, the model's and their blend, with errors and 95% bounds.
+    """
     mart = Survey.open(spark, data_dir).mart(*KEY, "final_weight", "household_size")
     return small_areas.district_estimates(mart, *_profiles_and_persons(spark, data_dir))
 
 
 def unusual_spending_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how implausible each household's spending is, to tell entry errors from wealth."""
+    """Score how implausible each household's spending is, to tell entry errors from wealth.
+
+    Run it before capping: a cap treats a slip of the pen and a wealthy household alike.
+    """
     survey = Survey.open(spark, data_dir)
     return anomalies.unusual_patterns(
         survey.distinct_households("household_size"),

@@ -47,7 +47,10 @@ def sector_average_mpce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the categories by the sample's total monthly spend."""
+    """Order the categories by the sample's total monthly spend.
+
+    The sums are unweighted and uncapped, so they describe the sample rather than the market.
+    """
     return questions.category_totals(Survey.open(spark, data_dir).category_spend())
 
 
@@ -62,7 +65,11 @@ def sector_quintile_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_category_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List households' MPCE beside their category spend, matched on the short key."""
+    """List households' MPCE beside their category spend, matched on the short key.
+
+    This is the join that analysts write by hand. Households that share a short key are paired with
+    each other's categories too.
+    """
     mart = Survey.open(spark, data_dir).mart_with_categories(*SHORT_KEY)
     return questions.category_listing(mart, categories.category_rows(mart))
 

@@ -12,7 +12,11 @@ from hearthledger.survey import Survey
 
 
 def mpce_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach design-based standard errors to weighted MPCE, so that gaps can be judged."""
+    """Attach design-based standard errors to weighted MPCE, so that gaps can be judged.
+
+    Neighbours resemble each other, so errors that ignored the clustering in FSUs would be far too
+    small. The caps are treated as fixed.
+    """
     mart = Survey.open(spark, data_dir).mart(*sampling.CLUSTER, "final_weight")
     return sampling.mean_standard_errors(mart)
 
@@ -24,7 +28,10 @@ def half_sample_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_share_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each budget share's sampling error by resampling whole FSUs."""
+    """Estimate each budget share's sampling error by resampling whole FSUs.
+
+    Quintiles and scale factors stay fixed across the 200 replicates, and a rerun draws the same.
+    """
     return sampling.bootstrap_shares(Survey.open(spark, data_dir).category_mart(*sampling.CLUSTER))
 
 
@@ -44,7 +51,11 @@ def stratified_fsu_sample(
 
 
 def rake_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rake the weights of the complete households to the totals of the full household list."""
+    """Rake the weights of the complete households to the totals of the full household list.
+
+    Dropped households take their weight with them, and not evenly. Raking restores the totals by
+    state, by panel, and by sector and second-stage stratum.
+    """
     listing = Survey.open(spark, data_dir).listing()
     needed = listing.select(*KEY, "final_weight", "total_monthly_expenditure", "p1")
     return rake(materialize(needed))

@@ -43,7 +43,10 @@ def start_category_totals(
 def stream_category_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep running weighted spend per panel, sector and category while spend lines arrive."""
+    """Keep running weighted spend per panel, sector and category while spend lines arrive.
+
+    Each line is weighted by its own multiplier and nothing is capped, so these are early estimates.
+    """
     out_dir = out_dir or scratch_path(spark, CATEGORY_TOTALS)
     spend = stream_table(spark, data_dir, LEVEL_TABLES[SPEND])
     finish(start_category_totals(spend, out_dir))
@@ -89,7 +92,10 @@ def start_household_progress(
 def stream_household_completion(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Combine arriving spend lines and visit records into each household's current MPCE."""
+    """Combine arriving spend lines and visit records into each household's current MPCE.
+
+    A household's rows may come in any order and any batch; it has an MPCE once it is complete.
+    """
     out_dir = out_dir or scratch_path(spark, "progress")
     spend, visits = (stream_table(spark, data_dir, LEVEL_TABLES[no]) for no in (SPEND, VISITS))
     finish(start_household_progress(spend, visits, out_dir))

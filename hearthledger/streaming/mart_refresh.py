@@ -70,7 +70,10 @@ def start_mart_refresh(
 def stream_mart_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the correction log to the household mart as a stream, and return the current mart."""
+    """Apply the correction log to the household mart as a stream, and return the current mart.
+
+    The mart always equals a full rebuild: an older edit that arrives late never undoes a newer one.
+    """
     out_dir = out_dir or scratch_path(spark, "mart")
     revisions = stream_table(spark, data_dir, "spend_revisions")
     finish(start_mart_refresh(revisions, Survey.open(spark, data_dir), out_dir))

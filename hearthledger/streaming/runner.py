@@ -1,8 +1,9 @@
 """Starting and finishing streaming queries."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,13 +25,17 @@ def start(
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, none is left running."""
+    """Wait for all the queries to end, then raise the first failure. None is left running."""
     try:
         for query in queries:
-            query.awaitTermination()
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
+    for query in queries:
+        if failure := query.exception():
+            raise failure
 
 
 @contextmanager

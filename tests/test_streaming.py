@@ -48,7 +48,9 @@ class Feed:
         assert_same_table(result.toArrow(), run_sql(catalog.definitions()[job], self.folder))
 
     def _write(self, name, piece, rows):
-        pq.write_table(arrow_table(name, rows), self.folder / f"{name}.parquet/{piece}.parquet")
+        unfinished = self.folder / f"{name}.parquet/_{piece}"
+        pq.write_table(arrow_table(name, rows), unfinished)
+        unfinished.rename(unfinished.with_name(f"{piece}.parquet"))
 
 
 def test_every_run_catches_up_with_what_has_arrived(spark, tmp_path):
@@ -111,6 +113,24 @@ def test_a_backlog_is_published_batch_by_batch(spark, tmp_path):
     feed.assert_result("stream_category_totals", release.read(fieldwork.CATEGORY_TOTALS))
 
 
+def test_a_running_query_follows_new_files_and_keeps_its_state_on_disk(spark, tmp_path):
+    job = "stream_household_completion"
+    feed, out_dir = Feed(tmp_path / "in", STREAMED[job], pieces=2), str(tmp_path / "out")
+    streams = [stream_table(spark, str(feed.folder), name) for name in STREAMED[job]]
+    query = fieldwork.start_household_progress(*streams, out_dir, interval="1 second")
+    try:
+        for piece in range(2):
+            feed.deliver(piece)
+            # The first wait may end on a listing that was taken before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    finally:
+        query.stop()
+    schema = fieldwork.household_progress(*streams).schema
+    feed.assert_result(job, fieldwork.progress_table(spark, out_dir).read(schema))
+
+
 def test_applying_the_same_revisions_again_changes_nothing(spark):
     survey = odd_survey()
     winners = winning_revisions(survey.table(spark, "spend_revisions"))

@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthledger.schema import KEY
-
-HOUSEHOLD_ID = ("id_high", "id_low")
-
 
 def key_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of a key, also used as a repeatable random number for it.
@@ -17,13 +13,3 @@ def key_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """
     nulls = " + ".join(f"IF({name} IS NULL, {1 << no}L, 0)" for no, name in enumerate(columns))
     return F.expr(f"xxhash64({seed}, {nulls}, {', '.join(columns)})")
-
-
-def household_id() -> dict[str, Column]:
-    """The columns of a 128-bit stand-in for the household key, for shuffles of item lines.
-
-    The key is most of a line's width and sorts slowly. Among a trillion households, the chance
-    that any two share an id is about 1e-15.
-    """
-    high, low = HOUSEHOLD_ID
-    return {high: key_hash(KEY, seed=1), low: key_hash(KEY[::-1], seed=2)}

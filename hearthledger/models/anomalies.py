@@ -8,12 +8,12 @@ for its item, and the household's departures are split into a common level and w
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.keys import HOUSEHOLD_ID, household_id
 from hearthledger.functions.spend import summary_item
 from hearthledger.method import CapPercentiles
 from hearthledger.models.traits import log_mpce_pipeline, with_traits
 from hearthledger.operators.capping import sector_thresholds
 from hearthledger.operators.grouping import stack
+from hearthledger.operators.joins import attach
 from hearthledger.operators.quantiles import exact_quantiles
 from hearthledger.parallel import run_together
 from hearthledger.schema import KEY
@@ -66,8 +66,7 @@ def unusual_patterns(
             "spikes": lambda: materialize(_spikes(spend, durables)),
         },
     )
-    levels = found["levels"].join(caps, "sector").withColumns(household_id())
-    return levels.join(found["spikes"], list(HOUSEHOLD_ID), "left").selectExpr(
+    return attach(found["levels"].join(caps, "sector"), found["spikes"]).selectExpr(
         *KEY,
         "mpce",
         "expected_mpce",
@@ -110,19 +109,19 @@ def _level_scores(households: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _spikes(spend: DataFrame, durables: DataFrame) -> DataFrame:
-    """Per household id: its most conspicuous line, and what the itemised durables say."""
+    """Per household: its most conspicuous line, and what the itemised durables say."""
     item = ["sector", "item_code"]
     positive = spend.where("item_code IS NOT NULL AND value_in_rs > 0")
     lines = (
         positive.join(_norms(positive, item, "ln(value_in_rs)"), item)
-        .withColumns({**household_id(), "score": F.expr("(ln(value_in_rs) - usual) / spread")})
+        .withColumn("score", F.expr("(ln(value_in_rs) - usual) / spread"))
         # The item code settles a tie between equal scores.
         .withColumn("prominence", F.expr("score + item_code * 1e-12"))
     )
     # The level of the other lines: their mean log excess, each weighted by its precision.
     others = "try_divide(excess - top_score / top_spread, precision - 1 / pow(top_spread, 2))"
     return (
-        lines.groupBy(*HOUSEHOLD_ID)
+        lines.groupBy(*KEY)
         .agg(
             F.expr("sum(score / spread) AS excess"),
             F.expr("sum(1 / pow(spread, 2)) AS precision"),
@@ -130,9 +129,9 @@ def _spikes(spend: DataFrame, durables: DataFrame) -> DataFrame:
             F.max_by("spread", "prominence").alias("top_spread"),
             F.max_by("item_code", "prominence").alias("spike_item"),
         )
-        .join(_itemised_evidence(lines, durables), list(HOUSEHOLD_ID), "left")
+        .transform(attach, _itemised_evidence(lines, durables))
         .selectExpr(
-            *HOUSEHOLD_ID,
+            *KEY,
             "spike_item",
             f"top_score - coalesce({others}, 0) / top_spread AS spike_score",
             "confirmed_score >= top_score AS spike_confirmed",
@@ -142,16 +141,16 @@ def _spikes(spend: DataFrame, durables: DataFrame) -> DataFrame:
 
 
 def _itemised_evidence(lines: DataFrame, durables: DataFrame) -> DataFrame:
-    """Per household id: its contradicted lines, and the highest score among the confirmed ones."""
+    """Per household: its contradicted lines, and the highest score among the confirmed ones."""
     purchases = (
         durables.where("item_code > 0")
-        .withColumns({**household_id(), "item_code": summary_item()})
-        .selectExpr(*HOUSEHOLD_ID, "item_code", "total_expenditure_rs AS paid", "1 AS purchase")
+        .withColumn("item_code", summary_item())
+        .selectExpr(*KEY, "item_code", "total_expenditure_rs AS paid", "1 AS purchase")
     )
     itemised_items = lookup(purchases.select("item_code").distinct())
     return (
         stack([lines.join(itemised_items, "item_code", "left_semi"), purchases])
-        .groupBy(*HOUSEHOLD_ID, "item_code")
+        .groupBy(*KEY, "item_code")
         .agg(
             F.max("value_in_rs").alias("value"),
             F.max("score").alias("score"),
@@ -159,7 +158,7 @@ def _itemised_evidence(lines: DataFrame, durables: DataFrame) -> DataFrame:
             F.expr("IF(count(purchase) = count(paid), sum(paid), NULL) AS itemised"),
         )
         .where("itemised > 0")
-        .groupBy(*HOUSEHOLD_ID)
+        .groupBy(*KEY)
         .agg(
             F.expr(f"count_if(value > {CONTRADICTED} * itemised) AS contradicted_lines"),
             F.expr(f"max(score) FILTER (WHERE value <= {CONFIRMED} * itemised) AS confirmed_score"),

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.aggregates import named, only_value, total, weighted_mean, weighted_pct
-from hearthledger.functions.keys import HOUSEHOLD_ID, household_id
 from hearthledger.method import QUESTIONNAIRES
 from hearthledger.operators.expenditure import Measures, visit_mean
 from hearthledger.operators.grouping import stack
-from hearthledger.operators.joins import attach
+from hearthledger.operators.joins import attach, null_safe_join
 from hearthledger.schema import KEY, SEGMENT
 
 PROFILE_TRAITS = ("household_type", "social_group", "ration_card_type", "cooking_energy")
@@ -23,16 +22,10 @@ def _with_households(lines: DataFrame, mart: DataFrame) -> DataFrame:
     The rows of a household that is listed several times are merged first. Sums come out the
     same, and repeats on both sides can no longer multiply in the join.
     """
-    households = (
-        mart.withColumns(household_id())
-        .groupBy(*HOUSEHOLD_ID, *SEGMENT, "winsor_scale_factor")
-        .agg(F.count("*").alias("listings"), total("final_weight").alias("weight"))
+    households = mart.groupBy(*KEY, "mpce_quintile", "winsor_scale_factor").agg(
+        F.count("*").alias("listings"), total("final_weight").alias("weight")
     )
-    return lines.join(households, list(HOUSEHOLD_ID))
-
-
-def _by_id(lines: DataFrame) -> DataFrame:
-    return lines.withColumns(household_id()).drop(*KEY)
+    return null_safe_join(lines, households, KEY)
 
 
 def _segment_sizes(mart: DataFrame, amount: str) -> DataFrame:
@@ -43,7 +36,7 @@ def tail_items(mart: DataFrame, monthly_lines: DataFrame) -> DataFrame:
     """Each item's share in the spend of a sector's capped households, and in everyone else's."""
     in_tail, amount = "winsor_scale_factor < 1", "monthly_value * weight"
     return (
-        _with_households(_by_id(monthly_lines), mart)
+        _with_households(monthly_lines, mart)
         .groupBy("sector", "item_code")
         .agg(
             total(f"IF({in_tail}, listings, 0)").alias("tail_lines"),
@@ -64,8 +57,8 @@ def item_markets(mart: DataFrame, monthly_lines: DataFrame) -> DataFrame:
     """Buyers, penetration and yearly outlier-scaled spend of every item."""
     used = mart.where(HAS_WEIGHT)
     purchases = (
-        _by_id(monthly_lines.where("item_code IS NOT NULL"))
-        .groupBy(*HOUSEHOLD_ID, "item_code")
+        monthly_lines.where("item_code IS NOT NULL")
+        .groupBy(*KEY, "item_code")
         .agg(F.sum("monthly_value").alias("spend"))
         .where("spend > 0")
     )
@@ -97,7 +90,7 @@ def food_consumption(mart: DataFrame, food: DataFrame) -> DataFrame:
         " AND total_consumption_quantity > 0 AND total_consumption_value_rs > 0"
     )
     return (
-        _with_households(_by_id(consumed), used)
+        _with_households(consumed, used)
         .groupBy(*SEGMENT, "item_code")
         .agg(
             F.sum("listings").alias("food_lines"),
@@ -127,7 +120,7 @@ def durable_mix(mart: DataFrame, durables: DataFrame) -> DataFrame:
     }
     sums = {name: total(f"{amount} * weight") for name, amount in amounts.items()}
     return (
-        _with_households(_by_id(durables.where("item_code IS NOT NULL")), mart.where(HAS_WEIGHT))
+        _with_households(durables.where("item_code IS NOT NULL"), mart.where(HAS_WEIGHT))
         .groupBy(*SEGMENT, "item_code")
         .agg(F.sum("listings").alias("purchase_lines"), *named(sums))
     )

@@ -6,6 +6,7 @@ and the winner is iterated to convergence on the households themselves, one aggr
 Nothing depends on how the rows are partitioned, so a rerun gives the same segments.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Sequence
 
@@ -19,6 +20,8 @@ from hearthledger.method import CATEGORIES
 from hearthledger.schema import KEY
 from hearthledger.sources.scratch import collect_small, lookup
 
+log = logging.getLogger(__name__)
+
 Centre = Sequence[float]
 
 # The columns of a profile, one for each category.
@@ -50,7 +53,10 @@ def spending_profiles(lines: DataFrame, shares: Sequence[str] = SHARES) -> DataF
 def fit_centres(
     profiles: DataFrame, shares: Sequence[str] = SHARES, segments: int = 6, starts: int = 10
 ) -> list[Centre]:
-    """Converged k-means centres of stored profiles; fewer only if fewer profiles differ."""
+    """K-means centres of stored profiles; fewer only if fewer profiles differ.
+
+    A warning is logged if they are still moving after `MAX_ITERATIONS`.
+    """
     centres = _starting_centres(profiles, shares, segments, starts)
     for _ in range(MAX_ITERATIONS if centres else 0):
         found = collect_small(segment_means(assign_segments(profiles, centres, shares), shares))
@@ -66,6 +72,8 @@ def fit_centres(
             # The profile that is served worst founds the missing segment.
             served = assign_segments(profiles, centres, shares)
             centres.append(_point(served.orderBy(F.desc("distance"), *shares).first(), shares))
+    if centres:
+        log.warning("The segments have not converged after %d iterations", MAX_ITERATIONS)
     return centres
 
 

@@ -41,9 +41,8 @@ MEMBER_NUMBERS = {
     "paid_meals": "log1p(greatest(meals_on_payment, 0))",
 }
 
-# A model has a term for at most this many codes, the most common ones. Rarer codes count as
-# unseen; no household is left out.
-CODE_TERMS = 1000
+# The largest vector that Spark can index, so that every code seen in training gets a term.
+EVERY_CODE = 2**31 - 1
 
 
 def with_traits(
@@ -80,18 +79,15 @@ def with_traits(
 def trait_pipeline(examples: DataFrame, learner: Estimator) -> Pipeline:
     """Encode the inputs of `with_traits` for a learner. Codes unseen in training are ignored."""
     numbers = [name for name in examples.columns if name.startswith("x_")]
-    flags = CountVectorizer(inputCol="codes", outputCol="flags", vocabSize=CODE_TERMS, binary=True)
+    flags = CountVectorizer(inputCol="codes", outputCol="flags", vocabSize=EVERY_CODE, binary=True)
     assembler = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
     return Pipeline(stages=[flags, assembler, learner])
 
 
 def log_mpce_pipeline(examples: DataFrame) -> Pipeline:
-    """Ridge regression from traits to `actual_log_mpce`, solved in one pass over the data."""
+    """Ridge regression from traits to `actual_log_mpce`, with any number of terms."""
     ridge = LinearRegression(
-        labelCol="actual_log_mpce",
-        predictionCol="predicted_log_mpce",
-        regParam=0.02,
-        solver="normal",
+        labelCol="actual_log_mpce", predictionCol="predicted_log_mpce", regParam=0.02
     )
     return trait_pipeline(examples, ridge)
 

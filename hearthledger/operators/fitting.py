@@ -1,66 +1,61 @@
 """Fixed-point iterations over a table of cell totals, as in raking and price indices.
 
-Spark reduces the survey to cells first, so no iteration touches a household row.
+The cells are stored once and never change. A step is one aggregate over them that returns a factor
+for each value of one margin, such as each state, and the next step takes those as a parameter.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.functions.sql_text import literal
 from hearthledger.operators.joins import null_safe_join
-from hearthledger.sources.scratch import if_small, local_table, lookup, materialize
+from hearthledger.sources.scratch import collect_small, local_table, materialize
 
 
-class Ratio(NamedTuple):
-    """One step: `column` becomes `times` * sum(`numerator`) / sum(`denominator`) within `by`.
+class Factor(NamedTuple):
+    """A column that starts at 1 and becomes sum(`numerator`) / sum(`denominator`) within `by`.
 
-    The three terms are arithmetic over the columns of the cells. Sums skip nulls.
+    The terms are SQL over the cells and the other factors. Sums skip nulls. A factor is null where
+    either sum has no terms or the denominator is 0.
     """
 
-    column: str
+    name: str
     by: Sequence[str]
     numerator: str
     denominator: str
-    times: str = "1"
 
 
-def iterate(cells: DataFrame, steps: Sequence[Ratio], sweeps: int) -> DataFrame:
-    """The cells after `sweeps` passes through the steps, ready to be joined to a large table.
-
-    Cells that prove to be few are iterated in memory, which saves a Spark job for every step.
-    """
-    few = if_small(cells)
-    if few is None:
-        return _iterate_on_cluster(cells, steps, sweeps)
-    table = pd.DataFrame(few, columns=cells.columns, dtype=object)
-    amounts = {name: float for name, data_type in cells.dtypes if data_type == "double"}
-    fitted = _iterate_in_memory(table.astype(amounts), steps, sweeps)
-    rows = fitted.astype(object).where(fitted.notna(), None).itertuples(index=False)
-    return F.broadcast(local_table(cells.sparkSession, rows, cells.schema.toNullable()))
-
-
-def _iterate_in_memory(cells: pd.DataFrame, steps: Sequence[Ratio], sweeps: int) -> pd.DataFrame:
-    groups = [cells.groupby(list(step.by), dropna=False).ngroup() for step in steps]
-    for _ in range(sweeps):
-        for step, group in zip(steps, groups):
-            terms = (cells.eval(term) for term in (step.numerator, step.denominator))
-            numerator, denominator = (term.groupby(group).transform("sum") for term in terms)
-            cells[step.column] = cells.eval(step.times) * numerator / denominator
-    return cells
-
-
-def _iterate_on_cluster(cells: DataFrame, steps: Sequence[Ratio], sweeps: int) -> DataFrame:
-    cells = materialize(cells)
+def fit_factors(cells: DataFrame, factors: Sequence[Factor], sweeps: int) -> DataFrame:
+    """The cells with a column for each factor, after `sweeps` passes through the factors."""
+    cells, values = _number_margins(materialize(cells), factors), {}
+    current = {factor.name: F.lit(1.0) for factor in factors}
     for _ in range(sweeps):
-        for step in steps:
-            ratio = F.expr(f"try_divide(sum({step.numerator}), sum({step.denominator})) AS _ratio")
-            cells = (
-                null_safe_join(cells, lookup(cells.groupBy(*step.by).agg(ratio)), step.by)
-                .withColumn(step.column, F.expr(f"({step.times}) * _ratio"))
-                .drop("_ratio")
-            )
-        cells = materialize(cells)
-    return cells
+        before = dict(values)
+        for name, _, numerator, denominator in factors:
+            ratio = F.expr(f"try_divide(sum({numerator}), sum({denominator}))")
+            step = cells.withColumns(current).groupBy(f"{name}_no").agg(ratio)
+            values[name] = [value for _, value in sorted(step.collect())]
+            current[name] = _by_number(values[name], f"{name}_no")
+        if values == before:
+            break
+    return cells.withColumns(current).drop(*(f"{name}_no" for name in current))
+
+
+def _number_margins(cells: DataFrame, factors: Sequence[Factor]) -> DataFrame:
+    """Number the values of each margin from 0. A margin is a code list, which is checked here."""
+    numbered = cells
+    for name, by, *_ in factors:
+        margin = cells.select(*by).distinct()
+        numbers = [(*codes, no) for no, codes in enumerate(collect_small(margin))]
+        schema = margin.withColumn(f"{name}_no", F.lit(0)).schema
+        numbers = F.broadcast(local_table(cells.sparkSession, numbers, schema))
+        numbered = null_safe_join(numbered, numbers, by)
+    return materialize(numbered)
+
+
+def _by_number(values: Sequence[float | None], number: str) -> Column:
+    listed = ", ".join("NULL" if value is None else literal(value) for value in values)
+    return F.expr(f"CAST(array({listed}) AS ARRAY<DOUBLE>)[{number}]")

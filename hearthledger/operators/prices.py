@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.operators.distribution import weighted_mpce
-from hearthledger.operators.fitting import Ratio, iterate
+from hearthledger.operators.fitting import Factor, fit_factors
 from hearthledger.operators.quantiles import exact_quantiles
 
 GEARY_KHAMIS = (
-    Ratio("price", ["item_code"], "spend / price_level", "quantity"),
-    Ratio("price_level", ["state"], "spend", "price * quantity"),
+    Factor("price", ["item_code"], "spend / price_level", "quantity"),
+    Factor("price_level", ["state"], "spend", "price * quantity"),
 )
 
 
@@ -28,9 +28,9 @@ def price_levels(food: DataFrame, iterations: int = 30) -> DataFrame:
         used.groupBy(*by)
         .agg(F.expr(f"sum({value} * multiplier) AS spend"))
         .join(exact_quantiles(used, by, f"{value} / {quantity}", {"price": 0.5}), by)
-        .selectExpr(*by, "spend", "price", "spend / price AS quantity", "1D AS price_level")
+        .selectExpr(*by, "spend", "spend / price AS quantity")
     )
-    return iterate(cells, GEARY_KHAMIS, iterations).select("state", "price_level").distinct()
+    return fit_factors(cells, GEARY_KHAMIS, iterations).select("state", "price_level").distinct()
 
 
 def real_mpce(mart: DataFrame, levels: DataFrame) -> DataFrame:

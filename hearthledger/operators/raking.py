@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.operators.expenditure import IS_COMPLETE
-from hearthledger.operators.fitting import Ratio, iterate
+from hearthledger.operators.fitting import Factor, fit_factors
 from hearthledger.schema import KEY
 
 Margins = Sequence[Sequence[str]]
@@ -23,13 +23,17 @@ def rake(listing: DataFrame, margins: Margins = MARGINS, sweeps: int = 20) -> Da
     """
     cell = list(dict.fromkeys(name for margin in margins for name in margin))
     weighted = listing.where("final_weight > 0")
-    kept = F.expr(f"sum(final_weight) FILTER (WHERE {IS_COMPLETE})")
     cells = weighted.groupBy(*cell).agg(
-        F.sum("final_weight").alias("listed"), kept.alias("kept"), kept.alias("raked")
+        F.sum("final_weight").alias("listed"),
+        F.expr(f"sum(final_weight) FILTER (WHERE {IS_COMPLETE}) AS kept"),
     )
-    steps = [Ratio("raked", margin, "listed", "raked", times="raked") for margin in margins]
+    names = [f"factor_{no}" for no in range(len(margins))]
+    factors = [
+        Factor(names[no], margin, "listed", " * ".join(["kept", *names[:no], *names[no + 1 :]]))
+        for no, margin in enumerate(margins)
+    ]
     return (
         weighted.where(IS_COMPLETE)
-        .join(iterate(cells, steps, sweeps), cell)
-        .selectExpr(*KEY, "final_weight", "final_weight * raked / kept AS raked_weight")
+        .join(fit_factors(cells, factors, sweeps), cell)
+        .selectExpr(*KEY, "final_weight", f"final_weight * {' * '.join(names)} AS raked_weight")
     )

@@ -68,25 +68,14 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def has_at_most(rows: DataFrame, max_rows: int) -> bool:
-    """Whether a stored table is this small. Of a large one only the first files are opened."""
-    return not rows.select().offset(max_rows).head(1)
-
-
-def if_small(rows: DataFrame) -> list[Row] | None:
-    """All rows of a table that has at most `SMALL_TABLE_ROWS`; None for a larger one."""
-    head = rows.take(SMALL_TABLE_ROWS + 1)
-    return head if len(head) <= SMALL_TABLE_ROWS else None
-
-
 def lookup(rows: DataFrame) -> DataFrame:
     """Compute a table that is expected to be small, ready to be joined to a large one.
 
     It is marked for broadcast only if it proves small. A larger one is stored and joins like any
     other table.
     """
-    few = if_small(rows)
-    if few is None:
+    few = rows.take(SMALL_TABLE_ROWS + 1)
+    if len(few) > SMALL_TABLE_ROWS:
         return materialize(rows)
     return F.broadcast(local_table(rows.sparkSession, few, rows.schema))
 

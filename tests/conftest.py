@@ -3,7 +3,6 @@ import os
 import pytest
 
 from hearthledger import build_session
-from hearthledger.operators import quantiles
 from hearthledger.sources import scratch
 
 
@@ -46,18 +45,24 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Send small inputs down the paths for large ones: nothing is broadcast, sorted or merged."""
-    monkeypatch.setattr(quantiles, "SORTED_VALUES", 0)
+    """Send small inputs down the paths for large ones: nothing is broadcast or coalesced."""
     monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(sample_root):
+    return os.path.join(sample_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir(sample_root):
+    return os.path.join(sample_root, "sf0.01")

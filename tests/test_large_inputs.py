@@ -34,6 +34,8 @@ def odd_dir(tmp_path_factory):
         "calibrate_cap",
         "impute_missing_durables",
         "frequent_food_baskets",
+        "rake_weights",
+        "state_price_levels",
     ],
 )
 def test_jobs_give_the_same_results_as_on_small_inputs(spark, as_if_large, odd_dir, name):
@@ -100,21 +102,19 @@ def test_a_household_with_most_rows_is_split_among_tasks(
     assert "skew=true" in plan_of(result)
 
 
-def test_iterating_on_the_cluster_equals_iterating_in_memory(spark, monkeypatch):
-    amounts = {"target": [5.0, 1, 7, 2, 4], "weight": [1.0, 2, None, 4, 3]}
-    margins = {"a": [1, 1, 2, 2, None], "b": [1, 2, 1, 2, 1]}
-    cells = spark.createDataFrame(pa.table(margins | amounts))
-    steps = [fitting.Ratio("weight", [by], "target", "weight", times="weight") for by in "ab"]
-    in_memory = fitting.iterate(cells, steps, sweeps=2).toArrow()
-    monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 4)
-    assert_same_table(fitting.iterate(cells, steps, sweeps=2).toArrow(), in_memory)
+def test_a_factor_without_terms_or_with_a_zero_denominator_is_null(spark, as_if_large):
+    amounts = {"target": [5.0, 1, 7, 2, None, 4], "weight": [1.0, 2, None, 0, 3, 8]}
+    cells = spark.createDataFrame(pa.table({"area": [1, 1, 2, 3, 4, None]} | amounts))
+    fitted = fitting.fit_factors(cells, [fitting.Factor("f", ["area"], "target", "weight")], 2)
+    expected = [(None, 0.5), (1, 2), (1, 2), (2, None), (3, None), (4, None)]
+    assert rows_of(fitted, "area", "f") == expected
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 10)
     for size in (10, 11):
         joined = spark.range(100).join(scratch.lookup(spark.range(size)), "id")
-        assert ("Broadcast" in plan_of(joined)) == scratch.has_at_most(joined, 10) == (size == 10)
+        assert ("Broadcast" in plan_of(joined)) == (size == 10)
         assert joined.count() == size
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthledger import Survey, catalog
 from hearthledger.models import segments, small_areas, targeting
+from hearthledger.models.traits import log_mpce_pipeline
 from hearthledger.plans import models
 from hearthledger.schema import DURABLES, KEY, PERSONS, PROFILES
 from hearthledger.sources.releases import Publication
@@ -57,6 +58,23 @@ def test_there_are_fewer_segments_only_for_fewer_profiles(spark, distinct):
     assert {row.segment for row in assigned.collect()} == set(range(1, min(distinct, 6) + 1))
 
 
+def test_segments_that_have_not_converged_are_reported(spark, monkeypatch, caplog):
+    profiles = spark.range(70).selectExpr("0.3333D + id % 7 * 1e-6 AS a", "1 - a AS b")
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    segments.fit_centres(profiles, profiles.columns)
+    assert "have not converged after 1 iterations" in caplog.text
+
+
+@pytest.mark.parametrize("codes", [1100, 5000])
+def test_every_trait_code_gets_a_term(spark, codes):
+    examples = spark.range(2 * codes).selectExpr(
+        f"array('state=' || id % {codes}) AS codes", "DOUBLE(id % 2) AS actual_log_mpce"
+    )
+    model = log_mpce_pipeline(examples).fit(examples)
+    errors = model.transform(examples).selectExpr("max(abs(actual_log_mpce - predicted_log_mpce))")
+    assert len(model.stages[-1].coefficients) == codes and errors.first()[0] < 0.05
+
+
 def test_traits_predict_held_out_mpce_and_the_stored_model_agrees(spark, data_dir, tmp_path):
     scores = models.proxy_means_model(spark, data_dir, str(tmp_path))
     master = run_sql(catalog.definitions()["household_master"], data_dir).to_pandas()

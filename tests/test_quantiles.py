@@ -41,7 +41,7 @@ def households(spark, sectors, values):
     return spark.createDataFrame(pa.table({"sector": sectors, "mpce": np.array(values, float)}))
 
 
-def test_sorting_gives_interpolated_quantiles(spark):
+def test_searching_with_broadcast_brackets_gives_interpolated_quantiles(spark):
     assert_quantiles_match_numpy(spark)
 
 

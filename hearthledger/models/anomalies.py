@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.spend import summary_item
+from hearthledger.functions.sql_text import one_of
 from hearthledger.method import CapPercentiles
 from hearthledger.models.traits import log_mpce_pipeline, with_traits
 from hearthledger.operators.capping import sector_thresholds
@@ -17,7 +18,7 @@ from hearthledger.operators.joins import attach
 from hearthledger.operators.quantiles import exact_quantiles
 from hearthledger.parallel import run_together
 from hearthledger.schema import KEY
-from hearthledger.sources.scratch import lookup, materialize
+from hearthledger.sources.scratch import collect_small, materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
@@ -30,6 +31,8 @@ UNUSUAL = 3.5
 CONTRADICTED = 20
 # One within this many times its itemised purchases is real, however large.
 CONFIRMED = 2
+# The score of an MPCE that is not positive, which no household can have.
+IMPOSSIBLE = 10
 
 
 def unusual_patterns(
@@ -43,7 +46,10 @@ def unusual_patterns(
 
     `level_score` is how far MPCE lies from `expected_mpce`, the trait model's. `spike_score` is
     how far `spike_item`, its most conspicuous line, stands above the level of its other lines.
-    `anomaly_score` is the larger of the two in size. The `verdict` is the first that applies:
+    `contradiction_score` is how far a summary line exceeds its itemised purchases, on the same
+    scale. `anomaly_score` is the largest of the three in size, and at least `IMPOSSIBLE` if MPCE is
+    not positive. It is above `UNUSUAL` for just the first three verdicts, of which the first that
+    applies is given:
 
     - 'entry_error': MPCE is not positive, the itemised durables contradict a summary line, or a
       spike has no itemised purchases behind it.
@@ -52,7 +58,7 @@ def unusual_patterns(
     - 'wealthy': above the sector's cap, with a pattern and level that are plausible.
     - 'ordinary'.
     """
-    verdict = f"""CASE WHEN mpce <= 0 OR contradicted_lines > 0 THEN 'entry_error'
+    verdict = f"""CASE WHEN mpce <= 0 OR contradiction_score > {UNUSUAL} THEN 'entry_error'
                        WHEN spike_score > {UNUSUAL}
                            THEN IF(spike_confirmed, 'large_purchase', 'entry_error')
                        WHEN abs(level_score) > {UNUSUAL} THEN 'unexplained_level'
@@ -73,17 +79,22 @@ def unusual_patterns(
         "level_score",
         "spike_item",
         "spike_score",
-        "greatest(abs(level_score), spike_score, 0) AS anomaly_score",
+        "contradiction_score",
+        f"""greatest(abs(level_score), spike_score, contradiction_score,
+                     IF(mpce <= 0, {IMPOSSIBLE}, 0)) AS anomaly_score""",
         "mpce > cap AS above_cap",
         f"{verdict} AS verdict",
     )
 
 
-def _norms(rows: DataFrame, by: list[str], value: str) -> DataFrame:
-    """The `usual` value of each group and its `spread`, both unmoved by the errors sought."""
-    quartiles = exact_quantiles(rows, by, value, {"q1": 0.25, "usual": 0.5, "q3": 0.75})
-    spread = f"greatest((q3 - q1) / {NORMAL_IQR}, {SMALLEST_LOG_SPREAD}) AS spread"
-    return quartiles.selectExpr(*by, "usual", spread)
+def _norms(rows: DataFrame, by: list[str], value: str, scale: str = "") -> DataFrame:
+    """The `usual` value of each group and its `spread`, both unmoved by the errors sought.
+
+    They are measured after applying the SQL function `scale`, if one is named.
+    """
+    quartiles = exact_quantiles(rows, by, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    spread = f"greatest(({scale}(q3) - {scale}(q1)) / {NORMAL_IQR}, {SMALLEST_LOG_SPREAD})"
+    return quartiles.selectExpr(*by, f"{scale}(median) AS usual", f"{spread} AS spread")
 
 
 def _level_scores(households: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -112,55 +123,59 @@ def _spikes(spend: DataFrame, durables: DataFrame) -> DataFrame:
     """Per household: its most conspicuous line, and what the itemised durables say."""
     item = ["sector", "item_code"]
     positive = spend.where("item_code IS NOT NULL AND value_in_rs > 0")
-    lines = (
-        positive.join(_norms(positive, item, "ln(value_in_rs)"), item)
-        .withColumn("score", F.expr("(ln(value_in_rs) - usual) / spread"))
+    # Amounts that are rounded by 0.2% have their quartiles found in a single pass.
+    norms = _norms(positive, item, "exp(rint(ln(value_in_rs) * 256) / 256)", scale="ln")
+    lines = positive.join(norms, item).selectExpr(
+        *KEY,
+        "item_code",
+        "value_in_rs",
+        "spread",
+        "(ln(value_in_rs) - usual) / spread AS score",
         # The item code settles a tie between equal scores.
-        .withColumn("prominence", F.expr("score + item_code * 1e-12"))
+        "score + item_code * 1e-12 AS prominence",
+    )
+    purchases = (
+        durables.where("item_code > 0")
+        .withColumn("item_code", summary_item())
+        .selectExpr(*KEY, "item_code", "total_expenditure_rs AS paid", "1 AS purchase")
     )
+    codes = collect_small(purchases.select("item_code").dropna().distinct())
+    itemised = (code for (code,) in codes)
+    # A household's lines without itemised purchases are summed up before they are shuffled.
+    part = F.expr(f"IF({one_of('item_code', itemised)}, item_code, NULL) AS itemised_item")
+    # A purchase without a total leaves the sum unknown rather than too small.
+    paid = "IF(count(purchase) = count(paid) AND sum(paid) > 0, sum(paid), NULL)"
+    contradiction = f"{UNUSUAL} * ln(max(value / itemised)) / ln({CONTRADICTED})"
     # The level of the other lines: their mean log excess, each weighted by its precision.
     others = "try_divide(excess - top_score / top_spread, precision - 1 / pow(top_spread, 2))"
     return (
-        lines.groupBy(*KEY)
+        stack([lines, purchases])
+        .groupBy(*KEY, part)
         .agg(
             F.expr("sum(score / spread) AS excess"),
             F.expr("sum(1 / pow(spread, 2)) AS precision"),
+            F.max("score").alias("score"),
+            F.max("prominence").alias("prominence"),
+            F.max_by("spread", "prominence").alias("spread"),
+            F.max_by("item_code", "prominence").alias("item_code"),
+            F.max("value_in_rs").alias("value"),
+            F.expr(f"{paid} AS itemised"),
+        )
+        .groupBy(*KEY)
+        .agg(
+            F.sum("excess").alias("excess"),
+            F.sum("precision").alias("precision"),
             F.max("score").alias("top_score"),
             F.max_by("spread", "prominence").alias("top_spread"),
             F.max_by("item_code", "prominence").alias("spike_item"),
+            F.expr(f"max(score) FILTER (WHERE value <= {CONFIRMED} * itemised) AS confirmed_score"),
+            F.expr(f"{contradiction} AS contradiction_score"),
         )
-        .transform(attach, _itemised_evidence(lines, durables))
         .selectExpr(
             *KEY,
             "spike_item",
             f"top_score - coalesce({others}, 0) / top_spread AS spike_score",
             "confirmed_score >= top_score AS spike_confirmed",
-            "contradicted_lines",
-        )
-    )
-
-
-def _itemised_evidence(lines: DataFrame, durables: DataFrame) -> DataFrame:
-    """Per household: its contradicted lines, and the highest score among the confirmed ones."""
-    purchases = (
-        durables.where("item_code > 0")
-        .withColumn("item_code", summary_item())
-        .selectExpr(*KEY, "item_code", "total_expenditure_rs AS paid", "1 AS purchase")
-    )
-    itemised_items = lookup(purchases.select("item_code").distinct())
-    return (
-        stack([lines.join(itemised_items, "item_code", "left_semi"), purchases])
-        .groupBy(*KEY, "item_code")
-        .agg(
-            F.max("value_in_rs").alias("value"),
-            F.max("score").alias("score"),
-            # A purchase without a total leaves the sum unknown rather than too small.
-            F.expr("IF(count(purchase) = count(paid), sum(paid), NULL) AS itemised"),
-        )
-        .where("itemised > 0")
-        .groupBy(*KEY)
-        .agg(
-            F.expr(f"count_if(value > {CONTRADICTED} * itemised) AS contradicted_lines"),
-            F.expr(f"max(score) FILTER (WHERE value <= {CONFIRMED} * itemised) AS confirmed_score"),
+            "contradiction_score",
         )
     )

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hearthledger import Survey, catalog
-from hearthledger.models import segments, small_areas, targeting
+from hearthledger.models import anomalies, segments, small_areas, targeting
 from hearthledger.models.traits import log_mpce_pipeline
 from hearthledger.plans import models
 from hearthledger.schema import DURABLES, KEY, PERSONS, PROFILES
@@ -157,11 +157,15 @@ def test_entry_errors_are_told_from_wealth_and_true_purchases(spark, tmp_path):
     household(1002, 0, durable=100)
     household(1003, 0, durable=100, itemised=100)
     household(1004, 4, traits=0)
+    household(1006, 0, itemised=0.01)
     survey.complete(key(1005), ("F", None, None, -5.0))
     found = models.unusual_spending_patterns(spark, survey.write(tmp_path))
     verdicts = dict(rows_of(found, "sample_hhld_no", "verdict"))
     assert [verdicts[number] for number in range(1001, 1006)] == [
         *("entry_error", "entry_error", "large_purchase", "unexplained_level", "entry_error")
     ]
+    for verdict, score in rows_of(found, "verdict", "anomaly_score"):
+        assert (score > anomalies.UNUSUAL) == (verdict not in ("wealthy", "ordinary"))
+    assert verdicts[1006] == "entry_error"
     assert {verdicts[number] for number in range(8)} == {"wealthy", "ordinary"}
     assert {verdicts[number] for number in range(8, 400)} == {"ordinary"}

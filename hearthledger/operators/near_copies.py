@@ -93,8 +93,10 @@ def _fingerprints(distinct_lines: DataFrame) -> DataFrame:
 def _candidates(content_lines: DataFrame, threshold: float) -> DataFrame:
     line = ["fsu_serial_no", *LINE]
     rarest_first = Window.partitionBy("content").orderBy("count", *LINE)
+    # Stored counts let adaptive execution split a line that very many sheets share.
+    counts = materialize(content_lines.groupBy(*line).count())
     probes = materialize(
-        content_lines.join(content_lines.groupBy(*line).count(), line)
+        content_lines.join(counts, line)
         .withColumn("place", F.row_number().over(rarest_first))
         .where(f"count > 1 AND (size - place + 1) / size >= {literal(threshold)}")
         .select("content", "size", *LINE, F.explode("shared_bands").alias("band"))

@@ -4,8 +4,10 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from hearthledger.functions.csv_lines import CsvFormat, LineSyntax
 from hearthledger.functions.sql_text import literal
 from hearthledger.method import STANDARD, Method
 from hearthledger.operators.categories import with_full_names, with_short_names
@@ -25,7 +27,7 @@ CSV_OPTIONS = {"header": True, "escape": '"'}
 
 
 class LoadError(ValueError):
-    """The loaded tables do not hold what was exported."""
+    """An export has the wrong width, or the loaded tables do not hold what was exported."""
 
 
 def mart_types(method: Method = STANDARD) -> dict[str, dict[str, str]]:
@@ -59,8 +61,10 @@ def export_marts(marts: Marts, export_dir: str | None, method: Method = STANDARD
     with Publication(spark, export_dir).release() as draft:
 
         def export(name: str, rows: DataFrame) -> int:
-            rows.write.csv(draft.add(name), **CSV_OPTIONS)
-            return rows.count()
+            written = Observation()
+            counted = rows.observe(written, F.count("*").alias("rows"))
+            counted.write.csv(draft.add(name), **CSV_OPTIONS)
+            return written.get["rows"]
 
         tables = as_tables(marts, method)
         exports = {name: partial(export, name, rows) for name, rows in tables.items()}
@@ -73,8 +77,14 @@ def export_marts(marts: Marts, export_dir: str | None, method: Method = STANDARD
 def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read one exported mart by position. Empty fields are null, and 1.0 is accepted for 1.
 
-    Tools that hold nullable integers as floats write them that way.
+    Tools that hold nullable integers as floats write them that way. A header of the wrong width
+    is a `LoadError`, and a later line of the wrong width fails the query that reads it.
     """
+    header = spark.read.text(without_globs(path)).head()
+    width = LineSyntax(CsvFormat()).width(header.value) if header else None
+    if width != len(types):
+        raise LoadError(f"{path} has {width or 'no'} columns, but the mart has {len(types)}")
+
     whole_numbers = {name for name, data_type in types.items() if data_type in ("int", "bigint")}
     as_read = {name: "string" if name in whole_numbers else kind for name, kind in types.items()}
 
@@ -84,7 +94,8 @@ def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> Dat
         digits = f"IF(endswith({name}, '.0'), substring({name}, 1, length({name}) - 2), {name})"
         return f"CAST({digits} AS {types[name]}) AS {name}"
 
-    reader = spark.read.schema(ddl(as_read))
+    # With pruning, Spark would not count the fields of a line.
+    reader = spark.read.schema(ddl(as_read)).option("columnPruning", False)
     return reader.csv(without_globs(path), mode="FAILFAST", **CSV_OPTIONS).selectExpr(
         *map(typed, types)
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,10 +17,10 @@ ACTIONS_AT_ONCE = 8
 def run_together(
     spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:
-    """Run the actions under the caller's job group. An error is raised once all have ended."""
+    """Run the actions in the caller's job group and scope. An error is raised once all end."""
     with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in running.items()}

@@ -1,7 +1,9 @@
 """Intermediate results: stored in the cluster's shared folder, or broadcast once proven small."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -18,6 +20,8 @@ SMALL_TABLE_ROWS = 100_000
 # The most rows that a list of files, layouts or findings may have.
 COLLECTED_ROWS = 100_000
 
+_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -43,19 +47,38 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that `materialize` makes in this block or function when it ends.
+
+    What is to be used afterwards must have been published or collected by then.
+    """
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for table in made:
+            table.remove()
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return its stored rows."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(without_globs(path))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several later passes.
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once for several later passes, until the `scratch_scope` or application ends.
 
     A written table survives lost executors, cuts the lineage, tells the planner its true size,
     and lets each pass read only the columns that it needs.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "stage"))
+    path = scratch_path(rows.sparkSession, "stage")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(Location(rows.sparkSession, path))
+    return write_table(rows, path, partition_by)
 
 
 def local_table(

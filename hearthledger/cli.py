@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger import catalog
 from hearthledger.functions.csv_lines import CsvFormat
-from hearthledger.method import STANDARD
+from hearthledger.method import STANDARD, Method
 from hearthledger.plans import marts, questions
 from hearthledger.session import build_session
 from hearthledger.sources.extraction import Extraction, LevelError
 from hearthledger.sources.files import Location
-from hearthledger.sources.layouts import declared_layouts, read_layouts
+from hearthledger.sources.layouts import read_layouts
 from hearthledger.sources.level_cache import cache_levels
 from hearthledger.sources.mart_files import LoadError, load_marts, open_exports
 from hearthledger.sources.releases import Publication
+from hearthledger.sources.scratch import scratch_scope
 from hearthledger.sources.tables import table_path
 from hearthledger.survey import Survey
 
@@ -34,18 +35,15 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.preview:
         _show(extraction.preview(args.preview).orderBy("level", "row_no"), rows=10_000)
     if args.quarantine_dir:
-        rejected = extraction.rejected_lines(extraction.lines())
-        Publication(spark, args.quarantine_dir).replace("quarantine", rejected)
+        Publication(spark, args.quarantine_dir).replace("quarantine", extraction.rejected_lines())
     if args.cache_dir:
         log.info("Cached levels %s", list(cache_levels(extraction, args.cache_dir)))
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of raw level files into three checked CSV marts."""
-    caps = STANDARD.cap_percentiles | dict(args.cap)
-    method = replace(STANDARD, cap_percentiles=caps, classes=args.classes)
-    built = marts.build_and_export(_extraction(spark, args), args.out_dir, method)
-    _show(marts.summarize_marts(built, method).orderBy("sector", "mpce_quintile", "category"))
+    built = marts.build_and_export(_extraction(spark, args), args.out_dir, args.method)
+    _show(marts.summarize_marts(built, args.method).orderBy("sector", "mpce_quintile", "category"))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,7 +71,8 @@ def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet tables."""
-    options = {"out_dir": args.out_dir} if args.out_dir else {}
+    given = {"out_dir": args.out_dir, "method": args.method}
+    options = {name: value for name, value in given.items() if value}
     _deliver(catalog.jobs()[args.job](spark, args.data_dir, **options), args.save)
 
 
@@ -85,9 +84,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in catalog.jobs().items():
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
         return 0
-    if args.command == "run" and args.out_dir:
-        if "out_dir" not in inspect.signature(catalog.jobs()[args.job]).parameters:
-            parser.error(f"{args.job} publishes nothing; use --save to keep its result")
+    try:
+        if args.command == "run":
+            args.method = _job_method(args)
+        elif "cap" in args:
+            args.method = _method(args, STANDARD)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -95,24 +98,45 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if not Location(spark, args.data_dir).is_folder():
             raise FileNotFoundError(f"There is no folder {args.data_dir}")
-        args.action(spark, args)
+        with scratch_scope():
+            args.action(spark, args)
     except (FileNotFoundError, LevelError, LoadError) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def _job_method(args: argparse.Namespace) -> Method | None:
+    """Check the options against what the job takes, and give its method if it has one."""
+    takes = inspect.signature(catalog.jobs()[args.job]).parameters
+    if "out_dir" in takes and not args.out_dir:
+        raise ValueError(f"{args.job} publishes tables; name their folder with --out-dir")
+    if args.out_dir and "out_dir" not in takes:
+        raise ValueError(f"{args.job} publishes nothing; use --save to keep its result")
+    if "method" in takes:
+        return _method(args, takes["method"].default)
+    if args.cap or args.classes is not None or args.sector is not None:
+        raise ValueError(f"{args.job} takes no --cap, --classes or --sector")
+    return None
+
+
+def _method(args: argparse.Namespace, usual: Method) -> Method:
+    changes, caps = {"classes": args.classes, "sector": args.sector}, dict(args.cap)
+    if None in caps and len(caps) > 1:
+        raise ValueError("Give either one cap percentile, or one for each sector")
+    if caps:
+        others = usual.cap_percentiles if isinstance(usual.cap_percentiles, dict) else {}
+        changes["cap_percentiles"] = caps.get(None, others | caps)
+    return replace(usual, **{name: value for name, value in changes.items() if value is not None})
+
+
 def _extraction(spark: SparkSession, args: argparse.Namespace) -> Extraction:
     table = args.layouts or table_path(args.data_dir, "level_layouts")
-    if Location(spark, table).exists():
-        layouts = read_layouts(spark, table)
-    elif args.layouts:
+    layouts = read_layouts(spark, table) if Location(spark, table).exists() else None
+    if args.layouts and layouts is None:
         raise FileNotFoundError(f"There is no layout table {table}")
-    else:
-        layouts = declared_layouts()
-        log.warning("Without --layouts only levels %s can be loaded", sorted(layouts))
     csv_format = CsvFormat(args.delimiter, args.quote, encoding=args.encoding)
-    return Extraction.of_folder(spark, args.data_dir, layouts, csv_format)
+    return Extraction.of_folder(spark, args.data_dir, layouts, csv_format, dict(args.file))
 
 
 def _show(result: DataFrame, rows: int = ROWS_SHOWN) -> None:
@@ -126,11 +150,14 @@ def _deliver(result: DataFrame, path: str | None) -> None:
         _show(result)
 
 
-def _sector_cap(text: str) -> tuple[int, float]:
-    sector, _, percentile = text.partition("=")
-    if not 0 <= float(percentile) <= 1:
-        raise argparse.ArgumentTypeError(f"a percentile lies between 0 and 1, unlike {percentile}")
-    return int(sector), float(percentile)
+def _sector_cap(text: str) -> tuple[int | None, float]:
+    sector, _, percentile = text.rpartition("=")
+    return int(sector) if sector else None, float(percentile)
+
+
+def _level_file(text: str) -> tuple[int, str]:
+    level, name = text.split("=", 1)
+    return int(level), name
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -148,7 +175,15 @@ def _parser() -> argparse.ArgumentParser:
     extracting, building = command(extract), command(build)
     for raw in (extracting, building):
         raw.add_argument("data_dir", help="folder of raw level files")
-        raw.add_argument("--layouts", help="the layout table, as Parquet or CSV")
+        raw.add_argument("--layouts", help="a table of other layouts, as Parquet or CSV")
+        raw.add_argument(
+            "--file",
+            type=_level_file,
+            action="append",
+            default=[],
+            metavar="LEVEL=NAME",
+            help="read a level from this file of the folder, whatever its name",
+        )
         raw.add_argument("--delimiter", default=CsvFormat.delimiter)
         raw.add_argument("--quote", default=CsvFormat.quote)
         raw.add_argument("--encoding", default=CsvFormat.encoding)
@@ -156,10 +191,6 @@ def _parser() -> argparse.ArgumentParser:
     extracting.add_argument("--cache-dir", help="store the typed levels here as Parquet")
     extracting.add_argument("--quarantine-dir", help="store the rejected lines here")
     building.add_argument("out_dir", help="folder for the exports")
-    building.add_argument("--classes", type=int, default=STANDARD.classes, help="MPCE classes")
-    building.add_argument(
-        "--cap", type=_sector_cap, action="append", default=[], metavar="SECTOR=PERCENTILE"
-    )
 
     for loading in (command(load), command(report)):
         loading.add_argument("data_dir", metavar="export_dir", help="folder of exported marts")
@@ -175,4 +206,10 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--out-dir", help="where a publishing job keeps its releases")
     for answering in (asking, running):
         answering.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
+    for analysing in (building, running):
+        analysing.add_argument(
+            "--cap", type=_sector_cap, action="append", default=[], metavar="[SECTOR=]PERCENTILE"
+        )
+        analysing.add_argument("--classes", type=int, help="the number of MPCE classes")
+        analysing.add_argument("--sector", type=int, help="analyse only this sector")
     return parser

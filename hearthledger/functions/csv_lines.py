@@ -99,7 +99,7 @@ class LineSyntax:
         return F.expr("ltrim(line_text) = ''")
 
     def fits(self, layout: Layout) -> Column:
-        """Whether a line has the layout's width, its required values and its types.
+        """Whether a line is valid text with the layout's width, required values and types.
 
         A cheap pattern accepts the usual lines; the others are left to the complete one.
         """
@@ -110,7 +110,7 @@ class LineSyntax:
             cells = (self._cell(field, numbers, end) for field, end in zip(layout, ends))
             return F.rlike("line_text", F.lit(r"\A" + "".join(cells)))
 
-        return matches(USUAL_NUMBERS) | matches(complete)
+        return F.is_valid_utf8("line_text") & (matches(USUAL_NUMBERS) | matches(complete))
 
     def width(self, header: str) -> int | None:
         """The number of fields in a header; None if its quoting is broken."""
@@ -176,9 +176,10 @@ class LineSyntax:
                            THEN IF(field.is_required, 'missing', NULL) {mistyped} END,
             'column_name', field.column_name))"""
         return F.expr(
-            f"""IF(array_size(fields) = array_size(layout),
+            f"""IF(is_valid_utf8(line_text) AND array_size(fields) = array_size(layout),
                    get(filter({faults}, fault -> fault.reason IS NOT NULL), 0),
-                   named_struct('reason', 'shape', 'column_name', CAST(NULL AS STRING)))"""
+                   named_struct('reason', IF(is_valid_utf8(line_text), 'shape', 'encoding'),
+                                'column_name', CAST(NULL AS STRING)))"""
         )
 
     def _cell(self, field: Field, numbers: Mapping[str, str], end: str) -> str:

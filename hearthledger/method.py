@@ -65,6 +65,16 @@ class Method:
     # Published monthly per-capita expenditure, in rupees.
     benchmarks: Mapping[int, float] = field(default_factory=lambda: {RURAL: 3773, URBAN: 6459})
     tolerance_pct: float = 5.0
+    # Limits the analysis to one sector. Caps and classes are per sector, so its rows stay the same.
+    sector: int | None = None
+
+    def __post_init__(self) -> None:
+        caps = self.cap_percentiles
+        for percentile in caps.values() if isinstance(caps, Mapping) else [caps]:
+            if not 0 <= percentile <= 1:
+                raise ValueError(f"A cap percentile must lie between 0 and 1, not {percentile}")
+        if self.classes < 1:
+            raise ValueError(f"There must be at least one class, not {self.classes}")
 
 
 STANDARD = Method()

@@ -1,6 +1,7 @@
 """What a run logs about its data. These checks warn; they never stop a job."""
 
 import logging
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,14 @@ from hearthledger.survey import Survey
 log = logging.getLogger(__name__)
 
 
-def report_levels(shapes: DataFrame) -> None:
+def report_levels(shapes: Iterable[Mapping]) -> None:
     """Log each level's shape and the state of its multiplier."""
-    for row in sorted(collect_small(shapes)):
+    for shape in sorted(shapes, key=lambda shape: shape["level"]):
         log.info(
             "Level %(level)d: %(row_count)d rows, %(column_count)d columns; multiplier is "
             "%(multiplier_type)s with %(null_multipliers)d nulls, "
             "from %(min_multiplier)s to %(max_multiplier)s",
-            row.asDict(),
+            shape,
         )
 
 
@@ -63,13 +64,16 @@ def report_caps(capped: DataFrame) -> None:
     log.info("Capped %d of %d households (%.2f%%)", touched, rows, 100 * touched / (rows or 1))
 
 
-def report_listing(survey: Survey, listing: DataFrame) -> None:
-    """Log the repeated and dropped households of a stored listing, and its benchmark gaps."""
+def report_listing(survey: Survey, listing: DataFrame, listed: int | None = None) -> None:
+    """Log the repeated and dropped households of a stored listing, and its benchmark gaps.
+
+    `listed` is the number of rows of the household list, if that is known already.
+    """
     stages = {"uncapped": household_master(listing)}
     found = run_together(
         listing.sparkSession,
         {
-            "listed": survey.households.count,
+            "listed": lambda: survey.households.count() if listed is None else listed,
             "repeated": listing.groupBy(*KEY).count().where("count > 1").count,
             "counts": listing.selectExpr("count(*)", f"count_if({IS_COMPLETE})").first,
             "gaps": lambda: report_benchmarks(audits.benchmark_gaps(stages, survey.method)),

@@ -14,7 +14,7 @@ from hearthledger.operators.expenditure import Measures, list_households, visit_
 from hearthledger.operators.grouping import stack
 from hearthledger.operators.quantiles import exact_quantiles
 from hearthledger.schema import HOUSEHOLDS, KEY, LEVEL_GRAINS, SHORT_KEY, quoted
-from hearthledger.sources.scratch import lookup, materialize
+from hearthledger.sources.scratch import lookup
 
 SPEND_RULES = {
     "bad_section": "section_major IS NULL",
@@ -55,21 +55,23 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
 
 
-def weight_profile(levels: Mapping[int, DataFrame]) -> DataFrame:
-    """Each level's shape, and the type, nulls and range of its multiplier."""
-
-    def profile(level: int, table: DataFrame) -> DataFrame:
-        return table.selectExpr(
-            f"{level} AS level",
-            "count(*) AS row_count",
-            f"{len(table.columns)} AS column_count",
-            f"'{dict(table.dtypes)['multiplier']}' AS multiplier_type",
-            "count(*) - count(multiplier) AS null_multipliers",
-            "try_cast(min(multiplier) AS BIGINT) AS min_multiplier",
-            "try_cast(max(multiplier) AS BIGINT) AS max_multiplier",
-        )
+def weight_figures(level: int, table: DataFrame) -> list[Column]:
+    """Aggregates for a level's shape, and the type, nulls and range of its multiplier."""
+    figures = (
+        f"{level} AS level",
+        "count(*) AS row_count",
+        f"{len(table.columns)} AS column_count",
+        f"'{dict(table.dtypes)['multiplier']}' AS multiplier_type",
+        "count(*) - count(multiplier) AS null_multipliers",
+        "try_cast(min(multiplier) AS BIGINT) AS min_multiplier",
+        "try_cast(max(multiplier) AS BIGINT) AS max_multiplier",
+    )
+    return list(map(F.expr, figures))
 
-    return stack(profile(level, table) for level, table in levels.items())
+
+def weight_profile(levels: Mapping[int, DataFrame]) -> DataFrame:
+    """The `weight_figures` of each level."""
+    return stack(table.agg(*weight_figures(level, table)) for level, table in levels.items())
 
 
 def join_cardinality(households: DataFrame, expenditure: DataFrame) -> DataFrame:
@@ -179,6 +181,8 @@ def benchmark_gaps(stages: Mapping[str, DataFrame], method: Method = STANDARD) -
         )
         for stage, rows in stages.items()
     )
+    if method.sector is not None:
+        estimates = estimates.where(F.col("sector") == method.sector)
     gap = "try_divide(100 * abs(weighted_mpce - benchmark), benchmark)"
     return (
         estimates.withColumn("gap_pct", F.expr(gap))
@@ -188,38 +192,49 @@ def benchmark_gaps(stages: Mapping[str, DataFrame], method: Method = STANDARD) -
 
 
 def level_keys(levels: Mapping[int, DataFrame]) -> DataFrame:
-    """Per level: its households against those of level 1, and its copies and conflicting rows."""
-    return (
-        _coverage(levels)
-        .join(_repeats(levels), "level", "left")
-        .fillna({"surplus_copies": 0, "conflicting_keys": 0})
-    )
-
+    """Per level: its households against those of level 1, and its copies and conflicting rows.
 
-def _coverage(levels: Mapping[int, DataFrame]) -> DataFrame:
-    """One shuffle finds the levels that hold each household, as bits; no level is joined."""
+    Each level is scanned once and none is joined. Rows of one grain are told apart by a hash, and
+    ever coarser aggregates find the levels that hold each household, as bits.
+    """
 
     def held_by(level: int) -> str:
         return f"getbit(levels, {level}) = 1"
 
     listed = held_by(HOUSEHOLDS)
-    tallies, summaries = [f"bool_or({listed}) AS short_key_listed"], []
+    repeats, tallies, summaries = [], [f"bool_or({listed}) AS short_key_listed"], []
     for no in levels:
+        repeats += [
+            f"sum(IF(level = {no}, rows - versions, 0)) AS surplus_{no}",
+            f"count_if(level = {no} AND versions > 1) AS conflicts_{no}",
+        ]
         tallies += [
             f"count_if({held_by(no)}) AS present_{no}",
             f"count_if({held_by(no)} AND NOT {listed}) AS orphans_{no}",
             f"count_if({listed} AND NOT {held_by(no)}) AS absent_{no}",
+            f"sum(surplus_{no}) AS surplus_{no}",
+            f"sum(conflicts_{no}) AS conflicts_{no}",
         ]
         summaries.append(
             f"""struct({no} AS level, sum(present_{no}) AS households,
                 sum(orphans_{no}) AS orphan_households,
                 sum(IF(short_key_listed, orphans_{no}, 0)) AS near_miss_households,
-                sum(absent_{no}) AS absent_households)"""
+                sum(absent_{no}) AS absent_households,
+                sum(surplus_{no}) AS surplus_copies, sum(conflicts_{no}) AS conflicting_keys)"""
+        )
+    rows = stack(
+        table.withColumn("version", key_hash(table.columns)).selectExpr(
+            f"{no} AS level", *KEY, *LEVEL_GRAINS[no], "version"
         )
+        for no, table in levels.items()
+    )
     return (
-        stack(table.selectExpr(*KEY, f"{1 << no} AS level_bit") for no, table in levels.items())
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy(*rows.drop("version").columns)
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
         .groupBy(*KEY)
-        .agg(F.bit_or("level_bit").alias("levels"))
+        .agg(F.expr("bit_or(1 << level) AS levels"), *map(F.expr, repeats))
         .groupBy(*SHORT_KEY)
         .agg(*map(F.expr, tallies))
         .selectExpr(f"inline(array({', '.join(summaries)}))")
@@ -227,33 +242,6 @@ def _coverage(levels: Mapping[int, DataFrame]) -> DataFrame:
     )
 
 
-def _repeats(levels: Mapping[int, DataFrame]) -> DataFrame:
-    """Only a hash of each row's grain is shuffled; whole rows are compared where one repeats."""
-    hashed = {
-        no: table.withColumn("grain_hash", key_hash([*KEY, *LEVEL_GRAINS[no]], seed=no))
-        for no, table in levels.items()
-    }
-    every_hash = stack(table.select("grain_hash") for table in hashed.values())
-    counts = every_hash.groupBy("grain_hash").count()
-    repeated = materialize(counts.where("count > 1").drop("count"))
-    versions = stack(
-        table.join(repeated, "grain_hash", "left_semi")
-        .groupBy(*levels[no].columns)
-        .count()
-        .selectExpr(f"{no} AS level", *KEY, *LEVEL_GRAINS[no], "count - 1 AS surplus")
-        for no, table in hashed.items()
-    )
-    return (
-        versions.groupBy(*versions.drop("surplus").columns)
-        .agg(F.sum("surplus").alias("surplus"), F.count("*").alias("versions"))
-        .groupBy("level")
-        .agg(
-            F.sum("surplus").alias("surplus_copies"),
-            F.expr("count_if(versions > 1) AS conflicting_keys"),
-        )
-    )
-
-
 def spend_problems(spend: DataFrame) -> DataFrame:
     """One row per spend line and rule of `SPEND_RULES` that it breaks."""
     broken = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in SPEND_RULES.items())

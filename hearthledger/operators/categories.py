@@ -21,6 +21,7 @@ from hearthledger.schema import KEY, SEGMENT
 Categories = Sequence[Category]
 
 SPEND_BY_CATEGORY = "spend_by_category"
+UNALLOCATED = "Unallocated"
 SCALED_SPEND = "category_spend * winsor_scale_factor * final_weight"
 
 
@@ -155,10 +156,17 @@ def panel_seasonality(mart: DataFrame, categories: Categories = CATEGORIES) -> D
 
 
 def urban_rural_gap(mart: DataFrame, categories: Categories = CATEGORIES) -> DataFrame:
-    """Rural and urban spend per head by quintile and category, and each one's part of the gap."""
+    """Rural and urban spend per head by quintile and category, and each one's part of the gap.
+
+    The rows of a quintile add up to its gap in MPCE. `UNALLOCATED` holds what the categories do not
+    explain: changes in household size between visits, and lines that only one of the two counts.
+    """
     whole_gap = "sum(gap) OVER (PARTITION BY mpce_quintile)"
+    allocated = "aggregate(spend_by_category, 0D, (sum, spend) -> sum + coalesce(spend, 0))"
+    with_rest = F.expr(f"array_append(spend_by_category, total_monthly_expenditure - {allocated})")
+    rows = mart.where(f"sector IN ({RURAL}, {URBAN})").withColumn(SPEND_BY_CATEGORY, with_rest)
     return (
-        _per_head_rows(mart.where(f"sector IN ({RURAL}, {URBAN})"), categories)
+        _per_head_rows(rows, [*categories, Category(UNALLOCATED, "unallocated_share")])
         .groupBy("mpce_quintile", "category")
         .agg(
             weighted_mean(f"IF(sector = {RURAL}, per_head, NULL)").alias("rural_per_head"),

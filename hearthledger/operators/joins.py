@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.functions.aggregates import total
 from hearthledger.schema import KEY
 from hearthledger.sources.scratch import lookup, materialize
 
@@ -39,6 +40,18 @@ def attach(households: DataFrame, details: DataFrame) -> DataFrame:
     return null_safe_join(households, details.hint("merge"), KEY, "left")
 
 
+def with_households(lines: DataFrame, households: DataFrame, *columns: str) -> DataFrame:
+    """Give a level's rows some `columns` of their household, its `weight` and its `listings`.
+
+    The rows of a household that is listed several times are merged first. Sums come out the
+    same, and repeats on both sides can no longer multiply in the join. Neither side is broadcast.
+    """
+    merged = households.groupBy(*KEY, *columns).agg(
+        F.count("*").alias("listings"), total("final_weight").alias("weight")
+    )
+    return null_safe_join(lines, merged.hint("merge"), KEY)
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_block: int = 200
 ) -> DataFrame:

@@ -1,14 +1,19 @@
 """Who buys what: item, food, durable and online markets by sector and quintile."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.aggregates import named, only_value, total, weighted_mean, weighted_pct
 from hearthledger.method import QUESTIONNAIRES
 from hearthledger.operators.expenditure import Measures, visit_mean
 from hearthledger.operators.grouping import stack
-from hearthledger.operators.joins import attach, null_safe_join
+from hearthledger.operators.joins import attach, with_households
 from hearthledger.schema import KEY, SEGMENT
+from hearthledger.sources.scratch import collect_small
+
+ItemCodes = Sequence[int | None]
 
 PROFILE_TRAITS = ("household_type", "social_group", "ration_card_type", "cooking_energy")
 HEAD_TRAITS = ("gender", "education_level_code")
@@ -16,30 +21,45 @@ HEAD_TRAITS = ("gender", "education_level_code")
 HAS_WEIGHT = "final_weight > 0"
 
 
-def _with_households(lines: DataFrame, mart: DataFrame) -> DataFrame:
-    """Give item lines their household's segment, scale factor, `weight` and `listings`.
+def _segment_sizes(mart: DataFrame, amount: str) -> DataFrame:
+    return mart.groupBy(*SEGMENT).agg(F.expr(f"sum({amount}) AS segment_size"))
+
+
+def item_codes(spend: DataFrame) -> ItemCodes:
+    """The code list of the summary items, with None if some line has no item."""
+    return [code for (code,) in collect_small(spend.select("item_code").distinct())]
+
+
+def item_measures(codes: ItemCodes, with_counts: bool = False) -> Measures:
+    """A household's monthly `spend_by_item` and its `lines_by_item`, in the order of the codes.
 
-    The rows of a household that is listed several times are merged first. Sums come out the
-    same, and repeats on both sides can no longer multiply in the join.
+    They ride along in the household aggregate, so the spend lines are never shuffled or joined.
     """
-    households = mart.groupBy(*KEY, "mpce_quintile", "winsor_scale_factor").agg(
-        F.count("*").alias("listings"), total("final_weight").alias("weight")
-    )
-    return null_safe_join(lines, households, KEY)
 
+    def by_item(amount: str, data_type: str) -> Column:
+        tests = ("item_code IS NULL" if code is None else f"item_code = {code}" for code in codes)
+        sums = ", ".join(f"sum(IF({test}, {amount}, NULL))" for test in tests)
+        return F.expr(f"CAST(array({sums}) AS ARRAY<{data_type}>)")
 
-def _segment_sizes(mart: DataFrame, amount: str) -> DataFrame:
-    return mart.groupBy(*SEGMENT).agg(F.expr(f"sum({amount}) AS segment_size"))
+    counts = {"lines_by_item": by_item("1", "BIGINT")} if with_counts else {}
+    return {"spend_by_item": by_item("monthly_value", "DOUBLE"), **counts}
+
+
+def _item_rows(mart: DataFrame, codes: ItemCodes) -> DataFrame:
+    """Every household under every `item_code`, with its `spend` on that item."""
+    rows = mart.selectExpr("*", "posexplode(spend_by_item) AS (item_no, spend)")
+    return rows.withColumn("item_code", F.get(F.lit(list(codes)).cast("array<int>"), "item_no"))
 
 
-def tail_items(mart: DataFrame, monthly_lines: DataFrame) -> DataFrame:
+def tail_items(mart: DataFrame, codes: ItemCodes) -> DataFrame:
     """Each item's share in the spend of a sector's capped households, and in everyone else's."""
-    in_tail, amount = "winsor_scale_factor < 1", "monthly_value * weight"
+    in_tail, amount = "winsor_scale_factor < 1", "spend * final_weight"
     return (
-        _with_households(monthly_lines, mart)
+        _item_rows(mart, codes)
+        .where("lines_by_item[item_no] > 0")
         .groupBy("sector", "item_code")
         .agg(
-            total(f"IF({in_tail}, listings, 0)").alias("tail_lines"),
+            total(f"IF({in_tail}, lines_by_item[item_no], 0)").alias("tail_lines"),
             total(f"IF({in_tail}, {amount}, 0)").alias("tail"),
             total(f"IF({in_tail}, 0, {amount})").alias("rest"),
         )
@@ -53,32 +73,21 @@ def tail_items(mart: DataFrame, monthly_lines: DataFrame) -> DataFrame:
     )
 
 
-def item_markets(mart: DataFrame, monthly_lines: DataFrame) -> DataFrame:
+def item_markets(mart: DataFrame, codes: ItemCodes) -> DataFrame:
     """Buyers, penetration and yearly outlier-scaled spend of every item."""
-    used = mart.where(HAS_WEIGHT)
-    purchases = (
-        monthly_lines.where("item_code IS NOT NULL")
-        .groupBy(*KEY, "item_code")
-        .agg(F.sum("monthly_value").alias("spend"))
-        .where("spend > 0")
-    )
+    buying = "FILTER (WHERE spend > 0)"
+    represented = f"sum(final_weight) {buying}"
+    annual = f"12 * sum(spend * winsor_scale_factor * final_weight) {buying}"
     return (
-        _with_households(purchases, used)
+        _item_rows(mart.where(HAS_WEIGHT), codes)
         .groupBy(*SEGMENT, "item_code")
         .agg(
-            F.sum("listings").alias("buyers"),
-            F.sum("weight").alias("buyers_represented"),
-            F.expr("12 * sum(spend * winsor_scale_factor * weight) AS annual_spend"),
-        )
-        .join(_segment_sizes(used, "final_weight"), list(SEGMENT))
-        .selectExpr(
-            *SEGMENT,
-            "item_code",
-            "buyers",
-            "buyers_represented",
-            "100 * buyers_represented / segment_size AS penetration_pct",
-            "annual_spend",
+            F.expr(f"count(*) {buying} AS buyers"),
+            F.expr(f"{represented} AS buyers_represented"),
+            F.expr(f"100 * {represented} / sum(final_weight) AS penetration_pct"),
+            F.expr(f"{annual} AS annual_spend"),
         )
+        .where("item_code IS NOT NULL AND buyers > 0")
     )
 
 
@@ -90,7 +99,7 @@ def food_consumption(mart: DataFrame, food: DataFrame) -> DataFrame:
         " AND total_consumption_quantity > 0 AND total_consumption_value_rs > 0"
     )
     return (
-        _with_households(consumed, used)
+        with_households(consumed, used, "mpce_quintile")
         .groupBy(*SEGMENT, "item_code")
         .agg(
             F.sum("listings").alias("food_lines"),
@@ -119,8 +128,9 @@ def durable_mix(mart: DataFrame, durables: DataFrame) -> DataFrame:
         "repair_spend": "repair_cost_rs",
     }
     sums = {name: total(f"{amount} * weight") for name, amount in amounts.items()}
+    purchases = durables.where("item_code IS NOT NULL")
     return (
-        _with_households(durables.where("item_code IS NOT NULL"), mart.where(HAS_WEIGHT))
+        with_households(purchases, mart.where(HAS_WEIGHT), "mpce_quintile")
         .groupBy(*SEGMENT, "item_code")
         .agg(F.sum("listings").alias("purchase_lines"), *named(sums))
     )

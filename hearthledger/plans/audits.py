@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger import monitoring
+from hearthledger.method import STANDARD, Method
 from hearthledger.operators import audits, capping
 from hearthledger.operators.near_copies import near_copies
 from hearthledger.schema import DURABLES, FOOD, PERSONS, PROFILES, SPEND, VISITS
@@ -25,47 +26,57 @@ def level_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.level_keys(read_stored_levels(spark, data_dir))
 
 
-def join_cardinality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_cardinality_audit(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Check that attaching expenditure keeps the row count and no key repeats; warn if not."""
-    survey = Survey.open(spark, data_dir)
+    survey = Survey.open(spark, data_dir, method)
     audit = materialize(audits.join_cardinality(survey.households, survey.expenditure()))
     counts = audit.first()
     monitoring.warn_of_join_faults(counts.rows_before, counts.rows_after, counts.repeated_keys)
     return audit
 
 
-def incomplete_household_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def incomplete_household_audit(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Count the listed households that get no MPCE, by reason, with the weight they take along."""
-    survey = Survey.open(spark, data_dir)
+    survey = Survey.open(spark, data_dir, method)
     monitoring.warn_of_absent_sizes(survey.visits)
     return audits.incomplete_households(survey.listing())
 
 
-def dropped_households(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropped_households(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """List each household that gets no MPCE and why, so that field offices can follow it up."""
-    return audits.dropped_households(Survey.open(spark, data_dir).listing())
+    return audits.dropped_households(Survey.open(spark, data_dir, method).listing())
 
 
-def interview_effort_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def interview_effort_audit(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Find field offices whose interviews are short or thin, which makes households look poor."""
-    expenditure = Survey.open(spark, data_dir).expenditure(audits.effort_measures())
+    expenditure = Survey.open(spark, data_dir, method).expenditure(audits.effort_measures())
     return audits.interview_effort(expenditure)
 
 
-def capped_household_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def capped_household_audit(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Report each sector's cap and how many households it touches."""
-    survey = Survey.open(spark, data_dir)
-    return capping.capped_household_audit(survey.stored_master(), survey.method.cap_percentiles)
+    survey = Survey.open(spark, data_dir, method)
+    return capping.capped_household_audit(survey.stored_master(), method.cap_percentiles)
 
 
-def benchmark_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_validation(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Compare weighted MPCE with the published figures before and after capping; warn of gaps.
 
     A large gap usually means lost items or a faulty join. Means are weighted by household.
     """
-    survey = Survey.open(spark, data_dir)
+    survey = Survey.open(spark, data_dir, method)
     master = survey.stored_master("final_weight")
-    capped = capping.winsorize(master, survey.method.cap_percentiles)
+    capped = capping.winsorize(master, method.cap_percentiles)
     stages = {"uncapped": master, "capped": capped}
     gaps = materialize(audits.benchmark_gaps(stages, survey.method))
     monitoring.report_benchmarks(gaps)

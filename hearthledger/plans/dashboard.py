@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.method import STANDARD, Method
 from hearthledger.operators import categories, dashboard
 from hearthledger.schema import HOUSEHOLDS
 from hearthledger.sources.releases import Publication
+from hearthledger.sources.scratch import scratch_scope
 from hearthledger.sources.tables import read_level, read_state_names
 from hearthledger.survey import Survey
 
@@ -14,75 +16,97 @@ def sector_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.sector_dimension(read_level(spark, data_dir, HOUSEHOLDS))
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Give the headline cards: weighted MPCE and households represented, by sector and overall."""
-    return dashboard.kpi_cards(Survey.open(spark, data_dir).mart("final_weight"))
+    return dashboard.kpi_cards(Survey.open(spark, data_dir, method).mart("final_weight"))
 
 
-def urban_rural_by_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
+def urban_rural_by_quintile(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Set rural and urban weighted MPCE side by side for each quintile."""
-    return dashboard.urban_rural_gap(Survey.open(spark, data_dir).mart("final_weight"))
+    return dashboard.urban_rural_gap(Survey.open(spark, data_dir, method).mart("final_weight"))
 
 
-def urban_rural_gap_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def urban_rural_gap_by_category(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Show which categories make up the gap between urban and rural spending in each quintile."""
-    mart = Survey.open(spark, data_dir).mart_with_categories("final_weight", "household_size")
-    return categories.urban_rural_gap(mart)
+    mart = Survey.open(spark, data_dir, method).mart_with_categories(
+        "final_weight", "household_size", "total_monthly_expenditure"
+    )
+    return categories.urban_rural_gap(mart, method.categories)
 
 
-def panel_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_seasonality(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Trace each category's spend per head through the panels of the survey year."""
-    survey = Survey.open(spark, data_dir)
+    survey = Survey.open(spark, data_dir, method)
     mart = survey.mart_with_categories("panel", "final_weight", "household_size")
-    return categories.panel_seasonality(mart)
+    return categories.panel_seasonality(mart, method.categories)
 
 
-def category_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_share_shift(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Measure how each budget share changes from the poorest quintile to the richest."""
-    return categories.share_shift(categories.share_rows(Survey.open(spark, data_dir).shares()))
+    shares = Survey.open(spark, data_dir, method).shares()
+    return categories.share_shift(categories.share_rows(shares, method.categories), method.classes)
 
 
-def stacked_share_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_share_offsets(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Lay out the stacked bars of budget shares: the base and top of every segment."""
-    return categories.stacked_offsets(categories.share_rows(Survey.open(spark, data_dir).shares()))
+    shares = Survey.open(spark, data_dir, method).shares()
+    return categories.stacked_offsets(categories.share_rows(shares, method.categories))
 
 
-def state_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_leaderboard(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rank named states by weighted MPCE, overall and within each sector."""
-    mart = Survey.open(spark, data_dir).mart("state", "final_weight")
+    mart = Survey.open(spark, data_dir, method).mart("state", "final_weight")
     return dashboard.state_leaderboard(mart, read_state_names(spark, data_dir))
 
 
-def state_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_rank_stability(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Show how far each state's rank depends on the choice of caps and weights."""
-    mart = Survey.open(spark, data_dir).mart(
+    mart = Survey.open(spark, data_dir, method).mart(
         "state", "final_weight", "household_size", "total_monthly_expenditure"
     )
     return dashboard.rank_stability(mart, read_state_names(spark, data_dir))
 
 
-def state_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_category_profile(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Show which categories each state spends more or less on than its sector does nationally."""
-    profile = categories.state_profile(Survey.open(spark, data_dir).category_mart("state"))
+    mart = Survey.open(spark, data_dir, method).category_mart("state")
+    profile = categories.state_profile(mart, method.categories)
     return dashboard.with_state_names(profile, read_state_names(spark, data_dir))
 
 
-def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_rollup(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Drill MPCE down from the nation through states and regions to districts.
 
     Columns below an area's depth are null, and so is the sector of a row that pools all sectors.
     Medians and FSU counts are exact.
     """
-    mart = Survey.open(spark, data_dir).mart(*dashboard.GEOGRAPHY, "fsu_serial_no", "final_weight")
+    survey = Survey.open(spark, data_dir, method)
+    mart = survey.mart(*dashboard.GEOGRAPHY, "fsu_serial_no", "final_weight")
     return dashboard.geography_rollup(mart)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@scratch_scope()
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, method: Method = STANDARD
+) -> DataFrame:
     """Publish one table per visual and the sector slicer together, and list every figure.
 
     A `slice` is a setting of the slicer: one sector's label, or 'All'.
     """
-    mart = Survey.open(spark, data_dir).mart_with_categories("state", "final_weight")
+    mart = Survey.open(spark, data_dir, method).mart_with_categories("state", "final_weight")
     names = read_state_names(spark, data_dir)
-    visuals = dashboard.visual_tables(mart, categories.category_rows(mart), names)
+    category_mart = categories.category_rows(mart, method.categories)
+    visuals = dashboard.visual_tables(mart, category_mart, names, method.categories)
     return dashboard.figures(Publication(spark, out_dir).publish(visuals))

@@ -2,106 +2,125 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.method import STANDARD, Method
 from hearthledger.operators import distribution, sensitivity, welfare
 from hearthledger.survey import Survey
 
 PERSON_WEIGHT = ("multiplier", "household_size")
 
 
-def describe_expenditure(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_expenditure(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Summarise capped MPCE, its scale factor and uncapped total spend, with exact quartiles."""
-    mart = Survey.open(spark, data_dir).mart("total_monthly_expenditure")
+    mart = Survey.open(spark, data_dir, method).mart("total_monthly_expenditure")
     return distribution.describe(mart, ["mpce", "winsor_scale_factor", "total_monthly_expenditure"])
 
 
-def distribution_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def distribution_markers(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Give each sector's weighted mean and median of capped MPCE, to mark on its histogram."""
-    return distribution.markers(Survey.open(spark, data_dir).mart("final_weight"))
+    return distribution.markers(Survey.open(spark, data_dir, method).mart("final_weight"))
 
 
-def mpce_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def mpce_histogram(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Count rural and urban households in fifty equal-width bins of capped MPCE."""
-    return distribution.histogram(Survey.open(spark, data_dir).mart())
+    return distribution.histogram(Survey.open(spark, data_dir, method).mart())
 
 
-def approx_mpce_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_mpce_quantiles(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Estimate quintile cuts, median and cap thresholds per sector and state in a single pass."""
-    return distribution.sketched_quantiles(Survey.open(spark, data_dir).master())
+    return distribution.sketched_quantiles(Survey.open(spark, data_dir, method).master())
 
 
-def trimmed_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def trimmed_weighted_mean(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Show how far the top 1% of households pull each sector's weighted mean up.
 
     Those households are left out of the trimmed mean altogether, not capped.
     """
-    return distribution.trimmed_means(Survey.open(spark, data_dir).stored_master("final_weight"))
+    survey = Survey.open(spark, data_dir, method)
+    return distribution.trimmed_means(survey.stored_master("final_weight"))
 
 
-def cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def cap_sensitivity(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Sweep the cap percentile and set each weighted mean beside the published figure.
 
     Each cap is applied to uncapped MPCE; 100 means no cap.
     """
-    survey = Survey.open(spark, data_dir)
-    return distribution.cap_sweep(survey.stored_master("final_weight"), survey.method.benchmarks)
+    survey = Survey.open(spark, data_dir, method)
+    return distribution.cap_sweep(survey.stored_master("final_weight"), method.benchmarks)
 
 
-def calibrate_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_cap(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Solve for the cap at which each sector meets its published figure.
 
     This replaces trying percentiles one by one. A cap can only lower a mean, so it is null for a
     sector that is already at or below its figure.
     """
-    survey = Survey.open(spark, data_dir)
+    survey = Survey.open(spark, data_dir, method)
     master = survey.stored_master("final_weight")
-    return distribution.calibrated_caps(master, survey.method.benchmarks)
+    return distribution.calibrated_caps(master, method.benchmarks)
 
 
-def weight_choice_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_choice_sensitivity(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Compare MPCE under the listed weight and each visit's, per household and per person.
 
     The analysis uses the weight on the household list, although weights change between visits. This
     shows the size of that shortcut.
     """
-    master = Survey.open(spark, data_dir).master(sensitivity.visit_weight_measures())
+    master = Survey.open(spark, data_dir, method).master(sensitivity.visit_weight_measures())
     return sensitivity.weight_choices(master)
 
 
-def recall_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_rule_sensitivity(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Show how other treatments of the recall periods move each sector's weighted MPCE."""
-    survey = Survey.open(spark, data_dir)
-    variants = sensitivity.recall_variants(survey.method.recall)
+    survey = Survey.open(spark, data_dir, method)
+    variants = sensitivity.recall_variants(method.recall)
     master = survey.master(sensitivity.recall_measures(variants))
     return sensitivity.recall_effects(master, variants)
 
 
-def usual_spend_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def usual_spend_gap(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Check computed spend against the households' own estimates, by sector and quintile."""
-    mart = Survey.open(spark, data_dir).mart(
+    mart = Survey.open(spark, data_dir, method).mart(
         "final_weight", "total_monthly_expenditure", measures=sensitivity.stated_spend_measure()
     )
     return sensitivity.stated_spend_gap(mart)
 
 
-def weighted_fractile_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_fractile_classes(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Cut each sector's population into twenty MPCE classes, with their shares of spending."""
-    return welfare.fractile_classes(Survey.open(spark, data_dir).master())
+    return welfare.fractile_classes(Survey.open(spark, data_dir, method).master())
 
 
-def inequality_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def inequality_by_state(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Measure inequality by Gini and Theil indices, per state and nationally for each sector."""
-    return welfare.inequality(Survey.open(spark, data_dir).master())
+    return welfare.inequality(Survey.open(spark, data_dir, method).master())
 
 
-def inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def inequality_decomposition(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Measure how much inequality lies between sectors, states, districts and villages."""
-    return welfare.theil_decomposition(Survey.open(spark, data_dir).master())
+    return welfare.theil_decomposition(Survey.open(spark, data_dir, method).master())
 
 
-def poverty_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def poverty_by_state(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Estimate how many people live below 60% of their sector's median, and how far below.
 
     The line is the same for all states of a sector. The gap and its square are averaged over
     everyone, poor or not; a null state pools the sector.
     """
-    return welfare.poverty(Survey.open(spark, data_dir).stored_master("state", *PERSON_WEIGHT))
+    survey = Survey.open(spark, data_dir, method)
+    return welfare.poverty(survey.stored_master("state", *PERSON_WEIGHT))

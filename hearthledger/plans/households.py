@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger import monitoring
-from hearthledger.method import DEFAULT_CAP_PERCENTILE, STANDARD, CapPercentiles
+from hearthledger.method import DEFAULT_CAP_PERCENTILE, STANDARD, Method
 from hearthledger.operators import capping, categories, distribution, expenditure
 from hearthledger.schema import KEY, MASTER_TYPES, SPEND, VISITS
 from hearthledger.sources.scratch import materialize
@@ -11,6 +11,7 @@ from hearthledger.sources.tables import read_level
 from hearthledger.survey import Survey
 
 LINE_COLUMNS = (*KEY, "questionnaire_no", "section", "item_code")
+DECILES = Method(cap_percentiles=DEFAULT_CAP_PERCENTILE, classes=10)
 
 
 def monthly_equivalent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,48 +49,45 @@ def household_expenditure(spark: SparkSession, data_dir: str) -> DataFrame:
     return expenditure.household_expenditure(spend, visits)
 
 
-def household_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_master(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Give every complete listed household its weight and uncapped MPCE.
 
     Repeated and dropped households and the gaps to the published figures are logged.
     """
-    survey = Survey.open(spark, data_dir)
+    survey = Survey.open(spark, data_dir, method)
     listing = materialize(survey.listing())
     monitoring.report_listing(survey, listing)
     return expenditure.household_master(listing)
 
 
-def weighted_mean_mpce(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_mean_mpce(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Estimate the headline figure: each sector's weighted mean of uncapped MPCE."""
-    return distribution.weighted_mpce(Survey.open(spark, data_dir).master())
+    return distribution.weighted_mpce(Survey.open(spark, data_dir, method).master())
 
 
-def winsorize_mpce(
-    spark: SparkSession, data_dir: str, percentiles: CapPercentiles = STANDARD.cap_percentiles
-) -> DataFrame:
+def winsorize_mpce(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Cap extreme MPCE without dropping a household, and log how many are capped.
 
-    A few true but huge purchases would otherwise decide the mean. `percentiles` is one fraction for
-    all sectors, or a mapping by sector.
+    A few true but huge purchases would otherwise decide the mean.
     """
-    master = Survey.open(spark, data_dir).stored_master(*MASTER_TYPES)
-    capped = capping.winsorize(master, percentiles)
+    master = Survey.open(spark, data_dir, method).stored_master(*MASTER_TYPES)
+    capped = capping.winsorize(master, method.cap_percentiles)
     monitoring.report_caps(capped)
     return capped
 
 
-def mpce_quintiles(spark: SparkSession, data_dir: str, classes: int = 5) -> DataFrame:
+def mpce_quintiles(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Label households with their class within the sector, leaving MPCE uncapped."""
-    return capping.classify(Survey.open(spark, data_dir).stored_master(*KEY), classes)
+    survey = Survey.open(spark, data_dir, method)
+    return capping.classify(survey.stored_master(*KEY), method.classes)
 
 
-def mpce_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def mpce_deciles(spark: SparkSession, data_dir: str, method: Method = DECILES) -> DataFrame:
     """Summarise ten MPCE classes per sector under one cap percentile for all sectors."""
-    master = Survey.open(spark, data_dir).stored_master("final_weight")
-    classified = capping.cap_and_classify(master, DEFAULT_CAP_PERCENTILE, classes=10)
-    return distribution.class_summary(classified, "decile")
+    mart = Survey.open(spark, data_dir, method).mart("final_weight")
+    return distribution.class_summary(mart, "decile")
 
 
-def durable_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def durable_buyers(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """List the households with durables spend, to see whether a few purchases drive the mean."""
-    return expenditure.durable_buyers(Survey.open(spark, data_dir).master())
+    return expenditure.durable_buyers(Survey.open(spark, data_dir, method).master())

@@ -76,8 +76,7 @@ def level_line_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the raw lines that do not fit their layout, with the reason, as `quarantine`."""
-    extraction = Extraction.of_archive(spark, data_dir)
-    rejected = extraction.rejected_lines(extraction.lines())
+    rejected = Extraction.of_archive(spark, data_dir).rejected_lines()
     return Publication(spark, out_dir).replace("quarantine", rejected)
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.method import STANDARD, Method
 from hearthledger.operators import markets, prices, reach
 from hearthledger.operators.baskets import frequent_baskets
-from hearthledger.operators.expenditure import monthly_equivalent
 from hearthledger.parallel import run_together
 from hearthledger.schema import DURABLES, FOOD, KEY, PERSONS, PROFILES, SPEND
 from hearthledger.sources.releases import Publication
@@ -12,50 +12,62 @@ from hearthledger.sources.tables import read_level
 from hearthledger.survey import Survey
 
 
-def top_tail_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_tail_drivers(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Show which items make up the spend of capped households, compared with everyone else's.
 
     If a few durables dominate, the tail consists of large purchases rather than a higher standard
     of living, which is the case for capping it.
     """
-    survey = Survey.open(spark, data_dir)
-    return markets.tail_items(survey.mart(*KEY, "final_weight"), monthly_equivalent(survey.spend))
+    survey = Survey.open(spark, data_dir, method)
+    codes = markets.item_codes(survey.spend)
+    mart = survey.mart("final_weight", measures=markets.item_measures(codes, with_counts=True))
+    return markets.tail_items(mart, codes)
 
 
-def item_market_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_market_size(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Size each item's market by sector and quintile: its buyers and their yearly spend."""
-    survey = Survey.open(spark, data_dir)
-    return markets.item_markets(survey.mart(*KEY, "final_weight"), monthly_equivalent(survey.spend))
+    survey = Survey.open(spark, data_dir, method)
+    codes = markets.item_codes(survey.spend)
+    mart = survey.mart("final_weight", measures=markets.item_measures(codes))
+    return markets.item_markets(mart, codes)
 
 
-def food_consumption_by_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
+def food_consumption_by_quintile(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Compare poorer and richer diets by quantity per head, price paid and home-grown share.
 
     Quantities are per head of the whole quintile, whether or not a household eats the food.
     """
-    mart = Survey.open(spark, data_dir).mart(*KEY, "final_weight", "household_size")
+    mart = Survey.open(spark, data_dir, method).mart(*KEY, "final_weight", "household_size")
     return markets.food_consumption(mart, read_level(spark, data_dir, FOOD))
 
 
-def durable_purchase_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def durable_purchase_mix(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Split each durable's yearly market into new, hire-purchase, second-hand and repairs."""
-    mart = Survey.open(spark, data_dir).mart(*KEY, "final_weight")
+    mart = Survey.open(spark, data_dir, method).mart(*KEY, "final_weight")
     return markets.durable_mix(mart, read_level(spark, data_dir, DURABLES))
 
 
-def online_spend_by_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
+def online_spend_by_quintile(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Measure online buying and its share of spending, by sector and quintile."""
-    mart = Survey.open(spark, data_dir).mart(
+    mart = Survey.open(spark, data_dir, method).mart(
         "final_weight", "total_monthly_expenditure", measures=markets.online_spend_measures()
     )
     return markets.online_spend(mart)
 
 
-def mpce_by_household_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+def mpce_by_household_traits(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Profile spending by livelihood, social group, ration card, fuel and the household's head."""
-    mart = Survey.open(spark, data_dir).mart(*KEY, "final_weight")
+    mart = Survey.open(spark, data_dir, method).mart(*KEY, "final_weight")
     persons, profiles = (read_level(spark, data_dir, level) for level in (PERSONS, PROFILES))
-    return markets.mpce_by_traits(mart, persons, profiles)
+    return markets.mpce_by_traits(mart, persons, profiles, method.classes)
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,16 +84,18 @@ def frequent_food_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_baskets(read_level(spark, data_dir, FOOD))
 
 
-def state_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_price_levels(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Derive each state's food price level and compare the states' MPCE in real terms.
 
     A level above 1 marks a dear state, whose spending buys less than it seems to.
     """
+    survey = Survey.open(spark, data_dir, method)
+    food = survey.in_scope(read_level(spark, data_dir, FOOD))
     inputs = run_together(
         spark,
         {
-            "mart": lambda: Survey.open(spark, data_dir).mart("state", "final_weight"),
-            "levels": lambda: prices.price_levels(read_level(spark, data_dir, FOOD)),
+            "mart": lambda: survey.mart("state", "final_weight"),
+            "levels": lambda: prices.price_levels(food),
         },
     )
     return prices.real_mpce(**inputs)

@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger import monitoring
@@ -11,12 +12,18 @@ from hearthledger.operators import audits, categories, distribution, expenditure
 from hearthledger.operators.capping import cap_and_classify
 from hearthledger.operators.grouping import stack
 from hearthledger.parallel import run_together
-from hearthledger.schema import CATEGORY_MART_TYPES, KEY, MASTER_TYPES, SEGMENT
+from hearthledger.schema import CATEGORY_MART_TYPES, HOUSEHOLDS, KEY, MASTER_TYPES, SEGMENT
 from hearthledger.sources import mart_files
 from hearthledger.sources.extraction import Extraction, LevelError
 from hearthledger.sources.releases import Publication
-from hearthledger.sources.scratch import local_table, materialize, scratch_path
-from hearthledger.survey import Marts, Survey
+from hearthledger.sources.scratch import (
+    collect_small,
+    local_table,
+    materialize,
+    scratch_path,
+    scratch_scope,
+)
+from hearthledger.survey import ANALYSIS_LEVELS, Marts, Survey
 
 log = logging.getLogger(__name__)
 
@@ -27,40 +34,44 @@ MART_SUMMARY = (
 WAVE_FIGURES = "sector int, mpce_quintile int, weighted_mpce double, food_share double"
 
 
+@scratch_scope()
 def household_master_mart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, method: Method = STANDARD
 ) -> DataFrame:
     """Publish the household mart: MPCE capped per sector, then cut into quintiles.
 
     A household that is listed twice keeps both rows, each with its own weight. Quintiles divide the
     sample, not the weighted population.
     """
-    mart = Survey.open(spark, data_dir).mart(*MASTER_TYPES)
+    mart = Survey.open(spark, data_dir, method).mart(*MASTER_TYPES)
     return Publication(spark, out_dir).replace(mart_files.HOUSEHOLD_MART, mart)
 
 
+@scratch_scope()
 def household_category_mart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, method: Method = STANDARD
 ) -> DataFrame:
     """Publish each household's spend per category, with its quintile, weight and scale factor.
 
     The spend is neither weighted nor scaled, so that readers can apply either. A category in which
     a household has no line gets no row.
     """
-    mart = Survey.open(spark, data_dir).category_mart(*KEY).select(*CATEGORY_MART_TYPES)
+    mart = Survey.open(spark, data_dir, method).category_mart(*KEY).select(*CATEGORY_MART_TYPES)
     return Publication(spark, out_dir).replace(mart_files.CATEGORY_MART, mart)
 
 
+@scratch_scope()
 def category_share_by_quintile(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, method: Method = STANDARD
 ) -> DataFrame:
     """Publish the budget shares of each sector and quintile.
 
     The stored columns bear the full category names, the returned ones their short forms.
     """
-    shares = categories.with_full_names(Survey.open(spark, data_dir).shares())
-    stored = Publication(spark, out_dir).replace(mart_files.SHARE_MART, shares)
-    return categories.with_short_names(stored)
+    shares = Survey.open(spark, data_dir, method).shares()
+    named = categories.with_full_names(shares, method.categories)
+    stored = Publication(spark, out_dir).replace(mart_files.SHARE_MART, named)
+    return categories.with_short_names(stored, method.categories)
 
 
 def build_and_export(
@@ -68,17 +79,13 @@ def build_and_export(
 ) -> Marts:
     """Run the whole analysis on a raw delivery, log its checks, and export the marts as CSV.
 
-    Without level 1, 14 or 15 this raises `LevelError` and publishes nothing.
+    Every line is parsed once. Without level 1, 14 or 15 this raises `LevelError` and publishes
+    nothing.
     """
-    spark, survey = extraction.spark, extraction.survey(method)
-    measures = categories.category_measure(method.categories)
-    listing = run_together(
-        spark,
-        {
-            "listing": lambda: materialize(survey.listing(measures)),
-            "levels": lambda: monitoring.report_levels(extraction.shapes()),
-        },
-    )["listing"]
+    spark = extraction.spark
+    listing, shapes = extraction.surviving(lambda: _read_delivery(extraction, method))
+    monitoring.report_levels(shapes.values())
+    survey, listed = extraction.survey(method), shapes[HOUSEHOLDS]["row_count"]
     master = expenditure.household_master(listing)
     marts = Marts.of(cap_and_classify(master, method.cap_percentiles, method.classes), method)
     gaps = audits.benchmark_gaps({"capped": marts.households}, method)
@@ -87,7 +94,7 @@ def build_and_export(
         spark,
         {
             "export": lambda: mart_files.export_marts(marts, out_dir, method),
-            "listing": lambda: monitoring.report_listing(survey, listing),
+            "listing": lambda: monitoring.report_listing(survey, listing, listed),
             "caps": lambda: monitoring.report_caps(marts.households),
             "benchmarks": lambda: monitoring.report_benchmarks(gaps),
         },
@@ -95,6 +102,30 @@ def build_and_export(
     return marts
 
 
+def _read_delivery(extraction: Extraction, method: Method) -> tuple[DataFrame, dict[int, dict]]:
+    """The stored listing and every level's shape. Levels 1, 14 and 15 are measured in passing."""
+    levels = {no: extraction.level(no) for no in ANALYSIS_LEVELS}
+    figures = {no: audits.weight_figures(no, rows) for no, rows in levels.items()}
+    seen = {no: Observation() for no in levels}
+    survey = Survey(*(rows.observe(seen[no], *figures[no]) for no, rows in levels.items()), method)
+    measures = categories.category_measure(method.categories)
+    read = run_together(
+        extraction.spark,
+        {
+            "listing": lambda: materialize(survey.listing(measures)),
+            "others": lambda: collect_small(extraction.shapes(without=levels)),
+        },
+    )
+    shapes = {row.level: row.asDict() for row in read["others"]}
+    for no, rows in levels.items():
+        try:
+            shapes[no] = seen[no].get
+        except Py4JJavaError:
+            # Spark drops a join's inputs, and their measurements, once one side proves empty.
+            shapes[no] = rows.agg(*figures[no]).first().asDict()
+    return read["listing"], shapes
+
+
 def summarize_marts(marts: Marts, method: Method = STANDARD) -> DataFrame:
     """One row per sector, quintile and category, with a figure from each of the three marts."""
     segment = list(SEGMENT)
@@ -108,8 +139,9 @@ def summarize_marts(marts: Marts, method: Method = STANDARD) -> DataFrame:
     )
 
 
+@scratch_scope()
 def survey_folder_to_marts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, method: Method = STANDARD
 ) -> DataFrame:
     """Turn the archived raw delivery into three checked CSV marts, and summarise them.
 
@@ -117,14 +149,20 @@ def survey_folder_to_marts(
     For a real folder, use `build_and_export` or the `build` command.
     """
     try:
-        return summarize_marts(build_and_export(Extraction.of_archive(spark, data_dir), out_dir))
+        marts = build_and_export(Extraction.of_archive(spark, data_dir), out_dir, method)
     except LevelError as error:
         log.error("Nothing was published. %s", error)
         return local_table(spark, [], MART_SUMMARY)
+    return local_table(spark, collect_small(summarize_marts(marts, method)), MART_SUMMARY)
 
 
+@scratch_scope()
 def mart_export_and_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: str | None = None,
+    method: Method = STANDARD,
 ) -> DataFrame:
     """Export the marts as CSV, load them as named, typed tables, and profile every column.
 
@@ -132,8 +170,9 @@ def mart_export_and_load(
     sums let a receiving system check its own load.
     """
     out_dir = out_dir or scratch_path(spark, "marts")
-    mart_files.export_marts(Survey.open(spark, data_dir).marts(), f"{out_dir}/exports")
-    tables = mart_files.load_marts(spark, f"{out_dir}/exports", f"{out_dir}/tables", database)
+    exports = f"{out_dir}/exports"
+    mart_files.export_marts(Survey.open(spark, data_dir, method).marts(), exports, method)
+    tables = mart_files.load_marts(spark, exports, f"{out_dir}/tables", database, method)
     columns = ("column_no", "column_name", "row_count", "null_count", "value_sum")
     return stack(
         audits.column_profile(table).select(F.lit(name).alias("table_name"), *columns)
@@ -141,7 +180,7 @@ def mart_export_and_load(
     )
 
 
-def round_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_comparison(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Compare MPCE and the food share of the typed survey with those of the next, raw one.
 
     Each wave has its own caps and quintiles; households are not matched, nor prices adjusted.
@@ -149,15 +188,13 @@ def round_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def later_figures() -> DataFrame:
         try:
-            return _wave_figures(Extraction.of_archive(spark, data_dir).survey())
+            return _wave_figures(Extraction.of_archive(spark, data_dir).survey(method))
         except LevelError as error:
             log.error("The later wave has no figures. %s", error)
             return local_table(spark, [], WAVE_FIGURES)
 
-    waves = run_together(
-        spark,
-        {"earlier": lambda: _wave_figures(Survey.open(spark, data_dir)), "later": later_figures},
-    )
+    survey = Survey.open(spark, data_dir, method)
+    waves = run_together(spark, {"earlier": lambda: _wave_figures(survey), "later": later_figures})
     earlier, later = (
         figures.toDF(*SEGMENT, f"{wave}_mpce", f"{wave}_food_share")
         for wave, figures in waves.items()
@@ -173,7 +210,7 @@ def round_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _wave_figures(survey: Survey) -> DataFrame:
-    mart = survey.mart_with_categories("final_weight")
-    shares = categories.share_table(categories.category_rows(mart))
+    mart, kinds = survey.mart_with_categories("final_weight"), survey.method.categories
+    shares = categories.share_table(categories.category_rows(mart, kinds), SEGMENT, kinds)
     figures = distribution.weighted_mpce(mart, SEGMENT).join(shares, list(SEGMENT), "left")
     return figures.select(*SEGMENT, "weighted_mpce", "food_share")

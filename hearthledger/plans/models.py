@@ -4,89 +4,105 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.method import STANDARD, Method
 from hearthledger.models import anomalies, engel, segments, small_areas, targeting
 from hearthledger.operators import categories, imputation
 from hearthledger.operators.expenditure import categorized_lines
 from hearthledger.schema import DURABLES, KEY, PERSONS, PROFILES, SPEND
 from hearthledger.sources.releases import Publication
-from hearthledger.sources.scratch import materialize
+from hearthledger.sources.scratch import materialize, scratch_scope
 from hearthledger.sources.tables import read_level
 from hearthledger.survey import Survey
 
 log = logging.getLogger(__name__)
 
 
-def engel_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def engel_curves(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Fit how each budget share moves with spending per head, to tell necessities from luxuries."""
-    survey = Survey.open(spark, data_dir)
-    master = survey.stored_master("final_weight", measures=categories.category_measure())
-    return engel.engel_curves(master)
+    survey = Survey.open(spark, data_dir, method)
+    measures = categories.category_measure(method.categories)
+    master = survey.stored_master("final_weight", measures=measures)
+    return engel.engel_curves(master, method.categories)
 
 
+@scratch_scope()
 def spending_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group households into six market segments by the mix of their spending.
 
-    The centres are published as `segment_centres`, for `segments.assign_segments`.
+    The result is published as `spending_segments`, and the centres as `segment_centres`, for
+    `segments.assign_segments`.
     """
     lines = categorized_lines(read_level(spark, data_dir, SPEND))
     profiles = materialize(segments.spending_profiles(lines))
     assigned = segments.assign_segments(profiles, segments.fit_centres(profiles))
-    means = segments.segment_means(assigned)
-    stored = Publication(spark, out_dir).replace("segment_centres", means)
-    return segments.distances_to_means(assigned, stored)
+    with Publication(spark, out_dir).release(carry_over=True) as draft:
+        means = draft.write("segment_centres", segments.segment_means(assigned))
+        return draft.write("spending_segments", segments.distances_to_means(assigned, means))
 
 
-def proxy_means_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@scratch_scope()
+def proxy_means_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, method: Method = STANDARD
+) -> DataFrame:
     """Learn log MPCE from observable traits on one half-sample and predict the other.
 
     The model is published as `proxy_means_model`, with its test error beside the baseline's.
     """
-    households = Survey.open(spark, data_dir).distinct_households("household_size")
+    households = Survey.open(spark, data_dir, method).distinct_households("household_size")
     trial = targeting.proxy_means(households, *_profiles_and_persons(spark, data_dir))
     return _publish_trial(trial, "proxy_means_model", out_dir)
 
 
-def online_buyer_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@scratch_scope()
+def online_buyer_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, method: Method = STANDARD
+) -> DataFrame:
     """Learn who buys online on one half-sample and score the other.
 
     The model is published as `online_buyer_model`, with its test area under the ROC curve.
     """
-    households = Survey.open(spark, data_dir).distinct_households(
+    households = Survey.open(spark, data_dir, method).distinct_households(
         "household_size", measures=targeting.online_buyer_measure()
     )
     trial = targeting.online_buyers(households, *_profiles_and_persons(spark, data_dir))
     return _publish_trial(trial, "online_buyer_model", out_dir)
 
 
-def impute_missing_durables(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_missing_durables(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Fill in a missing durables visit from the most similar households instead of counting 0."""
-    households = Survey.open(spark, data_dir).distinct_households(
+    households = Survey.open(spark, data_dir, method).distinct_households(
         "e1", "e3", "p3", "household_size", measures=imputation.donor_measure()
     )
     return imputation.impute_durables(households)
 
 
-def district_small_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_small_area_estimates(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Estimate capped MPCE for thinly sampled districts by blending their sample with a model.
 
     Each district gets its direct estimate, the model's and their blend, with errors and 95% bounds.
     """
-    mart = Survey.open(spark, data_dir).mart(*KEY, "final_weight", "household_size")
+    mart = Survey.open(spark, data_dir, method).mart(*KEY, "final_weight", "household_size")
     return small_areas.district_estimates(mart, *_profiles_and_persons(spark, data_dir))
 
 
-def unusual_spending_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_spending_patterns(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Score how implausible each household's spending is, to tell entry errors from wealth.
 
     Run it before capping: a cap treats a slip of the pen and a wealthy household alike.
     """
-    survey = Survey.open(spark, data_dir)
+    survey = Survey.open(spark, data_dir, method)
     return anomalies.unusual_patterns(
         survey.distinct_households("household_size"),
         survey.spend,
         read_level(spark, data_dir, DURABLES),
         read_level(spark, data_dir, PROFILES),
-        survey.method.cap_percentiles,
+        method.cap_percentiles,
     )
 
 
@@ -95,11 +111,12 @@ def _profiles_and_persons(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def _publish_trial(trial: targeting.Trial, name: str, out_dir: str | None) -> DataFrame:
-    if trial.model is None:
-        log.warning("%s was not fitted: there are no training households", name)
-        return trial.scores
+    """Publish the model under its name and its scores as `<name>_scores`."""
     with Publication(trial.scores.sparkSession, out_dir).release(carry_over=True) as draft:
-        trial.model.save(draft.add(name))
-        draft.notes[name] = trial.metrics
-    log.info("%s: %s", name, trial.metrics)
-    return trial.scores
+        if trial.model is None:
+            log.warning("%s was not fitted: there are no training households", name)
+        else:
+            trial.model.save(draft.add(name))
+            draft.notes[name] = trial.metrics
+            log.info("%s: %s", name, trial.metrics)
+        return draft.write(f"{name}_scores", trial.scores)

@@ -2,16 +2,17 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.method import STANDARD
+from hearthledger.method import RURAL, STANDARD, Method
 from hearthledger.operators import categories, questions
 from hearthledger.operators.grouping import stack
 from hearthledger.schema import SHORT_KEY
 from hearthledger.sources import mart_files
 from hearthledger.sources.releases import Publication
-from hearthledger.sources.scratch import scratch_path
+from hearthledger.sources.scratch import scratch_path, scratch_scope
 from hearthledger.survey import Survey
 
 log = logging.getLogger(__name__)
@@ -31,75 +32,88 @@ CHECKSUMS = {
 }
 
 
-def rural_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every rural household with its capped MPCE and quintile."""
-    return questions.sector_households(Survey.open(spark, data_dir).mart("fsu_serial_no"))
+def rural_households(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
+    """List every rural household, or those of the method's sector, with MPCE and quintile."""
+    sector = RURAL if method.sector is None else method.sector
+    survey = Survey.open(spark, data_dir, replace(method, sector=sector))
+    return questions.sector_households(survey.mart("fsu_serial_no"), sector)
 
 
-def overall_mpce_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_mpce_stats(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Count the households and give their unweighted mean, lowest and highest MPCE."""
-    return questions.overall_stats(Survey.open(spark, data_dir).mart())
+    return questions.overall_stats(Survey.open(spark, data_dir, method).mart())
 
 
-def sector_average_mpce(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_average_mpce(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Compare the sectors by unweighted mean MPCE and sample size."""
-    return questions.sector_averages(Survey.open(spark, data_dir).mart())
+    return questions.sector_averages(Survey.open(spark, data_dir, method).mart())
 
 
-def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_totals(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Order the categories by the sample's total monthly spend.
 
     The sums are unweighted and uncapped, so they describe the sample rather than the market.
     """
-    return questions.category_totals(Survey.open(spark, data_dir).category_spend())
+    return questions.category_totals(Survey.open(spark, data_dir, method).category_spend())
 
 
-def top_households(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_households(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Find the ten households with the highest capped MPCE."""
-    return questions.top_households(Survey.open(spark, data_dir).mart(*SHORT_KEY))
+    return questions.top_households(Survey.open(spark, data_dir, method).mart(*SHORT_KEY))
 
 
-def sector_quintile_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_quintile_average(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Give the unweighted mean MPCE of each sector and quintile."""
-    return questions.segment_averages(Survey.open(spark, data_dir).mart())
+    return questions.segment_averages(Survey.open(spark, data_dir, method).mart())
 
 
-def household_category_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_category_listing(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """List households' MPCE beside their category spend, matched on the short key.
 
     This is the join that analysts write by hand. Households that share a short key are paired with
     each other's categories too.
     """
-    mart = Survey.open(spark, data_dir).mart_with_categories(*SHORT_KEY)
-    return questions.category_listing(mart, categories.category_rows(mart))
+    mart = Survey.open(spark, data_dir, method).mart_with_categories(*SHORT_KEY)
+    return questions.category_listing(mart, categories.category_rows(mart, method.categories))
 
 
-def above_average_households(spark: SparkSession, data_dir: str) -> DataFrame:
+def above_average_households(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """List every household that spends more per head than the national sample mean."""
-    return questions.above_average(Survey.open(spark, data_dir).mart("fsu_serial_no"))
+    return questions.above_average(Survey.open(spark, data_dir, method).mart("fsu_serial_no"))
 
 
-def state_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_rank(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rank the states by unweighted mean MPCE."""
-    return questions.state_ranks(Survey.open(spark, data_dir).mart("state"))
+    return questions.state_ranks(Survey.open(spark, data_dir, method).mart("state"))
 
 
-def extreme_quintile_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_quintile_shares(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Compare four budget shares of the poorest and the richest quintile, rural and urban."""
-    return questions.extreme_shares(Survey.open(spark, data_dir).shares())
+    return questions.extreme_shares(Survey.open(spark, data_dir, method).shares(), method.classes)
 
 
 def answer_from_exports(
-    spark: SparkSession, export_dir: str, out_dir: str, database: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    out_dir: str,
+    database: str | None = None,
+    method: Method = STANDARD,
 ) -> dict[str, DataFrame]:
     """Load and check exported marts once, then publish every answer in full under `answers`."""
-    marts = mart_files.as_marts(
-        mart_files.load_marts(spark, export_dir, f"{out_dir}/tables", database)
-    )
+    tables = mart_files.load_marts(spark, export_dir, f"{out_dir}/tables", database, method)
+    marts = mart_files.as_marts(tables, method)
     if not marts.shares.head():
         log.warning("The share table is empty")
     export = Publication(spark, export_dir).current()
-    richest = export.notes["classes"] if export else STANDARD.classes
+    richest = export.notes["classes"] if export else method.classes
     return Publication(spark, f"{out_dir}/answers").publish(questions.all_answers(*marts, richest))
 
 
@@ -113,10 +127,12 @@ def summarize_answers(answers: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+@scratch_scope()
 def analysis_report_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, method: Method = STANDARD
 ) -> DataFrame:
     """Export and load the marts, answer all questions from that one state, and summarise."""
     out_dir = out_dir or scratch_path(spark, "report")
-    mart_files.export_marts(Survey.open(spark, data_dir).marts(), f"{out_dir}/exports")
-    return summarize_answers(answer_from_exports(spark, f"{out_dir}/exports", out_dir))
+    exports = f"{out_dir}/exports"
+    mart_files.export_marts(Survey.open(spark, data_dir, method).marts(), exports, method)
+    return summarize_answers(answer_from_exports(spark, exports, out_dir, method=method))

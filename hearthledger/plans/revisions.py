@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.method import STANDARD, Method
 from hearthledger.operators.capping import cap_and_classify
 from hearthledger.operators.revisions import apply_winners, quintile_moves, winning_revisions
 from hearthledger.schema import KEY, LEVEL_TABLES, SPEND
 from hearthledger.sources.releases import Publication
-from hearthledger.sources.scratch import materialize
+from hearthledger.sources.scratch import materialize, scratch_scope
 from hearthledger.sources.tables import read_level, read_table
 from hearthledger.survey import Survey
 
 
+@scratch_scope()
 def apply_spend_revisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -22,12 +24,12 @@ def apply_spend_revisions(
     return Publication(spark, out_dir).replace(LEVEL_TABLES[SPEND], revised)
 
 
-def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_impact(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Show how the logged corrections move households between quintiles, before they go live."""
-    survey, winners = Survey.open(spark, data_dir), _stored_winners(spark, data_dir)
+    survey, winners = Survey.open(spark, data_dir, method), _stored_winners(spark, data_dir)
     before = survey.stored_master(*KEY, "final_weight")
     after = materialize(survey.revised_master(before, winners, winners))
-    caps, classes = survey.method.cap_percentiles, survey.method.classes
+    caps, classes = method.cap_percentiles, method.classes
     return quintile_moves(*(cap_and_classify(master, caps, classes) for master in (before, after)))
 
 

@@ -2,39 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.method import STANDARD, Method
 from hearthledger.operators import sampling
 from hearthledger.operators.raking import rake
 from hearthledger.schema import HOUSEHOLDS, KEY, LEVEL_TABLES, SPEND, VISITS
 from hearthledger.sources.releases import Publication
-from hearthledger.sources.scratch import materialize
+from hearthledger.sources.scratch import materialize, scratch_scope
 from hearthledger.sources.tables import read_level
 from hearthledger.survey import Survey
 
 
-def mpce_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def mpce_standard_errors(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Attach design-based standard errors to weighted MPCE, so that gaps can be judged.
 
     Neighbours resemble each other, so errors that ignored the clustering in FSUs would be far too
     small. The caps are treated as fixed.
     """
-    mart = Survey.open(spark, data_dir).mart(*sampling.CLUSTER, "final_weight")
+    mart = Survey.open(spark, data_dir, method).mart(*sampling.CLUSTER, "final_weight")
     return sampling.mean_standard_errors(mart)
 
 
-def half_sample_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def half_sample_agreement(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Check each state's MPCE by comparing the survey's two independent half-samples."""
-    mart = Survey.open(spark, data_dir).mart("state", "sub_sample", "final_weight")
+    mart = Survey.open(spark, data_dir, method).mart("state", "sub_sample", "final_weight")
     return sampling.half_sample_agreement(mart)
 
 
-def bootstrap_share_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_share_errors(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
     """Estimate each budget share's sampling error by resampling whole FSUs.
 
     Quintiles and scale factors stay fixed across the 200 replicates, and a rerun draws the same.
     """
-    return sampling.bootstrap_shares(Survey.open(spark, data_dir).category_mart(*sampling.CLUSTER))
+    survey = Survey.open(spark, data_dir, method)
+    return sampling.bootstrap_shares(survey.category_mart(*sampling.CLUSTER))
 
 
+@scratch_scope()
 def stratified_fsu_sample(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, one_in: int = 10
 ) -> DataFrame:
@@ -50,12 +59,12 @@ def stratified_fsu_sample(
     return sampling.describe_sample(dict(zip(levels, stored.values())))
 
 
-def rake_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def rake_weights(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rake the weights of the complete households to the totals of the full household list.
 
     Dropped households take their weight with them, and not evenly. Raking restores the totals by
     state, by panel, and by sector and second-stage stratum.
     """
-    listing = Survey.open(spark, data_dir).listing()
+    listing = Survey.open(spark, data_dir, method).listing()
     needed = listing.select(*KEY, "final_weight", "total_monthly_expenditure", "p1")
     return rake(materialize(needed))

@@ -1,23 +1,28 @@
 """A raw delivery of level files: a real folder, or the same folder archived in two tables."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthledger.functions.sql_text import literal, one_of
 from hearthledger.operators.grouping import stack
+from hearthledger.parallel import run_together
 from hearthledger.schema import LEVELS, TABLE_TYPES, ddl
 from hearthledger.sources.files import Location, without_globs
-from hearthledger.sources.scratch import collect_small, local_table
-from hearthledger.sources.tables import find_table, read_table
+from hearthledger.sources.scratch import collect_small, local_table, lookup, materialize
+from hearthledger.sources.tables import read_table, table_stamp
 
 # How level files are named: their endings, and the level number after the word "level".
 TEXT_FILE_PATTERN = r"(?i)\.(csv|txt)\z"
 LEVEL_PATTERN = r"(?i)level[\s_-]*0?(\d{1,2})"
 
+# In a folder, line 290 of file 14 has the id 14_000_000_000_290. The header is line 1.
+IDS_PER_FILE = 10**12
+LINE_SCHEMA = ddl(TABLE_TYPES["survey_lines"])
+
 
 class RawFile(NamedTuple):
     file_id: int
@@ -38,6 +43,12 @@ class Delivery(Protocol):
     def lines(self, files: Sequence[RawFile]) -> DataFrame:
         """The later lines: `file_id`, `line_text` and a `line_id` that rises within each file."""
 
+    def identify(self, lines: DataFrame, wanted: Column) -> DataFrame:
+        """The wanted ones among all `lines` of some files, under unique ids that never change."""
+
+    def leading_lines(self, wanted: Mapping[RawFile, Sequence[Column]], count: int) -> DataFrame:
+        """Lines that include a file's first `count` to meet each condition, without a full scan."""
+
     def stamp(self, file: RawFile) -> str:
         """Text that changes when the file does."""
 
@@ -52,17 +63,17 @@ class FolderDelivery:
 
     def files(self) -> DataFrame:
         names = Location(self.spark, self.folder).file_names()
-        # Spark cannot read these, and an editor's hidden copy must not displace the real file.
-        visible = [name for name in names if not name.startswith((".", "_"))]
-        return local_table(self.spark, enumerate(visible, 1), "file_id bigint, file_name string")
+        return local_table(self.spark, enumerate(names, 1), "file_id bigint, file_name string")
 
     def header(self, file: RawFile) -> str | None:
+        if file.file_name.startswith((".", "_")):
+            raise OSError("Spark skips files whose names start with '.' or '_'; rename it")
         first = self._text(file).head()
         return first.line_text if first else None
 
     def lines(self, files: Sequence[RawFile]) -> DataFrame:
         if not files:
-            return local_table(self.spark, [], ddl(TABLE_TYPES["survey_lines"]))
+            return local_table(self.spark, [], LINE_SCHEMA)
         # The splits of one file are numbered in file order, so id 0 is always its header.
         numbered = "monotonically_increasing_id() AS line_id"
         return stack(
@@ -72,6 +83,34 @@ class FolderDelivery:
             for file in files
         )
 
+    def identify(self, lines: DataFrame, wanted: Column) -> DataFrame:
+        """One pass keeps the wanted lines and counts all lines of each split."""
+        split = ["file_id", "split"]
+        found = materialize(
+            lines.select(
+                "file_id",
+                F.expr("line_id >> 33 AS split"),
+                F.when(wanted, F.struct("line_id", "line_text")).alias("line"),
+            )
+            .groupBy(*split, "line")
+            .count()
+        )
+        so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
+        splits = found.groupBy(*split).agg(F.sum("count").alias("lines"))
+        splits = lookup(splits.select(*split, (so_far - F.col("lines")).alias("before")))
+        line_no = "before + line.line_id - (split << 33) + IF(split = 0, 1, 2)"
+        return (
+            found.where("line IS NOT NULL")
+            .join(splits, split)
+            .selectExpr(
+                f"file_id * {IDS_PER_FILE} + {line_no} AS line_id", "file_id", "line.line_text"
+            )
+        )
+
+    def leading_lines(self, wanted: Mapping[RawFile, Sequence[Column]], count: int) -> DataFrame:
+        found = {line for lines in _first_stored(self, wanted, count).values() for line in lines}
+        return local_table(self.spark, found, LINE_SCHEMA)
+
     def stamp(self, file: RawFile) -> str:
         return Location(self.spark, f"{self.folder}/{file.file_name}").stamp()
 
@@ -100,12 +139,36 @@ class ArchivedDelivery:
     def lines(self, files: Sequence[RawFile]) -> DataFrame:
         return self._lines.where(one_of("file_id", (file.file_id for file in files)))
 
+    def identify(self, lines: DataFrame, wanted: Column) -> DataFrame:
+        return lines.where(wanted)
+
+    def leading_lines(self, wanted: Mapping[RawFile, Sequence[Column]], count: int) -> DataFrame:
+        """Lines are stored in any order, but any `count` of them bound the ids of the first."""
+        ranges = [
+            f"file_id = {file.file_id} AND line_id <= {max(line.line_id for line in lines)}"
+            for (file, _), lines in _first_stored(self, wanted, count).items()
+            if lines
+        ]
+        return self._lines.where(" OR ".join(ranges) or "false")
+
     def stamp(self, file: RawFile) -> str:
         return f"{self._archive_stamp}:{file.file_id}"
 
     @cached_property
     def _archive_stamp(self) -> str:
-        return Location(self.spark, find_table(self.spark, self.data_dir, "survey_lines")).stamp()
+        return table_stamp(self.spark, self.data_dir, "survey_lines")
+
+
+def _first_stored(
+    delivery: Delivery, wanted: Mapping[RawFile, Sequence[Column]], count: int
+) -> dict[tuple[RawFile, int], list[Row]]:
+    """Spark reads one split, then ever more, until it has `count` lines or the file ends."""
+    reads = {
+        (file, no): partial(delivery.lines([file]).where(condition).take, count)
+        for file, conditions in wanted.items()
+        for no, condition in enumerate(conditions)
+    }
+    return run_together(delivery.spark, reads)
 
 
 def assign_levels(files: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthledger.functions.csv_lines import CsvFormat, Layout, LineSyntax
@@ -21,13 +22,16 @@ from hearthledger.sources.delivery import (
     RawFile,
     assign_levels,
 )
-from hearthledger.sources.layouts import layouts_of
-from hearthledger.sources.scratch import collect_small, local_table
+from hearthledger.sources.layouts import declared_layouts, layouts_of
+from hearthledger.sources.scratch import collect_small, local_table, materialize
 from hearthledger.sources.tables import read_table
 from hearthledger.survey import Survey
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
+READ_ERRORS = (PySparkException, Py4JJavaError, OSError)
 SKIP_REASONS = {
     "unmatched": "its name gives no level",
     "out_of_range": "its level is out of range",
@@ -44,32 +48,39 @@ class Extraction:
 
     Only names and headers are read up front. Spark would accept a file of the wrong width and
     shift its values into the wrong columns, so the width of the header decides whether a level
-    loads. The header's names are never used.
+    loads. The header's names are never used. `named_files` gives levels their file regardless of
+    its name, and `levels` limits the levels that are looked for.
     """
 
     def __init__(
-        self, delivery: Delivery, layouts: Mapping[int, Layout], csv_format: CsvFormat = CsvFormat()
+        self,
+        delivery: Delivery,
+        layouts: Mapping[int, Layout] | None = None,
+        csv_format: CsvFormat = CsvFormat(),
+        named_files: Mapping[int, str] | None = None,
+        levels: Collection[int] = LEVELS,
     ) -> None:
-        self.spark, self.delivery, self.layouts = delivery.spark, delivery, layouts
+        self.spark, self.delivery = delivery.spark, delivery
+        self.layouts = declared_layouts() if layouts is None else layouts
         self.syntax = LineSyntax(csv_format)
-        self.chosen = self._choose_files()
-        self.failures = self._check_headers()
-        self.loaded = {no: file for no, file in self.chosen.items() if no not in self.failures}
-        for level, problem in sorted(self.failures.items()):
-            log.error("Level %d failed and is skipped: %s", level, problem)
-        if self.missing_levels():
-            log.warning("No file was found for levels %s", self.missing_levels())
+        self.chosen = self._choose_files(named_files or {}, levels)
+        self.loaded, self.failures = dict(self.chosen), {}
+        self._fail_levels(self._header_problem)
+        if missing := [level for level in self.missing_levels() if level in levels]:
+            log.warning("No file was found for levels %s", missing)
 
     @classmethod
     def of_folder(
         cls,
         spark: SparkSession,
         folder: str,
-        layouts: Mapping[int, Layout],
+        layouts: Mapping[int, Layout] | None = None,
         csv_format: CsvFormat = CsvFormat(),
+        named_files: Mapping[int, str] | None = None,
     ) -> "Extraction":
-        """The level files of a real folder."""
-        return cls(FolderDelivery(spark, folder, csv_format.encoding), layouts, csv_format)
+        """The level files of a real folder, under the built-in layouts unless others are given."""
+        delivery = FolderDelivery(spark, folder, csv_format.encoding)
+        return cls(delivery, layouts, csv_format, named_files)
 
     @classmethod
     def of_archive(
@@ -103,13 +114,27 @@ class Extraction:
         sources = (self.delivery.stamp(self.file(level)), self.layout(level), self.syntax.format)
         return hashlib.sha256(repr(sources).encode()).hexdigest()
 
-    def lines(self) -> DataFrame:
-        """The raw lines of all loaded levels."""
-        return self.delivery.lines(list(self.loaded.values()))
+    def surviving(self, action: Callable[[], Result]) -> Result:
+        """Run an action over the loaded levels; if files break under it, again without them.
+
+        Only after an error is each file read on its own, to find the levels that have failed.
+        """
+        try:
+            return action()
+        except READ_ERRORS:
+            if not self._fail_levels(self._reading_problem):
+                raise
+        return action()
+
+    def lines(self, without: Collection[int] = ()) -> DataFrame:
+        """The raw lines of the loaded levels."""
+        files = {file for level, file in self.loaded.items() if level not in without}
+        return self.delivery.lines(sorted(files))
 
     def level(self, level: int) -> DataFrame:
         """The typed rows of one level, without its blank and rejected lines."""
-        return self.typed_rows(self.delivery.lines([self.file(level)]), level)
+        lines = self.delivery.lines([self.file(level)])
+        return self._typed(lines.where(self._is_accepted(level)), level)
 
     def levels(self) -> dict[int, DataFrame]:
         """Every loaded level as a typed table."""
@@ -119,50 +144,50 @@ class Extraction:
         """The levels behind the analysis; a `LevelError` if one of them is not loaded."""
         return Survey(self.level(HOUSEHOLDS), self.level(SPEND), self.level(VISITS), method)
 
-    def typed_rows(self, lines: DataFrame, level: int) -> DataFrame:
-        """Parse those of the raw lines, a table or a stream, that belong to a level and fit it."""
-        layout = self.layout(level)
-        return (
-            lines.where(f"file_id = {self.file(level).file_id}")
-            .where(~self.syntax.is_blank() & self.syntax.fits(layout))
-            .select(self.syntax.fitting_fields(layout).alias("fields"))
-            .selectExpr(*self.syntax.typed_columns(layout))
-        )
+    def split(self, lines: DataFrame) -> tuple[dict[int, DataFrame], DataFrame]:
+        """Check raw lines once, and return each loaded level's typed rows and the rejects."""
+        sorted_lines = materialize(self._checked(lines), partition_by=["fits", "level"])
+        levels = {
+            no: self._typed(sorted_lines.where(f"fits AND level = {no}"), no) for no in self.loaded
+        }
+        return levels, self._with_reasons(sorted_lines.where("NOT fits"))
 
-    def rejected_lines(self, lines: DataFrame) -> DataFrame:
-        """Those of the raw lines, a table or a stream, that do not fit their loaded level.
+    def rejected_lines(self) -> DataFrame:
+        """The raw lines that do not fit their loaded level.
 
-        The `reason` is 'shape' for a wrong width or broken quoting. Otherwise `column_name` is
-        the leftmost faulty column, which is 'missing' though required, or of the wrong 'type'.
+        The `reason` is 'shape' for a wrong width or broken quoting, and 'encoding' for bytes that
+        are no text. Otherwise `column_name` is the leftmost faulty column, which is 'missing'
+        though required, or of the wrong 'type'.
         """
-        return (
-            self._with_layouts(self._checked(lines).where("NOT fits"))
-            .withColumn("fault", self.syntax.first_fault())
-            .select("line_id", "level", "fault.reason", "fault.column_name", "line_text")
-        )
+        misfit = F.lit(False)
+        for no, file in self.loaded.items():
+            misfit |= F.expr(f"file_id = {file.file_id}") & ~self.syntax.fits(self.layouts[no])
+        suspects = self.delivery.identify(self.lines(), misfit)
+        return self._with_reasons(self._checked(suspects).where("NOT fits"))
 
     def report(self) -> DataFrame:
         """One row for each level: loaded, failed or missing, and the shape of a loaded one."""
-        states = local_table(
+
+        def count() -> dict[int, list[int]]:
+            by_level = self._checked(self.lines()).groupBy("level")
+            counts = collect_small(by_level.agg(F.count("*"), F.count_if("fits")))
+            return {level: [accepted, lines - accepted] for level, lines, accepted in counts}
+
+        counts = self.surviving(count)
+        return local_table(
             self.spark,
-            map(self._state, LEVELS),
-            "level int, status string, file_name string, column_count int",
-        )
-        counts = self._checked(self.lines()).groupBy("level")
-        counts = counts.agg(F.count("*").alias("lines"), F.count_if("fits").alias("accepted"))
-        return states.join(counts, "level", "left").selectExpr(
-            *states.columns,
-            "IF(status = 'loaded', coalesce(accepted, 0), NULL) AS row_count",
-            "IF(status = 'loaded', coalesce(lines - accepted, 0), NULL) AS rejected_lines",
+            (self._state(level, counts.get(level, [0, 0])) for level in LEVELS),
+            "level int, status string, file_name string, column_count int, "
+            "row_count bigint, rejected_lines bigint",
         )
 
-    def shapes(self) -> DataFrame:
+    def shapes(self, without: Collection[int] = ()) -> DataFrame:
         """Each loaded level's size, and the type, nulls and range of its multiplier."""
         declared = local_table(
             self.spark,
             [
                 (level, len(self.layouts[level]), field.data_type, place)
-                for level in self.loaded
+                for level in self.loaded.keys() - without
                 for place, field in enumerate(self.layouts[level])
                 if field.column_name == "multiplier"
             ],
@@ -170,7 +195,7 @@ class Extraction:
         )
         whole = "try_cast(substring_index(multiplier, '.', 1) AS BIGINT)"
         found = (
-            self._checked(self.lines())
+            self._checked(self.lines(without))
             .where("fits")
             .join(F.broadcast(declared), "level")
             .withColumn("text", F.get(self.syntax.fields(), "place"))
@@ -191,9 +216,10 @@ class Extraction:
 
     def preview(self, rows: int = 5) -> DataFrame:
         """The first accepted rows of every loaded level, one output row per column."""
-        # Spark keeps only the leading rows of each input split before it shuffles this window.
+        wanted = {file: list(map(self._is_accepted, nos)) for file, nos in self._by_file().items()}
+        leading = self.delivery.leading_lines(wanted, rows)
         row_no = F.row_number().over(Window.partitionBy("level").orderBy("line_id"))
-        first = self._checked(self.lines()).where("fits").withColumn("row_no", row_no)
+        first = self._checked(leading).where("fits").withColumn("row_no", row_no)
         cells = self._with_layouts(first.where(f"row_no <= {int(rows)}")).selectExpr(
             "level", "row_no", "inline(arrays_zip(layout, fields)) AS (field, text)"
         )
@@ -206,22 +232,40 @@ class Extraction:
             f"IF(field.data_type = 'string', NULL, {number}) AS number_value",
         )
 
-    def _state(self, level: int) -> tuple[int, str, str | None, int | None]:
+    def _state(self, level: int, counts: list[int]) -> tuple:
         if level in self.loaded:
-            return level, "loaded", self.loaded[level].file_name, len(self.layouts[level])
+            return level, "loaded", self.loaded[level].file_name, len(self.layouts[level]), *counts
         if level in self.chosen:
-            return level, "failed", self.chosen[level].file_name, None
-        return level, "missing", None, None
+            return level, "failed", self.chosen[level].file_name, None, None, None
+        return level, "missing", None, None, None, None
+
+    def _by_file(self) -> dict[RawFile, list[int]]:
+        """The loaded levels of each file. One that is named for a level may have another too."""
+        files = self.loaded
+        return {file: [no for no in files if files[no] == file] for file in files.values()}
+
+    def _is_accepted(self, level: int) -> Column:
+        return ~self.syntax.is_blank() & self.syntax.fits(self.layouts[level])
+
+    def _typed(self, accepted: DataFrame, level: int) -> DataFrame:
+        fields = self.syntax.fitting_fields(self.layouts[level]).alias("fields")
+        return accepted.select(fields).selectExpr(*self.syntax.typed_columns(self.layouts[level]))
 
     def _checked(self, lines: DataFrame) -> DataFrame:
         """The non-blank lines of loaded levels, with their `level` and whether each `fits` it."""
-        level, fits = F.lit(None).cast("int"), F.lit(False)
-        for no, file in self.loaded.items():
-            in_file = F.expr(f"file_id = {file.file_id}")
-            level = F.when(in_file, no).otherwise(level)
-            fits = F.when(in_file, self.syntax.fits(self.layouts[no])).otherwise(fits)
-        checked = lines.where(~self.syntax.is_blank()).withColumns({"level": level, "fits": fits})
-        return checked.where("level IS NOT NULL")
+        levels, fits = F.lit(None).cast("array<int>"), F.lit(False)
+        for file, nos in self._by_file().items():
+            levels = F.when(F.expr(f"file_id = {file.file_id}"), F.lit(nos)).otherwise(levels)
+        for no in self.loaded:
+            own_test = self.syntax.fits(self.layouts[no])
+            fits = F.when(F.expr(f"level = {no}"), own_test).otherwise(fits)
+        levelled = lines.where(~self.syntax.is_blank()).withColumn("level", F.explode(levels))
+        return levelled.withColumn("fits", fits)
+
+    def _with_reasons(self, misfits: DataFrame) -> DataFrame:
+        text = F.make_valid_utf8("line_text").alias("line_text")
+        faulty = self._with_layouts(misfits).withColumn("fault", self.syntax.first_fault())
+        return faulty.select("line_id", "level", "fault.reason", "fault.column_name", text)
 
     def _with_layouts(self, checked: DataFrame) -> DataFrame:
         """Add each line's `fields` and its level's `layout`; there are at most fifteen of those."""
@@ -234,28 +278,48 @@ class Extraction:
         laid_out = checked.join(F.broadcast(layouts), "level")
         return laid_out.withColumn("fields", self.syntax.fields())
 
-    def _choose_files(self) -> dict[int, RawFile]:
-        chosen = {}
+    def _choose_files(
+        self, named: Mapping[int, str], levels: Collection[int]
+    ) -> dict[int, RawFile]:
+        for level in named:
+            self.layout(level)
+        chosen, by_rule = {}, set(levels) - set(named)
         for row in sorted(collect_small(assign_levels(self.delivery.files()))):
-            if row.status == "chosen":
-                chosen[row.level] = RawFile(row.file_id, row.file_name)
-            elif row.status in SKIP_REASONS:
+            taken = [level for level, name in named.items() if name == row.file_name]
+            if row.status == "chosen" and row.level in by_rule:
+                taken.append(row.level)
+            chosen |= dict.fromkeys(taken, RawFile(row.file_id, row.file_name))
+            if by_rule and not taken and row.status in SKIP_REASONS:
                 log.warning("Skipping %r: %s", row.file_name, SKIP_REASONS[row.status])
         return dict(sorted(chosen.items()))
 
-    def _check_headers(self) -> dict[int, str]:
-        """Why a chosen file cannot be loaded, by level."""
-        checks = {level: partial(self._header_problem, level) for level in self.chosen}
-        return {level: found for level, found in run_together(self.spark, checks).items() if found}
+    def _fail_levels(self, find_problem: Callable[[int], str | None]) -> bool:
+        """Examine each loaded level on its own, and fail those with a problem. Were there any?"""
+
+        def examine(level: int) -> str | None:
+            try:
+                return find_problem(level)
+            except READ_ERRORS as error:
+                cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+                name = self.loaded[level].file_name
+                return f"{name!r} cannot be read: {str(cause).splitlines()[0]}"
+
+        found = run_together(self.spark, {no: partial(examine, no) for no in self.loaded})
+        for level, problem in found.items():
+            if problem:
+                log.error("Level %d failed and is skipped: %s", level, problem)
+                self.failures[level] = problem
+                del self.loaded[level]
+        return any(found.values())
+
+    def _reading_problem(self, level: int) -> None:
+        self.delivery.lines([self.loaded[level]]).agg(F.max(F.length("line_text"))).collect()
 
     def _header_problem(self, level: int) -> str | None:
         file = self.chosen[level]
         if level not in self.layouts:
             return "it has no layout"
-        try:
-            header = self.delivery.header(file)
-        except (PySparkException, Py4JJavaError) as error:
-            return f"{file.file_name!r} cannot be read: {str(error).splitlines()[0]}"
+        header = self.delivery.header(file)
         if header is None:
             return f"{file.file_name!r} has no header"
         found, expected = self.syntax.width(header), len(self.layouts[level])
@@ -264,3 +328,19 @@ class Extraction:
         if found != expected:
             return f"{file.file_name!r} has {found} columns, but the layout has {expected}"
         return None
+
+
+def read_level_file(
+    spark: SparkSession,
+    path: str,
+    level: int,
+    layouts: Mapping[int, Layout] | None = None,
+    csv_format: CsvFormat = CsvFormat(),
+) -> DataFrame:
+    """Read one file as a level, whatever its name.
+
+    An unknown level, an absent file and a wrong width are each a `LevelError`.
+    """
+    folder, _, name = str(path).rpartition("/")
+    delivery = FolderDelivery(spark, folder or ".", csv_format.encoding)
+    return Extraction(delivery, layouts, csv_format, {level: name}, [level]).level(level)

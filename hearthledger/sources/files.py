@@ -31,10 +31,15 @@ class Location:
 
     def file_names(self) -> list[str]:
         """The files directly inside this folder, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self._system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+        return self._names(files=True)
+
+    def folder_names(self) -> list[str]:
+        """The folders directly inside this folder, sorted; none if it does not exist."""
+        return self._names(files=False)
+
+    def _names(self, files: bool) -> list[str]:
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isFile() == files)
 
     def stamp(self) -> str:
         """Text that changes when the file, or any file below the folder, does."""

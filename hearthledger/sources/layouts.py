@@ -5,18 +5,17 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.functions.csv_lines import DATA_TYPES, Field, Layout
-from hearthledger.schema import KEY, LEVEL_TABLES, OPTIONAL_KEY_PARTS, TABLE_TYPES, ddl
+from hearthledger.schema import KEY, LEVELS, OPTIONAL_KEY_PARTS, TABLE_TYPES, ddl, level_types
 from hearthledger.sources.files import without_globs
 from hearthledger.sources.scratch import collect_small
 
 
 def declared_layouts() -> dict[int, Layout]:
-    """The layouts of levels 1, 14 and 15, which are all that the marts need."""
+    """The built-in layouts of all fifteen levels."""
     required = {"survey_name", "year", "level", *KEY} - set(OPTIONAL_KEY_PARTS)
     return {
-        level: [Field(name, kind, name in required) for name, kind in TABLE_TYPES[table].items()]
-        for level, table in LEVEL_TABLES.items()
-        if table in TABLE_TYPES
+        level: [Field(name, kind, name in required) for name, kind in level_types(level).items()]
+        for level in LEVELS
     }
 
 

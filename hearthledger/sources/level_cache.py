@@ -18,10 +18,14 @@ def cache_levels(extraction: Extraction, cache_dir: str) -> dict[int, DataFrame]
 
     Each level is published on its own, so a restart keeps the levels that were finished. A level
     is parsed again only if its file, its layout or the reading options have changed. The batch
-    jobs accept `cache_dir` as their `data_dir`.
+    jobs accept `cache_dir` as their `data_dir`. A level whose file breaks is logged and left out.
     """
-    stores = {no: partial(_cache_level, extraction, cache_dir, no) for no in extraction.loaded}
-    return run_together(extraction.spark, stores)
+
+    def store() -> dict[int, DataFrame]:
+        stores = {no: partial(_cache_level, extraction, cache_dir, no) for no in extraction.loaded}
+        return run_together(extraction.spark, stores)
+
+    return extraction.surviving(store)
 
 
 def _cache_level(extraction: Extraction, cache_dir: str, level: int) -> DataFrame:

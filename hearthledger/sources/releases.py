@@ -37,6 +37,10 @@ class Release:
     def path(self, name: str) -> str:
         return f"{self.root}/{self.tables[name]}"
 
+    def parts(self, name: str) -> list[str]:
+        """The entries that make up a table: itself, or the parts `name/...` that it is kept in."""
+        return [entry for entry in self.tables if name in (entry, entry.partition("/")[0])]
+
     def read(self, *names: str) -> DataFrame:
         """The rows of one Parquet table, or of several with the same columns."""
         return self.spark.read.parquet(*(without_globs(self.path(name)) for name in names))

@@ -1,7 +1,8 @@
 """The tables of a survey folder.
 
 Each is a Parquet file or folder named `<table>.parquet`, or else the current release of a folder
-named `<table>`, which is how the cache of a raw delivery keeps its levels.
+named `<table>`, which is how the cache of a raw delivery keeps its levels. It may also be in the
+current release of the survey folder itself, so that one job's output can be the next one's input.
 """
 
 from functools import partial
@@ -22,19 +23,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table's files are."""
+def find_table(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The paths under which a table's files are."""
     if Location(spark, plain := table_path(data_dir, name)).exists():
-        return plain
-    if release := Publication(spark, f"{data_dir}/{name}").current():
-        return release.path(name)
+        return [plain]
+    for folder in (f"{data_dir}/{name}", data_dir):
+        if (release := Publication(spark, folder).current()) and release.parts(name):
+            return [release.path(part) for part in release.parts(name)]
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Text that changes when the table does."""
+    return " ".join(Location(spark, path).stamp() for path in find_table(spark, data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, or under its stored one if none is declared."""
     reader = spark.read.schema(ddl(TABLE_TYPES[name])) if name in TABLE_TYPES else spark.read
-    return reader.parquet(without_globs(find_table(spark, data_dir, name)))
+    return reader.parquet(*map(without_globs, find_table(spark, data_dir, name)))
 
 
 def read_level(spark: SparkSession, data_dir: str, level: int) -> DataFrame:
@@ -45,7 +52,7 @@ def read_level(spark: SparkSession, data_dir: str, level: int) -> DataFrame:
 def read_stored_levels(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
     """Every typed level with the columns and types that its files really have, for audits."""
     reads = {
-        level: partial(spark.read.parquet, without_globs(find_table(spark, data_dir, name)))
+        level: partial(spark.read.parquet, *map(without_globs, find_table(spark, data_dir, name)))
         for level, name in LEVEL_TABLES.items()
     }
     return run_together(spark, reads)

@@ -11,7 +11,7 @@ from hearthledger.schema import KEY, LEVEL_TABLES, SPEND, VISITS
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.scratch import local_table, scratch_path
 from hearthledger.sources.tables import stream_table
-from hearthledger.streaming.keyed_table import KeyedTable
+from hearthledger.streaming.keyed_table import KeyedTable, household_bucket
 from hearthledger.streaming.runner import finish, start, state_on_disk
 
 CATEGORY_TOTALS = "category_totals"
@@ -70,9 +70,9 @@ def household_progress(spend: DataFrame, visits: DataFrame, method: Method = STA
     )
 
 
-def progress_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """The stored `household_progress`. Panels are in the field in turn, so a batch touches few."""
-    return KeyedTable(spark, out_dir, "household_progress", KEY, partition="panel")
+def progress_table(spark: SparkSession, out_dir: str, buckets: int | None = None) -> KeyedTable:
+    """The stored `household_progress`. A batch rewrites only the buckets of its households."""
+    return KeyedTable(spark, out_dir, "household_progress", KEY, household_bucket(spark, buckets))
 
 
 def start_household_progress(
@@ -81,9 +81,10 @@ def start_household_progress(
     out_dir: str,
     interval: str | None = None,
     method: Method = STANDARD,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep one current row per household in `progress_table`."""
-    table = progress_table(spend.sparkSession, out_dir)
+    table = progress_table(spend.sparkSession, out_dir, buckets)
     writer = household_progress(spend, visits, method).writeStream.outputMode("update")
     with state_on_disk(spend.sparkSession):
         return start(writer.foreachBatch(table.upsert), out_dir, table.name, interval)

@@ -1,54 +1,85 @@
-"""A stored table with one current row per key, kept up to date by a stream in update mode."""
+"""Published tables that are kept in numbered parts, so that a batch rewrites only its own."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthledger.operators.joins import null_safe_join
-from hearthledger.sources.releases import Publication
-from hearthledger.sources.scratch import collect_small, local_table
+from hearthledger.schema import KEY
+from hearthledger.sources.files import Location, without_globs
+from hearthledger.sources.releases import Publication, Release
+from hearthledger.sources.scratch import collect_small, local_table, materialize, scratch_scope
+
+
+def household_bucket(spark: SparkSession, buckets: int | None = None) -> str:
+    """SQL that deals households into buckets by key, by default two per shuffle partition."""
+    buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return f"pmod(xxhash64({', '.join(KEY)}), {buckets})"
+
+
+def parts_touched(rows: DataFrame, partition: str) -> list[int]:
+    return [part for (part,) in collect_small(rows.selectExpr(partition).distinct())]
+
+
+def read_parts(
+    spark: SparkSession,
+    release: Release | None,
+    name: str,
+    schema: StructType | str,
+    parts: Collection[int] | None = None,
+) -> DataFrame:
+    """The rows in some or all parts of a table; none where nothing has been stored yet."""
+    stored = set(release.parts(name)) if release else set()
+    if parts is not None:
+        stored &= {f"{name}/part={part}" for part in parts}
+    if not stored:
+        return local_table(spark, [], schema)
+    paths = (without_globs(release.path(entry)) for entry in sorted(stored))
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_parts(
+    draft: Release, name: str, rows: DataFrame, partition: str, replaced: Collection[int] = ()
+) -> None:
+    """Store rows in the parts that the SQL `partition` gives them, in place of the `replaced`."""
+    folder = f"{draft.root}/{draft.folder}/{name}"
+    dealt = rows.withColumn("part", F.expr(partition)).hint("rebalance", "part")
+    dealt.write.partitionBy("part").parquet(folder)
+    for part in replaced:
+        draft.tables.pop(f"{name}/part={part}", None)
+    for written in Location(draft.spark, folder).folder_names():
+        draft.add(f"{name}/{written}")
 
 
 class KeyedTable:
-    """Rewrites only the partitions that a batch touches, and publishes them in one release.
+    """A table with one current row per key, kept up to date by a stream in update mode.
 
-    `partition` is a SQL expression over the key that gives a few whole numbers. Storing a batch
-    twice, as happens after a stop, leaves the same rows.
+    `partition` is SQL over the key that numbers the parts; a stored table keeps the one that it was
+    begun with. Storing a batch twice, as happens after a stop, leaves the same rows.
     """
 
     def __init__(
         self, spark: SparkSession, out_dir: str, name: str, key: Sequence[str], partition: str
     ) -> None:
-        self.publication = Publication(spark, out_dir)
+        self.spark, self.publication = spark, Publication(spark, out_dir)
         self.name, self.key, self.partition = name, key, partition
 
     def read(self, schema: StructType) -> DataFrame:
         """The current rows; none if no batch has been stored yet."""
-        release = self.publication.current()
-        parts = [t for t in release.tables if t.startswith(f"{self.name}/")] if release else []
-        return release.read(*parts) if parts else local_table(self.publication.spark, [], schema)
+        return read_parts(self.spark, self.publication.current(), self.name, schema)
 
+    @scratch_scope()
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace or add the rows of one batch."""
-        changes.persist()
-        try:
-            touched = collect_small(changes.selectExpr(self.partition).distinct())
-            if touched:
-                parts = [f"{self.name}/part={part}" for (part,) in touched]
-                self._rewrite(changes, parts, batch_id)
-        finally:
-            changes.unpersist()
-
-    def _rewrite(self, changes: DataFrame, parts: Sequence[str], batch_id: int) -> None:
+        """Replace or add the rows of one batch, and publish the parts that hold them."""
+        changes = materialize(changes)
+        if changes.isEmpty():
+            return
         with self.publication.release(carry_over=True) as draft:
-            rows = changes
-            if stored := [part for part in parts if part in draft.tables]:
-                kept = null_safe_join(draft.read(*stored), changes, self.key, "left_anti")
-                rows = changes.unionByName(kept)
-            rows = rows.withColumn("part", F.expr(self.partition))
-            rows.write.partitionBy("part").parquet(f"{draft.root}/{draft.folder}/{self.name}")
-            for part in parts:
-                draft.add(part)
+            partition = draft.notes.setdefault(f"{self.name}_partition", self.partition)
+            parts = parts_touched(changes, partition)
+            stored = read_parts(self.spark, draft, self.name, changes.schema, parts)
+            kept = null_safe_join(stored, changes.hint("merge"), self.key, "left_anti")
+            write_parts(draft, self.name, kept.unionByName(changes), partition, parts)
             draft.notes[f"{self.name}_batch"] = batch_id

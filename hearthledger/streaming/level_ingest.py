@@ -12,10 +12,11 @@ from hearthledger.operators.grouping import stack
 from hearthledger.parallel import run_together
 from hearthledger.schema import KEY, KEY_TYPES, ddl, level_table
 from hearthledger.sources.extraction import Extraction
-from hearthledger.sources.files import without_globs
-from hearthledger.sources.scratch import local_table, scratch_path
-from hearthledger.sources.tables import stream_table, table_path
-from hearthledger.streaming.runner import finish, start
+from hearthledger.sources.releases import Publication
+from hearthledger.sources.scratch import local_table, scratch_path, scratch_scope
+from hearthledger.sources.tables import stream_table
+from hearthledger.streaming.keyed_table import read_parts
+from hearthledger.streaming.runner import batch_name, finish, start
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = "line_id bigint, level int, reason string, column_name string, line_text string"
@@ -23,29 +24,32 @@ QUARANTINE_SCHEMA = "line_id bigint, level int, reason string, column_name strin
 
 def start_level_ingest(
     lines: DataFrame, extraction: Extraction, out_dir: str, interval: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append typed rows to the levels of a survey folder, and rejected lines to its `quarantine`.
 
-    Each table has a query of its own, so Spark's file sink stores every line exactly once and a
-    level that fails holds up no other. A level's query pushes its file id down to the scan.
+    One query reads and checks each line once. A batch adds a part to each table that it has rows
+    for and publishes them together with its name, so that a replay after a stop is skipped.
     """
-    tables = {level_table(no): partial(extraction.typed_rows, level=no) for no in extraction.loaded}
-    tables[QUARANTINE] = extraction.rejected_lines
+    publication = Publication(extraction.spark, out_dir)
 
-    def append_to(name: str) -> StreamingQuery:
-        writer = tables[name](lines).writeStream.format("parquet")
-        return start(writer.option("path", table_path(out_dir, name)), out_dir, name, interval)
+    @scratch_scope()
+    def append(batch: DataFrame, batch_id: int) -> None:
+        name, current = batch_name(batch, batch_id), publication.current()
+        if current and current.notes.get("ingest_batch") == name:
+            return
+        levels, rejected = extraction.split(batch)
+        tables = {level_table(no): rows for no, rows in levels.items()} | {QUARANTINE: rejected}
+        with publication.release(carry_over=True) as draft:
+            begun = {table for table in tables if draft.parts(table)}
 
-    starts = {name: partial(append_to, name) for name in tables}
-    return list(run_together(extraction.spark, starts).values())
+            def add_part(table: str) -> None:
+                if table not in begun or not tables[table].isEmpty():
+                    draft.write(f"{table}/batch-{name}", tables[table])
 
+            run_together(extraction.spark, {table: partial(add_part, table) for table in tables})
+            draft.notes["ingest_batch"] = name
 
-def ingested_levels(extraction: Extraction, out_dir: str) -> dict[int, DataFrame]:
-    """The rows stored so far, by level."""
-    return {
-        no: _stored(extraction.spark, out_dir, level_table(no), extraction.schema(no))
-        for no in extraction.loaded
-    }
+    return start(lines.writeStream.foreachBatch(append), out_dir, "ingest", interval)
 
 
 def summarize_ingest(levels: Mapping[int, DataFrame], quarantine: DataFrame) -> DataFrame:
@@ -75,10 +79,7 @@ def stream_level_ingest(
     """Ingest the archived raw lines as a stream into typed tables, and summarise what is stored."""
     out_dir = out_dir or scratch_path(spark, "ingest")
     extraction = Extraction.of_archive(spark, data_dir)
-    finish(*start_level_ingest(stream_table(spark, data_dir, "survey_lines"), extraction, out_dir))
-    quarantine = _stored(spark, out_dir, QUARANTINE, QUARANTINE_SCHEMA)
-    return summarize_ingest(ingested_levels(extraction, out_dir), quarantine)
-
-
-def _stored(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(without_globs(table_path(out_dir, name)))
+    finish(start_level_ingest(stream_table(spark, data_dir, "survey_lines"), extraction, out_dir))
+    stored = partial(read_parts, spark, Publication(spark, out_dir).current())
+    levels = {no: stored(level_table(no), extraction.schema(no)) for no in extraction.loaded}
+    return summarize_ingest(levels, stored(QUARANTINE, QUARANTINE_SCHEMA))

@@ -1,74 +1,105 @@
 """Keeping the household mart current while corrections to the spend lines stream in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hearthledger.method import STANDARD, Method
 from hearthledger.operators.capping import cap_and_classify
 from hearthledger.operators.revisions import effective_revisions, winning_revisions
+from hearthledger.parallel import run_together
+from hearthledger.schema import MASTER_TYPES, ddl
 from hearthledger.sources.mart_files import HOUSEHOLD_MART
 from hearthledger.sources.releases import Publication, Release
-from hearthledger.sources.scratch import scratch_path
+from hearthledger.sources.scratch import materialize, scratch_path, scratch_scope
 from hearthledger.sources.tables import stream_table
-from hearthledger.streaming.runner import finish, start
+from hearthledger.streaming.keyed_table import (
+    household_bucket,
+    parts_touched,
+    read_parts,
+    write_parts,
+)
+from hearthledger.streaming.runner import batch_name, finish, start
 from hearthledger.survey import Survey
 
-# Stored beside the mart: the households before capping, each line's winning revision so far,
-# and the revisions of the last batch.
-UNCAPPED, WINNERS, LAST_BATCH = "uncapped_households", "winning_revisions", "last_revisions"
+# Stored beside the mart: the households before capping, and each line's winning revision so far.
+UNCAPPED, WINNERS = "uncapped_households", "winning_revisions"
 
 
 class MartRefresher:
     """Applies batches of revisions to a published mart, which always equals a full rebuild.
 
-    Only the households that a batch touches are recomputed from their spend lines. Caps and
-    quintile cuts can move for everyone, so they are taken anew from the stored household rows.
-    The mart, its inputs and the batch number are published in one release, so that a batch
-    replayed after a stop is recognised and skipped.
+    The unrevised levels, the winning revisions and the households' totals are stored in the same
+    buckets by household key. A batch reads only the buckets of its households, and rewrites only
+    their winners and totals. Caps and quintile cuts can move for everyone, so the last step labels
+    all totals anew. Everything is published in one release together with the batch's name, so that
+    a batch replayed after a stop is recognised and skipped.
     """
 
-    def __init__(self, survey: Survey, out_dir: str) -> None:
-        self.survey = survey
-        self.publication = Publication(survey.spend.sparkSession, out_dir)
+    def __init__(self, survey: Survey, out_dir: str, buckets: int | None = None) -> None:
+        self.spark, self.survey = survey.spend.sparkSession, survey
+        self.publication = Publication(self.spark, out_dir)
+        self._bucket = household_bucket(self.spark, buckets)
+        self._levels = {"listed": survey.households, "spend": survey.spend, "visits": survey.visits}
 
+    @scratch_scope()
     def publish_initial_mart(self) -> None:
-        """Publish the unrevised mart, unless an earlier run has already begun."""
+        """Fill the buckets and publish the unrevised mart, unless an earlier run has done so."""
         current = self.publication.current()
-        if current is None or UNCAPPED not in current.tables:
-            with self.publication.release(carry_over=True) as draft:
-                self._write_mart(draft, self.survey.master())
+        if current and "mart_bucket" in current.notes:
+            return
+        with self.publication.release(carry_over=True) as draft:
+            draft.notes["mart_bucket"] = bucket = self._bucket
+            tables = self._levels | {UNCAPPED: self.survey.master()}
+            write = partial(write_parts, draft, partition=bucket)
+            run_together(self.spark, {name: partial(write, name, tables[name]) for name in tables})
+            self._write_mart(draft)
 
+    @scratch_scope()
     def apply(self, revisions: DataFrame, batch_id: int) -> None:
         """Publish the mart as it stands after one more batch."""
-        # A new checkpoint counts from 0 again, so a batch is named by its query as well.
-        query_id = revisions.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = f"{query_id}/{batch_id}"
+        batch = batch_name(revisions, batch_id)
         if batch == self.publication.current().notes.get("mart_batch"):
             return
         with self.publication.release(carry_over=True) as draft:
-            arrived = draft.write(LAST_BATCH, effective_revisions(revisions))
-            known = arrived.union(draft.read(WINNERS)) if WINNERS in draft.tables else arrived
-            winners = draft.write(WINNERS, winning_revisions(known))
-            master = self.survey.revised_master(draft.read(UNCAPPED), arrived, winners)
-            self._write_mart(draft, master)
+            arrived = materialize(effective_revisions(revisions))
+            bucket = draft.notes["mart_bucket"]
+            touched = parts_touched(arrived, bucket)
+            read = partial(read_parts, self.spark, draft, parts=touched)
+            known = read(WINNERS, arrived.schema).union(arrived)
+            write_parts(draft, WINNERS, winning_revisions(known), bucket, touched)
+
+            levels = (read(name, rows.schema) for name, rows in self._levels.items())
+            master = Survey(*levels, self.survey.method).revised_master(
+                read(UNCAPPED, ddl(MASTER_TYPES)), arrived, read(WINNERS, arrived.schema)
+            )
+            write_parts(draft, UNCAPPED, master, bucket, touched)
+            self._write_mart(draft)
             draft.notes["mart_batch"] = batch
 
-    def _write_mart(self, draft: Release, master: DataFrame) -> None:
-        method, stored = self.survey.method, draft.write(UNCAPPED, master)
-        mart = cap_and_classify(stored, method.cap_percentiles, method.classes)
+    def _write_mart(self, draft: Release) -> None:
+        method = self.survey.method
+        master = read_parts(self.spark, draft, UNCAPPED, ddl(MASTER_TYPES))
+        mart = cap_and_classify(master, method.cap_percentiles, method.classes)
         draft.write(HOUSEHOLD_MART, mart)
 
 
 def start_mart_refresh(
-    revisions: DataFrame, survey: Survey, out_dir: str, interval: str | None = None
+    revisions: DataFrame,
+    survey: Survey,
+    out_dir: str,
+    interval: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Publish the household mart, then again after every batch of revisions."""
-    refresher = MartRefresher(survey, out_dir)
+    refresher = MartRefresher(survey, out_dir, buckets)
     refresher.publish_initial_mart()
     return start(revisions.writeStream.foreachBatch(refresher.apply), out_dir, "mart", interval)
 
 
 def stream_mart_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, method: Method = STANDARD
 ) -> DataFrame:
     """Apply the correction log to the household mart as a stream, and return the current mart.
 
@@ -76,5 +107,5 @@ def stream_mart_refresh(
     """
     out_dir = out_dir or scratch_path(spark, "mart")
     revisions = stream_table(spark, data_dir, "spend_revisions")
-    finish(start_mart_refresh(revisions, Survey.open(spark, data_dir), out_dir))
+    finish(start_mart_refresh(revisions, Survey.open(spark, data_dir, method), out_dir))
     return Publication(spark, out_dir).current().read(HOUSEHOLD_MART)

@@ -1,10 +1,9 @@
 """Starting and finishing streaming queries."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 STATE_ON_DISK = {
@@ -24,18 +23,18 @@ def start(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for all the queries to end, then raise the first failure. None is left running."""
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """Tells a replayed batch from a new one, although a new checkpoint counts from 0 again."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id}-{batch_id}"
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait for the query to end and raise its failure, if any. It is never left running."""
     try:
-        for query in queries:
-            with suppress(StreamingQueryException):
-                query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
-    for query in queries:
-        if failure := query.exception():
-            raise failure
+        query.stop()
 
 
 @contextmanager

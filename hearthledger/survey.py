@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.functions.sql_text import one_of
 from hearthledger.method import STANDARD, Method
 from hearthledger.operators import categories, expenditure
 from hearthledger.operators.capping import cap_and_classify
@@ -24,19 +23,15 @@ from hearthledger.schema import (
     SPEND,
     VISITS,
 )
-from hearthledger.sources.files import Location
 from hearthledger.sources.releases import Publication
-from hearthledger.sources.scratch import materialize
-from hearthledger.sources.tables import find_table, read_level
+from hearthledger.sources.scratch import lookup, materialize
+from hearthledger.sources.tables import read_level, table_stamp
 
 log = logging.getLogger(__name__)
 
 ANALYSIS_LEVELS = (HOUSEHOLDS, SPEND, VISITS)
 PREPARED = "household_totals"
 
-# Revisions that touch at most this many FSUs name them in the scans, so that files are skipped.
-PUSHED_DOWN_UNITS = 1000
-
 
 class Marts(NamedTuple):
     """The three tables that analysts work with."""
@@ -72,13 +67,22 @@ class Survey:
     # Not an argument, so that a copy with other levels or another method never inherits it.
     prepared: DataFrame | None = field(default=None, init=False)
 
+    def __post_init__(self) -> None:
+        levels = (self.households, self.spend, self.visits)
+        self.households, self.spend, self.visits = map(self.in_scope, levels)
+
+    def in_scope(self, rows: DataFrame) -> DataFrame:
+        """The rows of the method's sector, or all rows if it names none."""
+        sector = self.method.sector
+        return rows if sector is None else rows.where(f"sector = {int(sector)}")
+
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, method: Method = STANDARD) -> "Survey":
         """The survey held by a folder of typed tables, with its prepared totals if still valid."""
         survey = cls(*(read_level(spark, data_dir, level) for level in ANALYSIS_LEVELS), method)
         if release := Publication(spark, f"{data_dir}/{PREPARED}").current():
             if release.notes["sources"] == _sources(spark, data_dir, method):
-                survey.prepared = release.read(PREPARED)
+                survey.prepared = survey.in_scope(release.read(PREPARED))
             else:
                 log.warning("The prepared totals are of other levels or rules, and are not used")
         return survey
@@ -87,13 +91,13 @@ class Survey:
     def prepare(cls, spark: SparkSession, data_dir: str, method: Method = STANDARD) -> "Survey":
         """Store each household's totals in the folder, to spare later jobs the spend lines."""
         sources = _sources(spark, data_dir, method)
-        survey = cls.open(spark, data_dir, method)
+        survey = cls.open(spark, data_dir, replace(method, sector=None))
         if survey.prepared is None:
             totals = survey.listing(categories.category_measure(method.categories))
             with Publication(spark, f"{data_dir}/{PREPARED}").release() as draft:
                 draft.notes["sources"] = sources
-                survey.prepared = draft.write(PREPARED, totals)
-        return survey
+                draft.write(PREPARED, totals)
+        return cls.open(spark, data_dir, method)
 
     def expenditure(self, measures: Measures | None = None) -> DataFrame:
         """Spend and size per visit for every household that has either."""
@@ -112,12 +116,9 @@ class Survey:
 
     def revised_master(self, master: DataFrame, edits: DataFrame, winners: DataFrame) -> DataFrame:
         """`master` after the winning revisions; only the households in `edits` are recomputed."""
-        touched = edits.selectExpr(*KEY).distinct()
-        units = edits.select("fsu_serial_no").distinct().take(PUSHED_DOWN_UNITS + 1)
+        touched = lookup(edits.selectExpr(*KEY).distinct())
 
         def of_touched(rows: DataFrame) -> DataFrame:
-            if len(units) <= PUSHED_DOWN_UNITS:
-                rows = rows.where(one_of("fsu_serial_no", (unit for (unit,) in units)))
             return null_safe_join(rows, touched, KEY, "left_semi")
 
         part = replace(
@@ -169,6 +170,5 @@ class Survey:
 
 def _sources(spark: SparkSession, data_dir: str, method: Method) -> list[str]:
     """Everything that a household's totals depend on. Caps and classes are applied afterwards."""
-    paths = (find_table(spark, data_dir, LEVEL_TABLES[level]) for level in ANALYSIS_LEVELS)
-    rules = repr((method.recall, method.categories))
-    return [*(Location(spark, path).stamp() for path in paths), rules]
+    stamps = (table_stamp(spark, data_dir, LEVEL_TABLES[level]) for level in ANALYSIS_LEVELS)
+    return [*stamps, repr((method.recall, method.categories))]

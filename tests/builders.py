@@ -7,7 +7,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from hearthledger import schema
-from hearthledger.models.traits import PROFILE_CODES
 from hearthledger.schema import KEY, LEVEL_TABLES, TABLE_TYPES, level_types
 from hearthledger.survey import Survey
 
@@ -20,40 +19,6 @@ ARROW_TYPES = {
     "timestamp_ltz": pa.timestamp("us", "UTC"),
 }
 
-TYPES = {
-    **TABLE_TYPES,
-    LEVEL_TABLES[schema.PERSONS]: level_types(
-        person_srl_no="int",
-        relation_to_head_code="string",
-        gender="string",
-        age_in_years="int",
-        education_level_code="string",
-        years_of_education="int",
-        used_internet="string",
-        meals_on_payment="int",
-    ),
-    LEVEL_TABLES[schema.PROFILES]: level_types(
-        hh_size_for_fdq="int",
-        occupation_code="string",
-        land_area_acres="double",
-        **{name: "string" for name in PROFILE_CODES if name != "occupation_division"},
-    ),
-    LEVEL_TABLES[schema.FOOD]: level_types(
-        item_code="int",
-        home_produce_value_rs="double",
-        total_consumption_quantity="double",
-        total_consumption_value_rs="double",
-    ),
-    LEVEL_TABLES[schema.DURABLES]: level_types(
-        item_code="int",
-        whether_purchased_on_hire="string",
-        first_hand_purchase_value_rs="double",
-        repair_cost_rs="double",
-        second_hand_purchase_value_rs="double",
-        total_expenditure_rs="double",
-    ),
-}
-
 
 def key(number: int, **changes) -> dict:
     """The key of a rural household whose two optional parts are null, as most are."""
@@ -62,7 +27,7 @@ def key(number: int, **changes) -> dict:
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    fields = [(column, ARROW_TYPES[data_type]) for column, data_type in TYPES[name].items()]
+    fields = [(column, ARROW_TYPES[data_type]) for column, data_type in TABLE_TYPES[name].items()]
     return pa.Table.from_pylist(rows, pa.schema(fields))
 
 
@@ -116,18 +81,18 @@ class SurveyBuilder:
         return Survey(*(self.table(spark, level) for level in levels))
 
     def describe_layouts(self) -> None:
-        """Fill the layout table from the columns of the typed levels."""
+        """Fill the layout table from the declared columns of the levels."""
         required = {"survey_name", "year", "level", *KEY} - set(schema.OPTIONAL_KEY_PARTS)
         self.rows["level_layouts"] = [
             {"level": level, "column_no": no, "column_name": column, "data_type": data_type}
             | {"is_required": column in required}
-            for level, name in LEVEL_TABLES.items()
-            for no, (column, data_type) in enumerate(TYPES[name].items(), start=1)
+            for level in schema.LEVELS
+            for no, (column, data_type) in enumerate(level_types(level).items(), start=1)
         ]
 
     def raw_lines(self, level: int) -> list[str]:
         """A typed level as the lines of a CSV file, header first."""
-        columns = TYPES[LEVEL_TABLES[level]]
+        columns = TABLE_TYPES[LEVEL_TABLES[level]]
         rows = ([row.get(name) for name in columns] for row in self.rows[LEVEL_TABLES[level]])
         header = ",".join(f"c{no}" for no in range(len(columns)))
         return [header, *(",".join("" if v is None else str(v) for v in row) for row in rows)]
@@ -144,6 +109,6 @@ class SurveyBuilder:
         """Store every table, filled or not, as a survey folder."""
         folder.mkdir(exist_ok=True)
         self.describe_layouts()
-        for name in TYPES:
+        for name in TABLE_TYPES:
             pq.write_table(arrow_table(name, self.rows[name]), folder / f"{name}.parquet")
         return str(folder)

@@ -1,8 +1,13 @@
 """The commands, from a folder of raw files to answers."""
 
+from pathlib import Path
+
+import pytest
+
 from hearthledger import catalog
 from hearthledger.cli import main
-from hearthledger.schema import HOUSEHOLDS, SPEND, VISITS
+from hearthledger.schema import HOUSEHOLDS, LEVELS, SPEND, VISITS, level_types
+from hearthledger.sources.mart_files import HOUSEHOLD_MART, mart_types
 from hearthledger.sources.releases import Publication
 from tests.builders import SurveyBuilder, key
 from tests.comparing import rows_of
@@ -62,3 +67,62 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in listed] == list(catalog.jobs())
+
+
+def test_a_bare_folder_needs_no_layouts_and_may_name_files(spark, tmp_path, capsys):
+    for level in LEVELS:
+        name = "tenth.csv" if level == 10 else f"level{level}.csv"
+        line = ",".join("1" * len(level_types(level)))
+        (tmp_path / name).write_text(f"{line}\n{line}\n")
+    assert main(["extract", str(tmp_path), "--file", "10=tenth.csv"]) == 0
+    assert capsys.readouterr().out.count("|loaded") == 15
+    assert main(["extract", str(tmp_path), "--file", "16=tenth.csv"]) == 1
+
+
+def test_levels_without_lines_give_empty_marts(spark, tmp_path, caplog):
+    raw = Path(raw_folder(tmp_path / "raw"))
+    listed = raw / "LEVEL - 01.csv"
+    listed.write_text(listed.read_text().splitlines()[0])
+    assert main(["build", str(raw), str(tmp_path / "exports")]) == 0
+    assert "Level 1: 0 rows" in caplog.text and "Level 14: 5 rows" in caplog.text
+
+
+def test_exports_with_an_index_column_are_refused(spark, tmp_path, caplog):
+    for name, types in mart_types().items():
+        width = len(types) + (name == HOUSEHOLD_MART)
+        (tmp_path / f"{name}.csv").write_text((",".join("1" * width) + "\n") * 2)
+    out_dir, statement = str(tmp_path / "out"), f"SELECT avg(mpce) FROM {HOUSEHOLD_MART}"
+    for command, argument in {"sql": statement, "load": out_dir, "report": out_dir}.items():
+        caplog.clear()
+        assert main([command, str(tmp_path), argument]) == 1
+        assert "has 27 columns, but the mart has 26" in caplog.text
+
+
+def test_a_job_takes_caps_classes_and_a_sector(spark, tmp_path):
+    survey = SurveyBuilder()
+    for number in range(1, 11):
+        survey.complete(key(number, sector=1 + number % 2), ("F", "5.1", 109, 100.0 * number))
+    folder, result = survey.write(tmp_path / "levels"), str(tmp_path / "result")
+    options = ["--cap", "0.75", "--classes", "2", "--sector", "2", "--save", result]
+    assert main(["run", "rural_households", folder, *options]) == 0
+    assert rows_of(spark.read.parquet(result), "sector", "mpce", "mpce_quintile") == [
+        *[(2, 100, 1), (2, 300, 1), (2, 500, 1), (2, 700, 2), (2, 700, 2)]
+    ]
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["household_master_mart"], "name their folder with --out-dir"),
+        (["stream_mart_refresh"], "name their folder with --out-dir"),
+        (["state_rank", "--out-dir", "out"], "publishes nothing"),
+        (["weight_profile", "--sector", "1"], "takes no --cap"),
+        (["state_rank", "--cap", "99"], "between 0 and 1"),
+        (["state_rank", "--cap", "0.9", "--cap", "1=0.8"], "either one cap"),
+        (["state_rank", "--classes", "0"], "at least one class"),
+    ],
+)
+def test_options_that_do_not_suit_the_job_are_refused(capsys, arguments, complaint):
+    with pytest.raises(SystemExit):
+        main(["run", arguments[0], "levels", *arguments[1:]])
+    assert complaint in capsys.readouterr().err

@@ -4,13 +4,14 @@ import pytest
 
 from hearthledger.functions.csv_lines import CsvFormat, Field
 from hearthledger.plans import ingest
-from hearthledger.sources.delivery import assign_levels
-from hearthledger.sources.extraction import Extraction, LevelError
+from hearthledger.sources.delivery import IDS_PER_FILE, assign_levels
+from hearthledger.sources.extraction import Extraction, LevelError, read_level_file
 from hearthledger.sources.layouts import declared_layouts, read_layouts
 from hearthledger.sources.level_cache import cache_levels
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.scratch import local_table
-from tests.comparing import rows_of
+from tests.builders import SurveyBuilder, key
+from tests.comparing import plan_of, rows_of
 
 LAYOUT = [Field("name", "string", True), Field("multiplier", "bigint")]
 LAYOUTS = dict.fromkeys(range(1, 16), LAYOUT)
@@ -41,10 +42,10 @@ def test_a_failing_level_is_reported_and_holds_up_no_other(spark, tmp_path, capl
     files = {
         "LEVEL 1 [final] {50%}*.csv": '\ufeff"a, b",c\r\nx,100\r\n\r\ny,NA\r\n,5\r\n',
         "level_1.csv": "a,b\nother,1\n",
-        ".level_1.csv": "a,b\nhidden,1\n",
         "level_2.csv": "a,b,c\nx,1,2\n",
         "level_3.csv": "",
         "level_4.csv": "a,b\n",
+        "_level_15.csv": "a,b\nhidden,1\n",
         "level_16.csv": "a,b\n",
         "notes.txt": "hello",
     }
@@ -56,7 +57,8 @@ def test_a_failing_level_is_reported_and_holds_up_no_other(spark, tmp_path, capl
         (3, "failed", None, None),
         (4, "loaded", 0, 0),
     ]
-    assert report[4:] == [(level, "missing", None, None) for level in range(5, 16)]
+    assert report[4:14] == [(level, "missing", None, None) for level in range(5, 15)]
+    assert report[14] == (15, "failed", None, None) and "'_level_15.csv' cannot be" in caplog.text
     tables = {level: rows_of(table) for level, table in extraction.levels().items()}
     assert tables == {1: [("x", 100), ("y", None)], 4: []}
     for warning in ("already has a file", "out of range", "gives no level", "levels [5, 6"):
@@ -102,8 +104,85 @@ def test_the_cache_parses_only_changed_levels_again(spark, tmp_path):
 
 def test_layouts_come_from_a_table_and_agree_with_the_declared_ones(spark, tmp_path, tiny_dir):
     layouts = read_layouts(spark, f"{tiny_dir}/level_layouts.parquet")
-    assert declared_layouts() == {level: layouts[level] for level in (1, 14, 15)}
+    assert declared_layouts() == layouts
     table = tmp_path / "layouts.csv"
     table.write_text("level,no,name,type,required\n1,1,name,string,true\n1,3,size,int,false\n")
     with pytest.raises(ValueError, match="column 2 exactly once"):
         read_layouts(spark, str(table))
+
+
+def with_a_bad_byte(spark, folder, encoding) -> Extraction:
+    """Two files, the second deliberately corrupted in its last line."""
+    folder.mkdir(exist_ok=True)
+    (folder / "level_1.csv").write_bytes(b"a,b\nx,1\n")
+    (folder / "level_2.csv").write_bytes(b"a,b\ny,2\nz\xe9,3\n")
+    return Extraction.of_folder(spark, str(folder), LAYOUTS, CsvFormat(encoding=encoding))
+
+
+def test_a_file_that_breaks_halfway_fails_only_its_own_level(spark, tmp_path, caplog):
+    report = with_a_bad_byte(spark, tmp_path / "raw", "US-ASCII").report()
+    assert rows_of(report, "level", "status", "row_count")[:2] == [
+        (1, "loaded", 1),
+        (2, "failed", None),
+    ]
+    assert "'level_2.csv' cannot be read: [MALFORMED_CHARACTER_CODING]" in caplog.text
+    extraction = with_a_bad_byte(spark, tmp_path / "raw", "US-ASCII")
+    stored = cache_levels(extraction, str(tmp_path / "cache"))
+    assert {no: rows_of(rows) for no, rows in stored.items()} == {1: [("x", 1)]}
+
+
+def test_a_line_that_is_no_utf8_is_set_aside(spark, tmp_path):
+    extraction = with_a_bad_byte(spark, tmp_path, "UTF-8")
+    assert rows_of(extraction.level(2)) == [("y", 2)]
+    rejected = (2 * IDS_PER_FILE + 3, 2, "encoding", None, "z\ufffd,3")
+    assert rows_of(extraction.rejected_lines()) == [rejected]
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_rejected_lines_bear_their_file_and_line_number(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    lines = ["a" * 400 + ",b", *("" if no % 7 == 0 else "row,1" for no in range(2, 401))]
+    for line_no in (2, 290, 400):
+        lines[line_no - 1] = f"broken {line_no}"
+    files = dict.fromkeys(["level_1.csv", "level_14.csv"], "\n".join(lines))
+    rejected = extract(spark, tmp_path, files).rejected_lines()
+    assert rows_of(rejected, "line_id", "line_text") == [
+        (file * IDS_PER_FILE + no, f"broken {no}") for file in (1, 2) for no in (2, 290, 400)
+    ]
+
+
+def test_a_preview_reads_as_far_as_it_must_and_no_further(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "level_1.csv").write_bytes(b"a,b\n" + b"broken\n" * 2000 + b"last,1\n")
+    # Reading the deliberately corrupted end of this file would be an error.
+    (tmp_path / "level_2.csv").write_bytes(b"a,b\n" + b"early,2\n" * 2000 + b"\xe9,3\n")
+    extraction = extract(spark, tmp_path, {}, CsvFormat(encoding="US-ASCII"))
+    names = extraction.preview(2).dropna(subset="text_value")
+    assert rows_of(names, "level", "text_value") == [(1, "last"), (2, "early"), (2, "early")]
+
+
+def test_the_preview_of_an_archive_follows_the_ids_and_pushes_their_range_down(spark, tmp_path):
+    survey = SurveyBuilder()
+    for number in range(9):
+        survey.listed(key(number))
+    survey.deliver("level_1.csv", survey.raw_lines(1))
+    survey.rows["survey_lines"].reverse()
+    preview = ingest.level_preview(spark, survey.write(tmp_path), rows=2)
+    numbers = preview.where("column_name = 'sample_hhld_no'")
+    assert rows_of(numbers, "row_no", "number_value") == [(1, 0), (2, 1)]
+    assert "LessThanOrEqual(line_id" in plan_of(preview)
+
+
+def test_a_named_file_overrides_the_rule_for_its_level_only(spark, tmp_path):
+    files = {"level_1.csv": "a,b\nx,1\n", "level_3.csv": "a,b\ny,2\n", "lvl2.csv": "a,b\nz,3\n"}
+    extract(spark, tmp_path, files | {"wide.csv": "a,b,c\n"})
+    named = {2: "lvl2.csv", 3: "absent.csv", 4: "level_1.csv"}
+    extraction = Extraction.of_folder(spark, str(tmp_path), LAYOUTS, named_files=named)
+    assert rows_of(extraction.report(), "level", "file_name", "row_count")[:4] == [
+        *[(1, "level_1.csv", 1), (2, "lvl2.csv", 1), (3, None, None), (4, "level_1.csv", 1)]
+    ]
+    assert rows_of(read_level_file(spark, f"{tmp_path}/lvl2.csv", 9, LAYOUTS)) == [("z", 3)]
+    with pytest.raises(LevelError, match="has 3 columns, but the layout has 22"):
+        read_level_file(spark, f"{tmp_path}/wide.csv", 14)
+    with pytest.raises(LevelError, match="Level 16 is unknown"):
+        read_level_file(spark, f"{tmp_path}/lvl2.csv", 16)

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from hearthledger import Survey, catalog
 from hearthledger.operators import fitting, markets, ordered
-from hearthledger.operators.expenditure import monthly_equivalent
 from hearthledger.operators.joins import many_to_many_join, null_safe_join
 from hearthledger.operators.revisions import apply_winners, winning_revisions
 from hearthledger.plans import ingest
-from hearthledger.schema import KEY
+from hearthledger.schema import FOOD, KEY, payload_types
 from hearthledger.sources import scratch
 from hearthledger.sources.tables import read_table
 from tests.comparing import assert_same_table, plan_of, rows_of, run_sql
@@ -93,8 +92,9 @@ def test_a_household_with_most_rows_is_split_among_tasks(
     if join == "household list":
         result = replace(survey, households=crowded(survey.households)).master()
     elif join == "item lines":
-        lines = monthly_equivalent(crowded(survey.spend))
-        result = markets.tail_items(survey.mart(*KEY, "final_weight"), lines)
+        amounts = [name for name, kind in payload_types(FOOD).items() if kind == "double"]
+        food = crowded(survey.spend).withColumns(dict.fromkeys(amounts, F.col("value_in_rs")))
+        result = markets.food_consumption(survey.mart(*KEY, "final_weight", "household_size"), food)
     else:
         winners = winning_revisions(read_table(spark, odd_dir, "spend_revisions"))
         result = apply_winners(crowded(survey.spend), scratch.materialize(winners))
@@ -129,3 +129,23 @@ def test_spend_lines_are_pruned_and_summed_before_their_only_shuffle(spark, tiny
 def test_a_level_scan_reads_only_its_file_and_shuffles_nothing(spark, tiny_dir):
     plan = plan_of(ingest.level_scan(spark, tiny_dir))
     assert "EqualTo(file_id" in plan and "Exchange" not in plan
+
+
+def test_item_sums_ride_in_the_only_shuffle_of_the_spend_lines(spark, tiny_dir):
+    survey = Survey.open(spark, tiny_dir)
+    measures = markets.item_measures(markets.item_codes(survey.spend), with_counts=True)
+    assert plan_of(survey.expenditure(measures)).count(") Exchange") == 1
+    for name in ("item_market_size", "top_tail_drivers"):
+        assert "level14" not in plan_of(catalog.jobs()[name](spark, tiny_dir))
+
+
+@pytest.mark.parametrize("name", ["food_consumption_by_quintile", "durable_purchase_mix"])
+def test_a_level_is_never_broadcast_however_small_it_looks(spark, tiny_dir, name):
+    steps = plan_of(catalog.jobs()[name](spark, tiny_dir)).split("\n\n")
+    (join,) = (step for step in steps if "Left keys [1]: [_hash" in step)
+    assert "SortMergeJoin" in join
+
+
+def test_the_key_audit_scans_each_level_once(spark, tiny_dir):
+    plan = plan_of(catalog.jobs()["level_key_audit"](spark, tiny_dir))
+    assert plan.count(") Scan parquet") == 7 and "Join" not in plan

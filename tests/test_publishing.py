@@ -5,10 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from hearthledger import Method, RecallRules, Survey, catalog
 from hearthledger.sources import mart_files, scratch
+from hearthledger.sources.files import Location
 from hearthledger.sources.releases import RELEASES_KEPT, Publication
 from hearthledger.survey import PREPARED
 from tests.comparing import assert_same_table, plan_of, rows_of, run_sql
@@ -99,3 +101,21 @@ def test_exports_of_other_tools_may_write_whole_numbers_as_floats(spark, tmp_pat
     types = {"serial": "bigint", "unit": "int", "a.name": "string"}
     rows = rows_of(mart_files.read_export(spark, str(file), types))
     assert rows == [(2, None, "c"), (9007199254740993, 1, 'a, "b"')]
+
+
+def test_a_line_of_the_wrong_width_fails_even_a_query_of_one_column(spark, tmp_path):
+    (file := tmp_path / "mart.csv").write_text("x,y\n1,2\n0,1,2\n")
+    export = mart_files.read_export(spark, str(file), {"x": "double", "y": "double"})
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        export.select("x").collect()
+
+
+@pytest.mark.parametrize(
+    "name", ["household_master_mart", "survey_folder_to_marts", "stream_revision_activity"]
+)
+def test_a_job_that_has_published_leaves_no_intermediate_tables(spark, tiny_dir, tmp_path, name):
+    scratch_folder = Location(spark, scratch.scratch_path(spark, "any").rpartition("/")[0])
+    before = scratch_folder.folder_names()
+    result = catalog.jobs()[name](spark, tiny_dir, str(tmp_path))
+    assert scratch_folder.folder_names() == before
+    assert result.collect()

@@ -8,16 +8,16 @@ from pyspark.errors import StreamingQueryException
 
 from hearthledger import Survey, catalog
 from hearthledger.operators.revisions import apply_winners, winning_revisions
-from hearthledger.schema import LEVEL_TABLES, SPEND, SPEND_TYPES, VISITS
+from hearthledger.schema import LEVEL_TABLES, SPEND, SPEND_TYPES, TABLE_TYPES, VISITS
 from hearthledger.sources.mart_files import HOUSEHOLD_MART
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.tables import stream_table
-from hearthledger.streaming import fieldwork
+from hearthledger.streaming import fieldwork, keyed_table, mart_refresh
 from hearthledger.streaming.mart_refresh import MartRefresher
 from hearthledger.streaming.runner import finish, start
-from tests.builders import TYPES, arrow_table
-from tests.comparing import assert_same_table, run_sql
-from tests.odd_survey import odd_survey
+from tests.builders import SurveyBuilder, arrow_table, key
+from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.odd_survey import START, odd_survey
 
 STREAMED = {
     "stream_level_ingest": ["survey_lines"],
@@ -35,7 +35,7 @@ class Feed:
         self.folder, self.streamed, self.pieces = folder, streamed, pieces
         self.survey = odd_survey()
         self.survey.describe_layouts()
-        for name in TYPES:
+        for name in TABLE_TYPES:
             (folder / f"{name}.parquet").mkdir(parents=True)
             if name not in streamed:
                 self._write(name, "all", self.survey.rows[name])
@@ -65,7 +65,7 @@ def test_every_run_catches_up_with_what_has_arrived(spark, tmp_path):
         list(pool.map(follow, STREAMED))
 
 
-@pytest.mark.parametrize("job", [job for job in STREAMED if job != "stream_level_ingest"])
+@pytest.mark.parametrize("job", STREAMED)
 def test_stops_before_and_after_publishing_lose_and_repeat_nothing(
     spark, tmp_path, monkeypatch, job
 ):
@@ -136,3 +136,65 @@ def test_applying_the_same_revisions_again_changes_nothing(spark):
     winners = winning_revisions(survey.table(spark, "spend_revisions"))
     once = apply_winners(survey.table(spark, SPEND), winners)
     assert_same_table(apply_winners(once.select(*SPEND_TYPES), winners).toArrow(), once.toArrow())
+
+
+def two_hundred_households() -> SurveyBuilder:
+    survey = SurveyBuilder()
+    for number in range(200):
+        survey.complete(key(number), ("F", "5.1", 109, 100.0 + number))
+    return survey
+
+
+def record_reads(monkeypatch, module) -> list[tuple[str, set[str]]]:
+    """The table and the buckets of every read of stored parts."""
+    reads, read_parts = [], keyed_table.read_parts
+
+    def recording(spark, release, name, *args, **options):
+        rows = read_parts(spark, release, name, *args, **options)
+        reads.append((name, {file.split("/")[-2] for file in rows.inputFiles()}))
+        return rows
+
+    monkeypatch.setattr(module, "read_parts", recording)
+    return reads
+
+
+def rewritten(release) -> list[str]:
+    return sorted(name for name, path in release.tables.items() if path.startswith(release.folder))
+
+
+def test_revising_one_household_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
+    survey = two_hundred_households()
+    survey.revise(1, "upsert", START, key(7), ("F", "5.1", 109, 1.0))
+    refresher = MartRefresher(survey.survey(spark), str(tmp_path), buckets=8)
+    refresher.publish_initial_mart()
+    reads = record_reads(monkeypatch, mart_refresh)
+    refresher.apply(survey.table(spark, "spend_revisions"), 0)
+
+    *for_totals, for_labels = reads
+    (bucket,) = set().union(*(buckets for _, buckets in for_totals))
+    assert for_labels[0] == mart_refresh.UNCAPPED and len(for_labels[1]) == 8
+    release = refresher.publication.current()
+    own_parts = [f"{name}/{bucket}" for name in (mart_refresh.UNCAPPED, mart_refresh.WINNERS)]
+    assert rewritten(release) == [HOUSEHOLD_MART, *own_parts]
+    mart = rows_of(release.read(HOUSEHOLD_MART), "mpce", "sample_hhld_no")
+    assert len(mart) == 200 and mart[:2] == [(1, 7), (100, 0)]
+
+
+def test_progress_of_one_household_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
+    survey = two_hundred_households().survey(spark)
+    progress = fieldwork.household_progress(survey.spend, survey.visits)
+    fieldwork.progress_table(spark, str(tmp_path), buckets=8).upsert(progress, 0)
+    table = fieldwork.progress_table(spark, str(tmp_path), buckets=3)
+    reads = record_reads(monkeypatch, keyed_table)
+    table.upsert(progress.where("sample_hhld_no = 7"), 1)
+    [(name, [bucket])] = reads
+    assert rewritten(table.publication.current()) == [f"{name}/{bucket}"]
+    assert rows_of(table.read(progress.schema)) == rows_of(progress)
+
+
+def test_jobs_run_on_the_ingested_levels(spark, tmp_path):
+    feed, out_dir = Feed(tmp_path / "in", ["survey_lines"], pieces=2), str(tmp_path / "out")
+    for piece in range(2):
+        feed.deliver(piece)
+        catalog.jobs()["stream_level_ingest"](spark, str(feed.folder), out_dir)
+    feed.assert_result("level_scan", Survey.open(spark, out_dir).spend)

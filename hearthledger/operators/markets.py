@@ -37,7 +37,8 @@ def item_measures(codes: ItemCodes, with_counts: bool = False) -> Measures:
     """
 
     def by_item(amount: str, data_type: str) -> Column:
-        tests = ("item_code IS NULL" if code is None else f"item_code = {code}" for code in codes)
+        no_item = "item_code IS NULL AND is_spend"
+        tests = (no_item if code is None else f"item_code = {code}" for code in codes)
         sums = ", ".join(f"sum(IF({test}, {amount}, NULL))" for test in tests)
         return F.expr(f"CAST(array({sums}) AS ARRAY<{data_type}>)")
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -36,6 +37,11 @@ def rows_of(frame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def assert_rows(frame, *expected: tuple) -> None:
+    """The frame holds just these rows, in any order, up to rounding."""
+    assert rows_of(frame) == [pytest.approx(row, abs=1e-9) for row in in_order(expected)]
+
+
 def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 

@@ -46,6 +46,12 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(marts.summarize_marts(built, args.method).orderBy("sector", "mpce_quintile", "category"))
 
 
+def scenario(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the three marts of a folder of tables under your own caps, classes and sector."""
+    summary = marts.scenario_marts_run(spark, args.data_dir, args.out_dir, {args.name: args.method})
+    _show(summary.orderBy("sector", "mpce_class", "category"))
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load exported marts into typed tables."""
     load_marts(spark, args.data_dir, args.out_dir, args.database)
@@ -197,16 +203,18 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("out_dir")
         loading.add_argument("--database", help="register the tables in this catalog database")
 
-    asking, running = command(sql), command(run)
+    asking, running, varying = command(sql), command(run), command(scenario)
     asking.add_argument("data_dir", metavar="export_dir", help="folder of exported marts")
     asking.add_argument("statement")
     running.add_argument("job", choices=catalog.jobs(), metavar="job")
-    for reading in (command(prepare), running):
+    for reading in (command(prepare), running, varying):
         reading.add_argument("data_dir", help="folder of Parquet tables, or a level cache")
+    varying.add_argument("out_dir", help="folder that holds one folder per scenario")
+    varying.add_argument("name", help="the scenario's name")
     running.add_argument("--out-dir", help="where a publishing job keeps its releases")
     for answering in (asking, running):
         answering.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
-    for analysing in (building, running):
+    for analysing in (building, running, varying):
         analysing.add_argument(
             "--cap", type=_sector_cap, action="append", default=[], metavar="[SECTOR=]PERCENTILE"
         )

@@ -91,7 +91,7 @@ def cap_sweep(
         rows.join(caps, "sector")
         .groupBy("sector", "cap_percent", "cap")
         .agg(weighted_mean("IF(mpce > cap, cap, mpce)").alias("estimate"))
-        .withColumn("benchmark", _benchmark(benchmarks))
+        .withColumn("benchmark", sector_benchmark(benchmarks))
     )
 
 
@@ -109,7 +109,7 @@ def calibrated_caps(master: DataFrame, benchmarks: Benchmarks) -> DataFrame:
     crossing = "try_divide(benchmark * weight_total - spend_before, weight_total - weight_before)"
     caps = lookup(
         running_totals(values, ["sector"], ["mpce"], ["weight", "spend"])
-        .withColumn("benchmark", _benchmark(benchmarks))
+        .withColumn("benchmark", sector_benchmark(benchmarks))
         .groupBy("sector", "benchmark")
         .agg(
             F.expr("max(spend_total / weight_total) AS uncapped_mean"),
@@ -176,6 +176,7 @@ def sketched_quantiles(
     )
 
 
-def _benchmark(benchmarks: Benchmarks) -> Column:
+def sector_benchmark(benchmarks: Benchmarks) -> Column:
+    """The published figure for a row's `sector`; null if there is none."""
     figures = (f"WHEN {sector} THEN {literal(float(mpce))}" for sector, mpce in benchmarks.items())
     return F.expr(f"CASE sector {' '.join(figures)} END")

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.aggregates import weighted_mean
+from hearthledger.functions.aggregates import stable_sum, weighted_mean, weighted_pct
 from hearthledger.functions.sql_text import literal
+from hearthledger.operators.expenditure import Measures
 from hearthledger.operators.grouping import also_pooled
 from hearthledger.operators.ordered import running_totals
 from hearthledger.sources.scratch import lookup
@@ -21,6 +22,9 @@ HEADS = "multiplier * household_size"
 
 NESTED_AREAS = ("sector", "state", "district", "fsu_serial_no")
 
+# The summary item for care in hospital, which the second visit asks about.
+HOSPITAL_ITEM = 419
+
 
 def _ranked_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each distinct MPCE of a group with its households and heads, and the heads below it."""
@@ -102,8 +106,8 @@ def theil_decomposition(master: DataFrame, nesting: Sequence[str] = NESTED_AREAS
     )
 
 
-def poverty(master: DataFrame, fraction_of_median: float = 0.6) -> DataFrame:
-    """Headcount, gap and squared gap below a line set by each sector's median person."""
+def _with_poverty_line(master: DataFrame, fraction_of_median: float) -> DataFrame:
+    """The weighted households with a positive MPCE, each under its state and under a null state."""
     rows = master.where("multiplier > 0 AND mpce > 0")
     lines = lookup(
         _ranked_values(rows, ["sector"])
@@ -111,9 +115,14 @@ def poverty(master: DataFrame, fraction_of_median: float = 0.6) -> DataFrame:
         .groupBy("sector")
         .agg(F.expr(f"{literal(fraction_of_median)} * min(mpce) AS poverty_line"))
     )
+    return also_pooled(rows.join(lines, "sector"), "state")
+
+
+def poverty(master: DataFrame, fraction_of_median: float = 0.6) -> DataFrame:
+    """Headcount, gap and squared gap below a line set by each sector's median person."""
     shortfall = "IF(mpce < poverty_line, 1 - mpce / poverty_line, 0)"
     return (
-        also_pooled(rows.join(lines, "sector"), "state")
+        _with_poverty_line(master, fraction_of_median)
         .groupBy("sector", "state", "poverty_line")
         .agg(
             F.expr(f"sum({HEADS}) / 100 AS persons"),
@@ -122,3 +131,28 @@ def poverty(master: DataFrame, fraction_of_median: float = 0.6) -> DataFrame:
             weighted_mean(f"pow({shortfall}, 2)", HEADS).alias("squared_gap"),
         )
     )
+
+
+def hospital_cost_measure() -> Measures:
+    """A household's monthly spend on care in hospital."""
+    amount = f"IF(item_code = {HOSPITAL_ITEM} AND visit_no = 2, monthly_value, NULL)"
+    return {"hospital_spend": stable_sum(amount)}
+
+
+def hospital_burden(master: DataFrame, fraction_of_median: float = 0.6) -> DataFrame:
+    """The percentages of people who pay for hospitals, heavily so, and are made poor by it."""
+    groups = {
+        "paying_pct": "cost > 0",
+        "over_10_pct": "cost > 0.1D * mpce",
+        "over_25_pct": "cost > 0.25D * mpce",
+        "impoverished_pct": "mpce >= poverty_line AND mpce - cost < poverty_line",
+    }
+    return (
+        _with_poverty_line(master, fraction_of_median)
+        .withColumn("cost", F.expr("greatest(hospital_spend / p2, 0)"))
+        .groupBy("sector", "state")
+        .agg(
+            F.expr(f"sum({HEADS}) / 100 AS persons"),
+            *(weighted_pct(test, HEADS).alias(name) for name, test in groups.items()),
+        )
+    )

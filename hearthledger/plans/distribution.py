@@ -124,3 +124,17 @@ def poverty_by_state(spark: SparkSession, data_dir: str, method: Method = STANDA
     """
     survey = Survey.open(spark, data_dir, method)
     return welfare.poverty(survey.stored_master("state", *PERSON_WEIGHT))
+
+
+def hospital_cost_burden(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
+    """Measure how many people face catastrophic hospital costs, and how many those make poor.
+
+    Costs are catastrophic above 10% or 25% of spending. The poverty line is the one of
+    `poverty_by_state`; a null state pools the sector.
+    """
+    master = Survey.open(spark, data_dir, method).stored_master(
+        "state", "p2", *PERSON_WEIGHT, measures=welfare.hospital_cost_measure()
+    )
+    return welfare.hospital_burden(master)

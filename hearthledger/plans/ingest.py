@@ -4,6 +4,7 @@ The same work on a real folder is `Extraction.of_folder`, or the `extract` comma
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from hearthledger.functions.csv_lines import CsvFormat
 from hearthledger.operators import audits
 from hearthledger.operators.grouping import stack
 from hearthledger.schema import SPEND
-from hearthledger.sources.delivery import file_manifest
+from hearthledger.sources.delivery import ArchivedDelivery, file_manifest
 from hearthledger.sources.extraction import Extraction, LevelError
 from hearthledger.sources.level_cache import cache_levels
 from hearthledger.sources.releases import Publication
-from hearthledger.sources.scratch import local_table, scratch_path
+from hearthledger.sources.scratch import collect_small, local_table, scratch_path
 from hearthledger.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,8 @@ CACHE_PROFILE = (
     "level int, column_no int, column_name string, data_type string, "
     "filled_count bigint, null_count bigint, value_sum double"
 )
+# The archived delivery's files that the name rule misses, or passes over for a faulty one.
+NAMED_FILES = {7: "level_07_fixed.csv", 10: "spend_lvl_10.csv"}
 
 
 def level_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +91,31 @@ def level_parquet_cache(
     A rerun with the same `out_dir` reuses the levels that are finished and unchanged.
     """
     extraction = Extraction.of_archive(spark, data_dir)
-    stored = cache_levels(extraction, out_dir or scratch_path(spark, "levels"))
+    return _profiles(spark, cache_levels(extraction, out_dir or scratch_path(spark, "levels")))
+
+
+def complete_delivery_load(
+    spark: SparkSession, data_dir: str, named_files: Mapping[int, str] = NAMED_FILES
+) -> DataFrame:
+    """Load all fifteen levels under the built-in layouts and profile every loaded column.
+
+    `named_files` gives levels their file regardless of its name. For a real folder, use
+    `Extraction.of_folder(...).levels()` or `extract --file`, and `read_level_file` for one file.
+    """
+    extraction = Extraction(ArchivedDelivery(spark, data_dir), named_files=named_files)
+    levels, rejected = extraction.surviving(lambda: extraction.split(extraction.lines()))
+    rejects = dict(collect_small(rejected.groupBy("level").count()))
+    files = local_table(
+        spark,
+        [(no, file.file_name, rejects.get(no, 0)) for no, file in extraction.loaded.items()],
+        "level int, file_name string, rejected_lines bigint",
+    )
+    return F.broadcast(files).join(_profiles(spark, levels), "level")
+
+
+def _profiles(spark: SparkSession, levels: Mapping[int, DataFrame]) -> DataFrame:
     nothing = local_table(spark, [], CACHE_PROFILE)
     profiles = [
-        audits.column_profile(table).withColumn("level", F.lit(no)) for no, table in stored.items()
+        audits.column_profile(table).withColumn("level", F.lit(no)) for no, table in levels.items()
     ]
     return stack([nothing, *profiles]).select(*nothing.columns)

@@ -1,15 +1,29 @@
 """Market research jobs: which households buy what, where, and at which prices."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.method import STANDARD, Method
-from hearthledger.operators import markets, prices, reach
+from hearthledger.operators import markets, people, prices, reach
 from hearthledger.operators.baskets import frequent_baskets
 from hearthledger.parallel import run_together
+from hearthledger.plans.ingest import NAMED_FILES
 from hearthledger.schema import DURABLES, FOOD, KEY, PERSONS, PROFILES, SPEND
+from hearthledger.sources.delivery import ArchivedDelivery
+from hearthledger.sources.extraction import Extraction
 from hearthledger.sources.releases import Publication
+from hearthledger.sources.scratch import local_table
 from hearthledger.sources.tables import read_level
-from hearthledger.survey import Survey
+from hearthledger.survey import ANALYSIS_LEVELS, Survey
+
+log = logging.getLogger(__name__)
+
+ANSWER_RATES = (
+    "sector int, mpce_quintile int, level int, question string, yes_households bigint, "
+    "no_households bigint, unknown_households bigint, yes_represented double, yes_pct double"
+)
 
 
 def top_tail_drivers(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
@@ -99,3 +113,28 @@ def state_price_levels(spark: SparkSession, data_dir: str, method: Method = STAN
         },
     )
     return prices.real_mpce(**inputs)
+
+
+def population_profile(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
+    """Describe each quintile's people by gender and age: schooling, internet use and meals away."""
+    mart = Survey.open(spark, data_dir, method).mart(*KEY, "final_weight")
+    return people.population_profile(mart, read_level(spark, data_dir, PERSONS))
+
+
+def ownership_and_benefit_rates(
+    spark: SparkSession,
+    data_dir: str,
+    named_files: Mapping[int, str] = NAMED_FILES,
+    method: Method = STANDARD,
+) -> DataFrame:
+    """Tabulate who owns which goods, orders what online and gets which rations or benefits.
+
+    The questions are in levels 4, 7 and 11 of the archived raw delivery, which also gives the
+    quintiles. If it lacks all three, or a level of the analysis, that is logged and gives no rows.
+    """
+    extraction = Extraction(ArchivedDelivery(spark, data_dir), named_files=named_files)
+    asked = {no: extraction.level(no) for no in people.QUESTIONS if no in extraction.loaded}
+    if not asked or not extraction.loaded.keys() >= set(ANALYSIS_LEVELS):
+        log.error("There are no rates: only levels %s are loaded", list(extraction.loaded))
+        return local_table(spark, [], ANSWER_RATES)
+    return people.answer_rates(extraction.survey(method).mart(*KEY, "final_weight"), asked)

@@ -1,18 +1,30 @@
 """Jobs that publish, export and load the three marts."""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger import monitoring
-from hearthledger.method import STANDARD, Method
-from hearthledger.operators import audits, categories, distribution, expenditure
+from hearthledger.method import RURAL, STANDARD, URBAN, Method
+from hearthledger.operators import audits, categories, distribution, expenditure, people
 from hearthledger.operators.capping import cap_and_classify
 from hearthledger.operators.grouping import stack
 from hearthledger.parallel import run_together
-from hearthledger.schema import CATEGORY_MART_TYPES, HOUSEHOLDS, KEY, MASTER_TYPES, SEGMENT
+from hearthledger.schema import (
+    CATEGORY_MART_TYPES,
+    DURABLES,
+    FOOD,
+    HOUSEHOLDS,
+    KEY,
+    MASTER_TYPES,
+    PERSONS,
+    PROFILES,
+    SEGMENT,
+)
 from hearthledger.sources import mart_files
 from hearthledger.sources.extraction import Extraction, LevelError
 from hearthledger.sources.releases import Publication
@@ -23,6 +35,7 @@ from hearthledger.sources.scratch import (
     scratch_path,
     scratch_scope,
 )
+from hearthledger.sources.tables import read_level
 from hearthledger.survey import ANALYSIS_LEVELS, Marts, Survey
 
 log = logging.getLogger(__name__)
@@ -32,6 +45,10 @@ MART_SUMMARY = (
     "category_rows bigint, share double"
 )
 WAVE_FIGURES = "sector int, mpce_quintile int, weighted_mpce double, food_share double"
+SCENARIOS = {
+    "urban": Method(cap_percentiles=0.95, classes=4, sector=URBAN),
+    "national": Method(cap_percentiles={RURAL: 0.97, URBAN: 0.93}, classes=8),
+}
 
 
 @scratch_scope()
@@ -74,6 +91,52 @@ def category_share_by_quintile(
     return categories.with_short_names(stored, method.categories)
 
 
+@scratch_scope()
+def household_wide_mart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, method: Method = STANDARD
+) -> DataFrame:
+    """Publish one analysis table: MPCE beside each household's profile, members, food and durables.
+
+    The table is named `household_wide`. Its food and durable sums are neither weighted nor scaled,
+    and those of durables are yearly.
+    """
+    mart = Survey.open(spark, data_dir, method).mart(*KEY, "final_weight")
+    levels = {no: read_level(spark, data_dir, no) for no in (PERSONS, PROFILES, FOOD, DURABLES)}
+    wide = people.wide_households(mart.drop("winsor_scale_factor"), levels)
+    stored = Publication(spark, out_dir).replace("household_wide", wide)
+    if (before := mart.count()) != (after := stored.count()):
+        log.warning("Merging the levels turned %d rows into %d", before, after)
+    return stored
+
+
+@scratch_scope()
+def scenario_marts_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scenarios: Mapping[str, Method] = SCENARIOS,
+) -> DataFrame:
+    """Publish the three marts under other caps, classes or sectors, and summarise them.
+
+    Each scenario has its own folder below `out_dir`, so a rerun of one leaves the others. Scenarios
+    with the same recall rules and categories share one scan of the spend lines.
+    """
+    out_dir, masters, summaries = out_dir or scratch_path(spark, "scenarios"), {}, []
+    for name, method in scenarios.items():
+        rules = (method.recall, method.categories)
+        if rules not in masters:
+            whole = Survey.open(spark, data_dir, replace(method, sector=None))
+            measures = categories.category_measure(method.categories)
+            masters[rules] = materialize(whole.master(measures))
+        master = Survey.open(spark, data_dir, method).in_scope(masters[rules])
+        marts = Marts.of(cap_and_classify(master, method.cap_percentiles, method.classes), method)
+        tables = mart_files.as_tables(marts, method)
+        stored = Publication(spark, f"{out_dir}/{name}").publish(tables)
+        summary = summarize_marts(mart_files.as_marts(stored, method), method)
+        summaries.append(summary.select(F.lit(name).alias("scenario"), "*"))
+    return stack(summaries).withColumnRenamed("mpce_quintile", "mpce_class")
+
+
 def build_and_export(
     extraction: Extraction, out_dir: str | None, method: Method = STANDARD
 ) -> Marts:

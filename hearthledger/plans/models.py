@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.method import STANDARD, Method
-from hearthledger.models import anomalies, engel, segments, small_areas, targeting
+from hearthledger.models import anomalies, demand, engel, segments, small_areas, targeting
 from hearthledger.operators import categories, imputation
 from hearthledger.operators.expenditure import categorized_lines
-from hearthledger.schema import DURABLES, KEY, PERSONS, PROFILES, SPEND
+from hearthledger.schema import DURABLES, FOOD, KEY, PERSONS, PROFILES, SPEND
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.scratch import materialize, scratch_scope
 from hearthledger.sources.tables import read_level
@@ -106,6 +106,15 @@ def unusual_spending_patterns(
     )
 
 
+def food_price_elasticities(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
+    """Estimate how the quantity eaten of each food responds to its local price and to spending."""
+    survey = Survey.open(spark, data_dir, method)
+    master = survey.stored_master(*KEY, "final_weight", "household_size")
+    return demand.price_elasticities(master, read_level(spark, data_dir, FOOD))
+
+
 def _profiles_and_persons(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_level(spark, data_dir, PROFILES), read_level(spark, data_dir, PERSONS)
 

@@ -1,16 +1,26 @@
-"""Jobs on late corrections to the spend lines."""
+"""Jobs that correct the levels: by a log of late revisions, or by rule."""
+
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.method import STANDARD, Method
+from hearthledger.operators import repairs
 from hearthledger.operators.capping import cap_and_classify
+from hearthledger.operators.grouping import stack
+from hearthledger.operators.joins import attach
 from hearthledger.operators.revisions import apply_winners, quintile_moves, winning_revisions
-from hearthledger.schema import KEY, LEVEL_TABLES, SPEND
+from hearthledger.parallel import run_together
+from hearthledger.schema import HOUSEHOLDS, KEY, LEVEL_TABLES, MASTER_TYPES, SPEND, VISITS
+from hearthledger.sources.mart_files import HOUSEHOLD_MART
 from hearthledger.sources.releases import Publication
-from hearthledger.sources.scratch import materialize, scratch_scope
+from hearthledger.sources.scratch import collect_small, materialize, scratch_scope
 from hearthledger.sources.tables import read_level, read_table
 from hearthledger.survey import Survey
 
+log = logging.getLogger(__name__)
+
 
 @scratch_scope()
 def apply_spend_revisions(
@@ -33,5 +43,38 @@ def revision_impact(spark: SparkSession, data_dir: str, method: Method = STANDAR
     return quintile_moves(*(cap_and_classify(master, caps, classes) for master in (before, after)))
 
 
+@scratch_scope()
+def repair_and_rebuild(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, method: Method = STANDARD
+) -> DataFrame:
+    """Repair misspelt codes, miskeyed households and repeats, and rebuild the household mart.
+
+    One release holds the three repaired levels, so other jobs can run on `out_dir`, the mart, the
+    rows changed and removed per level as `repairs`, and the result as `repaired_households`: each
+    household's MPCE after and before. The original levels stay as they are.
+    """
+    survey = Survey.open(spark, data_dir, method)
+    plans = {
+        HOUSEHOLDS: repairs.repair_list(survey.households, survey.spend),
+        SPEND: repairs.repair_codes(survey.spend),
+        VISITS: repairs.repair_codes(survey.visits),
+    }
+    fixed = run_together(spark, {no: partial(materialize, rows) for no, rows in plans.items()})
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in repairs.TALLIES]
+    report = stack(rows.selectExpr(f"{no} AS level", *sums) for no, rows in fixed.items())
+    before = survey.mart(*KEY).selectExpr(*KEY, "mpce AS mpce_before").distinct()
+    relinked = fixed[HOUSEHOLDS].selectExpr(*KEY, "changed > 0 AS relinked")
+
+    with Publication(spark, out_dir).release() as draft:
+        tables = {LEVEL_TABLES[no]: rows.drop(*repairs.TALLIES) for no, rows in fixed.items()}
+        repaired = Survey(*draft.write_all(tables).values(), method)
+        for level, changed, removed in collect_small(draft.write("repairs", report)):
+            repair = "relinked" if level == HOUSEHOLDS else "recoded"
+            log.info("Level %d: %d rows %s, %d repeats removed", level, changed, repair, removed)
+        mart = draft.write(HOUSEHOLD_MART, repaired.mart(*MASTER_TYPES))
+        after = mart.select(*KEY, "final_weight", "household_size", "mpce", "mpce_quintile")
+        return draft.write("repaired_households", attach(attach(after, relinked), before))
+
+
 def _stored_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(winning_revisions(read_table(spark, data_dir, "spend_revisions")))

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger import monitoring
 from hearthledger.method import STANDARD, Method
-from hearthledger.operators import sampling
+from hearthledger.operators import audits, sampling, third_visit
+from hearthledger.operators.capping import winsorize
+from hearthledger.operators.grouping import stack
 from hearthledger.operators.raking import rake
+from hearthledger.operators.sensitivity import visit_weight_measures
 from hearthledger.schema import HOUSEHOLDS, KEY, LEVEL_TABLES, SPEND, VISITS
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.scratch import materialize, scratch_scope
-from hearthledger.sources.tables import read_level
+from hearthledger.sources.tables import read_level, read_table
 from hearthledger.survey import Survey
 
 
@@ -68,3 +72,21 @@ def rake_weights(spark: SparkSession, data_dir: str, method: Method = STANDARD)
     listing = Survey.open(spark, data_dir, method).listing()
     needed = listing.select(*KEY, "final_weight", "total_monthly_expenditure", "p1")
     return rake(materialize(needed))
+
+
+def third_visit_weighted_mpce(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
+    """Estimate MPCE with the weight of each household's last visit, as the official method does.
+
+    The visits come in an order drawn for each household, so the field diary decides which was last.
+    Gaps to the published figures are logged. `third_visit.with_third_visit` gives the households.
+    """
+    master = Survey.open(spark, data_dir, method).master(visit_weight_measures())
+    diary = read_table(spark, data_dir, "visit_log")
+    households = materialize(third_visit.with_third_visit(master, diary))
+    stages = {"uncapped": households, "capped": winsorize(households, method.cap_percentiles)}
+    official = {name: rows.withColumn("final_weight", rows.weight) for name, rows in stages.items()}
+    monitoring.report_benchmarks(audits.benchmark_gaps(official, method))
+    staged = stack(rows.selectExpr(f"'{name}' AS stage", "*") for name, rows in stages.items())
+    return third_visit.third_visit_means(staged, method.benchmarks)

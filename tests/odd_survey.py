@@ -7,7 +7,17 @@ many households tie, and one sector has a single household while another has no
 import random
 from datetime import UTC, datetime, timedelta
 
-from hearthledger.schema import DURABLES, FOOD, HOUSEHOLDS, PERSONS, PROFILES, SPEND, VISITS
+from hearthledger.schema import (
+    DURABLES,
+    FOOD,
+    HOUSEHOLDS,
+    LEVEL_TABLES,
+    PERSONS,
+    PROFILES,
+    SPEND,
+    VISITS,
+    payload_types,
+)
 from tests.builders import SurveyBuilder, key
 
 ITEMS = [
@@ -51,6 +61,7 @@ def odd_survey(seed: int = 7) -> SurveyBuilder:
     survey.complete(key(602, sector=8), ("F", "5.1", 109, -5.0), multiplier=0)
 
     _add_revisions(survey, households, chance)
+    _add_diary_and_details(survey, households, random.Random(seed))
     for rows in survey.rows.values():
         rows.extend(chance.sample(rows, len(rows) // 10))
         chance.shuffle(rows)
@@ -119,6 +130,24 @@ def _fill(survey: SurveyBuilder, household: dict, chance: random.Random) -> None
         )
 
 
+def _add_diary_and_details(survey: SurveyBuilder, households: list[dict], chance: random.Random):
+    for household in households:
+        for code in chance.choice(["FCD", "FCDH", "DCFF", "FC", "FCd"]):
+            time = chance.choice([None, *(START + timedelta(days=day // 2) for day in range(9))])
+            visit = {"questionnaire_no": code, "visited_at": time}
+            survey.rows["visit_log"].append(household | visit)
+        if chance.random() < 0.3:
+            cost = chance.choice([None, -8.0, chance.randrange(900_000) / 8])
+            survey.spends(household, (chance.choice("CCCF"), "10.2", 419, cost))
+    for person in survey.rows[LEVEL_TABLES[PERSONS]]:
+        person["used_internet"] = chance.choice(["1", "2", " 1", None])
+        for name in ("years_of_education", "meals_from_school", "meals_at_home"):
+            person[name] = chance.choice([None, 0, chance.randrange(20)])
+    survey.listed(key(700, sample_su_no=2))
+    survey.spends(key(700), ("f ", "5.1", 109, 90.0))
+    survey.visited(key(700), ("F", 1), ("c", 1), ("D", 1))
+
+
 def _add_revisions(survey: SurveyBuilder, households: list[dict], chance: random.Random) -> None:
     for number in range(300):
         code, section, item = chance.choice([*ITEMS[:3], (None, "5.1", None)])
@@ -149,3 +178,13 @@ def _deliver(survey: SurveyBuilder) -> None:
     survey.deliver("level_013.csv", survey.raw_lines(DURABLES)[:1])
     survey.deliver("level_16.csv", ["a", "1"])
     survey.deliver("level_3.xlsx", [])
+
+    chance, listed = random.Random(0), survey.raw_lines(HOUSEHOLDS)
+    for level, name in {4: "level_4.csv", 7: "level_07_fixed.csv"}.items():
+        width = len(payload_types(level)) + 1
+        rows = (
+            line.split(",")[:18] + chance.choices(["1", "2", "2", "", "01"], k=width)
+            for line in listed[:-20] + listed[1:30]
+        )
+        survey.deliver(name, list(map(",".join, rows)))
+    survey.deliver("LEVEL_07.csv", ["too,narrow"])

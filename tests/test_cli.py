@@ -126,3 +126,13 @@ def test_options_that_do_not_suit_the_job_are_refused(capsys, arguments, complai
     with pytest.raises(SystemExit):
         main(["run", arguments[0], "levels", *arguments[1:]])
     assert complaint in capsys.readouterr().err
+
+
+def test_rerunning_a_scenario_leaves_the_others(spark, tiny_dir, tmp_path):
+    for name, classes in [("coarse", "2"), ("fine", "6"), ("coarse", "3")]:
+        options = ["--classes", classes, "--sector", "2"]
+        assert main(["scenario", tiny_dir, str(tmp_path), name, *options]) == 0
+    for name, classes in {"coarse": 3, "fine": 6}.items():
+        mart = Publication(spark, tmp_path / name).current().read(HOUSEHOLD_MART)
+        segments = set(rows_of(mart, "sector", "mpce_quintile"))
+        assert segments == {(2, no + 1) for no in range(classes)}

@@ -94,7 +94,9 @@ def _large_star(edges: pa.Table) -> pa.Table:
     all buckets cancel out once no edge joins two labels.
     """
     graph = _LocalGraph(edges)
-    own, neighbours = graph.ends
+    # An edge that was listed twice would cancel itself.
+    size = len(graph.nodes)
+    own, neighbours = np.divmod(np.unique(graph.ends[0] * size + graph.ends[1]), size)
     members = np.union1d(own, neighbours[neighbours > own])
     parts = (np.minimum(own, neighbours), np.maximum(own, neighbours), graph.labels[own])
     low, high, label = (graph.nodes[part[own != neighbours]].view(np.uint64) for part in parts)

@@ -65,7 +65,8 @@ def test_tables_without_links(spark, rows):
     assert rows_of(near_duplicates(documents(spark, rows))) == brute_force(rows, 5)
 
 
-def test_components_of_paths_stars_and_random_graphs(spark):
+@pytest.mark.parametrize("copies", [1, 2])
+def test_components_of_paths_stars_and_random_graphs(spark, copies):
     draw = random.Random(0)
     links = [
         *((i, i + 1) for i in range(500)),
@@ -74,5 +75,5 @@ def test_components_of_paths_stars_and_random_graphs(spark):
         (5000, 5000),
     ]
     expected = smallest_linked({node for link in links for node in link}, links)
-    found = connected_components(local_table(spark, links, "node long, other long"))
+    found = connected_components(local_table(spark, links * copies, "node long, other long"))
     assert rows_of(found) == sorted(expected.items())

@@ -23,8 +23,7 @@ UNDETERMINED = "und"
 # The prototypes are broadcast. More labels than this are an error in the `lang` column.
 MAX_LANGUAGES = 2_000
 GRAM_LETTERS, LETTER_BITS = 3, 21
-# Sums of this many small weights are exact in single precision, and fit the processor's cache.
-GRAMS_AT_ONCE = 128
+GRAMS_AT_ONCE = 300
 COUNTED_BYTES = 2**22
 
 
@@ -37,8 +36,8 @@ class LanguageModel(NamedTuple):
 
     @property
     def chance_score(self) -> float:
-        """Two standard deviations of the cosine between unrelated profiles."""
-        return 2 / self.prototypes.shape[1] ** 0.5
+        """Three standard deviations of the cosine between unrelated profiles."""
+        return 3 / self.prototypes.shape[1] ** 0.5
 
 
 class Encoder:
@@ -48,7 +47,7 @@ class Encoder:
         self._dimensions, self._seed = dimensions, seed
         self._is_letter = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype="u4").view("U1"))
         self._rows = np.full(sys.maxunicode + 1, -1, np.int32)
-        self._rotations = np.empty((GRAM_LETTERS, 0, dimensions // 8), np.uint8)
+        self._rotations = np.empty((GRAM_LETTERS, 0, dimensions // 64), np.uint64)
 
     def trigrams(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         """The distinct trigrams, weighted by the logarithm of their counts so none dominates.
@@ -62,19 +61,23 @@ class Encoder:
         codes = np.where(letters, codes, ord(" "))[stays]
         grams = (codes[:-2] << LETTER_BITS | codes[1:-1]) << LETTER_BITS | codes[2:]
         grams, counts = np.unique(grams, return_counts=True)
-        return grams, np.frexp(counts)[1].astype(np.float32)
+        return grams, np.frexp(counts)[1]
 
     def bundle(self, grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The weighted sum of the trigrams' vectors."""
+        """The sum of the trigrams' vectors under whole weights, one binary digit at a time."""
         shifts = LETTER_BITS * np.arange(GRAM_LETTERS)[:, None]
         rows = self._letter_rows(grams >> shifts & 2**LETTER_BITS - 1)
-        last, middle, first = self._rotations
-        ones = np.zeros(self._dimensions)
-        for start in range(0, len(grams), GRAMS_AT_ONCE):
-            part = slice(start, start + GRAMS_AT_ONCE)
-            bound = last[rows[0, part]] ^ middle[rows[1, part]] ^ first[rows[2, part]]
-            ones += weights[part] @ np.unpackbits(bound, axis=1).astype(weights.dtype)
-        return weights.sum(dtype=np.float64) - 2 * ones
+        ones = np.zeros(self._dimensions, np.int64)
+        for digit in reversed(range(int(weights.max(initial=0)).bit_length())):
+            chosen = rows[:, weights >> digit & 1 == 1]
+            ones *= 2
+            for start in range(0, chosen.shape[1], GRAMS_AT_ONCE):
+                last, middle, first = chosen[:, start : start + GRAMS_AT_ONCE]
+                bound = self._rotations[0, last]
+                bound ^= self._rotations[1, middle]
+                bound ^= self._rotations[2, first]
+                ones += _count_ones(bound)
+        return weights.sum() - 2 * ones
 
     def _letter_rows(self, codes: np.ndarray) -> np.ndarray:
         """Draw the vectors of new letters, from the seed and the letter alone."""
@@ -82,22 +85,23 @@ class Encoder:
         if rows.min(initial=0) >= 0:
             return rows
         new = np.unique(codes[rows < 0])
-        generators = (np.random.default_rng([self._seed, code]) for code in new)
-        vectors = np.array([generator.integers(2, size=self._dimensions) for generator in generators])
+        draws = (np.random.default_rng([self._seed, code]) for code in new)
+        vectors = np.array([draw.integers(2, size=self._dimensions, dtype=bool) for draw in draws])
         rotated = [np.roll(vectors, place, axis=1) for place in range(GRAM_LETTERS)]
+        packed = np.packbits(rotated, axis=2).view(np.uint64)
         self._rows[new] = self._rotations.shape[1] + np.arange(len(new))
-        self._rotations = np.concatenate([self._rotations, np.packbits(rotated, axis=2)], axis=1)
+        self._rotations = np.concatenate([self._rotations, packed], axis=1)
         return self._rows[codes]
 
 
-def fit_languages(docs: DataFrame, dimensions: int = 2048, seed: int = 0) -> LanguageModel:
+def fit_languages(docs: DataFrame, dimensions: int = 4096, seed: int = 0) -> LanguageModel:
     """Bundle all texts of each `lang` into its prototype. Each task sends one vector per language.
 
     Rows without a label or without a letter teach nothing, a repeated row counts each time, and no
     rows give a model without languages. The sums are whole numbers, so reruns agree exactly.
     """
-    if dimensions < 8 or dimensions % 8:
-        raise ValueError("The number of dimensions must be a multiple of eight")
+    if dimensions < 64 or dimensions % 64:
+        raise ValueError("The number of dimensions must be a multiple of 64")
     labelled = docs.select(
         F.col("lang").cast("string"), F.col("text").cast("string").cast("binary")
     ).dropna()
@@ -143,7 +147,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Rows without an id and other columns are ignored, and an empty table gives an empty result.
     """
     prediction = predicted_language(docs.sparkSession, model, F.col("text"))
-    return document_texts(docs).select("doc_id", prediction.alias("best")).select("doc_id", "best.*")
+    return document_texts(docs).withColumn("best", prediction).select("doc_id", "best.*")
 
 
 def _sum_profiles(
@@ -161,9 +165,8 @@ def _sum_profiles(
                 grams, weights = map(np.concatenate, zip(*texts))
                 if len(grams):
                     encoded = pa.array(grams).dictionary_encode()
-                    totals = np.bincount(encoded.indices.to_numpy(), weights)
-                    profile = encoder.bundle(encoded.dictionary.to_numpy(), totals)
-                    profiles[language] += profile.astype(np.int64)
+                    totals = np.bincount(encoded.indices.to_numpy(), weights).astype(np.int64)
+                    profiles[language] += encoder.bundle(encoded.dictionary.to_numpy(), totals)
     if profiles:
         yield pa.record_batch({"lang": list(profiles), "profile": list(profiles.values())})
 
@@ -177,5 +180,21 @@ def _nearest(model: LanguageModel, encoder: Encoder, text: bytes | None) -> tupl
     return model.languages[best], min(max(float(cosines[best]), 0.0), 1.0)
 
 
+def _count_ones(vectors: np.ndarray) -> np.ndarray:
+    """The number of ones in each dimension of packed vectors, the dimensions in a fixed order.
+
+    Every fourth bit is added at once, fifteen vectors at a time so that no sum carries over.
+    """
+    groups = -(-len(vectors) // 15)
+    spaced = np.zeros((15 * groups, vectors.shape[1]), np.uint64)
+    sums = np.empty((groups, 4, vectors.shape[1]), np.uint64)
+    for shift in range(4):
+        np.right_shift(vectors, shift, out=spaced[: len(vectors)])
+        spaced &= 0x1111111111111111
+        sums[:, shift] = spaced.reshape(15, groups, -1).sum(axis=0)
+    halves = (sums.view(np.uint8) & 15, sums.view(np.uint8) >> 4)
+    return np.concatenate([half.sum(axis=0, dtype=np.uint16) for half in halves], axis=None)
+
+
 def _unit(profiles: np.ndarray) -> np.ndarray:
     return profiles / np.maximum(np.linalg.norm(profiles, axis=-1, keepdims=True), 1)

@@ -36,13 +36,22 @@ def test_odd_rows(spark):
 def test_prototypes_are_the_sums_of_the_profiles(spark):
     texts = ["one text", "another text", "one text"]
     model = fit_languages(documents(spark, [(0, text, "en") for text in texts], LABELLED))
-    encoder = Encoder(2048, 0)
+    encoder = Encoder(4096, 0)
     total = sum(encoder.bundle(*encoder.trigrams(text.encode())) for text in texts)
     assert np.allclose(model.prototypes[0], total / np.linalg.norm(total))
 
 
+def test_a_bundle_is_the_weighted_sum_of_vectors_of_plus_and_minus_ones():
+    encoder, draw = Encoder(256, 0), np.random.default_rng(0)
+    grams, _ = encoder.trigrams("".join(draw.choice(list("abcdefghij"), 3000)).encode())
+    weights = draw.integers(1000, size=len(grams))
+    vectors = np.array([encoder.bundle(gram, np.array([1])) for gram in grams[:, None]])
+    assert set(vectors.ravel()) == {-1, 1}
+    assert np.array_equal(encoder.bundle(grams, weights), weights @ vectors)
+
+
 def test_the_order_of_letters_matters():
-    encoder = Encoder(2048, 0)
+    encoder = Encoder(4096, 0)
     one, other = (encoder.bundle(*encoder.trigrams(text)) for text in (b"abc", b"cba"))
     assert abs(one @ other) < 0.1 * (one @ one)
 

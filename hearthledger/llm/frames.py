@@ -48,7 +48,11 @@ def id_set(rows: DataFrame) -> DataFrame:
 
 
 def spread_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """An inner or left join in which one key may hold any share of `rows`.
 

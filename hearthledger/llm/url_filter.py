@@ -2,17 +2,20 @@
 
 A list is a log of dated entries. Each entry holds until the next one for its pattern, which turns
 the log into validity intervals. A capture looks up the suffixes of its host and the prefixes of its
-path, and meets only the intervals that touch its own stretch of time, so a pattern's long history
-does not multiply a busy host's captures. Everything runs in Spark's built-in functions.
+path. Lookups and intervals are then sorted into one timeline per pattern, which is cut into slices
+of equal size, so neither a busy host nor a long history meets in one task, and they never multiply.
+Everything runs in Spark's built-in functions.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthledger.llm.frames import spread_join
+from hearthledger.operators.grouping import stack
 from hearthledger.sources.scratch import materialize
 
-PERIOD_DAYS = 30
 # An optional scheme and login, the host, an optional port, and the path up to query or fragment.
 URL = (
     r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?)?+"
@@ -42,21 +45,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .where("pattern IS NOT NULL AND force > 0 AND valid_from IS NOT NULL")
         .groupBy(*SERIES, "valid_from")
         .agg(F.max("force").alias("force"))
-        .withColumn("period", _period("valid_from"))
-    )
-    # The next change is sought within the period. Each period's first change is also copied to the
-    # period before it, so no task sees a pattern's whole history.
-    earlier = F.lag("period").over(Window.partitionBy(*SERIES).orderBy("period"))
-    closers = (
-        changes.groupBy(*SERIES, "period")
-        .agg(F.min("valid_from").alias("valid_from"))
-        .withColumn("period", earlier)
-        .where("period IS NOT NULL")
     )
-    following = F.lead("valid_from").over(Window.partitionBy(*SERIES, "period").orderBy("valid_from"))
     return (
-        changes.unionByName(closers, allowMissingColumns=True)
-        .withColumn("valid_to", following)
+        _look_back(changes, [F.desc("valid_from")], F.min, "valid_from", "valid_to")
         .where("force > 1")
         .selectExpr(*SERIES, "IF(force = 3, 'block', 'allow') AS action", "valid_from", "valid_to")
     )
@@ -87,22 +78,24 @@ def filter_urls(captures: DataFrame, entries: DataFrame, key: str = "page_id") -
     )
     labels, segments = _url_parts(F.col("url"))
     identity = F.expr("unhex(md5(to_json(struct(key, url, unix_micros(fetched_at)))))")
-    rows = materialize(rows.withColumns({"capture": identity, "labels": labels, "segments": segments}))
-    probes = rows.where("size(labels) > 0 AND fetched_at IS NOT NULL").select(
+    parts = {"capture": identity, "labels": labels, "segments": segments}
+    rows = materialize(rows.withColumns(parts))
+    lookups = rows.where("size(labels) > 0 AND fetched_at IS NOT NULL").select(
         "capture",
-        "fetched_at",
-        _period("fetched_at").alias("period"),
+        F.col("fetched_at").alias("time"),
         F.explode(_covering_patterns(host_depth or 1, path_depth or 0)).alias("pattern"),
     )
+    lookups = spread_join(lookups, intervals.select(*SERIES).distinct(), ["pattern"], ["capture"])
 
-    in_period = F.col("period").between(
-        _period("valid_from"), F.coalesce(_period("valid_to"), "period")
-    )
-    cells = probes.select("pattern", "period").distinct().join(intervals, "pattern").where(in_period)
+    interval = F.struct("valid_from", "valid_to", "action", *depths).alias("interval")
+    starts = intervals.select(*SERIES, F.col("valid_from").alias("time"), interval)
+    # A start has no capture, so it sorts before the lookups of the same instant.
+    in_time = [F.col("time"), F.col("capture")]
     deciding = F.struct(*depths, "action", *SERIES, "valid_from", "valid_to")
     decisions = (
-        spread_join(probes, cells, ["pattern", "period"], ["capture"], "inner")
-        .where("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
+        _look_back(stack([starts, lookups]), in_time, F.max, "interval", "latest")
+        .select(*SERIES, "capture", "time", "latest.*")
+        .where("capture IS NOT NULL AND valid_from <= time AND (time < valid_to) IS NOT FALSE")
         .groupBy("capture")
         .agg(F.max(deciding).alias("entry"))
     )
@@ -121,6 +114,26 @@ def filter_urls(captures: DataFrame, entries: DataFrame, key: str = "page_id") -
     )
 
 
+def _look_back(
+    rows: DataFrame, order: list[Column], pick: Callable[[str], Column], value: str, name: str
+) -> DataFrame:
+    """Add as `name` the minimum or maximum of `value` over the earlier rows of the same series.
+
+    The window runs within slices of a range sort. Each slice inherits one row from those before it.
+    """
+    ranged = rows.repartitionByRange(*SERIES, *order)
+    sliced = materialize(ranged.withColumns({"slice": F.spark_partition_id(), "own": F.lit(True)}))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    inherited = (
+        sliced.groupBy(*SERIES, "slice")
+        .agg(pick(value).alias(value))
+        .withColumn(value, pick(value).over(earlier.partitionBy(*SERIES).orderBy("slice")))
+        .dropna(subset=value)
+    )
+    within = earlier.partitionBy(*SERIES, "slice").orderBy("own", *order)
+    return stack([sliced, inherited]).withColumn(name, pick(value).over(within)).where("own")
+
+
 def _url_parts(url: Column) -> tuple[Column, Column]:
     """The lower-cased labels of the host and the segments of the path; empty ones are dropped."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), URL, group) for group in (1, 2))
@@ -141,7 +154,3 @@ def _covering_patterns(host_depth: int, path_depth: int) -> Column:
         return F.transform(paths, lambda depth: _pattern(host, F.slice("segments", 1, depth)))
 
     return F.flatten(F.transform(hosts, with_paths))
-
-
-def _period(time: str) -> Column:
-    return F.floor(F.unix_seconds(time) / (PERIOD_DAYS * 86_400))

@@ -24,10 +24,11 @@ def test_entries_hold_until_the_next(spark):
         *[("l", "A.test.", "block", day(0)), ("l", "a.test", "block", day(0))],
         *[("l", "a.test", "remove", day(100)), ("l", "https://a.test/", "allow", day(101))],
         *[("l", "a.test", "remove", day(101)), (None, "a.test/x/", "block", day(5))],
-        *[("l", None, "block", day(1)), ("l", "a.test", "?", day(1)), ("l", "a.test", "allow", None)],
+        *[("l", None, "block", day(1)), ("l", "a.test", "?", day(1))],
+        ("l", "a.test", "allow", None),
     ]
     intervals = validity_intervals(documents(spark, entries, ENTRY)).selectExpr(
-        "list_name", "pattern", "action", "(unix_seconds(valid_to) - unix_seconds(valid_from)) / 86400"
+        "list_name", "pattern", "action", "(bigint(valid_to) - bigint(valid_from)) / 86400"
     )
     assert rows_of(intervals) == [
         (None, "a.test/x", "block", None),
@@ -61,7 +62,7 @@ def test_boundaries_specificity_and_odd_rows(spark):
     assert verdicts(spark, captures, entries) == [(None, "block"), *expected, expected[-1]]
 
 
-def test_a_busy_host_with_a_long_history_against_brute_force(spark):
+def test_a_busy_host_with_a_long_history_against_brute_force(spark, as_if_large):
     draw = random.Random(0)
     patterns = ["a.test", "a.test/p", "w.a.test", "w.a.test/p"]
     actions = ["remove", "allow", "block"]

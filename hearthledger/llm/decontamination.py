@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger.llm.arrays import (
@@ -38,7 +38,7 @@ SEPARATOR, FIRST_WORD = 1, 2
 
 
 class Phrases(NamedTuple):
-    """The windows of some benchmark items: window `i` is `words[ends[i] - lengths[i] : ends[i]]`."""
+    """Windows of benchmark items: window `i` is `words[ends[i] - lengths[i] : ends[i]]`."""
 
     vocabulary: pa.Array
     words: np.ndarray
@@ -76,12 +76,11 @@ def find_contamination(
     size = items.agg(F.sum(F.length("text") + F.ifnull(F.length("item_id"), F.lit(0)))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
 
-    marked = document_bytes(
-        docs, F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("item_ids")
-    )
+    nothing = {"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
+    marked = document_bytes(docs).withColumns(nothing)
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
-        found = _search_column(docs, _phrases(chosen.toArrow(), window))
+        found = _search_column(docs.sparkSession, _phrases(chosen.toArrow(), window))
         marked = (materialize(marked) if block else marked).withColumn("found", found)
         item_ids = F.array_sort(F.array_compact(F.array_union("item_ids", "found.item_ids")))
         marked = marked.select(
@@ -105,8 +104,8 @@ def _phrases(items: pa.Table, window: int) -> Phrases:
     return Phrases(words.vocabulary, words.ids, ends, lengths[owners], owners, item_ids)
 
 
-def _search_column(docs: DataFrame, phrases: Phrases) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(phrases)
+def _search_column(spark: SparkSession, phrases: Phrases) -> Column:
+    shared = spark.sparkContext.broadcast(phrases)
 
     def search(texts: pa.Array, spans: pa.Array) -> pa.Array:
         shards = by_size(texts, SHARD_BYTES)

@@ -136,4 +136,4 @@ def _compare_texts(suspects: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sha2("text", 256).alias("text_sha256"),
     )
-    return spread_join(rows, groups, ["text"], ["doc_id"], "inner").drop("text")
+    return spread_join(rows, groups, ["text"], ["doc_id"]).drop("text")

@@ -64,7 +64,7 @@ def candidate_links(sets: DataFrame, forest: Forest) -> DataFrame:
     Each stretch of a tree sends a spanning forest of its candidates, not their pairs. `sets` is
     read more than once, so it should be stored.
     """
-    label = F.expr(f"substring(concat(signature, signature), tree * {TREE_STRIDE} + 1, {LABEL_DEPTH})")
+    label = F.expr(f"substring(signature || signature, tree * {TREE_STRIDE} + 1, {LABEL_DEPTH})")
     order = ["tree", label, F.xxhash64("doc_id", "tree")]
     return (
         _shared_entries(sets, forest.min_depth)
@@ -95,7 +95,7 @@ def _shared_entries(sets: DataFrame, min_depth: int) -> DataFrame:
     lonely = (
         sets.selectExpr("doc_id", "signature", tree)
         .groupBy(root)
-        .agg(F.count("*").alias("members"), F.min("doc_id").alias("doc_id"), F.min("tree").alias("tree"))
+        .agg(*map(F.expr, ("count(*) AS members", "min(doc_id) AS doc_id", "min(tree) AS tree")))
         .where("members = 1")
         .groupBy("doc_id")
         .agg(F.expr("bit_or(shiftleft(1L, tree)) AS lonely_trees"))

@@ -51,8 +51,8 @@ def plan_mix(
     id, and a repeated row counts each time. Rows without an id and other columns are ignored, and
     an empty table gives an empty result.
     """
-    given = F.lit(None) if quality is None else quality
-    texts = document_bytes(docs, F.col("source").cast("string"), given.cast("double").alias("given"))
+    given = (F.lit(None) if quality is None else quality).cast("double").alias("given")
+    texts = document_bytes(docs, F.col("source").cast("string"), given)
     measure = F.arrow_udf(_measure, "struct<size: long, letter_share: double>")
     worth = F.col("measured.letter_share") if quality is None else F.nanvl("given", F.lit(0.0))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
@@ -65,7 +65,8 @@ def plan_mix(
 
     sizes = dict(collect_small(keyed.groupBy("source").agg(F.sum("size"))))
     chosen = weights(list(sizes)) if callable(weights) else weights
-    targets = source_targets(sizes, chosen, Fraction(budget_share) * sum(sizes.values()), max_epochs)
+    budget = Fraction(budget_share) * sum(sizes.values())
+    targets = source_targets(sizes, chosen, budget, max_epochs)
     budgets = []
     for source, size in sizes.items():
         epochs, rest = divmod(targets[source], size or 1)

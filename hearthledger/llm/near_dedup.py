@@ -69,10 +69,11 @@ def near_duplicates(
     candidates = materialize(lsh_forest.candidate_links(classes, lsh_forest.Forest(threshold)))
     families = connected_components(candidates).toDF("doc_id", "family")
     load = F.greatest(F.lit(1 / block_size), F.col("n_shingles") / BLOCK_SHINGLES)
+    loads = classes.select("doc_id", F.least(load, F.lit(1)).alias("load"))
     members = materialize(
         texts.join(id_set(families), "doc_id", "left_semi")
         .join(families.hint("merge"), "doc_id")
-        .join(classes.select("doc_id", F.least(load, F.lit(1)).alias("load")).hint("merge"), "doc_id")
+        .join(loads.hint("merge"), "doc_id")
         .dropDuplicates(["doc_id"])
     )
     compare = partial(_compare_blocks, words=shingle_words, threshold=Fraction(str(threshold)))
@@ -122,12 +123,12 @@ def _resolve_families(members: DataFrame, compare: partial) -> DataFrame:
 
     def links_within(tiles: DataFrame) -> DataFrame:
         keys = ["family", "row", "column"]
-        ordered = tiles.select(*keys, "doc_id", "text").repartition(*keys).sortWithinPartitions(*keys)
-        return ordered.mapInArrow(compare, "node long, other long")
+        together = tiles.select(*keys, "doc_id", "text").repartition(*keys)
+        return together.sortWithinPartitions(*keys).mapInArrow(compare, "node long, other long")
 
     sizes = materialize(members.groupBy("family").agg(F.ceil(F.sum("load")).alias("blocks")))
     dealt = (
-        spread_join(members, sizes, ["family"], ["doc_id"], "inner")
+        spread_join(members, sizes, ["family"], ["doc_id"])
         .withColumn("row", F.expr("explode(IF(blocks > 1, array(0L, 1L), array(0L)))"))
         .withColumn("column", F.expr("pmod(xxhash64(doc_id, row), blocks)"))
     )
@@ -151,7 +152,7 @@ def _resolve_families(members: DataFrame, compare: partial) -> DataFrame:
     )
     if unsettled.isEmpty():
         return found
-    tiles = _remaining_tiles(spread_join(labelled, unsettled, ["family"], ["doc_id"], "inner"))
+    tiles = _remaining_tiles(spread_join(labelled, unsettled, ["family"], ["doc_id"]))
     links = materialize(links_within(tiles).union(found).distinct())
     return connected_components(links).toDF("doc_id", "component")
 

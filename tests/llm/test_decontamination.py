@@ -1,6 +1,7 @@
 import pytest
 
 from hearthledger.llm.decontamination import find_contamination
+from hearthledger.llm.queries import benchmark_overlap
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import documents, identified, odd_rows, plain_words, prose
 
@@ -39,18 +40,18 @@ def brute_force(rows, items):
 def test_against_brute_force(spark, block_bytes):
     docs, items = documents(spark, ROWS), documents(spark, ITEMS, ITEM)
     found = find_contamination(docs, items, block_bytes=block_bytes)
-    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == list(brute_force(ROWS, ITEMS))
+    assert rows_of(found.drop("spans", "clean_text")) == list(brute_force(ROWS, ITEMS))
 
 
 def test_spans_are_merged_and_cut_out(spark):
     docs = documents(spark, [(1, "é: One two, three four. Five one two")])
     found = find_contamination(docs, documents(spark, [(1, "one two three")], ITEM), window=2)
-    assert rows_of(found, "spans", "clean_text") == [([(1, 4, 4, 18), (6, 8, 30, 37)], "é:  four. Five ")]
+    spans = [(1, 4, 4, 18), (6, 8, 30, 37)]
+    assert rows_of(found, "spans", "clean_text") == [(spans, "é:  four. Five ")]
 
 
 def test_documents_are_not_shuffled(spark, tiny_dir):
-    docs, items = (spark.read.parquet(f"{tiny_dir}/{t}.parquet") for t in ("documents", "benchmark"))
-    assert "Exchange" not in plan_of(find_contamination(docs, items))
+    assert "Exchange" not in plan_of(benchmark_overlap(spark, tiny_dir))
 
 
 def test_empty_tables(spark):

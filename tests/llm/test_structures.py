@@ -29,8 +29,8 @@ def test_words_are_those_of_the_patterns(texts):
 @examples
 @given(st.lists(st.integers(0, 2**60), min_size=1, max_size=60))
 def test_golomb_round_trip(values):
-    ordered = np.sort(values)
-    assert coding.golomb_decode(coding.golomb_encode(ordered), len(values)).tolist() == sorted(values)
+    message = coding.golomb_encode(np.sort(values))
+    assert coding.golomb_decode(message, len(values)).tolist() == sorted(values)
 
 
 def test_golomb_code_is_close_to_the_entropy():

@@ -38,7 +38,8 @@ def test_against_brute_force(spark, configure, window, crowd_limit):
 
 
 def test_a_run_of_one_byte_keeps_only_its_first(spark):
-    assert rows_of(remove_repeats(documents(spark, [(1, "z" * 150)]))) == [(1, 150, [(1, 150)], b"z")]
+    found = remove_repeats(documents(spark, [(1, "z" * 150)]))
+    assert rows_of(found) == [(1, 150, [(1, 150)], b"z")]
 
 
 def test_empty_table(spark):

@@ -14,7 +14,8 @@ from hearthledger.llm.mixing import apply_mix, plan_mix
 from hearthledger.llm.near_dedup import near_duplicates
 from hearthledger.llm.queries import cycling_weights
 from hearthledger.llm.stages import drop_documents, keep_once
-from hearthledger.sources.scratch import materialize
+from hearthledger.sources.files import Location
+from hearthledger.sources.scratch import scratch_path, scratch_scope, write_table
 from hearthledger.sources.tables import read_table
 
 
@@ -63,8 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents.
+
+    Each result is stored in the shared scratch folder for the next stage to read. A stage's
+    intermediate tables, and the result before its own, are removed as soon as it has finished.
+    """
+    docs, stored = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        superseded, stored = stored, Location(spark, scratch_path(spark, name))
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), stored.path)
+        if superseded:
+            superseded.remove()
     return docs

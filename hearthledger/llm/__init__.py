@@ -10,5 +10,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the tasks, so executors need not have this package installed.
+# Task code travels with the tasks, so executors need not have this package installed. Spark
+# pickles broadcast values by reference all the same, so those are sent as plain tuples.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -105,11 +105,11 @@ def _phrases(items: pa.Table, window: int) -> Phrases:
 
 
 def _search_column(spark: SparkSession, phrases: Phrases) -> Column:
-    shared = spark.sparkContext.broadcast(phrases)
+    shared = spark.sparkContext.broadcast(tuple(phrases))
 
     def search(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        shards = by_size(texts, SHARD_BYTES)
-        return pa.concat_arrays([_mark(texts[part], spans[part], shared.value) for part in shards])
+        sought, shards = Phrases(*shared.value), by_size(texts, SHARD_BYTES)
+        return pa.concat_arrays([_mark(texts[part], spans[part], sought) for part in shards])
 
     return F.arrow_udf(search, FINDINGS)("text", "spans")
 

@@ -129,13 +129,14 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: Column)
     A text that is null or has no letter is `und` with score 0, as is any text under a model without
     languages. A tie goes to the language that sorts first. Long texts are read whole.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(tuple(model))
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value.prototypes.shape[1], shared.value.seed)
+        known = LanguageModel(*shared.value)
+        encoder = Encoder(known.prototypes.shape[1], known.seed)
         fields = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
         for texts in batches:
-            yield pa.array([_nearest(shared.value, encoder, one.as_py()) for one in texts], fields)
+            yield pa.array([_nearest(known, encoder, one.as_py()) for one in texts], fields)
 
     returned = "struct<lang_pred: string, score: double>"
     return F.arrow_udf(predict, returned)(text.cast("string").cast("binary"))

@@ -194,8 +194,8 @@ def benchmark_gaps(stages: Mapping[str, DataFrame], method: Method = STANDARD) -
 def level_keys(levels: Mapping[int, DataFrame]) -> DataFrame:
     """Per level: its households against those of level 1, and its copies and conflicting rows.
 
-    Each level is scanned once and none is joined. Rows of one grain are told apart by a hash, and
-    ever coarser aggregates find the levels that hold each household, as bits.
+    Each level is scanned once and none is joined. Within a short key, hashes tell households,
+    grains and rows apart. Ever coarser aggregates find the levels that hold a household, as bits.
     """
 
     def held_by(level: int) -> str:
@@ -223,8 +223,12 @@ def level_keys(levels: Mapping[int, DataFrame]) -> DataFrame:
                 sum(surplus_{no}) AS surplus_copies, sum(conflicts_{no}) AS conflicting_keys)"""
         )
     rows = stack(
-        table.withColumn("version", key_hash(table.columns)).selectExpr(
-            f"{no} AS level", *KEY, *LEVEL_GRAINS[no], "version"
+        table.select(
+            *SHORT_KEY,
+            key_hash(KEY).alias("household"),
+            F.lit(no).alias("level"),
+            key_hash([*SHORT_KEY, *LEVEL_GRAINS[no]]).alias("grain"),
+            key_hash(table.columns).alias("version"),
         )
         for no, table in levels.items()
     )
@@ -233,7 +237,7 @@ def level_keys(levels: Mapping[int, DataFrame]) -> DataFrame:
         .count()
         .groupBy(*rows.drop("version").columns)
         .agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
-        .groupBy(*KEY)
+        .groupBy(*SHORT_KEY, "household")
         .agg(F.expr("bit_or(1 << level) AS levels"), *map(F.expr, repeats))
         .groupBy(*SHORT_KEY)
         .agg(*map(F.expr, tallies))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthledger.functions.spend import summary_item
 from hearthledger.functions.sql_text import one_of
 from hearthledger.method import CapPercentiles
-from hearthledger.models.traits import log_mpce_pipeline, with_traits
+from hearthledger.models.traits import fit_log_mpce, with_traits
 from hearthledger.operators.capping import sector_thresholds
 from hearthledger.operators.grouping import stack
 from hearthledger.operators.joins import attach
@@ -105,7 +105,7 @@ def _level_scores(households: DataFrame, profiles: DataFrame) -> DataFrame:
         return households.selectExpr(
             "*", "DOUBLE(NULL) AS expected_mpce", "DOUBLE(NULL) AS level_score"
         )
-    predicted = log_mpce_pipeline(training).fit(training).transform(examples)
+    predicted = fit_log_mpce(training).transform(examples)
     scored = materialize(
         predicted.selectExpr(
             *KEY,

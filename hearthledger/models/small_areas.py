@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.aggregates import weighted_mean
-from hearthledger.models.traits import log_mpce_pipeline, with_traits
+from hearthledger.models.traits import fit_log_mpce, with_traits
 from hearthledger.sources.scratch import lookup, materialize
 
 STATE = ["sector", "state"]
@@ -26,7 +26,7 @@ def district_estimates(mart: DataFrame, profiles: DataFrame, persons: DataFrame)
     training = examples.where("mpce > 0")
     if training.isEmpty():
         return blend(examples.withColumn("expected", F.lit(1.0)))
-    scored = log_mpce_pipeline(training).fit(training).transform(examples)
+    scored = fit_log_mpce(training).transform(examples)
     kept = (*DISTRICT, "fsu_serial_no", "final_weight", "mpce")
     return blend(materialize(scored.selectExpr(*kept, "exp(predicted_log_mpce) AS expected")))
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.models.traits import log_mpce_pipeline, trait_pipeline, with_traits
+from hearthledger.models.traits import fit_log_mpce, fit_on_traits, with_traits
 from hearthledger.operators.expenditure import Measures
 from hearthledger.schema import KEY
 from hearthledger.sources.scratch import lookup, materialize
@@ -41,7 +41,7 @@ def proxy_means(households: DataFrame, profiles: DataFrame, persons: DataFrame)
     if training.isEmpty():
         return Trial(None, training.selectExpr(*columns, "0D AS predicted_log_mpce"), {})
 
-    model = log_mpce_pipeline(training).fit(training)
+    model = fit_log_mpce(training)
     scores = materialize(model.transform(test).select(*columns, "predicted_log_mpce"))
     sector_means = training.groupBy("sector").agg(F.avg("actual_log_mpce").alias("baseline"))
     errors = (
@@ -80,7 +80,7 @@ def online_buyers(households: DataFrame, profiles: DataFrame, persons: DataFrame
         return Trial(None, training.selectExpr(*columns, "0D AS probability"), {})
 
     learner = LogisticRegression(probabilityCol="class_probabilities", regParam=0.03, tol=1e-4)
-    model = trait_pipeline(training, learner).fit(training)
+    model = fit_on_traits(training, learner)
     scores = materialize(with_probability(model, test).select(*columns, "probability", "label"))
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scores)
     return Trial(model, scores.drop("label"), {"test_area_under_roc": area})

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -76,20 +76,23 @@ def with_traits(
     )
 
 
-def trait_pipeline(examples: DataFrame, learner: Estimator) -> Pipeline:
-    """Encode the inputs of `with_traits` for a learner. Codes unseen in training are ignored."""
+def fit_on_traits(examples: DataFrame, learner: Estimator) -> PipelineModel:
+    """Encode the inputs of `with_traits` and fit a learner. It ignores codes unseen in training."""
     numbers = [name for name in examples.columns if name.startswith("x_")]
     flags = CountVectorizer(inputCol="codes", outputCol="flags", vocabSize=EVERY_CODE, binary=True)
     assembler = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
-    return Pipeline(stages=[flags, assembler, learner])
+    model = Pipeline(stages=[flags, assembler, learner]).fit(examples)
+    # A training summary holds the session, which tasks cannot take once a query was observed.
+    model.stages[-1]._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
-def log_mpce_pipeline(examples: DataFrame) -> Pipeline:
+def fit_log_mpce(examples: DataFrame) -> PipelineModel:
     """Ridge regression from traits to `actual_log_mpce`, with any number of terms."""
     ridge = LinearRegression(
         labelCol="actual_log_mpce", predictionCol="predicted_log_mpce", regParam=0.02
     )
-    return trait_pipeline(examples, ridge)
+    return fit_on_traits(examples, ridge)
 
 
 def _as_number(code: str) -> str:

@@ -5,11 +5,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hearthledger import Survey, catalog
 from hearthledger.models import anomalies, segments, small_areas, targeting
-from hearthledger.models.traits import log_mpce_pipeline
+from hearthledger.models.traits import fit_log_mpce
 from hearthledger.plans import models
 from hearthledger.schema import DURABLES, KEY, PERSONS, PROFILES
 from hearthledger.sources.releases import Publication
@@ -70,7 +71,7 @@ def test_every_trait_code_gets_a_term(spark, codes):
     examples = spark.range(2 * codes).selectExpr(
         f"array('state=' || id % {codes}) AS codes", "DOUBLE(id % 2) AS actual_log_mpce"
     )
-    model = log_mpce_pipeline(examples).fit(examples)
+    model = fit_log_mpce(examples)
     errors = model.transform(examples).selectExpr("max(abs(actual_log_mpce - predicted_log_mpce))")
     assert len(model.stages[-1].coefficients) == codes and errors.first()[0] < 0.05
 
@@ -111,6 +112,8 @@ def test_held_out_targets_never_reach_the_model(spark):
 
 
 def test_online_buyers_are_ranked_and_calibrated_on_the_other_half(spark, data_dir, tmp_path):
+    # Exports count their rows this way, and a model must still work in the same session.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     found = models.online_buyer_model(spark, data_dir, str(tmp_path)).toPandas()
     buyers, others = (found.probability[found.buys_online == buys] for buys in (True, False))
     area = (1 + np.sign(np.subtract.outer(buyers.to_numpy(), others.to_numpy())).mean()) / 2

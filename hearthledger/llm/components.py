@@ -7,7 +7,7 @@ that one points to the smallest of all, so even a giant component has no node wi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.llm.arrays import columns, extend_hashes
@@ -16,6 +16,7 @@ from hearthledger.sources.scratch import materialize
 
 EDGES_PER_BUCKET = 500_000
 EDGES = "node long, bucket long, other long, other_bucket long"
+LABELLED_EDGES = f"{EDGES}, component long, checksum long"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,12 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             "stack(2, node, bucket, other, other_bucket, other, other_bucket, node, bucket)"
             " AS (node, bucket, other, other_bucket)"
         )
-        stars = both_ways.groupBy("bucket").applyInArrow(
-            _large_star, f"{EDGES}, component long, checksum long"
-        )
-        agreement = Observation()
-        stars = materialize(stars.observe(agreement, F.bit_xor("checksum").alias("disputed")))
-        if not agreement.get["disputed"]:
+        stars = materialize(both_ways.groupBy("bucket").applyInArrow(_large_star, LABELLED_EDGES))
+        if not stars.agg(F.bit_xor("checksum")).first()[0]:
             return stars.where("component IS NOT NULL").select("node", "component")
         edges = stars.groupBy("bucket").applyInArrow(_small_star, EDGES)
 

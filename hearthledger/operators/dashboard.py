@@ -1,19 +1,20 @@
 """The figures behind the dashboard and its drill-downs. Their means are weighted."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthledger.functions.aggregates import comparable, total, weighted_mean
 from hearthledger.functions.labels import quintile_label, sector_label
 from hearthledger.method import CATEGORIES, RURAL, URBAN
-from hearthledger.operators.categories import Categories, share_rows, share_table
-from hearthledger.operators.distribution import RURAL_OR_URBAN, weighted_mpce
+from hearthledger.operators.categories import Categories, as_percentages, share_rows
+from hearthledger.operators.distribution import RURAL_OR_URBAN
 from hearthledger.operators.grouping import also_pooled, stack, with_grand_total
 from hearthledger.operators.joins import null_safe_join
 from hearthledger.operators.quantiles import exact_quantiles
 from hearthledger.schema import SEGMENT
+from hearthledger.sources.scratch import materialize
 
 GEOGRAPHY = ("state", "nss_region", "district")
 AREA_TYPES = ("nation", "state", "region", "district")
@@ -31,12 +32,30 @@ def sector_dimension(households: DataFrame) -> DataFrame:
     return households.select("sector").distinct().withColumn("sector_label", sector_label())
 
 
+def _as_cells(mart: DataFrame) -> DataFrame:
+    """Each household as a cell: a row of figures that can be merged with those of other cells."""
+    sums = ("1L AS households", "final_weight AS weight", "final_weight * mpce AS spend")
+    return mart.selectExpr("*", *sums, "mpce AS lowest", "mpce AS highest")
+
+
+def _merged(cells: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """One cell per group, with its `weighted_mpce`. Equal values give exactly that value."""
+    sums = (F.sum(name).alias(name) for name in ("households", "weight", "spend"))
+    extremes = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+    mean = F.expr("IF(lowest = highest AND weight != 0, lowest, try_divide(spend, weight))")
+    return cells.groupBy(*by).agg(*sums, *extremes, *more).withColumn("weighted_mpce", mean)
+
+
 def kpi_cards(mart: DataFrame) -> DataFrame:
     """Sample size, households represented and weighted MPCE, per sector and for 'All'."""
-    sums = mart.groupBy("sector").agg(
-        F.count("*").alias("households"),
-        total("final_weight").alias("households_represented"),
-        total("final_weight * mpce").alias("spend"),
+    return _cards(_as_cells(mart))
+
+
+def _cards(cells: DataFrame) -> DataFrame:
+    sums = cells.groupBy("sector").agg(
+        F.sum("households").alias("households"),
+        total("weight").alias("households_represented"),
+        total("spend").alias("spend"),
     )
     return with_grand_total(sums, "sector").select(
         sector_label().alias("sector_label"),
@@ -63,11 +82,13 @@ def urban_rural_gap(mart: DataFrame) -> DataFrame:
 
 def state_leaderboard(mart: DataFrame, state_names: DataFrame) -> DataFrame:
     """States ranked by weighted MPCE within each sector and within 'All'."""
+    return _leaderboard(_as_cells(mart), state_names)
+
+
+def _leaderboard(cells: DataFrame, state_names: DataFrame) -> DataFrame:
     highest_first = Window.partitionBy("sector_label").orderBy(F.desc_nulls_last("weighted_mpce"))
     ranked = (
-        also_pooled(mart, "sector")
-        .groupBy("sector", "state")
-        .agg(F.count("*").alias("households"), comparable(weighted_mean()).alias("weighted_mpce"))
+        _merged(also_pooled(cells, "sector"), ["sector", "state"])
         .select(sector_label().alias("sector_label"), "state", "households", "weighted_mpce")
         .withColumn("mpce_rank", F.when(F.isnotnull("weighted_mpce"), F.rank().over(highest_first)))
     )
@@ -135,23 +156,31 @@ def _in_every_area(rows: DataFrame) -> DataFrame:
 
 
 def visual_tables(
-    mart: DataFrame,
-    category_mart: DataFrame,
-    state_names: DataFrame,
-    categories: Categories = CATEGORIES,
+    mart: DataFrame, state_names: DataFrame, categories: Categories = CATEGORIES
 ) -> dict[str, DataFrame]:
     """One table per visual and the `sector` table that filters them all by `sector_label`.
 
-    The figures for 'All' come from pooled households, never from averaging the sectors.
+    The households, with their `spend_by_category`, are read once: all visuals are fed by their sums
+    per sector, state and quintile. The figures for 'All' come from pooled households, never from
+    averaging the sectors.
     """
-    quintiles = weighted_mpce(also_pooled(mart, "sector"), SEGMENT)
-    shares = share_table(also_pooled(category_mart, "sector"), SEGMENT, categories)
+    columns = [category.share_column for category in categories]
+    scaled = (
+        total(f"spend_by_category[{no}] * winsor_scale_factor * final_weight").alias(name)
+        for no, name in enumerate(columns)
+    )
+    has_lines = F.expr("bool_or(size(array_compact(spend_by_category)) > 0) AS has_lines")
+    cells = materialize(_merged(_as_cells(mart), [*SEGMENT, "state"], has_lines, *scaled))
+    sliced = also_pooled(cells, "sector")
+    quintiles = _merged(sliced, SEGMENT).select(*SEGMENT, "households", "weighted_mpce")
+    totals = (F.sum(name).alias(name) for name in columns)
+    shares = as_percentages(sliced.where("has_lines").groupBy(*SEGMENT).agg(*totals), categories)
     pooled = mart.sparkSession.range(1).selectExpr("CAST(NULL AS INT) AS sector")
     return {
         "sector": sector_dimension(mart.select("sector").union(pooled)),
-        "kpi": kpi_cards(mart),
+        "kpi": _cards(cells),
         "quintile": quintiles.withColumn("sector_label", sector_label()),
-        "state": state_leaderboard(mart, state_names),
+        "state": _leaderboard(cells, state_names),
         "category": share_rows(shares, categories).withColumn("sector_label", sector_label()),
     }
 

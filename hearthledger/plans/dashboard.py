@@ -107,6 +107,5 @@ def dashboard_refresh(
     """
     mart = Survey.open(spark, data_dir, method).mart_with_categories("state", "final_weight")
     names = read_state_names(spark, data_dir)
-    category_mart = categories.category_rows(mart, method.categories)
-    visuals = dashboard.visual_tables(mart, category_mart, names, method.categories)
+    visuals = dashboard.visual_tables(mart, names, method.categories)
     return dashboard.figures(Publication(spark, out_dir).publish(visuals))

@@ -141,8 +141,8 @@ def test_a_state_without_weight_has_no_rank(mart, state_names):
     )
 
 
-def test_the_dashboard_pools_households_rather_than_sector_means(mart, category_mart, state_names):
-    figures = dashboard.figures(dashboard.visual_tables(mart, category_mart, state_names, KINDS))
+def test_the_dashboard_pools_households_rather_than_sector_means(mart, state_names):
+    figures = dashboard.figures(dashboard.visual_tables(mart, state_names, KINDS))
     assert_rows(
         figures.where("slice = 'All' AND member = 1").drop("slice", "member"),
         *[("quintile", "weighted_mpce", 275), ("state", "North", 250)],

@@ -6,11 +6,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.functions.keys import key_hash
 from hearthledger.method import QUESTIONNAIRES
 from hearthledger.operators import audits
 from hearthledger.operators.expenditure import IS_COMPLETE, household_master
 from hearthledger.parallel import run_together
-from hearthledger.schema import KEY
+from hearthledger.schema import KEY, SHORT_KEY
 from hearthledger.sources.scratch import collect_small
 from hearthledger.survey import Survey
 
@@ -70,11 +71,12 @@ def report_listing(survey: Survey, listing: DataFrame, listed: int | None = None
     `listed` is the number of rows of the household list, if that is known already.
     """
     stages = {"uncapped": household_master(listing)}
+    listings = listing.groupBy(*SHORT_KEY, key_hash(KEY)).count()
     found = run_together(
         listing.sparkSession,
         {
             "listed": lambda: survey.households.count() if listed is None else listed,
-            "repeated": listing.groupBy(*KEY).count().where("count > 1").count,
+            "repeated": listings.where("count > 1").count,
             "counts": listing.selectExpr("count(*)", f"count_if({IS_COMPLETE})").first,
             "gaps": lambda: report_benchmarks(audits.benchmark_gaps(stages, survey.method)),
         },

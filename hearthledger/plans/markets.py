@@ -16,7 +16,7 @@ from hearthledger.sources.extraction import Extraction
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.scratch import local_table
 from hearthledger.sources.tables import read_level
-from hearthledger.survey import ANALYSIS_LEVELS, Survey
+from hearthledger.survey import ANALYSIS_LEVELS, Survey, in_scope
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +104,7 @@ def state_price_levels(spark: SparkSession, data_dir: str, method: Method = STAN
     A level above 1 marks a dear state, whose spending buys less than it seems to.
     """
     survey = Survey.open(spark, data_dir, method)
-    food = survey.in_scope(read_level(spark, data_dir, FOOD))
+    food = in_scope(read_level(spark, data_dir, FOOD), method)
     inputs = run_together(
         spark,
         {

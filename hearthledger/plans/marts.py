@@ -36,7 +36,7 @@ from hearthledger.sources.scratch import (
     scratch_scope,
 )
 from hearthledger.sources.tables import read_level
-from hearthledger.survey import ANALYSIS_LEVELS, Marts, Survey
+from hearthledger.survey import ANALYSIS_LEVELS, Marts, Survey, in_scope
 
 log = logging.getLogger(__name__)
 
@@ -128,7 +128,7 @@ def scenario_marts_run(
             whole = Survey.open(spark, data_dir, replace(method, sector=None))
             measures = categories.category_measure(method.categories)
             masters[rules] = materialize(whole.master(measures))
-        master = Survey.open(spark, data_dir, method).in_scope(masters[rules])
+        master = in_scope(masters[rules], method)
         marts = Marts.of(cap_and_classify(master, method.cap_percentiles, method.classes), method)
         tables = mart_files.as_tables(marts, method)
         stored = Publication(spark, f"{out_dir}/{name}").publish(tables)

@@ -33,6 +33,11 @@ ANALYSIS_LEVELS = (HOUSEHOLDS, SPEND, VISITS)
 PREPARED = "household_totals"
 
 
+def in_scope(rows: DataFrame, method: Method) -> DataFrame:
+    """The rows of the method's sector, or all rows if it names none."""
+    return rows if method.sector is None else rows.where(f"sector = {int(method.sector)}")
+
+
 class Marts(NamedTuple):
     """The three tables that analysts work with."""
 
@@ -68,13 +73,9 @@ class Survey:
     prepared: DataFrame | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
-        levels = (self.households, self.spend, self.visits)
-        self.households, self.spend, self.visits = map(self.in_scope, levels)
-
-    def in_scope(self, rows: DataFrame) -> DataFrame:
-        """The rows of the method's sector, or all rows if it names none."""
-        sector = self.method.sector
-        return rows if sector is None else rows.where(f"sector = {int(sector)}")
+        self.households, self.spend, self.visits = (
+            in_scope(rows, self.method) for rows in (self.households, self.spend, self.visits)
+        )
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, method: Method = STANDARD) -> "Survey":
@@ -82,7 +83,7 @@ class Survey:
         survey = cls(*(read_level(spark, data_dir, level) for level in ANALYSIS_LEVELS), method)
         if release := Publication(spark, f"{data_dir}/{PREPARED}").current():
             if release.notes["sources"] == _sources(spark, data_dir, method):
-                survey.prepared = survey.in_scope(release.read(PREPARED))
+                survey.prepared = in_scope(release.read(PREPARED), method)
             else:
                 log.warning("The prepared totals are of other levels or rules, and are not used")
         return survey

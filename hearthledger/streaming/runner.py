@@ -1,11 +1,12 @@
 """Starting and finishing streaming queries."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hearthledger.session import with_defaults
+
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,17 +38,9 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Queries started in this block keep their state in RocksDB, unless the session says otherwise.
 
     For state that grows with the data and would not fit on the heap.
     """
-    added = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+    return with_defaults(spark, STATE_ON_DISK)

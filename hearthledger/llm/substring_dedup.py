@@ -48,7 +48,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, crowd_limit: int = 10_000
     Earlier means in a document with a smaller id, or further left in the same one. Strings are
     judged on the input, may overlap, and never cross documents. Returns for every row `doc_id`,
     `n_bytes`, the maximal removed byte `spans` and the `kept` bytes, which may end mid-character.
-    The runs of an anchor that has more than `crowd_limit` are dealt out window by window.
+    The runs of an anchor that has more than `crowd_limit` are dealt out window by window. `docs`
+    is read twice, so it should be a stored table.
 
     A null text is empty, and a text shorter than the window loses nothing. The copies of a repeated
     row tie, so none is earlier and all get the same result. A task's memory follows the longest
@@ -57,14 +58,11 @@ def remove_repeats(docs: DataFrame, window: int = 100, crowd_limit: int = 10_000
     if window < 1:
         raise ValueError("The window must hold at least one byte")
     texts = document_bytes(docs)
-    runs = materialize(_shared_runs(texts, window))
-    crowded = runs.groupBy("anchor").count().where(F.col("count") > crowd_limit)
-    crowded = crowded.orderBy(F.desc("count"), "anchor").take(CROWDED_ANCHORS)
-    crowded = np.array([row.anchor for row in crowded], np.int64)
+    runs = materialize(_shared_runs(texts, window, crowd_limit))
+    crowded = runs.select("crowd.*").dropna().distinct().orderBy(F.desc("runs"), "anchor")
+    crowded = np.array([row.anchor for row in crowded.take(CROWDED_ANCHORS)], np.int64)
 
-    wanted = runs.groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "count")).alias("runs")
-    )
+    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     repeats = (
         texts.join(wanted.hint("merge"), "doc_id")
         .mapInArrow(
@@ -104,19 +102,25 @@ def equal_suffix_groups(
     return order, opens
 
 
-def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
-    """The runs whose anchor occurs more than once in the corpus."""
-    runs = texts.mapInArrow(
+def _shared_runs(texts: DataFrame, window: int, crowd_limit: int) -> DataFrame:
+    """The runs whose anchor occurs more than once, and the `crowd` of a common one."""
+    listed = texts.mapInArrow(
         partial(_list_runs, window=window),
-        "anchor long, salt long, doc_id long, start long, count long, repeated boolean",
+        "anchor long, doc_id long, start long, count long, runs long",
+    )
+    return (
+        listed.withColumn("runs", F.sum("runs").over(Window.partitionBy("anchor")))
+        .where("runs > 1")
+        .withColumn("crowd", F.when(F.col("runs") > crowd_limit, F.struct("anchor", "runs")))
+        .drop("anchor", "runs")
     )
-    peers = F.count("*").over(Window.partitionBy("anchor", "salt"))
-    shared = runs.withColumn("peers", peers).where("repeated OR peers > 1")
-    return shared.select("anchor", "doc_id", "start", "count")
 
 
 def _list_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Of a batch's runs with one anchor, one goes to meet other batches; the rest are salted."""
+    """Of a batch's runs with one anchor, one takes their number to meet other batches.
+
+    The rest are known to be shared already, and pass under salted anchors.
+    """
     for batch in batches:
         if not len(batch):
             continue
@@ -126,22 +130,19 @@ def _list_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
             found.append((rows + part.start, *rest))
         rows, starts, counts, anchors, periodic = map(np.concatenate, zip(*found))
         doc_ids = batch["doc_id"].to_numpy()[rows]
-        order = np.lexsort((doc_ids, anchors))
-        first, unique = np.empty((2, len(order)), bool)
-        first[order] = opens = heads(anchors[order])
-        unique[order] = alone(opens)
+        _, first, copies = np.unique(anchors, return_index=True, return_counts=True)
+        salted, runs = _scatter(doc_ids, starts), np.full(len(rows), 2)
+        salted[first], runs[first] = anchors[first], copies + periodic[first]
         yield pa.record_batch(
-            {
-                "anchor": anchors,
-                "salt": np.where(first, 0, doc_ids | 1),
-                "doc_id": doc_ids,
-                "start": starts,
-                "count": counts,
-                "repeated": periodic | ~unique,
-            }
+            {"anchor": salted, "doc_id": doc_ids, "start": starts, "count": counts, "runs": runs}
         )
 
 
+def _scatter(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Keys that spread rows evenly which need not meet any other."""
+    return extend_hashes(doc_ids.view(np.uint64), starts.view(np.uint64)).view(np.int64)
+
+
 def _anchor_runs(texts: pa.Array, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """Row, start, window count and anchor of each run, and whether it holds its anchor twice."""
     data, offsets = flat_bytes(texts)
@@ -195,18 +196,35 @@ def _cut_pieces(
     """The bytes of each shared run, keyed by its anchor or, if that is crowded, by each window."""
     for batch in batches:
         for part in by_size(batch["text"], CUT_BYTES):
-            rows, anchors, starts, counts = list_fields(
-                batch["runs"][part], "anchor", "start", "count"
-            )
+            rows, starts, counts = list_fields(batch["runs"][part], "start", "count")
+            rows, starts, stops = merge_spans(rows, starts, starts + counts)
+            stretches = _substrings(batch["text"][part], rows, starts, stops - starts + window - 1)
             doc_ids = batch["doc_id"][part].to_numpy()[rows]
-            pieces = _substrings(batch["text"][part], rows, starts, counts + window - 1)
-            calm = ~np.isin(anchors, crowded)
-            yield _combine(anchors[calm], doc_ids[calm], starts[calm], pieces.filter(calm))
-            doc_ids, starts, pieces = doc_ids[~calm], starts[~calm], pieces.filter(~calm)
-            for some in by_size(pieces, HASHED_BYTES):
-                rows, shifts, counts, keys, _ = _anchor_runs(pieces[some], window, window)
-                windows = _substrings(pieces[some], rows, shifts, counts + window - 1)
-                yield _combine(keys, doc_ids[some][rows], starts[some][rows] + shifts, windows)
+            found = list(_runs_of(doc_ids, starts, stretches, window, min(ANCHOR_BYTES, window)))
+            if not found:
+                continue
+            runs = pa.concat_batches(found)
+            in_crowd = np.isin(runs["key"].to_numpy(), crowded)
+            yield _combine(runs.filter(~in_crowd))
+            crowd = runs.filter(in_crowd)
+            places = columns(crowd, "doc_id", "start")
+            yield from map(_combine, _runs_of(*places, crowd["piece"], window, window))
+
+
+def _runs_of(
+    doc_ids: np.ndarray, starts: np.ndarray, stretches: pa.Array, window: int, anchor_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut stretches of text, which begin at `starts` in their documents, into runs."""
+    for some in by_size(stretches, HASHED_BYTES):
+        rows, shifts, counts, anchors, _ = _anchor_runs(stretches[some], window, anchor_bytes)
+        yield pa.record_batch(
+            {
+                "key": anchors,
+                "doc_id": doc_ids[some][rows],
+                "start": starts[some][rows] + shifts,
+                "piece": _substrings(stretches[some], rows, shifts, counts + window - 1),
+            }
+        )
 
 
 def _substrings(
@@ -217,23 +235,21 @@ def _substrings(
     return pa.array([values[row][start:end] for row, start, end in places], pa.binary())
 
 
-def _combine(
-    keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, pieces: pa.Array
-) -> pa.RecordBatch:
+def _combine(runs: pa.RecordBatch) -> pa.RecordBatch:
     """Of identical pieces only the earliest is sorted. The others go on as spans without bytes."""
+    (keys, doc_ids, starts), pieces = columns(runs, "key", "doc_id", "start"), runs["piece"]
     contents = pieces.dictionary_encode().indices.to_numpy()
     ends = starts + np.diff(flat_bytes(pieces)[1])
     order = np.lexsort((starts, doc_ids, keys, contents))
     opens = heads(contents[order], keys[order])
     earliest, later = order[opens], order[~opens & heads(doc_ids[order], starts[order])]
     span_ids, span_starts, span_ends = merge_spans(doc_ids[later], starts[later], ends[later])
-    span_keys = extend_hashes(span_ids.view(np.uint64), span_starts.view(np.uint64))
     return pa.record_batch(
         {
-            "key": np.concatenate([keys[earliest], span_keys.view(np.int64)]),
+            "key": np.concatenate([keys[earliest], _scatter(span_ids, span_starts)]),
             "doc_id": np.concatenate([doc_ids[earliest], span_ids]),
             "start": np.concatenate([starts[earliest], span_starts]),
-            "end": np.concatenate([ends[earliest], span_ends]),
+            "end": np.concatenate([np.zeros_like(earliest), span_ends]),
             "piece": pa.concat_arrays([pieces.take(earliest), pa.nulls(len(span_ids), "binary")]),
         }
     )

@@ -85,21 +85,25 @@ def equal_suffix_groups(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Radix-sort the suffixes of each bucket through `depth` bytes, most significant digit first.
 
-    A suffix leaves the sort as soon as it is alone in its group. Returns the others in order, as
-    indices into `positions`, and flags for the first of each group.
+    A pass moves only the groups whose members differ in its digit. Returns the suffixes that are
+    not alone in the end, as indices into `positions`, and flags for the first of each group.
     """
     digits = _eight_bytes(data, ">u8")
     digit_bytes = (64 - len(positions).bit_length()) // 8
-    order, opens = np.arange(len(positions)), heads(buckets)
+    order, positions, opens = np.arange(len(positions)), positions.copy(), heads(buckets)
     for done in range(0, depth, digit_bytes):
         bits = np.uint64(8 * min(digit_bytes, depth - done))
-        digit = digits[done:][positions[order]] >> np.uint64(64) - bits
-        keys = np.cumsum(opens, dtype=np.uint64) << bits | digit
+        digit = digits[done:][positions] >> np.uint64(64) - bits
+        bounds = np.flatnonzero(np.append(opens, True))
+        mixed = bounds.searchsorted(np.flatnonzero(heads(digit) & ~opens)) - 1
+        mixed = mixed[heads(mixed)]
+        members = ranges(bounds[mixed], bounds[mixed + 1] - bounds[mixed])
+        keys = np.cumsum(opens[members], dtype=np.uint64) << bits | digit[members]
         moves = keys.argsort(kind="stable")
-        opens = heads(keys[moves])
-        stays = ~alone(opens)
-        order, opens = order[moves[stays]], opens[stays]
-    return order, opens
+        order[members], positions[members] = order[members[moves]], positions[members[moves]]
+        opens[members] = heads(keys[moves])
+    stays = ~alone(opens)
+    return order[stays], opens[stays]
 
 
 def _shared_runs(texts: DataFrame, window: int, crowd_limit: int) -> DataFrame:

@@ -38,7 +38,7 @@ from hearthledger.sources.scratch import materialize
 ANCHOR_BYTES = 24
 # The most anchors that are listed as crowded. The list affects the balance, never the result.
 CROWDED_ANCHORS = 100_000
-HASHED_BYTES, CUT_BYTES, SORTED_BYTES = 2**17, 2**22, 2**19
+HASHED_WINDOWS, CUT_BYTES, SORTED_BYTES = 2**17, 2**22, 2**19
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -52,8 +52,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, crowd_limit: int = 10_000
     is read twice, so it should be a stored table.
 
     A null text is empty, and a text shorter than the window loses nothing. The copies of a repeated
-    row tie, so none is earlier and all get the same result. A task's memory follows the longest
-    text. Rows without an id and other columns are ignored; an empty table gives an empty result.
+    row tie, so none is earlier and all get the same result. A long text is searched whole.
+    Rows without an id and other columns are ignored, and an empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("The window must hold at least one byte")
@@ -126,12 +126,9 @@ def _list_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
     The rest are known to be shared already, and pass under salted anchors.
     """
     for batch in batches:
-        if not len(batch):
+        found = list(_anchor_runs(batch["text"], window, min(ANCHOR_BYTES, window)))
+        if not found:
             continue
-        found = []
-        for part in by_size(batch["text"], HASHED_BYTES):
-            rows, *rest = _anchor_runs(batch["text"][part], window, min(ANCHOR_BYTES, window))
-            found.append((rows + part.start, *rest))
         rows, starts, counts, anchors, periodic = map(np.concatenate, zip(*found))
         doc_ids = batch["doc_id"].to_numpy()[rows]
         _, first, copies = np.unique(anchors, return_index=True, return_counts=True)
@@ -147,9 +144,21 @@ def _scatter(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return extend_hashes(doc_ids.view(np.uint64), starts.view(np.uint64)).view(np.int64)
 
 
-def _anchor_runs(texts: pa.Array, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
-    """Row, start, window count and anchor of each run, and whether it holds its anchor twice."""
+def _anchor_runs(texts: pa.Array, window: int, anchor_bytes: int) -> Iterator[tuple]:
+    """Row, start, window count and anchor of each run, and whether it holds its anchor twice.
+
+    The windows are taken in blocks, which bounds memory and the length of a run for any text.
+    """
     data, offsets = flat_bytes(texts)
+    for base in range(0, len(data) - window + 1, HASHED_WINDOWS):
+        block = data[base : base + HASHED_WINDOWS + window - 1]
+        first, last = offsets.searchsorted([base, base + len(block)], "right") - 1
+        within = (offsets[first : last + 2] - base).clip(0, len(block))
+        rows, starts, *rest = _runs_in_block(block, within, window, anchor_bytes)
+        yield rows + first, starts + base - offsets[rows + first], *rest
+
+
+def _runs_in_block(data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int) -> tuple:
     stops = offsets[1:] - window + 1
     long_enough = stops > offsets[:-1]
     if not long_enough.any():
@@ -171,8 +180,8 @@ def _anchor_runs(texts: pa.Array, window: int, anchor_bytes: int) -> tuple[np.nd
     anchors = hashes[best[starts].astype(np.uint32)].view(np.int64)
     opens = heads(rows, anchors)
     first = np.flatnonzero(opens)
-    starts, counts = (starts - offsets[rows])[first], np.add.reduceat(counts, first)
-    return rows[first], starts, counts, anchors[first], ~alone(opens)[first]
+    counts = np.add.reduceat(counts, first)
+    return rows[first], starts[first], counts, anchors[first], ~alone(opens)[first]
 
 
 def _eight_bytes(data: np.ndarray, byte_order: str) -> np.ndarray:
@@ -219,14 +228,13 @@ def _runs_of(
     doc_ids: np.ndarray, starts: np.ndarray, stretches: pa.Array, window: int, anchor_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut stretches of text, which begin at `starts` in their documents, into runs."""
-    for some in by_size(stretches, HASHED_BYTES):
-        rows, shifts, counts, anchors, _ = _anchor_runs(stretches[some], window, anchor_bytes)
+    for rows, shifts, counts, anchors, _ in _anchor_runs(stretches, window, anchor_bytes):
         yield pa.record_batch(
             {
                 "key": anchors,
-                "doc_id": doc_ids[some][rows],
-                "start": starts[some][rows] + shifts,
-                "piece": _substrings(stretches[some], rows, shifts, counts + window - 1),
+                "doc_id": doc_ids[rows],
+                "start": starts[rows] + shifts,
+                "piece": _substrings(stretches, rows, shifts, counts + window - 1),
             }
         )
 
@@ -234,9 +242,10 @@ def _runs_of(
 def _substrings(
     texts: pa.Array, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> pa.Array:
-    values = texts.to_pylist()
-    places = zip(rows.tolist(), starts.tolist(), (starts + lengths).tolist())
-    return pa.array([values[row][start:end] for row, start, end in places], pa.binary())
+    data, offsets = flat_bytes(texts)
+    starts, view = starts + offsets[rows], memoryview(data)
+    places = zip(starts.tolist(), np.minimum(starts + lengths, offsets[rows + 1]).tolist())
+    return pa.array([view[start:end].tobytes() for start, end in places], pa.binary())
 
 
 def _combine(runs: pa.RecordBatch) -> pa.RecordBatch:

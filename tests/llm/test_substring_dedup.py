@@ -38,8 +38,8 @@ def test_against_brute_force(spark, configure, window, crowd_limit):
 
 
 def test_a_run_of_one_byte_keeps_only_its_first(spark):
-    found = remove_repeats(documents(spark, [(1, "z" * 150)]))
-    assert rows_of(found) == [(1, 150, [(1, 150)], b"z")]
+    found = remove_repeats(documents(spark, [(1, "z" * 150), (2, "y" * 10**6)]))
+    assert rows_of(found) == [(1, 150, [(1, 150)], b"z"), (2, 10**6, [(1, 10**6)], b"y")]
 
 
 def test_empty_table(spark):

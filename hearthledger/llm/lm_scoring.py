@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthledger.llm.arrays import (
@@ -30,7 +30,7 @@ from hearthledger.llm.frames import document_bytes, part_count
 SHARD_BYTES = 6 * 2**20
 # The lowest bit of a key is set for single tokens, so that the owners can count the vocabulary.
 SINGLE = np.uint64(1)
-ENVELOPE = "shard long, owner long"
+ENVELOPE = "shard int, owner int"
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -72,7 +72,11 @@ def score_documents(
     size = texts.agg(F.sum(F.length("text") + 16)).first()[0] or 0
     shards = part_count(docs.sparkSession, size * max(order - 1, 1), SHARD_BYTES)
     # A shard is a function of the ids, so a task that is run again asks for the same n-grams.
-    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards)).repartition("shard")
+    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards).cast("int"))
+
+    def dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
+        tasks = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartitionById(tasks, number).groupBy(number)
 
     def ask(rows: pa.Table) -> pa.Table:
         return _requests(_read_shard(rows, order), rows["shard"][0].as_py(), shards)
@@ -80,15 +84,16 @@ def score_documents(
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(rows, _with_totals(_read_shard(rows, order), answers), answers, smoothing)
 
-    replies = (
-        sharded.groupBy("shard")
-        .applyInArrow(ask, f"{ENVELOPE}, size long, key_gaps binary, counts binary")
-        .groupBy("owner")
-        .applyInArrow(_add_counts, f"{ENVELOPE}, totals binary, tokens long, types long")
+    requests = dealt_evenly(texts, "shard").applyInArrow(
+        ask, f"{ENVELOPE}, size long, key_gaps binary, counts binary"
+    )
+    replies = dealt_evenly(requests, "owner").applyInArrow(
+        _add_counts, f"{ENVELOPE}, totals binary, tokens long, types long"
     )
     corpus = replies.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")))
     replies = replies.select("shard", "owner", "totals", corpus.scalar().alias("corpus"))
-    scores = sharded.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(score, SCORES)
+    answered = dealt_evenly(texts, "shard").cogroup(dealt_evenly(replies, "shard"))
+    scores = answered.applyInArrow(score, SCORES)
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
 
@@ -124,12 +129,12 @@ def _requests(shard: Shard, number: int, owner_count: int) -> pa.Table:
     keys = shard.keys()
     order = keys.argsort()
     keys, counts = keys[order], np.concatenate([grams.count for grams in shard.levels])[order]
-    owners = ((keys >> np.uint64(32)) * np.uint64(owner_count) >> np.uint64(32)).astype(np.int64)
+    owners = ((keys >> np.uint64(32)) * np.uint64(owner_count) >> np.uint64(32)).astype(np.int32)
     opens = heads(owners)
     bounds = np.append(np.flatnonzero(opens), len(keys))
     return pa.table(
         {
-            "shard": np.full(len(bounds) - 1, number),
+            "shard": np.full(len(bounds) - 1, number, np.int32),
             "owner": owners[opens],
             "size": np.diff(bounds),
             "key_gaps": _pack(np.where(opens, keys, keys - np.roll(keys, 1)), bounds),

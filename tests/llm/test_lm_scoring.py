@@ -34,7 +34,8 @@ class PlainModel:
         if not history:
             return (self.grams[(), token] + 1) / (self.contexts[()] + len(self.types) + 1)
         shorter, (prior, share) = self.probability(history[1:], token), SMOOTHING
-        posterior = (self.grams[history, token] + prior * shorter) / (self.contexts[history] + prior)
+        count, context = self.grams[history, token], self.contexts[history]
+        posterior = (count + prior * shorter) / (context + prior)
         return (1 - share) * posterior + share * shorter
 
 
@@ -67,3 +68,10 @@ def test_without_training_texts_or_rows(spark):
     untrained = score_documents(documents(spark, [(1, "a b")]), F.lit(True))
     assert rows_of(untrained) == [(1, True, 3, 0, 0, 0.0, 0.0, 1.0)]
     assert rows_of(score_documents(documents(spark, []))) == []
+
+
+def test_texts_requests_and_replies_are_each_shuffled_once(spark, tiny_dir):
+    scores = document_likelihoods(spark, tiny_dir)
+    scores.collect()
+    executed = scores._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial")[0]
+    assert "ReusedExchange" in executed and "hashpartitioning" not in executed

@@ -95,7 +95,7 @@ def test_every_line_is_typed_or_rejected_as_the_rules_say(spark, tmp_path, paddi
     extraction = extraction_of(spark, tmp_path, layout, ["", "   ", *lines])
     readings = [(line, *read_line(line, layout)) for line in lines]
     assert rows_of(extraction.level(1)) == in_order(row for _, row, _ in readings if row)
-    rejected = extraction.rejected_lines(extraction.lines())
+    rejected = extraction.rejected_lines()
     expected = in_order((line, *fault) for line, _, fault in readings if fault)
     assert rows_of(rejected, "line_text", "reason", "column_name") == expected
 
@@ -111,7 +111,7 @@ def test_very_long_lines_neither_overflow_nor_stall(spark, tmp_path):
     ]
     extraction = extraction_of(spark, tmp_path, LAYOUT, lines)
     assert rows_of(extraction.level(1), "name") == [(text,)]
-    reasons = rows_of(extraction.rejected_lines(extraction.lines()), "reason", "column_name")
+    reasons = rows_of(extraction.rejected_lines(), "reason", "column_name")
     assert reasons == [("shape", None), ("shape", None), ("type", "size"), ("type", "value")]
 
 

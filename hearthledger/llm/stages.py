@@ -1,11 +1,33 @@
 """Turning the operators' decisions into the documents that stay."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger.llm.frames import id_set
+from hearthledger.session import with_defaults
 from hearthledger.sources.scratch import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Let the jobs that a stage runs hand texts to Python a few megabytes at a time.
+
+    Both sides hold several copies of a batch outside the heap, and keep the buffers afterwards.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with with_defaults(spark, SMALL_BATCHES):
+            return stage(spark, docs, sf_dir)
+
+    return bounded
+
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """All columns of the rows whose `doc_id` is not null and not among the unwanted."""

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from hearthledger.llm.decontamination import find_contamination
 from hearthledger.llm.exact_dedup import exact_duplicates
-from hearthledger.llm.language_id import fit_languages, predicted_language
+from hearthledger.llm.language_id import fit_languages, identify_languages
 from hearthledger.llm.mixing import apply_mix, plan_mix
 from hearthledger.llm.near_dedup import near_duplicates
 from hearthledger.llm.queries import cycling_weights
-from hearthledger.llm.stages import drop_documents, keep_once
+from hearthledger.llm.stages import drop_documents, in_small_batches, keep_once
 from hearthledger.sources.files import Location
 from hearthledger.sources.scratch import scratch_path, scratch_scope, write_table
 from hearthledger.sources.tables import read_table
 
 
+@in_small_batches
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter, or resemble no labelled language more than by chance.
 
@@ -26,29 +27,32 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Without any label there is nothing to resemble, and only the texts without a letter go.
     """
     model = fit_languages(docs)
-    if model.languages:
-        accepted = predicted_language(spark, model, F.col("text"))["score"] > model.chance_score
-    else:
-        accepted = F.col("text").rlike(r"\p{L}")
-    return docs.where(F.col("doc_id").isNotNull() & accepted)
+    if not model.languages:
+        return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rejected = identify_languages(docs, model).where(F.col("score") <= model.chance_score)
+    return drop_documents(docs, rejected)
 
 
+@in_small_batches
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the largest id, of the texts that are equal but for the case of A-Z."""
     return keep_once(docs, exact_duplicates(docs))
 
 
+@in_small_batches
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group linked by 80% of five-word shingles."""
     return keep_once(docs, near_duplicates(docs, shingle_words=5, threshold=0.8))
 
 
+@in_small_batches
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that quotes the folder's benchmark, since the answer may stand nearby."""
     findings = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return drop_documents(docs, findings.where("n_hit > 0"))
 
 
+@in_small_batches
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights; `epoch` is added."""
     return apply_mix(docs, plan_mix(docs, cycling_weights))

@@ -6,6 +6,7 @@ by a few ANDs. Blocks never move, and only counts are shuffled. FP-growth would
 all baskets that hold an item into one task.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from hearthledger.operators.grouping import stack
 from hearthledger.schema import KEY
 from hearthledger.sources.scratch import collect_small, lookup, materialize
 
+CANDIDATES_PER_PASS = 100_000
+
 
 def frequent_baskets(food: DataFrame, min_support: float = 0.25) -> DataFrame:
     """Every item set that at least `min_support` of a sector's households consume together."""
@@ -85,12 +88,18 @@ def _candidates(frequent: DataFrame, size: int) -> DataFrame:
 
 
 def _count(blocks: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """A block meets the candidates whose last item occurs in it."""
+    """A block meets the candidates whose last item occurs in it.
+
+    There are few items to join on, so the candidates are always broadcast, a bounded batch a pass.
+    """
     occurring = blocks.selectExpr("*", "posexplode(words) AS (last, word)").where("word != 0")
     together = " & ".join(["word", *(f"words[places[{no}]]" for no in range(size - 1))])
-    return (
-        candidates.selectExpr("*", f"places[{size - 1}] AS last")
-        .join(occurring, ["sector", "last"])
+    passes = max(math.ceil(candidates.count() / CANDIDATES_PER_PASS), 1)
+    ending = candidates.selectExpr("*", f"places[{size - 1}] AS last")
+    batches = (ending.where(f"pmod(hash(places), {passes}) = {no}") for no in range(passes))
+    return stack(
+        occurring.join(F.broadcast(batch), ["sector", "last"])
         .groupBy("sector", "places", "baskets")
         .agg(F.expr(f"sum(bit_count({together})) AS households"))
+        for batch in batches
     )

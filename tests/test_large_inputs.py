@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthledger import Survey, catalog
-from hearthledger.operators import fitting, markets, ordered
+from hearthledger.operators import baskets, fitting, markets, ordered
 from hearthledger.operators.joins import many_to_many_join, null_safe_join
 from hearthledger.operators.revisions import apply_winners, winning_revisions
 from hearthledger.plans import ingest
@@ -37,7 +37,10 @@ def odd_dir(tmp_path_factory):
         "state_price_levels",
     ],
 )
-def test_jobs_give_the_same_results_as_on_small_inputs(spark, as_if_large, odd_dir, name):
+def test_jobs_give_the_same_results_as_on_small_inputs(
+    spark, as_if_large, monkeypatch, odd_dir, name
+):
+    monkeypatch.setattr(baskets, "CANDIDATES_PER_PASS", 4)
     expected = run_sql(catalog.definitions()[name], odd_dir)
     assert_same_table(catalog.jobs()[name](spark, odd_dir).toArrow(), expected)
 

@@ -12,10 +12,12 @@ from hearthledger.sources.files import Location, without_globs
 from hearthledger.sources.releases import Publication, Release
 from hearthledger.sources.scratch import collect_small, local_table, materialize, scratch_scope
 
+LEAST_BUCKETS = 16
+
 
 def household_bucket(spark: SparkSession, buckets: int | None = None) -> str:
-    """SQL that deals households into buckets by key, by default two per shuffle partition."""
-    buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """SQL that deals households into buckets by key, by default one per shuffle partition."""
+    buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), LEAST_BUCKETS)
     return f"pmod(xxhash64({', '.join(KEY)}), {buckets})"
 
 

@@ -1,7 +1,8 @@
 """From raw documents to a training mix: languages, copies, near copies, benchmarks, weights.
 
 Each stage takes what the one before kept. All but the last return the rows that stay, unchanged
-and with all their columns. Rows without a `doc_id` go, and an empty table stays empty.
+and with all their columns, whatever those are named. In every stage rows without a `doc_id` go,
+long texts are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,26 +36,38 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 @in_small_batches
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the largest id, of the texts that are equal but for the case of A-Z."""
+    """Keep one row, with the largest id, of the texts that are equal but for the case of A-Z.
+
+    Null and empty texts are equal, and a repeated row stays once.
+    """
     return keep_once(docs, exact_duplicates(docs))
 
 
 @in_small_batches
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group linked by 80% of five-word shingles."""
+    """Keep one row, with the smallest id, of each group linked by 80% of five-word shingles.
+
+    Texts that are null or have no words all stay, and a repeated row stays once.
+    """
     return keep_once(docs, near_duplicates(docs, shingle_words=5, threshold=0.8))
 
 
 @in_small_batches
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that quotes the folder's benchmark, since the answer may stand nearby."""
+    """Drop every document that quotes the folder's benchmark, since the answer may stand nearby.
+
+    Null and empty texts stay, and the copies of a repeated row stay or go together.
+    """
     findings = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return drop_documents(docs, findings.where("n_hit > 0"))
 
 
 @in_small_batches
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights; `epoch` is added."""
+    """Repeat or leave out documents so that the sources meet their weights; `epoch` is added.
+
+    A null source is a source of its own, texts without words go, and a repeated row counts twice.
+    """
     return apply_mix(docs, plan_mix(docs, cycling_weights))
 
 

@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from hearthledger.llm import definitions, queries
+from hearthledger.llm.stages import SMALL_BATCHES
 from hearthledger.sources.scratch import local_table, materialize
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.llm.corpora import documents, prose
@@ -65,6 +66,7 @@ def test_each_stage_alone_takes_nulls_repeats_and_no_rows(spark, folder, name, e
 def test_the_whole_run_leaves_no_copies(spark, tiny_dir):
     first_epoch = corpus_pipeline.run(spark, tiny_dir).where("epoch = 0")
     assert 50 < first_epoch.count() == first_epoch.select("text").distinct().count()
+    assert all(spark.conf.get(name, None) is None for name in SMALL_BATCHES)
 
 
 @pytest.mark.parametrize(

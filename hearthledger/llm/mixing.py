@@ -2,11 +2,11 @@
 
 A source is taken whole for as many epochs as fit its budget of words. For the rest, its documents
 are sorted by an exponential key divided by their quality, which is a weighted sample without
-replacement, and are taken while the running sum of their sizes stays within the budget.
+replacement, and are taken while the running sum of their sizes stays within the budget. Sources
+stay in tables throughout, so there may be millions of them, such as the hosts of a crawl.
 """
 
 from collections.abc import Callable, Mapping
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.llm.arrays import WHITESPACE
-from hearthledger.llm.frames import document_bytes
+from hearthledger.llm.frames import document_bytes, spread_join
 from hearthledger.operators.joins import null_safe_join
 from hearthledger.operators.ordered import running_totals
-from hearthledger.sources.scratch import collect_small, local_table, materialize
+from hearthledger.sources.scratch import local_table, materialize
 
-Source = str | None
-Weights = Mapping[Source, float]
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
+# The most bytes of source names and targets that are broadcast.
+BROADCAST_BYTES = 2**24
 LOWEST_QUALITY = 1e-6
 SPACE, SYMBOL, LETTER = 0, 1, 2
 BYTE_KINDS = bytes(
@@ -32,7 +33,7 @@ BYTE_KINDS = bytes(
 
 def plan_mix(
     docs: DataFrame,
-    weights: Weights | Callable[[list[Source]], Weights],
+    weights: Weights,
     budget_share: float = 1.0,
     max_epochs: int = 3,
     quality: Column | None = None,
@@ -40,11 +41,11 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often each document is taken, so that every `source` gets its share of words.
 
-    The sources share `budget_share` of all words by `weights`, a mapping or a function of the list
-    of sources; a source without a weight gets nothing. `quality` defaults to the share of letters
-    among a text's visible bytes. Documents are taken whole, so a source misses its target by at
-    most half a document. Returns for every row `doc_id`, `source`, `size`, `source_size`, `target`,
-    `copies` and `taken` (copies times size). The draws are hashes of the ids, so reruns agree.
+    The sources share `budget_share` of all words by `weights`; see `source_targets`. `quality`
+    defaults to the share of letters among a text's visible bytes. Documents are taken whole, so a
+    source misses its target by at most half a document. Returns for every row `doc_id`, `source`,
+    `size`, `source_size`, `target`, `copies` and `taken` (copies times size). The draws are hashes
+    of the ids, so reruns agree.
 
     A null source is a source of its own. A null or empty text has size 0 and is never taken; a long
     one is counted whole. A quality that is null or not positive sorts last. Ties go to the smaller
@@ -63,39 +64,40 @@ def plan_mix(
         )
     )
 
-    sizes = dict(collect_small(keyed.groupBy("source").agg(F.sum("size"))))
-    chosen = weights(list(sizes)) if callable(weights) else weights
-    budget = Fraction(budget_share) * sum(sizes.values())
-    targets = source_targets(sizes, chosen, budget, max_epochs)
-    budgets = []
-    for source, size in sizes.items():
-        epochs, rest = divmod(targets[source], size or 1)
-        budgets.append((source, size, float(targets[source]), epochs, float(rest)))
-    schema = "source string, source_size long, target double, epochs long, rest double"
-    budgets = F.broadcast(local_table(docs.sparkSession, budgets, schema))
-
-    summed = running_totals(keyed, ["source"], ["key", "doc_id"], ["size"])
-    copies = F.expr("IF(size = 0, 0, epochs + IF(size_before + size / 2 <= rest, 1, 0))")
-    planned = null_safe_join(summed, budgets, ["source"]).withColumn("copies", copies)
+    sizes = materialize(keyed.groupBy("source").agg(F.sum("size").alias("source_size")))
+    targets = source_targets(sizes, weights, budget_share, max_epochs)
+    summed = running_totals(_with_targets(keyed, targets), ["source"], ["key", "doc_id"], ["size"])
+    epochs = "floor(target / source_size)"
+    fits = f"size_before + size / 2 <= target - {epochs} * source_size"
+    planned = summed.withColumn("copies", F.expr(f"IF(size = 0, 0, {epochs} + IF({fits}, 1, 0))"))
     return planned.selectExpr(
         "doc_id", "source", "size", "source_size", "target", "copies", "copies * size AS taken"
     )
 
 
 def source_targets(
-    sizes: Mapping[Source, int], weights: Weights, budget: Fraction, max_epochs: int
-) -> dict[Source, Fraction]:
-    """Share the budget by weight. What a source cannot take in `max_epochs` goes to the others."""
-    if any(weight < 0 for weight in weights.values()):
+    sizes: DataFrame, weights: Weights, budget_share: float, max_epochs: int
+) -> DataFrame:
+    """Add to each (source, source_size) its `target`, a share of the budget by weight.
+
+    What a source cannot take in `max_epochs` goes to the others. `weights` is a mapping, or a
+    function that adds a `weight` column to `sizes`. Weights count to twelve decimals, so that their
+    sums are the same in any order, and a source without one gets nothing.
+    """
+    if budget_share < 0 or max_epochs < 0:
+        raise ValueError("The budget and the number of epochs cannot be negative")
+    weighted = materialize(
+        _with_weights(sizes, weights).selectExpr(
+            "source", "source_size", "CAST(ifnull(weight, 0) AS DECIMAL(28, 12)) AS weight"
+        )
+    )
+    words, lightest = weighted.agg(F.sum("source_size"), F.min("weight")).first()
+    if (lightest or 0) < 0:
         raise ValueError("The weight of a source cannot be negative")
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    targets, open_weight = dict.fromkeys(sizes, Fraction(0)), sum(shares.values())
-    # The sources that fill up first come first, so one pass settles all.
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        fair = budget * shares[source] / open_weight
-        targets[source] = min(fair, Fraction(max_epochs * sizes[source]))
-        budget, open_weight = budget - targets[source], open_weight - shares[source]
-    return targets
+    limit = F.col("source_size") * max_epochs
+    level = _words_per_weight(weighted, limit, budget_share * (words or 0))
+    target = F.least(F.col("weight") * level, limit)
+    return weighted.select("source", "source_size", target.alias("target"))
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -109,6 +111,41 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return chosen.selectExpr("document.*", "explode(sequence(0L, copies - 1)) AS epoch")
 
 
+def _with_weights(sizes: DataFrame, weights: Weights) -> DataFrame:
+    if callable(weights):
+        return weights(sizes)
+    rows = [(source, float(weight)) for source, weight in weights.items()]
+    given = local_table(sizes.sparkSession, rows, "source string, weight double")
+    return null_safe_join(sizes, F.broadcast(given), ["source"], "left")
+
+
+def _words_per_weight(weighted: DataFrame, limit: Column, budget: float) -> float:
+    """Raise the level by the excess of the full sources until no further one fills up.
+
+    These are Newton's steps on a concave function, so they are few even for many sources. Each is
+    one aggregate that returns two numbers.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("weight") * level >= limit
+        spent, open_weight = weighted.agg(
+            F.sum(F.when(is_full, limit).otherwise(0)), F.sum(F.when(~is_full, F.col("weight")))
+        ).first()
+        if not open_weight or (raised := (budget - spent) / float(open_weight)) <= level:
+            return level
+        level = raised
+
+
+def _with_targets(keyed: DataFrame, targets: DataFrame) -> DataFrame:
+    """Broadcast targets that are measured to be small; otherwise salt the large sources."""
+    size = targets.agg(F.expr("sum(ifnull(octet_length(source), 0) + 64)")).first()[0] or 0
+    # Within a struct, a null source equals a null source.
+    rows, table = (side.withColumn("group", F.struct("source")) for side in (keyed, targets))
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table.drop("source")), "group").drop("group")
+    return spread_join(rows, table.drop("source"), ["group"], ["doc_id"]).drop("group")
+
+
 def _measure(texts: pa.Array) -> pa.Array:
     sizes, shares = np.zeros(len(texts), np.int64), np.zeros(len(texts))
     for row, text in enumerate(texts):

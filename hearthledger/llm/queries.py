@@ -1,7 +1,5 @@
 """The corpus operators as jobs over a folder of tables, each reporting one row per document."""
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +8,12 @@ from hearthledger.llm.exact_dedup import exact_duplicates
 from hearthledger.llm.language_id import fit_languages, identify_languages
 from hearthledger.llm.license_scan import scan_licenses
 from hearthledger.llm.lm_scoring import score_documents
-from hearthledger.llm.mixing import Source, plan_mix
+from hearthledger.llm.mixing import plan_mix
 from hearthledger.llm.near_dedup import near_duplicates
 from hearthledger.llm.secret_scan import BASE_RULES, scan_secrets
 from hearthledger.llm.stages import SMALL_BATCHES
 from hearthledger.llm.substring_dedup import remove_repeats
+from hearthledger.operators.ordered import number_rows
 from hearthledger.session import with_defaults
 from hearthledger.sources.tables import read_table
 
@@ -106,10 +105,11 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_table(spark, data_dir, "documents"), in_fold(2, of=7))
 
 
-def cycling_weights(sources: list[Source]) -> dict[Source, int]:
-    """The weights 1, 2, 3, 1, ... for the sources in order of code points, with null last."""
-    ordered = sorted(sources, key=lambda source: (source is None, source))
-    return dict(zip(ordered, cycle((1, 2, 3))))
+def cycling_weights(sources: DataFrame) -> DataFrame:
+    """Add the `weight` 1, 2, 3, 1, ... to the sources in order of code points, with null last."""
+    flagged = sources.withColumn("unnamed", F.isnull("source"))
+    numbered = number_rows(flagged, [], ["unnamed", "source"])
+    return numbered.select(*sources.columns, (F.col("position") % 3 + 1).alias("weight"))
 
 
 def in_fold(fold: int, of: int) -> Column:

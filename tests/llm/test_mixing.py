@@ -1,10 +1,13 @@
 from collections import Counter, defaultdict
-from fractions import Fraction
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from hearthledger.llm import mixing
 from hearthledger.llm.mixing import apply_mix, plan_mix, source_targets
 from hearthledger.llm.queries import cycling_weights
+from hearthledger.sources.scratch import local_table
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, identified, odd_rows, prose, spaced_words
 
@@ -17,14 +20,57 @@ ROWS = [
 ]
 
 
-def test_excess_is_reshared_until_no_source_is_above_its_limit():
-    sizes, weights = {"a": 1, "b": 10, "c": 89, "d": 0}, {"a": 2, "b": 1, "c": 1, "d": 1}
-    assert source_targets(sizes, weights, Fraction(100), 3) == {"a": 3, "b": 30, "c": 67, "d": 0}
-    assert source_targets(sizes, {"b": 1}, Fraction(100), 3) == {"a": 0, "b": 30, "c": 0, "d": 0}
+def sized(spark, sizes):
+    return local_table(spark, sizes.items(), "source string, source_size long")
 
 
-def test_weights_cycle_by_code_point_with_null_last():
-    assert cycling_weights([None, "é", "b", "Z"]) == {"Z": 1, "b": 2, "é": 3, None: 1}
+def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):
+    sizes = sized(spark, {"a": 1, "b": 10, "c": 89, "d": 0})
+
+    def targets(weights):
+        return dict(rows_of(source_targets(sizes, weights, 1.0, 3), "source", "target"))
+
+    assert targets({"a": 2, "b": 1, "c": 1, "d": 1}) == {"a": 3, "b": 30, "c": 67, "d": 0}
+    assert targets({"b": 1}) == {"a": 0, "b": 30, "c": 0, "d": 0}
+    assert targets({}) == dict.fromkeys("abcd", 0)
+    with pytest.raises(ValueError, match="negative"):
+        targets({"a": -1})
+
+
+def test_weights_cycle_by_code_point_with_null_last(spark):
+    weighted = cycling_weights(sized(spark, dict.fromkeys([None, "é", "b", "Z"], 1)))
+    assert dict(rows_of(weighted, "source", "weight")) == {"Z": 1, "b": 2, "é": 3, None: 1}
+
+
+def test_a_crawl_of_many_hosts_and_a_large_one_is_mixed_whole(spark):
+    docs = spark.range(180_000).selectExpr(
+        "id AS doc_id",
+        "repeat('word ', int(1 + id % 17)) AS text",
+        "IF(id % 3 = 0, 'large', concat('host', id)) AS source",
+    )
+    sources = (
+        plan_mix(docs, cycling_weights)
+        .groupBy("source", "source_size", "target")
+        .agg(F.sum("taken").alias("taken"))
+        .toArrow()
+        .sort_by("source")
+    )
+    sizes, targets, taken = (sources[name].to_numpy() for name in sources.column_names[1:])
+    assert len(sizes) == 120_001
+    weights = np.arange(len(sizes)) % 3 + 1
+    expected = sizes.sum() * weights / weights.sum()
+    while excess := np.maximum(expected - 3 * sizes, 0).sum():
+        shares = weights * (expected < 3 * sizes)
+        expected = np.minimum(expected, 3 * sizes) + excess * shares / shares.sum()
+    np.testing.assert_allclose(targets, expected)
+    assert np.abs(taken - targets).max() <= 17 / 2
+
+
+def test_the_plan_is_the_same_if_the_targets_are_not_broadcast(spark, as_if_large, monkeypatch):
+    docs = documents(spark, ROWS, SOURCED)
+    broadcast = rows_of(plan_mix(docs, cycling_weights))
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+    assert rows_of(plan_mix(docs, cycling_weights)) == broadcast
 
 
 def test_sources_meet_their_targets_in_whole_epochs_first(spark):

@@ -10,27 +10,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.llm.arrays import (
-    WHITESPACE,
-    binary_array,
-    columns,
-    extend_hashes,
-    flat_bytes,
-    heads,
-    offsets_of,
-    split_words,
-)
+from hearthledger.llm.arrays import WHITESPACE, columns, extend_hashes, offsets_of, split_words
 from hearthledger.llm.backoff import END, BackoffAutomaton, Grams, Smoothing, token_probabilities
-from hearthledger.llm.coding import varint_decode, varint_encode
+from hearthledger.llm.count_exchange import REQUESTS, SINGLE, Network, answer_requests, read_totals
 from hearthledger.llm.frames import document_bytes, part_count
 
 SHARD_BYTES = 6 * 2**20
-# The lowest bit of a key is set for single tokens, so that the owners can count the vocabulary.
-SINGLE = np.uint64(1)
-ENVELOPE = "shard int, owner int"
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -71,28 +59,18 @@ def score_documents(
     texts = document_bytes(docs, is_held_out.alias("held_out"))
     size = texts.agg(F.sum(F.length("text") + 16)).first()[0] or 0
     shards = part_count(docs.sparkSession, size * max(order - 1, 1), SHARD_BYTES)
+    network = Network.of_at_least(shards)
     # A shard is a function of the ids, so a task that is run again asks for the same n-grams.
-    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards).cast("int"))
-
-    def dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
-        tasks = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        return rows.repartitionById(tasks, number).groupBy(number)
+    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), network.nodes).cast("int"))
 
     def ask(rows: pa.Table) -> pa.Table:
-        return _requests(_read_shard(rows, order), rows["shard"][0].as_py(), shards)
+        return _requests(_read_shard(rows, order), rows["shard"][0].as_py(), network)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(rows, _with_totals(_read_shard(rows, order), answers), answers, smoothing)
 
-    requests = dealt_evenly(texts, "shard").applyInArrow(
-        ask, f"{ENVELOPE}, size long, key_gaps binary, counts binary"
-    )
-    replies = dealt_evenly(requests, "owner").applyInArrow(
-        _add_counts, f"{ENVELOPE}, totals binary, tokens long, types long"
-    )
-    corpus = replies.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")))
-    replies = replies.select("shard", "owner", "totals", corpus.scalar().alias("corpus"))
-    answered = dealt_evenly(texts, "shard").cogroup(dealt_evenly(replies, "shard"))
+    replies = answer_requests(network.deal(texts, "shard").applyInArrow(ask, REQUESTS), network)
+    answered = network.deal(texts, "shard").cogroup(network.deal(replies, "sender"))
     scores = answered.applyInArrow(score, SCORES)
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
@@ -124,52 +102,18 @@ def _read_shard(rows: pa.Table, order: int) -> Shard:
     return Shard(tokens, offsets, levels)
 
 
-def _requests(shard: Shard, number: int, owner_count: int) -> pa.Table:
-    """The shard's sorted keys and their counts, as one gap-coded message per owner."""
+def _requests(shard: Shard, number: int, network: Network) -> pa.Table:
     keys = shard.keys()
     order = keys.argsort()
     keys, counts = keys[order], np.concatenate([grams.count for grams in shard.levels])[order]
-    owners = ((keys >> np.uint64(32)) * np.uint64(owner_count) >> np.uint64(32)).astype(np.int32)
-    opens = heads(owners)
-    bounds = np.append(np.flatnonzero(opens), len(keys))
-    return pa.table(
-        {
-            "shard": np.full(len(bounds) - 1, number, np.int32),
-            "owner": owners[opens],
-            "size": np.diff(bounds),
-            "key_gaps": _pack(np.where(opens, keys, keys - np.roll(keys, 1)), bounds),
-            "counts": _pack(counts, bounds),
-        }
-    )
-
-
-def _add_counts(requests: pa.Table) -> pa.Table:
-    """Answer every key with its total. The first reply also reports this range's vocabulary."""
-    sizes = requests["size"].to_numpy()
-    bounds = offsets_of(sizes)
-    gaps = _unpack(requests["key_gaps"])
-    keys = np.cumsum(gaps)
-    keys -= np.repeat(keys[bounds[:-1]] - gaps[bounds[:-1]], sizes)
-    keys, places = np.unique(keys, return_inverse=True)
-    totals = np.bincount(places, _unpack(requests["counts"])).astype(np.int64)
-    singles = totals[keys & SINGLE == SINGLE]
-    is_first = np.arange(len(requests)) == 0
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "owner": requests["owner"],
-            "totals": _pack(totals[places], bounds),
-            "tokens": is_first * singles.sum(),
-            "types": is_first * np.count_nonzero(singles),
-        }
-    )
+    return network.requests(keys, counts, number)
 
 
 def _with_totals(shard: Shard, replies: pa.Table) -> Shard:
     """Replace the shard's own counts by those of the corpus, which arrive in order of key."""
     order = shard.keys().argsort()
     totals = np.empty(len(order), np.int64)
-    totals[order] = _unpack(replies.sort_by("owner")["totals"])
+    totals[order] = read_totals(replies)
     parts = np.split(totals, np.cumsum([len(grams.key) for grams in shard.levels]))
     return shard._replace(
         levels=[grams._replace(count=part) for grams, part in zip(shard.levels, parts)]
@@ -193,12 +137,3 @@ def _scores(rows: pa.Table, shard: Shard, replies: pa.Table, smoothing: Smoothin
             "score": np.add.reduceat(token_scores, starts),
         }
     )
-
-
-def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    data, offsets = varint_encode(values)
-    return binary_array(data, offsets[bounds])
-
-
-def _unpack(messages: pa.ChunkedArray) -> np.ndarray:
-    return varint_decode(flat_bytes(messages)[0])

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hearthledger.llm import count_exchange, lm_scoring
 from hearthledger.llm.backoff import Smoothing
 from hearthledger.llm.lm_scoring import score_documents
 from hearthledger.llm.queries import document_likelihoods
@@ -52,6 +53,22 @@ def test_the_automaton_gives_the_models_probabilities(spark, order):
         assert row[5:] == pytest.approx((base, score, 10 ** (-score / len(events))), rel=1e-9)
 
 
+@pytest.mark.parametrize("fan_out", [4, 8])
+def test_relays_do_not_change_the_scores(spark, monkeypatch, fan_out):
+    docs, held_out = documents(spark, ROWS), F.col("doc_id") % 3 == 0
+    direct = rows_of(score_documents(docs, held_out))
+    monkeypatch.setattr(count_exchange, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 8000)
+    assert rows_of(score_documents(docs, held_out)) == direct
+
+
+@pytest.mark.parametrize("shards, hops", [(1, 1), (2**14, 1), (2**14 + 1, 2), (17_000_000, 2)])
+def test_the_fan_out_is_bounded_for_any_number_of_shards(shards, hops):
+    network = count_exchange.Network.of_at_least(shards)
+    assert network.hops == hops and network.fan_out <= count_exchange.MAX_FAN_OUT
+    assert shards <= network.nodes <= 1.02 * shards
+
+
 def test_the_model_is_a_distribution():
     model = PlainModel([text for _, text in ROWS[:150]], 3)
     for history in [(), (BOUNDARY,), ("w1", "w2"), ("unknown", "w0")]:

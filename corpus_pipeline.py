@@ -8,13 +8,13 @@ long texts are read whole, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.llm.decontamination import find_contamination
+from hearthledger.llm.decontamination import drop_contaminated
 from hearthledger.llm.exact_dedup import exact_duplicates
-from hearthledger.llm.language_id import fit_languages, identify_languages
+from hearthledger.llm.language_id import fit_languages, keep_known_languages
 from hearthledger.llm.mixing import apply_mix, plan_mix
 from hearthledger.llm.near_dedup import near_duplicates
 from hearthledger.llm.queries import cycling_weights
-from hearthledger.llm.stages import drop_documents, in_small_batches, keep_once
+from hearthledger.llm.stages import in_small_batches, keep_once
 from hearthledger.sources.files import Location
 from hearthledger.sources.scratch import scratch_path, scratch_scope, write_table
 from hearthledger.sources.tables import read_table
@@ -27,11 +27,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     A document without a label is judged like any other, and so is each copy of a repeated row.
     Without any label there is nothing to resemble, and only the texts without a letter go.
     """
-    model = fit_languages(docs)
-    if not model.languages:
-        return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rejected = identify_languages(docs, model).where(F.col("score") <= model.chance_score)
-    return drop_documents(docs, rejected)
+    return keep_known_languages(docs.where("doc_id IS NOT NULL"), fit_languages(docs))
 
 
 @in_small_batches
@@ -58,8 +54,8 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay, and the copies of a repeated row stay or go together.
     """
-    findings = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return drop_documents(docs, findings.where("n_hit > 0"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs.where("doc_id IS NOT NULL"), benchmark)
 
 
 @in_small_batches

@@ -5,6 +5,7 @@ benchmark phrase, locates the occurrences and merges them into spans. No documen
 """
 
 import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,9 @@ SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>
 FINDINGS = f"struct<n_words: long, spans: {SPANS}, item_ids: array<string>>"
 SEPARATOR, FIRST_WORD = 1, 2
 
+# Gives the findings of a column of texts, merged with a column of spans that are known already.
+Search = Callable[[Column, Column], Column]
+
 
 class Phrases(NamedTuple):
     """Windows of benchmark items: window `i` is `words[ends[i] - lengths[i] : ends[i]]`."""
@@ -67,21 +71,11 @@ def find_contamination(
     long text is indexed whole. Documents without an id and other columns are ignored. An empty
     benchmark marks nothing, and no documents give no rows.
     """
-    if window < 1:
-        raise ValueError("The window must hold at least one word")
-    items = benchmark.select(
-        F.col("item_id").cast("string"), F.col("text").cast("string").cast("binary")
-    ).where("length(text) > 0")
-    items = materialize(items.distinct())
-    size = items.agg(F.sum(F.length("text") + F.ifnull(F.length("item_id"), F.lit(0)))).first()[0]
-    blocks = math.ceil((size or 1) / block_bytes)
-
     nothing = {"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
     marked = document_bytes(docs).withColumns(nothing)
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
-        found = _search_column(docs.sparkSession, _phrases(chosen.toArrow(), window))
-        marked = (materialize(marked) if block else marked).withColumn("found", found)
+    for block, search in enumerate(_block_searches(benchmark, window, block_bytes)):
+        marked = materialize(marked) if block else marked
+        marked = marked.withColumn("found", search(F.col("text"), F.col("spans")))
         item_ids = F.array_sort(F.array_compact(F.array_union("item_ids", "found.item_ids")))
         marked = marked.select(
             "doc_id", "text", "found.n_words", "found.spans", item_ids.alias("item_ids")
@@ -93,6 +87,39 @@ def find_contamination(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+) -> DataFrame:
+    """The rows in which `find_contamination` marks nothing, unchanged and with all their columns.
+
+    Each row is judged where it is read, so nothing is joined or shuffled however many go. Null and
+    empty texts stay, and the copies of a repeated row stay or go together. No id is needed.
+    """
+    text, no_spans = F.col("text").cast("string").cast("binary"), F.array().cast(SPANS)
+    for block, search in enumerate(_block_searches(benchmark, window, block_bytes)):
+        docs = materialize(docs) if block else docs
+        docs = docs.where(F.size(search(text, no_spans)["spans"]) == 0)
+    return docs
+
+
+def _block_searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Search]:
+    """One search for each block of the benchmark, which is broadcast when its turn comes."""
+    if window < 1:
+        raise ValueError("The window must hold at least one word")
+    items = benchmark.select(
+        F.col("item_id").cast("string"), F.col("text").cast("string").cast("binary")
+    ).where("length(text) > 0")
+    items = materialize(items.distinct())
+    size = items.agg(F.sum(F.length("text") + F.ifnull(F.length("item_id"), F.lit(0)))).first()[0]
+    blocks = math.ceil((size or 1) / block_bytes)
+    for block in range(blocks):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
+        yield _search_for(benchmark.sparkSession, _phrases(chosen.toArrow(), window))
+
+
 def _phrases(items: pa.Table, window: int) -> Phrases:
     words = split_words(items["text"], NOT_ALPHANUMERIC)
     sizes = np.diff(words.offsets)
@@ -104,14 +131,14 @@ def _phrases(items: pa.Table, window: int) -> Phrases:
     return Phrases(words.vocabulary, words.ids, ends, lengths[owners], owners, item_ids)
 
 
-def _search_column(spark: SparkSession, phrases: Phrases) -> Column:
+def _search_for(spark: SparkSession, phrases: Phrases) -> Search:
     shared = spark.sparkContext.broadcast(tuple(phrases))
 
     def search(texts: pa.Array, spans: pa.Array) -> pa.Array:
         sought, shards = Phrases(*shared.value), by_size(texts, SHARD_BYTES)
         return pa.concat_arrays([_mark(texts[part], spans[part], sought) for part in shards])
 
-    return F.arrow_udf(search, FINDINGS)("text", "spans")
+    return F.arrow_udf(search, FINDINGS)
 
 
 def _mark(texts: pa.Array, known_spans: pa.Array, phrases: Phrases) -> pa.Array:

@@ -151,6 +151,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return document_texts(docs).withColumn("best", prediction).select("doc_id", "best.*")
 
 
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows whose text resembles a language more than by chance, with all their columns.
+
+    Each row is judged where it is read, so nothing is joined or shuffled however many go. Texts
+    that are null or have no letter go; under a model without languages only those do.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    prediction = predicted_language(docs.sparkSession, model, F.col("text"))
+    return docs.where(prediction["score"] > model.chance_score)
+
+
 def _sum_profiles(
     batches: Iterator[pa.RecordBatch], dimensions: int, seed: int
 ) -> Iterator[pa.RecordBatch]:

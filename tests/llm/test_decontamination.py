@@ -1,6 +1,6 @@
 import pytest
 
-from hearthledger.llm.decontamination import find_contamination
+from hearthledger.llm.decontamination import drop_contaminated, find_contamination
 from hearthledger.llm.queries import benchmark_overlap
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import documents, identified, odd_rows, plain_words, prose
@@ -43,6 +43,14 @@ def test_against_brute_force(spark, block_bytes):
     assert rows_of(found.drop("spans", "clean_text")) == list(brute_force(ROWS, ITEMS))
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 200])
+def test_exactly_the_unmarked_rows_stay(spark, block_bytes):
+    docs, items = documents(spark, ROWS), documents(spark, ITEMS, ITEM)
+    marked = {doc_id for doc_id, _, hit, _ in brute_force(ROWS, ITEMS) if hit}
+    kept = drop_contaminated(docs, items, block_bytes=block_bytes)
+    assert rows_of(kept) == [row for row in rows_of(docs) if row[0] not in marked]
+
+
 def test_spans_are_merged_and_cut_out(spark):
     docs = documents(spark, [(1, "é: One two, three four. Five one two")])
     found = find_contamination(docs, documents(spark, [(1, "one two three")], ITEM), window=2)

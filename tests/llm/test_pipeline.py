@@ -63,6 +63,14 @@ def test_each_stage_alone_takes_nulls_repeats_and_no_rows(spark, folder, name, e
     assert rows_of(stage(spark, documents(spark, [], SCHEMA), folder)) == []
 
 
+@pytest.mark.parametrize("name", ["language_id", "decontamination"])
+def test_stages_that_judge_single_texts_move_none(spark, as_if_large, folder, name):
+    docs = materialize(documents(spark, [(i, lettered(i), "xx", "s") for i in range(9)], SCHEMA))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_the_whole_run_leaves_no_copies(spark, tiny_dir):
     first_epoch = corpus_pipeline.run(spark, tiny_dir).where("epoch = 0")
     assert 50 < first_epoch.count() == first_epoch.select("text").distinct().count()

@@ -57,28 +57,30 @@ def many_to_many_join(
 ) -> DataFrame:
     """An inner join that spreads the matches of a crowded key over many tasks.
 
-    Adaptive execution sees only input sizes, and here it is the output that explodes. The left
-    rows of a crowded key are dealt into blocks, and each block meets its own copy of the key's
-    right rows. Both sides are read more than once, so they should be stored.
+    Adaptive execution sees only input sizes, and here it is the output that explodes. The rows of a
+    key that is crowded on either side are dealt into blocks, and each left block meets each right
+    block on its own. Both sides are read more than once, so they should be stored.
     """
     on = list(on)
-    blocks = F.expr(f"ceil(count(*) / {rows_per_block}) AS _blocks")
-    crowded = lookup(left.groupBy(*on).agg(blocks).where("_blocks > 1"))
+    keys = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+    blocks = (
+        F.expr(f"greatest(ceil(count_if({is_side}) / {rows_per_block}), 1) AS {side}_blocks")
+        for side, is_side in (("_left", "_is_left"), ("_right", "NOT _is_left"))
+    )
+    crowded = lookup(keys.groupBy(*on).agg(*blocks).where("_left_blocks + _right_blocks > 2"))
     if crowded.isEmpty():
         return left.join(right, on)
 
-    # Storing the deal fixes it: a retried task could otherwise number its rows differently.
-    dealt = materialize(
-        left.join(crowded, on)
-        .withColumn("_block", F.expr("monotonically_increasing_id() % _blocks"))
-        .drop("_blocks")
-    )
-    copies = (
-        right.join(crowded, on)
-        .withColumn("_block", F.expr("explode(sequence(0L, _blocks - 1))"))
-        .drop("_blocks")
-    )
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.expr(f"monotonically_increasing_id() % {own}_blocks")
+        # Storing the deal fixes it: a retried task could otherwise number its rows differently.
+        dealt = materialize(rows.join(crowded, on).withColumn(own, block))
+        partners = F.expr(f"explode(sequence(0L, {other}_blocks - 1))")
+        return dealt.withColumn(other, partners).drop("_left_blocks", "_right_blocks")
+
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = [*on, "_block"]
-    spread = dealt.repartition(tasks, *salted).join(copies.hint("merge"), salted).drop("_block")
-    return left.join(crowded, on, "left_anti").join(right, on).unionByName(spread)
+    tile = [*on, "_left", "_right"]
+    lefts, rights = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+    spread = lefts.repartition(tasks, *tile).join(rights.hint("merge"), tile)
+    plain_left, plain_right = (rows.join(crowded, on, "left_anti") for rows in (left, right))
+    return plain_left.join(plain_right, on).unionByName(spread.drop("_left", "_right"))

@@ -65,9 +65,10 @@ def test_keys_with_equal_hashes_do_not_match_and_integer_widths_may_differ(spark
     assert rows_of(null_safe_join(left, right, ["a", "b"], "left_anti")) == [(None, 1)]
 
 
-def test_the_matches_of_a_crowded_key_are_spread_and_complete(spark, as_if_large):
-    left = spark.range(600).selectExpr("IF(id < 400, 0, id) AS key", "id AS a")
-    right = spark.range(600).selectExpr("IF(id < 50, 0, id) AS key", "id AS b")
+@pytest.mark.parametrize("lefts, rights", [(400, 50), (400, 5), (5, 400)])
+def test_the_matches_of_a_crowded_key_are_spread_and_complete(spark, as_if_large, lefts, rights):
+    left = spark.range(600).selectExpr(f"IF(id < {lefts}, 0, id) AS key", "id AS a")
+    right = spark.range(600).selectExpr(f"IF(id < {rights}, 0, id) AS key", "id AS b")
     joined = many_to_many_join(left, right, ["key"], rows_per_block=10)
     found = joined.withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_table(found.drop_columns("task"), left.join(right, "key").toArrow())

@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 # The prototypes are broadcast. More labels than this are an error in the `lang` column.
 MAX_LANGUAGES = 2_000
 GRAM_LETTERS, LETTER_BITS = 3, 21
-GRAMS_AT_ONCE = 300
+GRAMS_AT_ONCE, UNPACKED_AT_ONCE = 2048, 24
 COUNTED_BYTES = 2**22
 
 
@@ -64,21 +64,38 @@ class Encoder:
         return grams, np.frexp(counts)[1]
 
     def bundle(self, grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The sum of the trigrams' vectors under whole weights, one binary digit at a time."""
+        """The sum of the trigrams' vectors under whole weights that are not negative."""
         shifts = LETTER_BITS * np.arange(GRAM_LETTERS)[:, None]
         rows = self._letter_rows(grams >> shifts & 2**LETTER_BITS - 1)
         ones = np.zeros(self._dimensions, np.int64)
-        for digit in reversed(range(int(weights.max(initial=0)).bit_length())):
-            chosen = rows[:, weights >> digit & 1 == 1]
-            ones *= 2
-            for start in range(0, chosen.shape[1], GRAMS_AT_ONCE):
-                last, middle, first = chosen[:, start : start + GRAMS_AT_ONCE]
-                bound = self._rotations[0, last]
-                bound ^= self._rotations[1, middle]
-                bound ^= self._rotations[2, first]
-                ones += _count_ones(bound)
+        for start in range(0, len(grams), GRAMS_AT_ONCE):
+            part = slice(start, start + GRAMS_AT_ONCE)
+            ones += self._count_ones(rows[:, part], weights[part])
         return weights.sum() - 2 * ones
 
+    def _count_ones(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The weighted number of ones in each dimension, by long addition on packed vectors.
+
+        Each binary digit adds the trigrams whose weight has it to the carries from the one below.
+        """
+        carries, left_over = [], []
+        while weights.any():
+            last, middle, first = rows[:, weights & 1 == 1]
+            bound = self._rotations[0].take(last, axis=0)
+            bound ^= self._rotations[1].take(middle, axis=0)
+            bound ^= self._rotations[2].take(first, axis=0)
+            rest, carries = _carry_save(np.concatenate([bound, *carries]) if carries else bound)
+            left_over.append(rest)
+            weights = weights >> 1
+        while carries:
+            rest, carries = _carry_save(np.concatenate(carries))
+            left_over.append(rest)
+        ones = np.zeros(self._dimensions, np.int64)
+        for rest in reversed(left_over):
+            ones += ones
+            ones += np.unpackbits(rest.view(np.uint8), axis=1).sum(axis=0, dtype=np.uint8)
+        return ones
+
     def _letter_rows(self, codes: np.ndarray) -> np.ndarray:
         """Draw the vectors of new letters, from the seed and the letter alone."""
         rows = self._rows[codes]
@@ -193,20 +210,20 @@ def _nearest(model: LanguageModel, encoder: Encoder, text: bytes | None) -> tupl
     return model.languages[best], min(max(float(cosines[best]), 0.0), 1.0)
 
 
-def _count_ones(vectors: np.ndarray) -> np.ndarray:
-    """The number of ones in each dimension of packed vectors, the dimensions in a fixed order.
-
-    Every fourth bit is added at once, fifteen vectors at a time so that no sum carries over.
-    """
-    groups = -(-len(vectors) // 15)
-    spaced = np.zeros((15 * groups, vectors.shape[1]), np.uint64)
-    sums = np.empty((groups, 4, vectors.shape[1]), np.uint64)
-    for shift in range(4):
-        np.right_shift(vectors, shift, out=spaced[: len(vectors)])
-        spaced &= 0x1111111111111111
-        sums[:, shift] = spaced.reshape(15, groups, -1).sum(axis=0)
-    halves = (sums.view(np.uint8) & 15, sums.view(np.uint8) >> 4)
-    return np.concatenate([half.sum(axis=0, dtype=np.uint16) for half in halves], axis=None)
+def _carry_save(vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Add packed vectors in threes, in place. Returns the few that remain, and the carries."""
+    carries = []
+    while len(vectors) > UNPACKED_AT_ONCE:
+        third = len(vectors) // 3
+        one, two, three = vectors[:third], vectors[third : 2 * third], vectors[-third:]
+        two ^= one
+        one ^= three
+        three ^= two
+        one |= two
+        one ^= three
+        carries.append(one)
+        vectors = vectors[2 * third :]
+    return vectors, carries
 
 
 def _unit(profiles: np.ndarray) -> np.ndarray:

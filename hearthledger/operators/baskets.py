@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearthledger.operators.distribution import RURAL_OR_URBAN
 from hearthledger.operators.grouping import stack
 from hearthledger.schema import KEY
-from hearthledger.sources.scratch import collect_small, lookup, materialize
+from hearthledger.sources.scratch import collect_small, lookup, materialize, stored_lookup
 
 CANDIDATES_PER_PASS = 100_000
 
@@ -51,7 +51,7 @@ def frequent_baskets(food: DataFrame, min_support: float = 0.25) -> DataFrame:
         blocks = materialize(_pack_blocks(baskets, codes))
         while not levels[-1].isEmpty():
             counted = _count(blocks, lookup(_candidates(levels[-1], len(levels))), len(levels) + 1)
-            levels.append(lookup(counted.where(is_frequent)))
+            levels.append(stored_lookup(counted.where(is_frequent)))
     return stack(levels).selectExpr(
         "sector",
         f"array_join(transform(places, place -> STRING({code_list}[place])), ',') AS items",

@@ -103,6 +103,12 @@ def lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(local_table(rows.sparkSession, few, rows.schema))
 
 
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """As `lookup`, for a table that may well be large: it is stored first, so computed once."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= SMALL_TABLE_ROWS else stored
+
+
 def collect_small(rows: DataFrame) -> list[Row]:
     """Collect a table of settings or report lines. Too many rows are an error, never cut off."""
     head = rows.take(COLLECTED_ROWS + 1)

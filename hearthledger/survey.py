@@ -24,7 +24,7 @@ from hearthledger.schema import (
     VISITS,
 )
 from hearthledger.sources.releases import Publication
-from hearthledger.sources.scratch import lookup, materialize
+from hearthledger.sources.scratch import materialize, stored_lookup
 from hearthledger.sources.tables import read_level, table_stamp
 
 log = logging.getLogger(__name__)
@@ -117,7 +117,7 @@ class Survey:
 
     def revised_master(self, master: DataFrame, edits: DataFrame, winners: DataFrame) -> DataFrame:
         """`master` after the winning revisions; only the households in `edits` are recomputed."""
-        touched = lookup(edits.selectExpr(*KEY).distinct())
+        touched = stored_lookup(edits.selectExpr(*KEY).distinct())
 
         def of_touched(rows: DataFrame) -> DataFrame:
             return null_safe_join(rows, touched, KEY, "left_semi")

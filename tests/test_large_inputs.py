@@ -75,6 +75,16 @@ def test_the_matches_of_a_crowded_key_are_spread_and_complete(spark, as_if_large
     assert np.bincount(found["task"]).max() < found.num_rows / 3
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(50, True), (49, False)])
+def test_a_stored_lookup_is_broadcast_only_if_small(
+    spark, as_if_large, monkeypatch, limit, is_broadcast
+):
+    monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", limit)
+    joined = spark.range(100).join(scratch.stored_lookup(spark.range(50)), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    assert joined.count() == 50
+
+
 def crowded(rows):
     """A level in many input splits, in which the rows of one household far outnumber the rest."""
     copies = "explode(sequence(1, IF(sample_hhld_no = 500, 300, 1))) AS copy"

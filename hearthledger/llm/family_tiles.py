@@ -1,0 +1,137 @@
+"""Choosing, without losing a link, which members of a large family must still be compared.
+
+Pages made from one template all look alike to MinHash, yet few of them may be linked. A shingle is
+*private* if only one of the family's known components holds it, so it adds to the union of any pair
+from two components and never to their intersection. Such a pair can reach a similarity t only if
+
+    private(x) / shared(x) + private(y) / shared(y) <= (1 - t) / t.
+
+Each term depends on one document. It is rounded down to a *grade*, the members are laid out in
+blocks by grade, and a document travels only to the blocks whose grades leave room for its own.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hearthledger.llm.arrays import by_size, columns, extend_hashes, heads, offsets_of
+from hearthledger.llm.frames import id_set, spread_join
+from hearthledger.sources.scratch import materialize
+
+# The grades of two linked documents add up to this at most.
+TOP_GRADE = 31
+# Loads are laid out as whole numbers, so that no rounding can put a document beyond a reach.
+BLOCK_WIDTH = 2**16
+REPORTED_BYTES = 2**21
+
+Shingler = Callable[[pa.Array], Iterator[np.ndarray]]
+
+
+def remaining_tiles(members: DataFrame, shingler: Shingler, threshold: float) -> DataFrame:
+    """Copies of the members in tiles (family, row, column) of two blocks each.
+
+    `members` is a stored table of `family`, `component`, `in_core`, `doc_id`, `text`, `n_shingles`
+    and `load`, of which 1 fills a block. The core is one component, so its blocks never meet. Any
+    two members of different components that reach the threshold share a tile.
+    """
+    graded = materialize(_graded(members, shingler, threshold))
+    routes = materialize(_routes(graded))
+    return (
+        members.select("doc_id", "text")
+        .join(id_set(routes), "doc_id", "left_semi")
+        .join(routes.hint("merge"), "doc_id")
+        .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
+        .withColumns({"row": F.least("own", "partner"), "column": F.greatest("own", "partner")})
+        .select("family", "row", "column", "doc_id", "text")
+    )
+
+
+def _graded(members: DataFrame, shingler: Shingler, threshold: float) -> DataFrame:
+    """The `grade` of each member that shares enough shingles to be linked with anything."""
+    reports = materialize(
+        members.select("family", "component", "doc_id", "text").mapInArrow(
+            partial(_report_shingles, shingler=shingler),
+            "shingle long, component long, holders array<long>",
+        )
+    )
+    is_private = F.expr("count(component) = count(*) AND min(component) = max(component)")
+    private = reports.groupBy("shingle").agg(is_private.alias("is_private")).where("is_private")
+    counts = (
+        spread_join(reports.where("component IS NOT NULL"), private, ["shingle"], ["holders"])
+        .select(F.explode("holders").alias("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("private"))
+    )
+    room = (F.col("n_shingles") - F.col("private")) * ((1 - threshold) / threshold)
+    used = F.when(F.isnull("private"), 0).when(room > 0, F.col("private") / room)
+    return (
+        members.join(counts.hint("merge"), "doc_id", "left")
+        .select("family", "in_core", "doc_id", "load", F.floor(TOP_GRADE * used).alias("grade"))
+        .where(F.col("grade") <= TOP_GRADE)
+    )
+
+
+def _routes(graded: DataFrame) -> DataFrame:
+    """Each member's `own` block, and the range of blocks that may hold a partner for it.
+
+    Loose blocks are numbered upwards from 0 and core blocks downwards from -1, both by grade.
+    """
+
+    def width_below(grade: str, in_core: str) -> str:
+        chosen = f"filter(strata, s -> s.in_core = {in_core} AND s.grade < {grade})"
+        return f"aggregate({chosen}, 0L, (total, s) -> total + s.width)"
+
+    def blocks_in_reach(in_core: str) -> Column:
+        width = width_below(f"{TOP_GRADE} - grade + 1", in_core)
+        return F.expr(f"({width} + {BLOCK_WIDTH - 1}) DIV {BLOCK_WIDTH}")
+
+    layouts = (
+        graded.groupBy("family", "in_core", "grade")
+        .agg(F.sum(F.ceil(F.col("load") * BLOCK_WIDTH)).alias("width"))
+        .groupBy("family")
+        .agg(F.collect_list(F.struct("in_core", "grade", "width")).alias("strata"))
+    )
+    start, end = width_below("grade", "in_core"), width_below("grade + 1", "in_core")
+    block = F.expr(f"({start} + pmod(xxhash64(doc_id), {end} - {start})) DIV {BLOCK_WIDTH}")
+    in_core = F.col("in_core")
+    return (
+        spread_join(graded, layouts, ["family"], ["doc_id"])
+        .select(
+            "family",
+            "doc_id",
+            F.when(in_core, -1 - block).otherwise(block).alias("own"),
+            F.when(in_core, 0).otherwise(-blocks_in_reach("true")).alias("first_partner"),
+            (blocks_in_reach("false") - 1).alias("last_partner"),
+        )
+        .where("first_partner <= last_partner")
+    )
+
+
+def _report_shingles(
+    batches: Iterator[pa.RecordBatch], shingler: Shingler
+) -> Iterator[pa.RecordBatch]:
+    """Each family's distinct shingles in a few texts; the `holders` if one `component` has all."""
+    for batch in batches:
+        for part in by_size(batch["text"], REPORTED_BYTES):
+            families, components, doc_ids = columns(batch[part], "family", "component", "doc_id")
+            sets = list(shingler(batch["text"][part]))
+            rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+            keys = extend_hashes(families.view(np.uint64)[rows], np.concatenate(sets))
+            order = keys.argsort()
+            keys, rows = keys[order], rows[order]
+            starts = np.flatnonzero(heads(keys))
+            sizes = np.diff(starts, append=len(keys))
+            lowest = np.minimum.reduceat(components[rows], starts)
+            of_one = lowest == np.maximum.reduceat(components[rows], starts)
+            holders = doc_ids[rows[np.repeat(of_one, sizes)]]
+            yield pa.record_batch(
+                {
+                    "shingle": keys[starts].view(np.int64),
+                    "component": pa.array(lowest, mask=~of_one),
+                    "holders": pa.ListArray.from_arrays(offsets_of(sizes * of_one), holders),
+                }
+            )

@@ -3,8 +3,8 @@
 1. Documents with equal sets are merged, and one stands for all.
 2. The forest's candidates are connected into *families*, which hold every likely pair.
 3. Each family is resolved exactly, in blocks of bounded size. A large family is first dealt into
-   blocks twice at random, which connects most of it in linear time. Every document that is left
-   outside its largest component is then compared with the whole family.
+   blocks twice at random, which connects most of it in linear time. The components that remain
+   are compared wherever an exact bound on their overlap allows a link; see `family_tiles`.
 """
 
 from collections.abc import Iterator
@@ -29,6 +29,7 @@ from hearthledger.llm.arrays import (
     whole_groups,
 )
 from hearthledger.llm.components import connected_components, smallest_reachable
+from hearthledger.llm.family_tiles import Shingler, remaining_tiles
 from hearthledger.llm.frames import document_bytes, id_set, spread_join
 from hearthledger.sources.scratch import materialize
 
@@ -69,15 +70,14 @@ def near_duplicates(
     candidates = materialize(lsh_forest.candidate_links(classes, lsh_forest.Forest(threshold)))
     families = connected_components(candidates).toDF("doc_id", "family")
     load = F.greatest(F.lit(1 / block_size), F.col("n_shingles") / BLOCK_SHINGLES)
-    loads = classes.select("doc_id", F.least(load, F.lit(1)).alias("load"))
+    loads = classes.select("doc_id", "n_shingles", F.least(load, F.lit(1)).alias("load"))
     members = materialize(
         texts.join(id_set(families), "doc_id", "left_semi")
         .join(families.hint("merge"), "doc_id")
         .join(loads.hint("merge"), "doc_id")
         .dropDuplicates(["doc_id"])
     )
-    compare = partial(_compare_blocks, words=shingle_words, threshold=Fraction(str(threshold)))
-    components = _resolve_families(members, compare)
+    components = _resolve_families(members, partial(shingle_sets, words=shingle_words), threshold)
 
     labels = classes.join(components.hint("merge"), "doc_id", "left").selectExpr(
         "digest", "ifnull(component, doc_id) AS component"
@@ -118,8 +118,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             yield pa.record_batch([batch["doc_id"], *map(pa.array, zip(*sketches))], names)
 
 
-def _resolve_families(members: DataFrame, compare: partial) -> DataFrame:
+def _resolve_families(members: DataFrame, shingler: Shingler, threshold: float) -> DataFrame:
     """The exact (doc_id, component) of the linked members. A `load` of 1 fills a block."""
+    compare = partial(_compare_blocks, shingler=shingler, threshold=Fraction(str(threshold)))
 
     def links_within(tiles: DataFrame) -> DataFrame:
         keys = ["family", "row", "column"]
@@ -144,39 +145,28 @@ def _resolve_families(members: DataFrame, compare: partial) -> DataFrame:
         .agg(
             F.count("*").alias("components"),
             F.expr("max(struct(load, component)).component AS core"),
-            F.expr("greatest(ceil(sum(load) - max(load)), 1) AS loose_blocks"),
-            F.expr("ceil(max(load)) AS core_blocks"),
         )
         .where("components > 1")
         .join(sizes.where("blocks > 1"), "family", "left_semi")
     )
     if unsettled.isEmpty():
         return found
-    tiles = _remaining_tiles(spread_join(labelled, unsettled, ["family"], ["doc_id"]))
+    remaining = spread_join(labelled, unsettled, ["family"], ["doc_id"]).selectExpr(
+        *labelled.columns, "component = core AS in_core"
+    )
+    tiles = remaining_tiles(materialize(remaining), shingler, threshold)
     links = materialize(links_within(tiles).union(found).distinct())
     return connected_components(links).toDF("doc_id", "component")
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Pair each block of loose documents with every other block; two core blocks never meet."""
-    own = (
-        "IF(component = core, loose_blocks + pmod(xxhash64(doc_id), core_blocks),"
-        " pmod(xxhash64(doc_id), loose_blocks)) AS own"
-    )
-    partner = "explode(sequence(0L, loose_blocks - 1 + IF(component = core, 0, core_blocks)))"
-    return members.selectExpr("family", "doc_id", "text", own, f"{partner} AS partner").selectExpr(
-        "*", "least(own, partner) AS row", "greatest(own, partner) AS column"
-    )
-
-
 def _compare_blocks(
-    batches: Iterator[pa.RecordBatch], words: int, threshold: Fraction
+    batches: Iterator[pa.RecordBatch], shingler: Shingler, threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the true links within each block."""
     nodes, others = [], []
     for block in whole_groups(batches, "family", "row", "column"):
         block = block.sort_by("doc_id")
-        sets = list(shingle_sets(block["text"], words))
+        sets = list(shingler(block["text"]))
         sizes = np.array(list(map(len, sets)))
         shared = _intersection_sizes(sets, sizes)
         union = sizes[:, None] + sizes - shared

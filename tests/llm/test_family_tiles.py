@@ -1,0 +1,70 @@
+from collections import Counter, defaultdict
+from functools import partial
+from itertools import combinations
+
+import pytest
+
+from hearthledger.llm.family_tiles import remaining_tiles
+from hearthledger.llm.near_dedup import shingle_sets
+from hearthledger.sources.scratch import local_table, materialize
+
+MEMBER = (
+    "family long, component long, in_core boolean, doc_id long, text string, n_shingles long, "
+    "load double"
+)
+BLOCK, PAGES = 16, 300
+APART, AROUND_A_HUB, TWO_CROWDS, MIXED = range(4)
+
+
+def words(name, count):
+    return {f"{name}x{number}" for number in range(count)}
+
+
+def pages():
+    """(family, component, words) of made-up pages. Component 0 is each family's core."""
+    template = words("template", 80)
+    yield AROUND_A_HUB, PAGES, template
+    for page in range(PAGES):
+        yield APART, page, template | words(page, 11)
+        yield AROUND_A_HUB, page, template | words(page, 15)
+        yield TWO_CROWDS, page % 2, template | words(f"crowd{page % 2}", 12) | words(page, 1)
+        component = page if page % 3 else 0
+        yield MIXED, component, words("template", 80 - page % 2 * 4) | words(page, page % 23)
+
+
+MEMBERS = dict(enumerate(pages()))
+
+
+@pytest.fixture(scope="module")
+def tiles_of(spark):
+    rows = [
+        (family, component, component == 0, doc_id, " ".join(sorted(held)), len(held), 1 / BLOCK)
+        for doc_id, (family, component, held) in MEMBERS.items()
+    ]
+    members = materialize(local_table(spark, rows, MEMBER).repartition(3))
+    tiles = defaultdict(set)
+    for row in remaining_tiles(members, partial(shingle_sets, words=1), 0.8).collect():
+        tiles[row.doc_id].add((row.family, row.row, row.column))
+    return tiles
+
+
+def test_every_link_between_components_has_a_tile(tiles_of):
+    ties = 0
+    for one, other in combinations(MEMBERS, 2):
+        (family, component, left), (its_family, its_component, right) = MEMBERS[one], MEMBERS[other]
+        if family == its_family and component != its_component:
+            margin = 5 * len(left & right) - 4 * len(left | right)
+            assert margin < 0 or tiles_of[one] & tiles_of[other]
+            ties += margin == 0
+    assert ties > 100
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(tiles_of):
+    copies = Counter(family for tiles in tiles_of.values() for family, _, _ in tiles)
+    assert copies[APART] == copies[TWO_CROWDS] == 0
+    assert PAGES < copies[AROUND_A_HUB] < 1.1 * PAGES
+
+
+def test_tiles_stay_small(tiles_of):
+    sizes = Counter(tile for tiles in tiles_of.values() for tile in tiles)
+    assert max(sizes.values()) < 4 * BLOCK

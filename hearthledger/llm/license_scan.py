@@ -67,7 +67,9 @@ def scan_licenses(
     """Label documents by exact phrases and by blocks that contain `threshold` of a template.
 
     Blocks of `block_words` overlap by half, so a notice of up to half as many words lies whole in
-    one. Returns for every row `doc_id`, `n_words`, the phrases' `places` (word, label), the blocks'
+    one. A longer template could be missed, and is refused.
+
+    Returns for every row `doc_id`, `n_words`, the phrases' `places` (word, label), the blocks'
     `matches` (word, label, containment), all distinct `labels` in order, and as `score` the best
     containment, which is 1 for a phrase and 0 without a finding. Words are counted from 0.
 
@@ -80,6 +82,9 @@ def scan_licenses(
         raise ValueError("Every template and phrase needs a word")
     if not 0 < threshold <= 1 or block_words < 2:
         raise ValueError("The threshold must be within 0 and 1, and a block needs two words")
+    needed = 2 * max((len(words_of(text)) for _, text in templates), default=0)
+    if block_words < needed:
+        raise ValueError(f"The longest template needs blocks of {needed} words, not {block_words}")
     vocabulary, stride = sorted(set().union(*(words for _, words in sets))), block_words // 2
 
     split = document_texts(docs).select(

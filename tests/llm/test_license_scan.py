@@ -56,5 +56,14 @@ def test_the_report(spark, tmp_path):
     ]
 
 
+def test_a_long_template_needs_long_blocks_and_is_then_found_anywhere(spark):
+    terms = [("house", " ".join(f"term{number}" for number in range(150)))]
+    docs = documents(spark, [(i, f"{prose(i, 17 * i)} {terms[0][1]} end") for i in range(20)])
+    with pytest.raises(ValueError, match="blocks of 300 words"):
+        scan_licenses(docs, terms)
+    found = scan_licenses(docs, terms, block_words=300)
+    assert rows_of(found, "doc_id", "labels", "score") == [(i, ["house"], 1) for i in range(20)]
+
+
 def test_empty_table(spark):
     assert rows_of(scan_licenses(documents(spark, []))) == []

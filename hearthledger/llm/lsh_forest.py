@@ -3,7 +3,8 @@
 Each tree is the signatures sorted by a label of their own hash values, which is a prefix tree laid
 flat. A document's candidates are the neighbours that share the longest prefix with it. Where few
 documents share the shortest prefix they all are; where many do, as around boilerplate, the prefix
-is lengthened until few are left.
+is lengthened until few are left. That finds the closest pairs of such a *crowd* but not all, so
+its members are also linked to each other unconditionally, for an exact comparison to decide.
 """
 
 import math
@@ -17,8 +18,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.llm.arrays import columns, flat_bytes
+from hearthledger.llm.arrays import columns, flat_bytes, heads
 from hearthledger.llm.components import smallest_reachable
+from hearthledger.llm.frames import spread_join
+from hearthledger.sources.scratch import materialize
 
 TREES, TREE_STRIDE, LABEL_DEPTH = 32, 8, 24
 HASHES = TREES * TREE_STRIDE
@@ -26,6 +29,7 @@ HASHES = TREES * TREE_STRIDE
 PERMUTATIONS = np.random.default_rng(0).integers(2**32, size=(HASHES, 1), dtype=np.uint32) | 1
 SHINGLES_AT_ONCE = 512
 MISS_RATE, MISS_DEVIATIONS = 1e-5, 5
+LINKS = "node long, other long, likely boolean"
 
 
 class Forest(NamedTuple):
@@ -59,18 +63,20 @@ def signature(shingles: np.ndarray) -> bytes:
 
 
 def candidate_links(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Links (node, other) that connect every likely pair of (doc_id, n_shingles, signature) rows.
+    """Links (node, other) that connect the candidates among (doc_id, n_shingles, signature) rows.
 
+    A link is `likely` if it rests on sizes and whole signatures, and not just on a common crowd.
     Each stretch of a tree sends a spanning forest of its candidates, not their pairs. `sets` is
     read more than once, so it should be stored.
     """
     label = F.expr(f"substring(signature || signature, tree * {TREE_STRIDE} + 1, {LABEL_DEPTH})")
     order = ["tree", label, F.xxhash64("doc_id", "tree")]
     return (
-        _shared_entries(sets, forest.min_depth)
+        _with_crowds(materialize(_shared_entries(sets, forest.min_depth)), forest.neighbours)
+        .join(sets.select("doc_id", "n_shingles", "signature").hint("merge"), "doc_id")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_walk_leaves, forest=forest), "node long, other long")
+        .mapInArrow(partial(_walk_leaves, forest=forest), LINKS)
         .distinct()
     )
 
@@ -104,10 +110,21 @@ def _shared_entries(sets: DataFrame, min_depth: int) -> DataFrame:
         sets.join(lonely.hint("merge"), "doc_id", "left")
         .selectExpr("*", tree)
         .where("bit_get(ifnull(lonely_trees, 0L), tree) = 0")
-        .select("tree", "doc_id", "n_shingles", "signature")
+        .select("tree", "doc_id", root.alias("root"))
     )
 
 
+def _with_crowds(entries: DataFrame, neighbours: int) -> DataFrame:
+    """Add `crowd`: the smallest id under the entry's root if that holds over `neighbours` sets."""
+    crowds = (
+        entries.groupBy("root")
+        .agg(F.count("*").alias("members"), F.min("doc_id").alias("crowd"))
+        .where(F.col("members") > neighbours)
+        .drop("members")
+    )
+    return spread_join(entries, crowds, ["root"], ["doc_id"], "left").drop("root")
+
+
 def _walk_leaves(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     tail = []
     for batch in batches:
@@ -115,9 +132,26 @@ def _walk_leaves(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[
             continue
         entries = pa.concat_batches([*tail, batch])
         tail = [entries[-forest.neighbours :]]
-        doc_ids, numbers = np.unique(entries["doc_id"].to_numpy(), return_inverse=True)
-        labels = doc_ids[smallest_reachable(len(doc_ids), *numbers[_likely_pairs(entries, forest)])]
-        yield pa.record_batch({"node": doc_ids, "other": labels}).filter(doc_ids != labels)
+        yield _spanning_links(entries, _likely_pairs(entries, forest))
+        yield _crowd_links(batch.filter(batch["crowd"].is_valid()))
+
+
+def _spanning_links(entries: pa.RecordBatch, pairs: np.ndarray) -> pa.RecordBatch:
+    doc_ids, numbers = np.unique(entries["doc_id"].to_numpy(), return_inverse=True)
+    return _links(doc_ids, doc_ids[smallest_reachable(len(doc_ids), *numbers[pairs])], likely=True)
+
+
+def _crowd_links(entries: pa.RecordBatch) -> pa.RecordBatch:
+    """Link each stretch of a crowd through its first entry, so that no id gathers all the links."""
+    doc_ids, crowds = columns(entries, "doc_id", "crowd")
+    opens = heads(crowds)
+    firsts = doc_ids[opens][np.cumsum(opens) - 1]
+    return _links(doc_ids, np.where(opens, crowds, firsts), likely=False)
+
+
+def _links(nodes: np.ndarray, others: np.ndarray, likely: bool) -> pa.RecordBatch:
+    links = pa.record_batch({"node": nodes, "other": others, "likely": np.full(len(nodes), likely)})
+    return links.filter(nodes != others)
 
 
 def _likely_pairs(entries: pa.RecordBatch, forest: Forest) -> np.ndarray:

@@ -1,10 +1,12 @@
 """Near-duplicate detection: an LSH forest proposes, and the full shingle sets decide.
 
 1. Documents with equal sets are merged, and one stands for all.
-2. The forest's candidates are connected into *families*, which hold every likely pair.
-3. Each family is resolved exactly, in blocks of bounded size. A large family is first dealt into
-   blocks twice at random, which connects most of it in linear time. The components that remain
-   are compared wherever an exact bound on their overlap allows a link; see `family_tiles`.
+2. The forest's candidates are connected into *families*, which hold every likely pair and every
+   crowd of documents with a common prefix. The likely pairs alone form *circles* within them.
+3. Each family is resolved exactly, in blocks of bounded size. Its circles come first; a large one
+   is dealt into blocks twice at random, which connects most of it in linear time. The components
+   that remain in the family are compared wherever an exact bound on their overlap allows a link;
+   see `family_tiles`.
 """
 
 from collections.abc import Iterator
@@ -68,7 +70,7 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("doc_id"))
     )
     candidates = materialize(lsh_forest.candidate_links(classes, lsh_forest.Forest(threshold)))
-    families = connected_components(candidates).toDF("doc_id", "family")
+    families = _families(candidates)
     load = F.greatest(F.lit(1 / block_size), F.col("n_shingles") / BLOCK_SHINGLES)
     loads = classes.select("doc_id", "n_shingles", F.least(load, F.lit(1)).alias("load"))
     members = materialize(
@@ -118,6 +120,15 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             yield pa.record_batch([batch["doc_id"], *map(pa.array, zip(*sketches))], names)
 
 
+def _families(candidates: DataFrame) -> DataFrame:
+    """Each candidate's `family` and, if it has a likely link, `circle`, named by smallest id."""
+    families = connected_components(candidates).toDF("doc_id", "family")
+    if candidates.where("NOT likely").isEmpty():
+        return families.withColumn("circle", F.col("family"))
+    circles = connected_components(candidates.where("likely")).toDF("doc_id", "circle")
+    return materialize(families.join(circles.hint("merge"), "doc_id", "left"))
+
+
 def _resolve_families(members: DataFrame, shingler: Shingler, threshold: float) -> DataFrame:
     """The exact (doc_id, component) of the linked members. A `load` of 1 fills a block."""
     compare = partial(_compare_blocks, shingler=shingler, threshold=Fraction(str(threshold)))
@@ -127,9 +138,10 @@ def _resolve_families(members: DataFrame, shingler: Shingler, threshold: float)
         together = tiles.select(*keys, "doc_id", "text").repartition(*keys)
         return together.sortWithinPartitions(*keys).mapInArrow(compare, "node long, other long")
 
-    sizes = materialize(members.groupBy("family").agg(F.ceil(F.sum("load")).alias("blocks")))
+    circles = members.where("circle IS NOT NULL").withColumn("family", F.col("circle"))
+    sizes = materialize(circles.groupBy("family").agg(F.ceil(F.sum("load")).alias("blocks")))
     dealt = (
-        spread_join(members, sizes, ["family"], ["doc_id"])
+        spread_join(circles, sizes, ["family"], ["doc_id"])
         .withColumn("row", F.expr("explode(IF(blocks > 1, array(0L, 1L), array(0L)))"))
         .withColumn("column", F.expr("pmod(xxhash64(doc_id, row), blocks)"))
     )
@@ -140,14 +152,17 @@ def _resolve_families(members: DataFrame, shingler: Shingler, threshold: float)
     )
     unsettled = materialize(
         labelled.groupBy("family", "component")
-        .agg(F.sum("load").alias("load"))
+        .agg(F.sum("load").alias("load"), F.expr("bool_and(circle <=> family) AS one_circle"))
         .groupBy("family")
         .agg(
             F.count("*").alias("components"),
             F.expr("max(struct(load, component)).component AS core"),
+            F.bool_and("one_circle").alias("one_circle"),
         )
         .where("components > 1")
-        .join(sizes.where("blocks > 1"), "family", "left_semi")
+        .join(sizes, "family", "left")
+        .where("NOT one_circle OR blocks > 1")
+        .select("family", "core")
     )
     if unsettled.isEmpty():
         return found

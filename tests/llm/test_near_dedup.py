@@ -60,6 +60,23 @@ def test_a_large_family_around_the_threshold_is_resolved_exactly(spark, configur
     assert rows_of(near_duplicates(documents(spark, rows), block_size=32)) == brute_force(rows, 5)
 
 
+def site_page(site, number, own_words):
+    """A made-up page: the 40 words of its site's template, then words that no other page has."""
+    template = (f"site{site}x{i}" for i in range(40))
+    return " ".join([*template, *(f"p{number}x{i}" for i in range(own_words))])
+
+
+def test_short_pages_are_linked_among_many_longer_pages_of_their_template(spark):
+    # Each pair shares 40 of its 50 words, but no prefix that few of the longer pages share too.
+    pairs = [(50_314, 50_315), (51_332, 51_333)]
+    rows = [
+        *((i, site_page(i % 2, i, 18)) for i in range(40_000)),
+        *((i, site_page(site, i, 5)) for site, pair in enumerate(pairs) for i in pair),
+    ]
+    found = near_duplicates(documents(spark, rows), shingle_words=1)
+    assert rows_of(found.where("NOT kept"), "component_id", "doc_id") == pairs
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "alone in the corpus")]])
 def test_tables_without_links(spark, rows):
     assert rows_of(near_duplicates(documents(spark, rows))) == brute_force(rows, 5)

@@ -71,10 +71,12 @@ def candidate_links(sets: DataFrame, forest: Forest) -> DataFrame:
     """
     label = F.expr(f"substring(signature || signature, tree * {TREE_STRIDE} + 1, {LABEL_DEPTH})")
     order = ["tree", label, F.xxhash64("doc_id", "tree")]
+    # Only a crowd, which is linked as a whole anyway, may be cut between tasks.
+    in_crowd = (F.when(F.isnotnull("crowd"), key) for key in order[1:])
     return (
         _with_crowds(materialize(_shared_entries(sets, forest.min_depth)), forest.neighbours)
         .join(sets.select("doc_id", "n_shingles", "signature").hint("merge"), "doc_id")
-        .repartitionByRange(*order)
+        .repartitionByRange("tree", label.substr(1, forest.min_depth), *in_crowd)
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_walk_leaves, forest=forest), LINKS)
         .distinct()

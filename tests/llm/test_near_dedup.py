@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from hearthledger.llm.components import connected_components
+from hearthledger.llm.lsh_forest import Forest, candidate_links
 from hearthledger.llm.near_dedup import near_duplicates
 from hearthledger.sources.scratch import local_table
 from tests.comparing import rows_of
@@ -77,6 +78,17 @@ def test_short_pages_are_linked_among_many_longer_pages_of_their_template(spark)
     assert rows_of(found.where("NOT kept"), "component_id", "doc_id") == pairs
 
 
+@pytest.mark.parametrize("size", [2, 64, 65])
+def test_candidates_stay_connected_with_more_partitions_than_entries(spark, configure, size):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", str(size + 1))
+    # Made-up signatures that differ in the first hash of every tree but one.
+    rows = [(i, 100, bytes(8) + (bytes([i]) + bytes(7)) * 31) for i in range(size)]
+    sets = local_table(spark, rows, "doc_id long, n_shingles long, signature binary")
+    links = rows_of(candidate_links(sets, Forest(0.8)), "node", "other")
+    assert set(smallest_linked(range(size), links).values()) == {0}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "alone in the corpus")]])
 def test_tables_without_links(spark, rows):
     assert rows_of(near_duplicates(documents(spark, rows))) == brute_force(rows, 5)

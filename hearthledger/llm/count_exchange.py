@@ -1,99 +1,89 @@
 """Adding up counts by key over any number of shards, and telling each shard its keys' totals.
 
-Every key belongs to the owner of its hash range. A shard sends its sorted keys as one gap-coded
-message per receiver, and the reply is just the totals in the same order. With more owners than one
-sender can fill messages for, the keys travel through relays as in a butterfly network: each hop
-fixes one more digit of the owner's number, and each relay merges equal keys before sending them on.
-So messages stay long, and no node hears from more than `MAX_FAN_OUT` others, even about a key that
-every shard holds.
+A shard packs its sorted keys into one gap-coded row per hash range. Spark groups the rows by range,
+the counts are summed, and the totals return to the shard in the order of its keys. The number of
+ranges is bounded, so that the rows stay long. With more shards than ranges, the groups are salted
+by shard and their subtotals are summed by key. So no group holds more than `MAX_FAN_OUT` rows, even
+for a key that every shard holds.
 """
 
-import math
-from itertools import count
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from hearthledger.llm.arrays import binary_array, flat_bytes, heads, offsets_of
+from hearthledger.llm.arrays import binary_array, columns, flat_bytes, heads, offsets_of
 from hearthledger.llm.coding import varint_decode, varint_encode
 
+# The most hash ranges, and the most shards that share a salt.
 MAX_FAN_OUT = 2**14
 # The keys with this bit are the vocabulary, whose size and total count every shard is told.
 SINGLE = np.uint64(1)
-REQUESTS = "sender int, receiver int, size long, key_gaps binary, counts binary"
-REPLIES = "sender int, receiver int, totals binary"
-
-
-class Network(NamedTuple):
-    """As many shards as owners, `hops` apart; each node sends to `fan_out` others."""
-
-    fan_out: int
-    hops: int
-
-    @classmethod
-    def of_at_least(cls, nodes: int) -> "Network":
-        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= nodes)
-        return cls(min(math.ceil(nodes ** (1 / hops)), MAX_FAN_OUT), hops)
-
-    @property
-    def nodes(self) -> int:
-        return self.fan_out**self.hops
-
-    def deal(self, rows: DataFrame, node: str) -> GroupedData:
-        """Group the rows by a node number, dealing the nodes over the tasks in turn."""
-        tasks = min(self.nodes, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        return rows.repartitionById(tasks, node).groupBy(node)
-
-    def requests(self, keys: np.ndarray, counts: np.ndarray, sender: int, hop: int = 1) -> pa.Table:
-        """Sorted keys and their counts, as one message for each receiver of this hop."""
-        owners = (keys >> np.uint64(32)) * np.uint64(self.nodes) >> np.uint64(32)
-        unfixed = self.fan_out ** (self.hops - hop)
-        receivers = (owners // unfixed * unfixed + sender % unfixed).astype(np.int32)
-        opens = heads(receivers)
-        bounds = np.append(np.flatnonzero(opens), len(keys))
-        return pa.table(
-            {
-                "sender": np.full(len(bounds) - 1, sender, np.int32),
-                "receiver": receivers[opens],
-                "size": np.diff(bounds),
-                "key_gaps": _pack(np.where(opens, keys, keys - np.roll(keys, 1)), bounds),
-                "counts": _pack(counts, bounds),
-            }
-        )
-
-
-def answer_requests(requests: DataFrame, network: Network) -> DataFrame:
-    """One reply per request, with the `corpus` struct of `tokens` and `types` beside it."""
-    replies, of_owners = _answer(requests, network, hop=1)
-    corpus = of_owners.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")))
-    return replies.select("sender", "receiver", "totals", corpus.scalar().alias("corpus"))
-
-
-def read_totals(replies: pa.Table) -> np.ndarray:
-    """The totals in all replies to one sender, in the order of its sorted keys."""
-    return _unpack(replies.sort_by("receiver")["totals"])
-
+REQUESTS = "shard int, hash_range int, size long, key_gaps binary, counts binary"
+SUBTOTALS = "hash_range int, salt int, key long, subtotal long"
+REPLIES = "shard int, hash_range int, totals binary, tokens long, types long"
+
+
+def deal(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group the rows by a number below `groups`, dealing the groups over the tasks in turn."""
+    tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
+def pack_requests(keys: np.ndarray, counts: np.ndarray, shard: int, shards: int) -> pa.Table:
+    """One shard's sorted keys and their counts, as one row for each hash range."""
+    ranges = (keys >> np.uint64(32)) * np.uint64(min(shards, MAX_FAN_OUT)) >> np.uint64(32)
+    opens = heads(ranges)
+    bounds = np.append(np.flatnonzero(opens), len(keys))
+    return pa.table(
+        {
+            "shard": np.full(len(bounds) - 1, shard, np.int32),
+            "hash_range": ranges[opens].astype(np.int32),
+            "size": np.diff(bounds),
+            "key_gaps": _pack(np.where(opens, keys, keys - np.roll(keys, 1)), bounds),
+            "counts": _pack(counts, bounds),
+        }
+    )
 
-def _answer(requests: DataFrame, network: Network, hop: int) -> tuple[DataFrame, DataFrame]:
-    """The replies to this hop's requests, and the owners' replies that they rest on."""
-    received = network.deal(requests, "receiver")
-    if hop == network.hops:
-        replies = received.applyInArrow(_own_replies, f"{REPLIES}, tokens long, types long")
-        return replies, replies
 
-    def send_on(messages: pa.Table) -> pa.Table:
-        keys, counts, _ = _merge(messages)
-        return network.requests(keys, counts, messages["receiver"][0].as_py(), hop + 1)
+def answer_requests(requests: DataFrame, shards: int) -> DataFrame:
+    """One reply per request, with the `corpus` struct of `tokens` and `types` beside it."""
+    if shards <= MAX_FAN_OUT:
+        replies = deal(requests, "hash_range", shards).applyInArrow(_range_replies, REPLIES)
+    else:
+        replies = _salted_replies(requests)
+    corpus = replies.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")))
+    return replies.select("shard", "hash_range", "totals", corpus.scalar().alias("corpus"))
 
-    def send_back(messages: pa.Table, replies: pa.Table) -> pa.Table:
-        return _replies(messages, read_totals(replies)[_merge(messages)[2]])
 
-    onward, of_owners = _answer(received.applyInArrow(send_on, REQUESTS), network, hop + 1)
-    returned = network.deal(onward.select("sender", "receiver", "totals"), "sender")
-    return received.cogroup(returned).applyInArrow(send_back, REPLIES), of_owners
+def read_totals(replies: pa.Table) -> np.ndarray:
+    """The totals in all replies to one shard, in the order of its sorted keys."""
+    return _unpack(replies.sort_by("hash_range")["totals"])
+
+
+def _salted_replies(requests: DataFrame) -> DataFrame:
+    """Sum each range in several groups, add their subtotals by key, and join the totals back."""
+    group, by_key = ["hash_range", "salt"], Window.partitionBy("key")
+
+    def subtotals(rows: pa.Table) -> pa.Table:
+        keys, counts, _ = _merge(rows)
+        place = {name: pa.repeat(rows[name][0], len(keys)) for name in group}
+        return pa.table({**place, "key": keys.view(np.int64), "subtotal": counts})
+
+    def reply(rows: pa.Table, sums: pa.Table) -> pa.Table:
+        keys, totals, reported = columns(sums, "key", "total", "reported")
+        keys = keys.view(np.uint64)
+        answers = totals[keys.argsort()][_merge(rows)[2]]
+        return _replies(rows, answers, totals[reported & (keys & SINGLE == SINGLE)])
+
+    salted = requests.withColumn("salt", F.expr(f"int(shard DIV {MAX_FAN_OUT})")).groupBy(*group)
+    sums = salted.applyInArrow(subtotals, SUBTOTALS).select(
+        *group,
+        "key",
+        F.sum("subtotal").over(by_key).alias("total"),
+        (F.col("salt") == F.min("salt").over(by_key)).alias("reported"),
+    )
+    return salted.cogroup(sums.groupBy(*group)).applyInArrow(reply, REPLIES)
 
 
 def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,23 +96,23 @@ def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, np.bincount(places, _unpack(requests["counts"])).astype(np.int64), places
 
 
-def _own_replies(requests: pa.Table) -> pa.Table:
-    """Answer every key with its total. The first reply also reports this range's vocabulary."""
+def _range_replies(requests: pa.Table) -> pa.Table:
     keys, totals, places = _merge(requests)
-    singles = totals[keys & SINGLE == SINGLE]
-    is_first = np.arange(len(requests)) == 0
-    return _replies(
-        requests,
-        totals[places],
-        tokens=is_first * singles.sum(),
-        types=is_first * np.count_nonzero(singles),
-    )
+    return _replies(requests, totals[places], totals[keys & SINGLE == SINGLE])
 
 
-def _replies(requests: pa.Table, totals: np.ndarray, **others: np.ndarray) -> pa.Table:
-    packed = _pack(totals, offsets_of(requests["size"].to_numpy()))
-    envelope = {name: requests[name] for name in ("sender", "receiver")}
-    return pa.table({**envelope, "totals": packed, **others})
+def _replies(requests: pa.Table, totals: np.ndarray, singles: np.ndarray) -> pa.Table:
+    """Answer every key with its total. The first reply also reports the vocabulary's `singles`."""
+    is_first = np.arange(len(requests)) == 0
+    return pa.table(
+        {
+            "shard": requests["shard"],
+            "hash_range": requests["hash_range"],
+            "totals": _pack(totals, offsets_of(requests["size"].to_numpy())),
+            "tokens": is_first * singles.sum(),
+            "types": is_first * np.count_nonzero(singles),
+        }
+    )
 
 
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -1,9 +1,9 @@
 """Scoring documents with a back-off n-gram model that is counted over the whole corpus.
 
-The model is never pruned, so it is never in one place. Each shard of documents sends its distinct
-n-grams, with their counts in its training texts, to the owners of their hash ranges. The owners add
-up the counts and send the totals back, and the shard builds and traverses just the states and arcs
-that its own texts can reach. A frequent n-gram is one entry per shard, like any other.
+The model is never pruned, so it is never in one place. Each shard of documents lists its distinct
+n-grams, with their counts in its training texts. The counts are summed by hash range and the totals
+joined back by shard, and the shard builds and traverses just the states and arcs that its own texts
+can reach. A frequent n-gram is one entry per shard, like any other.
 """
 
 from typing import NamedTuple
@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from hearthledger.llm.arrays import WHITESPACE, columns, extend_hashes, offsets_of, split_words
 from hearthledger.llm.backoff import END, BackoffAutomaton, Grams, Smoothing, token_probabilities
-from hearthledger.llm.count_exchange import REQUESTS, SINGLE, Network, answer_requests, read_totals
+from hearthledger.llm.count_exchange import (
+    REQUESTS,
+    SINGLE,
+    answer_requests,
+    deal,
+    pack_requests,
+    read_totals,
+)
 from hearthledger.llm.frames import document_bytes, part_count
 
 SHARD_BYTES = 6 * 2**20
@@ -59,18 +66,17 @@ def score_documents(
     texts = document_bytes(docs, is_held_out.alias("held_out"))
     size = texts.agg(F.sum(F.length("text") + 16)).first()[0] or 0
     shards = part_count(docs.sparkSession, size * max(order - 1, 1), SHARD_BYTES)
-    network = Network.of_at_least(shards)
     # A shard is a function of the ids, so a task that is run again asks for the same n-grams.
-    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), network.nodes).cast("int"))
+    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards).cast("int"))
 
     def ask(rows: pa.Table) -> pa.Table:
-        return _requests(_read_shard(rows, order), rows["shard"][0].as_py(), network)
+        return _requests(_read_shard(rows, order), rows["shard"][0].as_py(), shards)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(rows, _with_totals(_read_shard(rows, order), answers), answers, smoothing)
 
-    replies = answer_requests(network.deal(texts, "shard").applyInArrow(ask, REQUESTS), network)
-    answered = network.deal(texts, "shard").cogroup(network.deal(replies, "sender"))
+    replies = answer_requests(deal(texts, "shard", shards).applyInArrow(ask, REQUESTS), shards)
+    answered = deal(texts, "shard", shards).cogroup(deal(replies, "shard", shards))
     scores = answered.applyInArrow(score, SCORES)
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
@@ -102,11 +108,11 @@ def _read_shard(rows: pa.Table, order: int) -> Shard:
     return Shard(tokens, offsets, levels)
 
 
-def _requests(shard: Shard, number: int, network: Network) -> pa.Table:
+def _requests(shard: Shard, number: int, shards: int) -> pa.Table:
     keys = shard.keys()
     order = keys.argsort()
     keys, counts = keys[order], np.concatenate([grams.count for grams in shard.levels])[order]
-    return network.requests(keys, counts, number)
+    return pack_requests(keys, counts, number, shards)
 
 
 def _with_totals(shard: Shard, replies: pa.Table) -> Shard:

@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def test_the_automaton_gives_the_models_probabilities(spark, order):
 
 
 @pytest.mark.parametrize("fan_out", [4, 8])
-def test_relays_do_not_change_the_scores(spark, monkeypatch, fan_out):
+def test_salts_do_not_change_the_scores(spark, monkeypatch, fan_out):
     docs, held_out = documents(spark, ROWS), F.col("doc_id") % 3 == 0
     direct = rows_of(score_documents(docs, held_out))
     monkeypatch.setattr(count_exchange, "MAX_FAN_OUT", fan_out)
@@ -62,11 +63,23 @@ def test_relays_do_not_change_the_scores(spark, monkeypatch, fan_out):
     assert rows_of(score_documents(docs, held_out)) == direct
 
 
-@pytest.mark.parametrize("shards, hops", [(1, 1), (2**14, 1), (2**14 + 1, 2), (17_000_000, 2)])
-def test_the_fan_out_is_bounded_for_any_number_of_shards(shards, hops):
-    network = count_exchange.Network.of_at_least(shards)
-    assert network.hops == hops and network.fan_out <= count_exchange.MAX_FAN_OUT
-    assert shards <= network.nodes <= 1.02 * shards
+@pytest.mark.parametrize("shards", [1, 2**14, 2**14 + 1, 17_000_000])
+def test_the_fan_out_is_bounded_for_any_number_of_shards(shards):
+    keys = np.arange(2**16, dtype=np.uint64) << np.uint64(48)
+    requests = count_exchange.pack_requests(keys, np.ones_like(keys), shards - 1, shards)
+    assert len(requests) == min(shards, count_exchange.MAX_FAN_OUT)
+    assert requests["size"].to_numpy().sum() == len(keys)
+
+
+def test_more_salts_add_no_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 8000)
+
+    def shuffles(fan_out):
+        monkeypatch.setattr(count_exchange, "MAX_FAN_OUT", fan_out)
+        scores = score_documents(documents(spark, ROWS))
+        return scores._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+    assert shuffles(4) == shuffles(8)
 
 
 def test_the_model_is_a_distribution():

@@ -87,14 +87,11 @@ def unusual_patterns(
     )
 
 
-def _norms(rows: DataFrame, by: list[str], value: str, scale: str = "") -> DataFrame:
-    """The `usual` value of each group and its `spread`, both unmoved by the errors sought.
-
-    They are measured after applying the SQL function `scale`, if one is named.
-    """
-    quartiles = exact_quantiles(rows, by, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    spread = f"greatest(({scale}(q3) - {scale}(q1)) / {NORMAL_IQR}, {SMALLEST_LOG_SPREAD})"
-    return quartiles.selectExpr(*by, f"{scale}(median) AS usual", f"{spread} AS spread")
+def _norms(rows: DataFrame, by: list[str], value: str) -> DataFrame:
+    """The `usual` value of each group and its `spread`, both unmoved by the errors sought."""
+    quartiles = exact_quantiles(rows, by, value, {"q1": 0.25, "usual": 0.5, "q3": 0.75})
+    spread = f"greatest((q3 - q1) / {NORMAL_IQR}, {SMALLEST_LOG_SPREAD}) AS spread"
+    return quartiles.selectExpr(*by, "usual", spread)
 
 
 def _level_scores(households: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -123,8 +120,7 @@ def _spikes(spend: DataFrame, durables: DataFrame) -> DataFrame:
     """Per household: its most conspicuous line, and what the itemised durables say."""
     item = ["sector", "item_code"]
     positive = spend.where("item_code IS NOT NULL AND value_in_rs > 0")
-    # Amounts that are rounded by 0.2% have their quartiles found in a single pass.
-    norms = _norms(positive, item, "exp(rint(ln(value_in_rs) * 256) / 256)", scale="ln")
+    norms = _norms(positive, item, "ln(value_in_rs)")
     lines = positive.join(norms, item).selectExpr(
         *KEY,
         "item_code",

@@ -12,7 +12,7 @@ from hearthledger import Survey, catalog
 from hearthledger.models import anomalies, segments, small_areas, targeting
 from hearthledger.models.traits import fit_log_mpce
 from hearthledger.plans import models
-from hearthledger.schema import DURABLES, KEY, PERSONS, PROFILES
+from hearthledger.schema import DURABLES, KEY, PERSONS, PROFILES, SPEND
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.tables import read_level
 from tests.builders import SurveyBuilder, key
@@ -172,3 +172,14 @@ def test_entry_errors_are_told_from_wealth_and_true_purchases(spark, tmp_path):
     assert verdicts[1006] == "entry_error"
     assert {verdicts[number] for number in range(8)} == {"wealthy", "ordinary"}
     assert {verdicts[number] for number in range(8, 400)} == {"ordinary"}
+
+
+def test_spike_scores_rest_on_the_exact_quartiles_of_the_log_amounts(spark):
+    amounts, survey = np.random.default_rng(7).lognormal(5, 1, 50), SurveyBuilder()
+    for number, amount in enumerate(amounts):
+        survey.spends(key(number), ("F", "5.1", 109, amount))
+    found = anomalies._spikes(survey.table(spark, SPEND), survey.table(spark, DURABLES))
+    q1, median, q3 = np.quantile(np.log(amounts), [0.25, 0.5, 0.75])
+    expected = (np.log(amounts) - median) * anomalies.NORMAL_IQR / (q3 - q1)
+    scores = dict(rows_of(found, "sample_hhld_no", "spike_score"))
+    assert scores == pytest.approx(dict(enumerate(expected)), abs=1e-9)

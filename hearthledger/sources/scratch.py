@@ -75,10 +75,28 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     A written table survives lost executors, cuts the lineage, tells the planner its true size,
     and lets each pass read only the columns that it needs.
     """
-    path = scratch_path(rows.sparkSession, "stage")
+    return write_table(rows, _scoped_location(rows.sparkSession).path, partition_by)
+
+
+class Succession:
+    """The stored states of an iteration. Each is removed once the next one has been written."""
+
+    def __init__(self) -> None:
+        self._latest: Location | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        superseded, self._latest = self._latest, _scoped_location(rows.sparkSession)
+        stored = write_table(rows, self._latest.path)
+        if superseded:
+            superseded.remove()
+        return stored
+
+
+def _scoped_location(spark: SparkSession) -> Location:
+    location = Location(spark, scratch_path(spark, "stage"))
     if (made := _made_in_scope.get()) is not None:
-        made.append(Location(rows.sparkSession, path))
-    return write_table(rows, path, partition_by)
+        made.append(location)
+    return location
 
 
 def local_table(

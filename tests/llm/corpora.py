@@ -10,6 +10,7 @@ DOCUMENT = "doc_id long, text string"
 CLASHING = (
     *("size", "count", "key", "kept", "spans", "words", "shard", "held_out", "family", "digest"),
     *("blob", "path", "epoch", "copies", "score", "findings", "document", "_salt", "_key"),
+    *("form", "cuts", "n", "output", "position", "keep_bitmap", "page", "bitmap", "codes", "error"),
 )
 
 

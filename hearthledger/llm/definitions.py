@@ -83,3 +83,83 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
        hits.n_hit IS NOT NULL AS contaminated
 FROM split LEFT JOIN hits USING (doc_id)
 """
+
+COMMON_LINES = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(split) AS line, generate_subscripts(split, 1) AS position
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS split FROM documents)),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines),
+common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed
+    WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
+judged AS (
+    SELECT *, coalesce(doc_id < keeper, false) AS goes FROM keyed LEFT JOIN common USING (key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT goes), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+INFILLING_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS tokens, len(tokens) AS n,
+           [('0x' || sha256('1:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents),
+cut AS (
+    SELECT *, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+           coalesce(array_to_string(tokens[: cuts[1]], ''), '') AS prefix,
+           coalesce(array_to_string(tokens[cuts[1] + 1 : cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(tokens[cuts[2] + 1 :], ''), '') AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+# One of Lloyd's rounds, in which every part meets every entry.
+_LLOYD_ROUND = """
+assigned{0} AS MATERIALIZED (
+    SELECT vec_id, label, part, piece, entry,
+           list_sum([(piece[i] - centre[i]) * (piece[i] - centre[i])
+                     FOR i IN range(1, len(piece) + 1)]) AS distance
+    FROM parts JOIN book{0} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1),
+book{1} AS MATERIALIZED (
+    SELECT part, entry, coalesce(mean, centre) AS centre FROM book{0}
+    LEFT JOIN (
+        SELECT part, entry, list(component ORDER BY place) AS mean
+        FROM (SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS component
+              FROM (SELECT *, unnest(piece) AS x, generate_subscripts(piece, 1) AS place
+                    FROM assigned{0})
+              GROUP BY ALL)
+        GROUP BY ALL) USING (part, entry))"""
+
+EMBEDDING_CODES = f"""
+WITH scaled AS (
+    SELECT vec_id, label, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+parts AS MATERIALIZED (
+    SELECT *, vector[part * len(vector) // 4 + 1 : (part + 1) * len(vector) // 4] AS piece
+    FROM (SELECT *, unnest(range(4)) AS part FROM scaled)),
+book0 AS MATERIALIZED (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, piece AS centre
+    FROM parts QUALIFY entry < 256),
+{",".join(_LLOYD_ROUND.format(number, number + 1) for number in range(5))}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+       sum(distance)::BIGINT AS error,
+       (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(array_to_string(centre, ','), ',' ORDER BY part, entry))
+        FROM book4) AS codebooks_sha256
+FROM assigned4 GROUP BY vec_id, label
+"""

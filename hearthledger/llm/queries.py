@@ -1,20 +1,27 @@
-"""The corpus operators as jobs over a folder of tables, each reporting one row per document."""
+"""The corpus operators as jobs over a folder of tables, each reporting one row per input row."""
+
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger.llm.decontamination import find_contamination
 from hearthledger.llm.exact_dedup import exact_duplicates
+from hearthledger.llm.fill_in_middle import fill_in_middle, restored_text
+from hearthledger.llm.frames import spread_join
 from hearthledger.llm.language_id import fit_languages, identify_languages
 from hearthledger.llm.license_scan import scan_licenses
+from hearthledger.llm.line_dedup import remove_common_lines
 from hearthledger.llm.lm_scoring import score_documents
 from hearthledger.llm.mixing import plan_mix
 from hearthledger.llm.near_dedup import near_duplicates
 from hearthledger.llm.secret_scan import BASE_RULES, scan_secrets
 from hearthledger.llm.stages import SMALL_BATCHES
 from hearthledger.llm.substring_dedup import remove_repeats
+from hearthledger.llm.vector_codes import compress_vectors
 from hearthledger.operators.ordered import number_rows
 from hearthledger.session import with_defaults
+from hearthledger.sources.scratch import materialize
 from hearthledger.sources.tables import read_table
 
 
@@ -105,6 +112,37 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_table(spark, data_dir, "documents"), in_fold(2, of=7))
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes, and report what that costs it and its label."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"), carry=["label"])
+    coded = materialize(coded)
+    # Within the struct, a null label equals a null label.
+    by_label = coded.groupBy("carried").agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, books.entries.ravel().tolist()))
+    return spread_join(coded, by_label, ["carried"], ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange nine in ten documents for infilling, and show that each can be restored."""
+    restored = restored_text(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    examples = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return examples.withColumns(digests).drop("output")
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what each document loses when long lines of five documents stay only in the last."""
+    return remove_common_lines(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_lines", "n_dropped", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
 def cycling_weights(sources: DataFrame) -> DataFrame:
     """Add the `weight` 1, 2, 3, 1, ... to the sources in order of code points, with null last."""
     flagged = sources.withColumn("unnamed", F.isnull("source"))

@@ -84,6 +84,9 @@ def test_the_whole_run_leaves_no_copies(spark, tiny_dir):
         (queries.repeated_passages, definitions.REPEATED_PASSAGES),
         (queries.near_copies, definitions.NEAR_COPIES),
         (queries.benchmark_overlap, definitions.BENCHMARK_OVERLAP),
+        (queries.embedding_codes, definitions.EMBEDDING_CODES),
+        (queries.infilling_examples, definitions.INFILLING_EXAMPLES),
+        (queries.common_lines, definitions.COMMON_LINES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from hearthledger.llm.arrays import columns, heads, offsets_of, slices_at
 from hearthledger.llm.coding import golomb_decode, golomb_encode
-from hearthledger.llm.frames import ascii_lower, document_texts, id_set, part_count, spread_join
+from hearthledger.llm.frames import ascii_lower, document_texts, part_count, spread_join
+from hearthledger.llm.sparse_join import SparseTable
 from hearthledger.sources.scratch import materialize
 
 FINGERPRINTS_PER_TASK = 2_000_000
@@ -39,11 +40,11 @@ def exact_duplicates(docs: DataFrame, false_alarm_rate: float = 0.001) -> DataFr
     texts = document_texts(docs)
     digest = F.arrow_udf(_digests, "string")(F.col("text").cast("binary"))
     digests = materialize(texts.select("doc_id", digest.alias("text_sha256")))
-    suspects = id_set(suspected_duplicates(digests, false_alarm_rate))
-    unique = digests.join(suspects, "doc_id", "left_anti").withColumns(
+    suspects = SparseTable(suspected_duplicates(digests, false_alarm_rate))
+    unique = suspects.unlisted(digests).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
     )
-    groups = unique.unionByName(_compare_texts(texts.join(suspects, "doc_id", "left_semi")))
+    groups = unique.unionByName(_compare_texts(suspects.listed(texts)))
     return groups.selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256"
     )

@@ -26,8 +26,7 @@ BITS_PER_KEY, MAX_PROBES = 10, 4
 class SparseTable:
     """A table with the key columns `on`, stored to be joined with a much larger one.
 
-    `row_bytes` is a SQL expression for the size of a row. Keys must have the same types on both
-    sides, and the larger side may be read twice.
+    `row_bytes` is a SQL expression for the size of a row. The larger side may be read twice.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str] = ("doc_id",), row_bytes: str = "8"):
@@ -41,8 +40,11 @@ class SparseTable:
 
     def listed(self, docs: DataFrame) -> DataFrame:
         """The documents that have a row here, unchanged."""
-        near = self._filter.passing(docs) if self._filter else docs
-        return near.join(self._rows, self._same_key(docs), "left_semi")
+        return self._likely(docs).join(self._rows, self._same_key(docs), "left_semi")
+
+    def joined(self, docs: DataFrame) -> DataFrame:
+        """The documents that have a row here, with its other columns."""
+        return self._likely(docs).join(self._rows, self._on)
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
         """The documents that have no row here, unchanged."""
@@ -52,21 +54,24 @@ class SparseTable:
         """All documents with the other columns of their row, which are null without one."""
         return self._join_all(docs, self._on, "left")
 
+    def _likely(self, docs: DataFrame) -> DataFrame:
+        return self._filter.passing(docs) if self._filter else docs
+
     def _same_key(self, docs: DataFrame) -> list[Column]:
         return [docs[name] == self._rows[name] for name in self._on]
 
     def _join_all(self, docs: DataFrame, on: list, how: str) -> DataFrame:
-        if not self._filter:
-            return docs.join(self._rows, on, how)
-        near = self._filter.passing(docs).join(self._rows, on, how)
-        return near.unionByName(self._filter.failing(docs), allowMissingColumns=True)
+        joined = self._likely(docs).join(self._rows, on, how)
+        if self._filter:
+            return joined.unionByName(self._filter.failing(docs), allowMissingColumns=True)
+        return joined
 
 
 class BloomFilter:
     """Passes the rows with one of `count` keys, and about one in a hundred of the others."""
 
     def __init__(self, keys: DataFrame, on: Sequence[str], count: int) -> None:
-        self._on = on
+        self._key_types = {name: keys.schema[name].dataType for name in on}
         self._page_count = min(math.ceil(count * BITS_PER_KEY / PAGE_BITS), MAX_PAGES)
         best_probes = math.log(2) * self._page_count * PAGE_BITS / count
         self._probes = min(math.ceil(best_probes), MAX_PROBES)
@@ -89,7 +94,7 @@ class BloomFilter:
 
     def _places(self, rows: DataFrame) -> tuple[Column, list[Column]]:
         def drawn(number: int, below: int) -> Column:
-            key = (rows[name] for name in self._on)
+            key = (rows[name].cast(kind) for name, kind in self._key_types.items())
             return F.pmod(F.xxhash64(F.lit(number), *key), F.lit(below))
 
         return drawn(-1, self._page_count), [drawn(no, PAGE_BITS) for no in range(self._probes)]

@@ -6,7 +6,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.llm.frames import id_set
+from hearthledger.llm.sparse_join import SparseTable
 from hearthledger.session import with_defaults
 from hearthledger.sources.scratch import materialize
 
@@ -31,9 +31,7 @@ def in_small_batches(stage: Stage) -> Stage:
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """All columns of the rows whose `doc_id` is not null and not among the unwanted."""
-    identified = docs.where("doc_id IS NOT NULL")
-    ids = id_set(unwanted)
-    return identified.join(ids, identified["doc_id"] == ids["doc_id"], "left_anti")
+    return SparseTable(unwanted.select("doc_id")).unlisted(docs.where("doc_id IS NOT NULL"))
 
 
 def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -46,5 +44,5 @@ def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     plain, repeated = drop_documents(docs, exceptions), exceptions.where("kept")
     if repeated.isEmpty():
         return plain
-    copies = docs.join(id_set(repeated), "doc_id", "left_semi")
+    copies = SparseTable(repeated.select("doc_id")).listed(docs)
     return plain.unionByName(copies.dropDuplicates(["doc_id", "text"]))

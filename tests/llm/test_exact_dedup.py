@@ -2,7 +2,7 @@ import hashlib
 
 import pytest
 
-from hearthledger.llm import frames
+from hearthledger.llm import sparse_join
 from hearthledger.llm.exact_dedup import exact_duplicates, suspected_duplicates
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import documents, identified, lowered, odd_rows, prose
@@ -23,9 +23,9 @@ def brute_force(rows):
         yield doc_id, max(group), len(group), doc_id == max(group), digest
 
 
-@pytest.mark.parametrize("false_alarm_rate, broadcast_ids", [(0.001, 10_000), (20.0, 0)])
-def test_groups_do_not_depend_on_collisions(spark, monkeypatch, false_alarm_rate, broadcast_ids):
-    monkeypatch.setattr(frames, "BROADCAST_IDS", broadcast_ids)
+@pytest.mark.parametrize("false_alarm_rate, limit", [(0.001, 80_000), (20.0, 0)])
+def test_groups_do_not_depend_on_collisions(spark, monkeypatch, false_alarm_rate, limit):
+    monkeypatch.setattr(sparse_join, "BROADCAST_BYTES", limit)
     found = exact_duplicates(documents(spark, ROWS), false_alarm_rate)
     assert rows_of(found) == in_order(brute_force(ROWS))
 
@@ -39,5 +39,20 @@ def test_few_unique_documents_are_suspected(spark):
     assert len(suspects) < 260
 
 
+def test_few_unsuspected_texts_move_when_the_suspects_are_many(spark, as_if_large, monkeypatch):
+    moved, passing = [], sparse_join.BloomFilter.passing
+
+    def counted(bloom, rows):
+        if "text" in rows.columns:
+            moved.append(passing(bloom, rows).count())
+        return passing(bloom, rows)
+
+    monkeypatch.setattr(sparse_join, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sparse_join.BloomFilter, "passing", counted)
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "string(id % 37000) AS text")
+    assert exact_duplicates(docs).where("NOT kept").count() == 3000
+    assert len(moved) == 1 and 6000 <= moved[0] < 6000 + 0.02 * 34_000
+
+
 def test_empty_table(spark):
     assert rows_of(exact_duplicates(documents(spark, []))) == []

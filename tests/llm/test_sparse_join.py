@@ -11,13 +11,14 @@ def test_joins_are_exact_however_the_table_travels(spark, as_if_large, monkeypat
     monkeypatch.setattr(sparse_join, "BROADCAST_BYTES", limit)
     monkeypatch.setattr(sparse_join, "BITS_PER_KEY", bits)
     rows = [(f"t{i}", i) for i in (*range(-9, 90), 3, None)]
-    docs = documents(spark, rows, "text string, doc_id long")
+    docs = documents(spark, rows, "text string, doc_id int")
     table = SparseTable(spark.range(0, 150_000, 3).selectExpr("id AS doc_id", "-id AS note"))
     listed = [row for row in rows_of(docs) if row[1] in range(0, 90, 3)]
     assert rows_of(table.listed(docs)) == listed
     assert rows_of(table.unlisted(docs)) == [row for row in rows_of(docs) if row not in listed]
     notes = [(row[0], -row[1] if row in listed else None) for row in rows_of(docs)]
     assert rows_of(table.added_to(docs), "text", "note") == notes
+    assert rows_of(table.joined(docs), "text", "note") == [(row[0], -row[1]) for row in listed]
 
 
 def test_the_filter_passes_all_keys_and_few_others(spark):

@@ -5,6 +5,8 @@ sees and replaces them by stars. A node points to the smallest member in its own
 that one points to the smallest of all, so even a giant component has no node with many edges.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,6 +44,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stars.groupBy("bucket").applyInArrow(_small_star, EDGES)
 
 
+def add_links(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further stored links, of which one node may have any number."""
+    if links.isEmpty():
+        return found
+    spanning = links.union(found).mapInArrow(_without_hubs, "node long, other long")
+    return connected_components(materialize(spanning))
+
+
+def with_components(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the `component` of each `doc_id`, which is the id itself if nothing links to it."""
+    labelled = rows.join(found.toDF("doc_id", "component").hint("merge"), "doc_id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "doc_id"))
+
+
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Components within one task: a label for each of the nodes 0 to `count` - 1."""
     labels = np.arange(count)
@@ -54,6 +70,17 @@ def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return labels
 
 
+def _without_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Span each batch's components from their least linked node, so a hub keeps one link."""
+    for batch in batches:
+        ends = np.stack(columns(batch, "node", "other"))
+        nodes, ends, degrees = np.unique(ends, return_inverse=True, return_counts=True)
+        order = degrees.argsort(kind="stable")
+        nodes, centres = nodes[order], smallest_reachable(len(nodes), *order.argsort()[ends])
+        links = pa.record_batch({"node": nodes, "other": nodes[centres]})
+        yield links.filter(nodes != nodes[centres])
+
+
 class _LocalGraph:
     """The edges that one bucket sees, over nodes numbered in ascending order."""
 

@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.sources.scratch import local_table, materialize
+from hearthledger.sources.scratch import local_table
 
-# The most document ids that are broadcast; they take 16 MB.
-BROADCAST_IDS = 2_000_000
 # A join splits its most frequent keys. Any other key holds less than 1 / CROWDED_KEYS of the rows.
 CROWDED_KEYS = 10_000
 ROWS_PER_SALT = 100
@@ -37,33 +35,26 @@ def part_count(spark: SparkSession, total: int, per_part: int) -> int:
     return max(math.ceil(total / per_part), spark.sparkContext.defaultParallelism)
 
 
-def id_set(rows: DataFrame) -> DataFrame:
-    """Store the rows' `doc_id` for semi and anti joins with the documents.
-
-    A set that is counted to be small is broadcast, so that no text moves. A larger one is joined
-    by shuffle.
-    """
-    ids = materialize(rows.select("doc_id"))
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids.hint("merge")
-
-
 def spread_join(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which one key may hold any share of `rows`.
 
     The most frequent keys are dealt over many tasks by a hash of `spread_by`, and their few rows
-    in `table` are repeated for each. `rows` is read twice, so it should be stored.
+    in `table` are repeated for each. `rows` is read twice, so it should be stored, unless its keys
+    can be `counted` in another table.
     """
     spark = rows.sparkSession
     key = F.xxhash64(*on)
     most_salts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     crowded = (
-        rows.groupBy(key.alias("_key"))
+        (rows if counted is None else counted)
+        .groupBy(key.alias("_key"))
         .count()
         .where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_key")

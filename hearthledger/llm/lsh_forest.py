@@ -4,7 +4,7 @@ Each tree is the signatures sorted by a label of their own hash values, which is
 flat. A document's candidates are the neighbours that share the longest prefix with it. Where few
 documents share the shortest prefix they all are; where many do, as around boilerplate, the prefix
 is lengthened until few are left. That finds the closest pairs of such a *crowd* but not all, so
-its members are also linked to each other unconditionally, for an exact comparison to decide.
+its members are marked for an exact search.
 """
 
 import math
@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.llm.arrays import columns, flat_bytes, heads
+from hearthledger.llm.arrays import columns, flat_bytes
 from hearthledger.llm.components import smallest_reachable
 from hearthledger.llm.frames import spread_join
 from hearthledger.sources.scratch import materialize
@@ -29,7 +29,7 @@ HASHES = TREES * TREE_STRIDE
 PERMUTATIONS = np.random.default_rng(0).integers(2**32, size=(HASHES, 1), dtype=np.uint32) | 1
 SHINGLES_AT_ONCE = 512
 MISS_RATE, MISS_DEVIATIONS = 1e-5, 5
-LINKS = "node long, other long, likely boolean"
+NEIGHBOURS = "doc_id long, n_shingles long, other long, crowded boolean"
 
 
 class Forest(NamedTuple):
@@ -62,27 +62,39 @@ def signature(shingles: np.ndarray) -> bytes:
     return (minima * PERMUTATIONS[::-1, 0] >> 24).astype(np.uint8).tobytes()
 
 
-def candidate_links(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Links (node, other) that connect the candidates among (doc_id, n_shingles, signature) rows.
+def search_forest(sets: DataFrame, forest: Forest) -> DataFrame:
+    """The (doc_id, n_shingles, signature) rows that have a likely partner or are `crowded`.
 
-    A link is `likely` if it rests on sizes and whole signatures, and not just on a common crowd.
-    Each stretch of a tree sends a spanning forest of its candidates, not their pairs. `sets` is
-    read more than once, so it should be stored.
+    A partner is likely if it is a neighbour in some tree, and sizes and whole signatures agree well
+    enough. Each stretch of a tree names the smallest id that such partners lead to, and not the
+    pairs; a set's `others` are those ids. `sets` is read more than once, so it should be stored.
     """
     label = F.expr(f"substring(signature || signature, tree * {TREE_STRIDE} + 1, {LABEL_DEPTH})")
     order = ["tree", label, F.xxhash64("doc_id", "tree")]
-    # Only a crowd, which is linked as a whole anyway, may be cut between tasks.
-    in_crowd = (F.when(F.isnotnull("crowd"), key) for key in order[1:])
+    # Only a crowd, which is searched exactly anyway, may be cut between tasks.
+    in_crowd = (F.when(F.col("crowded"), key) for key in order[1:])
     return (
         _with_crowds(materialize(_shared_entries(sets, forest.min_depth)), forest.neighbours)
         .join(sets.select("doc_id", "n_shingles", "signature").hint("merge"), "doc_id")
         .repartitionByRange("tree", label.substr(1, forest.min_depth), *in_crowd)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_walk_leaves, forest=forest), LINKS)
-        .distinct()
+        .mapInArrow(partial(_walk_leaves, forest=forest), NEIGHBOURS)
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.collect_set("other").alias("others"), F.bool_or("crowded").alias("crowded"))
     )
 
 
+def candidate_links(neighbours: DataFrame) -> DataFrame:
+    """Links (node, other) that connect the likely partners in a stored `search_forest`.
+
+    A set has one link, to the smallest of its others, and the rest of them are linked to that one.
+    Many sets have the same others, so a large group has little more than a link per member.
+    """
+    ends = neighbours.selectExpr("doc_id", "others", "array_min(others) AS other")
+    between = ends.selectExpr("explode(array_remove(others, other)) AS node", "other").distinct()
+    return ends.selectExpr("doc_id AS node", "other").union(between)
+
+
 def region_depths(prefixes: np.ndarray, forest: Forest) -> np.ndarray:
     """For each entry, the longest prefix that it shares with `forest.neighbours` others.
 
@@ -117,43 +129,28 @@ def _shared_entries(sets: DataFrame, min_depth: int) -> DataFrame:
 
 
 def _with_crowds(entries: DataFrame, neighbours: int) -> DataFrame:
-    """Add `crowd`: the smallest id under the entry's root if that holds over `neighbours` sets."""
-    crowds = (
-        entries.groupBy("root")
-        .agg(F.count("*").alias("members"), F.min("doc_id").alias("crowd"))
-        .where(F.col("members") > neighbours)
-        .drop("members")
-    )
-    return spread_join(entries, crowds, ["root"], ["doc_id"], "left").drop("root")
+    """Add `crowded`: whether the entry's root holds over `neighbours` sets."""
+    crowds = entries.groupBy("root").count().where(F.col("count") > neighbours)
+    marked = spread_join(entries, crowds, ["root"], ["doc_id"], "left")
+    return marked.selectExpr("tree", "doc_id", "count IS NOT NULL AS crowded")
 
 
 def _walk_leaves(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     tail = []
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in filter(len, batches):
         entries = pa.concat_batches([*tail, batch])
         tail = [entries[-forest.neighbours :]]
-        yield _spanning_links(entries, _likely_pairs(entries, forest))
-        yield _crowd_links(batch.filter(batch["crowd"].is_valid()))
-
-
-def _spanning_links(entries: pa.RecordBatch, pairs: np.ndarray) -> pa.RecordBatch:
-    doc_ids, numbers = np.unique(entries["doc_id"].to_numpy(), return_inverse=True)
-    return _links(doc_ids, doc_ids[smallest_reachable(len(doc_ids), *numbers[pairs])], likely=True)
-
-
-def _crowd_links(entries: pa.RecordBatch) -> pa.RecordBatch:
-    """Link each stretch of a crowd through its first entry, so that no id gathers all the links."""
-    doc_ids, crowds = columns(entries, "doc_id", "crowd")
-    opens = heads(crowds)
-    firsts = doc_ids[opens][np.cumsum(opens) - 1]
-    return _links(doc_ids, np.where(opens, crowds, firsts), likely=False)
+        yield _neighbours(entries, _likely_pairs(entries, forest))
 
 
-def _links(nodes: np.ndarray, others: np.ndarray, likely: bool) -> pa.RecordBatch:
-    links = pa.record_batch({"node": nodes, "other": others, "likely": np.full(len(nodes), likely)})
-    return links.filter(nodes != others)
+def _neighbours(entries: pa.RecordBatch, pairs: np.ndarray) -> pa.RecordBatch:
+    doc_ids, sizes, in_crowd = columns(entries, "doc_id", "n_shingles", "crowded")
+    doc_ids, firsts, numbers = np.unique(doc_ids, return_index=True, return_inverse=True)
+    paired, crowded = np.zeros((2, len(doc_ids)), bool)
+    paired[numbers[pairs]], crowded[numbers[in_crowd]] = True, True
+    others = doc_ids[smallest_reachable(len(doc_ids), *numbers[pairs])]
+    found = {"doc_id": doc_ids, "n_shingles": sizes[firsts], "other": others, "crowded": crowded}
+    return pa.record_batch(found).filter(paired | crowded)
 
 
 def _likely_pairs(entries: pa.RecordBatch, forest: Forest) -> np.ndarray:

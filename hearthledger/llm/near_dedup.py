@@ -1,12 +1,11 @@
 """Near-duplicate detection: an LSH forest proposes, and the full shingle sets decide.
 
 1. Documents with equal sets are merged, and one stands for all.
-2. The forest's candidates are connected into *families*, which hold every likely pair and every
-   crowd of documents with a common prefix. The likely pairs alone form *circles* within them.
-3. Each family is resolved exactly, in blocks of bounded size. Its circles come first; a large one
-   is dealt into blocks twice at random, which connects most of it in linear time. The components
-   that remain in the family are compared wherever an exact bound on their overlap allows a link;
-   see `family_tiles`.
+2. The forest's likely partners are connected into *circles*.
+3. Each circle is compared in blocks of bounded size. That settles a small one. A large one is dealt
+   into blocks twice at random, which connects most of it in linear time.
+4. Links can still be missing within a large circle, and between the members of a crowd. An exact
+   search finds those; see `overlap_join`.
 """
 
 from collections.abc import Iterator
@@ -19,7 +18,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.llm import lsh_forest
 from hearthledger.llm.arrays import (
     WHITESPACE,
     alone,
@@ -30,14 +28,17 @@ from hearthledger.llm.arrays import (
     split_words,
     whole_groups,
 )
-from hearthledger.llm.components import connected_components, smallest_reachable
-from hearthledger.llm.family_tiles import Shingler, remaining_tiles
-from hearthledger.llm.frames import document_bytes, id_set, spread_join
+from hearthledger.llm.components import connected_components, smallest_reachable, with_components
+from hearthledger.llm.frames import document_bytes, spread_join
+from hearthledger.llm.lsh_forest import Forest, candidate_links, search_forest, signature
+from hearthledger.llm.overlap_join import Shingler, complete_components
+from hearthledger.llm.sparse_join import SparseTable
 from hearthledger.sources.scratch import materialize
 
 SHINGLED_BYTES = 2**22
 BLOCK_SHINGLES = 1_000_000
 COLUMNS_AT_ONCE = 4096
+UNSETTLED = "crowded OR blocks > 1"
 
 
 def near_duplicates(
@@ -69,21 +70,15 @@ def near_duplicates(
         .groupBy("digest", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    candidates = materialize(lsh_forest.candidate_links(classes, lsh_forest.Forest(threshold)))
-    families = _families(candidates)
-    load = F.greatest(F.lit(1 / block_size), F.col("n_shingles") / BLOCK_SHINGLES)
-    loads = classes.select("doc_id", "n_shingles", F.least(load, F.lit(1)).alias("load"))
-    members = materialize(
-        texts.join(id_set(families), "doc_id", "left_semi")
-        .join(families.hint("merge"), "doc_id")
-        .join(loads.hint("merge"), "doc_id")
-        .dropDuplicates(["doc_id"])
-    )
-    components = _resolve_families(members, partial(shingle_sets, words=shingle_words), threshold)
-
-    labels = classes.join(components.hint("merge"), "doc_id", "left").selectExpr(
-        "digest", "ifnull(component, doc_id) AS component"
-    )
+    members = _members(texts, materialize(search_forest(classes, Forest(threshold))), block_size)
+    shingler = partial(shingle_sets, words=shingle_words)
+    fraction = Fraction(threshold).limit_denominator(10**6)
+    found = connected_components(materialize(_block_links(members, shingler, fraction)))
+    if not members.where(UNSETTLED).isEmpty():
+        unsettled = _unsettled(members, found, shingler)
+        found = complete_components(found, unsettled, shingler, fraction)
+
+    labels = with_components(classes, found).select("digest", "component")
     return spread_join(sketches, labels, ["digest"], ["doc_id"], "left").selectExpr(
         "doc_id",
         "n_shingles",
@@ -112,7 +107,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sketches = [
-            (len(shingles), xxhash.xxh3_128_digest(shingles), lsh_forest.signature(shingles))
+            (len(shingles), xxhash.xxh3_128_digest(shingles), signature(shingles))
             for shingles in shingle_sets(batch["text"], words)
         ]
         if sketches:
@@ -120,58 +115,58 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             yield pa.record_batch([batch["doc_id"], *map(pa.array, zip(*sketches))], names)
 
 
-def _families(candidates: DataFrame) -> DataFrame:
-    """Each candidate's `family` and, if it has a likely link, `circle`, named by smallest id."""
-    families = connected_components(candidates).toDF("doc_id", "family")
-    if candidates.where("NOT likely").isEmpty():
-        return families.withColumn("circle", F.col("family"))
-    circles = connected_components(candidates.where("likely")).toDF("doc_id", "circle")
-    return materialize(families.join(circles.hint("merge"), "doc_id", "left"))
-
+def _members(texts: DataFrame, neighbours: DataFrame, block_size: int) -> DataFrame:
+    """The neighbours' stored texts, each with its `circle` and the `blocks` which that fills."""
+    circles = connected_components(materialize(candidate_links(neighbours)))
+    load = f"least(greatest(1 / {block_size}, n_shingles / {BLOCK_SHINGLES}), 1)"
+    circled = materialize(
+        with_components(neighbours, circles).selectExpr(
+            "doc_id", "crowded", "component AS circle", f"{load} AS load"
+        )
+    )
+    sizes = circled.groupBy("circle").agg(F.expr("IF(count(*) > 1, ceil(sum(load)), 0) AS blocks"))
+    placed = spread_join(circled.drop("load"), sizes, ["circle"], ["doc_id"])
+    return materialize(SparseTable(placed, row_bytes="48").joined(texts).dropDuplicates(["doc_id"]))
+
+
+def _block_links(members: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
+    keys = ["circle", "deal", "block"]
+    compare = partial(_compare_blocks, shingler=shingler, threshold=threshold)
+    return (
+        members.where("blocks > 0")
+        .withColumn("deal", F.expr("explode(IF(blocks > 1, array(0, 1), array(0)))"))
+        .withColumn("block", F.expr("pmod(xxhash64(doc_id, deal), blocks)"))
+        .select(*keys, "doc_id", "text")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .mapInArrow(compare, "node long, other long")
+    )
 
-def _resolve_families(members: DataFrame, shingler: Shingler, threshold: float) -> DataFrame:
-    """The exact (doc_id, component) of the linked members. A `load` of 1 fills a block."""
-    compare = partial(_compare_blocks, shingler=shingler, threshold=Fraction(str(threshold)))
 
-    def links_within(tiles: DataFrame) -> DataFrame:
-        keys = ["family", "row", "column"]
-        together = tiles.select(*keys, "doc_id", "text").repartition(*keys)
-        return together.sortWithinPartitions(*keys).mapInArrow(compare, "node long, other long")
+def _unsettled(members: DataFrame, found: DataFrame, shingler: Shingler) -> DataFrame:
+    """The members of crowds, and `within` each divided circle its members with their `base`.
 
-    circles = members.where("circle IS NOT NULL").withColumn("family", F.col("circle"))
-    sizes = materialize(circles.groupBy("family").agg(F.ceil(F.sum("load")).alias("blocks")))
-    dealt = (
-        spread_join(circles, sizes, ["family"], ["doc_id"])
-        .withColumn("row", F.expr("explode(IF(blocks > 1, array(0L, 1L), array(0L)))"))
-        .withColumn("column", F.expr("pmod(xxhash64(doc_id, row), blocks)"))
-    )
-    found = connected_components(materialize(links_within(dealt))).toDF("doc_id", "component")
+    The base is the majority's shingles in one block. Any other would give the same links, slower.
+    """
 
-    labelled = members.join(found.hint("merge"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    unsettled = materialize(
-        labelled.groupBy("family", "component")
-        .agg(F.sum("load").alias("load"), F.expr("bool_and(circle <=> family) AS one_circle"))
-        .groupBy("family")
-        .agg(
-            F.count("*").alias("components"),
-            F.expr("max(struct(load, component)).component AS core"),
-            F.bool_and("one_circle").alias("one_circle"),
-        )
-        .where("components > 1")
-        .join(sizes, "family", "left")
-        .where("NOT one_circle OR blocks > 1")
-        .select("family", "core")
-    )
-    if unsettled.isEmpty():
-        return found
-    remaining = spread_join(labelled, unsettled, ["family"], ["doc_id"]).selectExpr(
-        *labelled.columns, "component = core AS in_core"
+    def consensus(block: pa.Table) -> pa.Table:
+        sets = list(shingler(block["text"].combine_chunks()))
+        shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+        base = shingles[2 * holders > len(sets)].tobytes()
+        return pa.table({"circle": block["circle"][:1], "base": [base]})
+
+    labelled = materialize(with_components(members.where(UNSETTLED), found))
+    large = labelled.where("blocks > 1")
+    one_block = large.where("pmod(xxhash64(doc_id), blocks) = 0").select("circle", "text")
+    bases = one_block.groupBy("circle").applyInArrow(consensus, "circle long, base binary")
+    divided = (
+        large.groupBy("circle")
+        .agg(F.expr("min(component) < max(component) AS within"))
+        .where("within")
+        .join(bases.hint("merge"), "circle", "left")
     )
-    tiles = remaining_tiles(materialize(remaining), shingler, threshold)
-    links = materialize(links_within(tiles).union(found).distinct())
-    return connected_components(links).toDF("doc_id", "component")
+    crowds = labelled.where("crowded").withColumn("within", F.lit(False))
+    return spread_join(large, divided, ["circle"], ["doc_id"]).unionByName(crowds, True)
 
 
 def _compare_blocks(
@@ -179,7 +174,7 @@ def _compare_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the true links within each block."""
     nodes, others = [], []
-    for block in whole_groups(batches, "family", "row", "column"):
+    for block in whole_groups(batches, "circle", "deal", "block"):
         block = block.sort_by("doc_id")
         sets = list(shingler(block["text"]))
         sizes = np.array(list(map(len, sets)))

@@ -1,12 +1,17 @@
 import random
+from collections import Counter
+from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from hearthledger.llm.components import connected_components
-from hearthledger.llm.lsh_forest import Forest, candidate_links
+from hearthledger.llm import near_dedup, overlap_join
+from hearthledger.llm.components import add_links, connected_components
+from hearthledger.llm.lsh_forest import Forest, candidate_links, search_forest
 from hearthledger.llm.near_dedup import near_duplicates
-from hearthledger.sources.scratch import local_table
+from hearthledger.sources.scratch import local_table, materialize
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, identified, odd_rows, prose, spaced_words
 
@@ -85,8 +90,92 @@ def test_candidates_stay_connected_with_more_partitions_than_entries(spark, conf
     # Made-up signatures that differ in the first hash of every tree but one.
     rows = [(i, 100, bytes(8) + (bytes([i]) + bytes(7)) * 31) for i in range(size)]
     sets = local_table(spark, rows, "doc_id long, n_shingles long, signature binary")
-    links = rows_of(candidate_links(sets, Forest(0.8)), "node", "other")
-    assert set(smallest_linked(range(size), links).values()) == {0}
+    neighbours = materialize(search_forest(sets, Forest(0.8)))
+    assert rows_of(neighbours, "doc_id", "crowded") == [(i, size > 64) for i in range(size)]
+    labels = smallest_linked(range(size), rows_of(candidate_links(neighbours)))
+    assert size > 64 or set(labels.values()) == {0}
+
+
+@pytest.fixture
+def work(monkeypatch):
+    """Counts the forest's links, and the pairs of postings that the exact search looks at."""
+    counts, links, confirmed = Counter(), near_dedup.candidate_links, overlap_join._confirmed
+
+    def counted_links(neighbours):
+        counts["links"] += links(neighbours).count()
+        return links(neighbours)
+
+    def counted_pairs(candidates, *others):
+        counts["pairs"] += candidates.count()
+        return confirmed(candidates, *others)
+
+    monkeypatch.setattr(near_dedup, "candidate_links", counted_links)
+    monkeypatch.setattr(overlap_join, "_confirmed", counted_pairs)
+    return counts
+
+
+def teaser_pages(count):
+    """Made-up pages of one template and four teasers, each of which stands on about 32 pages."""
+    draw, template = random.Random(count), prose("template", 120)
+    teasers = [prose(f"teaser{number}", 15) for number in range(count // 8)]
+    pages = [[template, *draw.sample(teasers, 4)] for _ in range(count)]
+    pages += [[*page[:4], draw.choice(teasers)] for page in pages[::100]]
+    return list(enumerate(map(" ".join, pages)))
+
+
+def test_the_work_on_pages_with_recurring_teasers_grows_in_proportion(spark, work):
+    rows = teaser_pages(1000)
+    expected = brute_force(rows, 5)
+    assert rows_of(near_duplicates(documents(spark, rows))) == expected
+    assert sum(not kept for *_, kept in expected) > 5
+    pairs = work.pop("pairs")
+    near_duplicates(documents(spark, teaser_pages(4000)))
+    assert work["pairs"] < 5 * pairs
+
+
+def test_copies_that_are_linked_only_through_their_original_take_few_links(spark, work):
+    original = [f"w{i}" for i in range(200)]
+
+    def copy(number):
+        places = random.Random(number).sample(range(5, 195, 5), 4)
+        return " ".join(f"e{number}x{i}" if i in places else w for i, w in enumerate(original))
+
+    rows = [*((i, copy(i)) for i in range(2500)), (2500, " ".join(original))]
+    assert rows_of(near_duplicates(documents(spark, rows)).where("kept"), "doc_id") == [(0,)]
+    assert work["links"] < 2 * len(rows) and work["pairs"] < 6 * len(rows)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+def test_the_exact_search_alone_finds_every_link_from_any_base(spark, threshold):
+    draw, shingler = random.Random(1), partial(near_dedup.shingle_sets, words=1)
+    sets, members = {}, []
+    for doc_id in range(600):
+        topic, circle = doc_id % 20, doc_id % 60
+        words = [f"t{topic}x{i}" for i in range(8 + 2 * topic)]
+        share = float(threshold) - draw.random() / 4
+        sets[doc_id] = {words[0], *(word for word in words if draw.random() < share)}
+        base = next(shingler(pa.array([" ".join(words[: circle // 20 * 12])]))).tobytes()
+        for within in (False, True):
+            members.append((doc_id, within, circle, doc_id, " ".join(sets[doc_id]), base))
+    margins = {
+        (a, b): len(sets[a] & sets[b]) - threshold * len(sets[a] | sets[b])
+        for a, b in combinations(sets, 2)
+        if (a - b) % 20 == 0
+    }
+    expected = smallest_linked(sets, [pair for pair, margin in margins.items() if margin >= 0])
+    assert 0 in margins.values() and 100 < len(set(expected.values())) < 550
+
+    table = local_table(spark, members, f"{overlap_join.IDENTITY_TYPES}, text string, base binary")
+    nothing = local_table(spark, [], "node long, component long")
+    found = dict(overlap_join.complete_components(nothing, table, shingler, threshold).collect())
+    assert {doc_id: found.get(doc_id, doc_id) for doc_id in sets} == expected
+
+
+def test_further_links_may_all_lead_to_one_node(spark):
+    found = local_table(spark, [(i, i // 2 * 2) for i in range(400)], "node long, component long")
+    links = local_table(spark, [(i, 999) for i in range(1, 300, 2)], "node long, other long")
+    expected = [(i, 0 if i < 300 else i // 2 * 2) for i in range(400)]
+    assert rows_of(add_links(found, links)) == [*expected, (999, 0)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "alone in the corpus")]])

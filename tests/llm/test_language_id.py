@@ -1,4 +1,7 @@
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hearthledger.llm.language_id import Encoder, fit_languages, identify_languages
@@ -33,6 +36,40 @@ def test_odd_rows(spark):
     assert [score for _, _, score in found[4:]] == [0, 0, 0]
 
 
+def plain_profile(text, dimensions, seed):
+    """Roll, multiply and add vectors of plus and minus ones, one trigram at a time."""
+
+    def vector(letter, place):
+        bits = np.random.default_rng([seed, ord(letter)]).integers(2, size=dimensions, dtype=bool)
+        return np.roll(np.where(bits, -1, 1), place)
+
+    words = "".join(letter if letter.isalpha() else " " for letter in text.lower()).split()
+    spaced, profile = f" {' '.join(words)} ", np.zeros(dimensions)
+    for (a, b, c), count in Counter(zip(spaced, spaced[1:], spaced[2:])).items():
+        profile += count.bit_length() * vector(a, 2) * vector(b, 1) * vector(c, 0)
+    return profile
+
+
+def test_predictions_against_plain_vectors(spark):
+    training = [*TRAINING[:3], (7, "Then, 2 gardens: the THE the!", "en")]
+    prototypes = {
+        language: sum(plain_profile(text, 512, 5) for _, text, lang in training if lang == language)
+        for language in ("de", "en", "ru")
+    }
+    words, draw = " ".join(text for _, text, _ in training).split(), np.random.default_rng(1)
+    rows, expected = [(i, " ".join(draw.choice(words, 2 + i))) for i in range(60)], []
+    for doc_id, text in rows:
+        profile = plain_profile(text, 512, 5)
+        score, language = max(
+            (profile @ prototype / np.linalg.norm(profile) / np.linalg.norm(prototype), language)
+            for language, prototype in prototypes.items()
+        )
+        expected.append((doc_id, language, pytest.approx(score)))
+    model = fit_languages(documents(spark, training, LABELLED), dimensions=512, seed=5)
+    assert rows_of(identify_languages(documents(spark, rows), model)) == expected
+    assert len({language for _, language, _ in expected}) == 3
+
+
 def test_prototypes_are_the_sums_of_the_profiles(spark):
     texts = ["one text", "another text", "one text"]
     model = fit_languages(documents(spark, [(0, text, "en") for text in texts], LABELLED))

@@ -1,7 +1,10 @@
+import math
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from hearthledger.llm import mixing
@@ -42,6 +45,31 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
     assert dict(rows_of(weighted, "source", "weight")) == {"Z": 1, "b": 2, "é": 3, None: 1}
 
 
+def plain_key(doc_id, text, seed):
+    """An exponential draw from the hash of the id, divided by the text's share of letters."""
+    seeded = xxhash.xxh64_intdigest(struct.pack("<i", seed), 42)
+    uniform = ((xxhash.xxh64_intdigest(struct.pack("<q", doc_id), seeded) >> 12) + 0.5) / 2**52
+    visible = text.replace(" ", "")
+    return -math.log(uniform) / (sum(map(str.isalpha, visible)) / len(visible))
+
+
+def test_the_documents_taken_are_those_of_a_plain_sort_and_prefix(spark, as_if_large):
+    weights = {"hot": 1, "b": 2, "Z": 1, "é": 0.5, None: 0.25}
+    rows = [(i, prose(i, 5 + i % 90) + " word" * (i % 7) ** 2, SOURCES[i % 11]) for i in range(900)]
+    budget, expected = sum(len(text.split()) for _, text, _ in rows), {}
+    for source, weight in weights.items():
+        own = sorted((plain_key(i, t, 3), i, len(t.split())) for i, t, s in rows if s == source)
+        target = budget * weight / sum(weights.values())
+        epochs, left = divmod(target, sum(size for _, _, size in own))
+        assert epochs < 3
+        for _, doc_id, size in own:
+            expected[doc_id] = epochs + (size / 2 <= left)
+            left -= size
+    plan = plan_mix(documents(spark, rows, SOURCED), weights, seed=3)
+    assert dict(rows_of(plan, "doc_id", "copies")) == expected
+    assert set(expected.values()) == {0, 1, 2, 3}
+
+
 def test_a_crawl_of_many_hosts_and_a_large_one_is_mixed_whole(spark):
     docs = spark.range(180_000).selectExpr(
         "id AS doc_id",

@@ -3,14 +3,14 @@
 These operators read their input several times, so it should be a stored table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.method import DEFAULT_CAP_PERCENTILE, CapPercentiles
 from hearthledger.operators.grouping import with_grand_total
-from hearthledger.operators.quantiles import locate_quantiles, quantile
+from hearthledger.operators.quantiles import capped_total, locate_quantiles, quantile
 
 NO_CAP = 1.0
 
@@ -21,22 +21,29 @@ def sector_thresholds(
     """Each sector's `cap_percentile`, its `cap`, and the `cuts` between classes of capped MPCE."""
     if classes < 1:
         raise ValueError(f"There must be at least one class, not {classes}")
-    if isinstance(percentiles, Mapping):
-        own, default = percentiles, DEFAULT_CAP_PERCENTILE
-    else:
-        own, default = {}, percentiles
     cuts = [cut / classes for cut in range(1, classes)]
-
-    percentile, cap = F.lit(float(default)), quantile(default)
-    for sector, fraction in own.items():
-        in_sector = F.expr(f"sector = {int(sector)}")
-        percentile = F.when(in_sector, float(fraction)).otherwise(percentile)
-        cap = F.when(in_sector, quantile(fraction)).otherwise(cap)
+    percentile, cap = _by_sector(percentiles, F.lit), _by_sector(percentiles, quantile)
+    capped_cuts = F.array(*(quantile(cut, ceiling="cap") for cut in cuts))
     return (
-        locate_quantiles(master, ["sector"], "mpce", [default, *own.values(), *cuts])
-        .withColumns({"cap_percentile": percentile, "cap": cap})
-        .withColumn("cuts", F.array(*(quantile(cut, ceiling="cap") for cut in cuts)))
-        .select("sector", "cap_percentile", "cap", "cuts")
+        locate_quantiles(master, ["sector"], "mpce", [*_fractions(percentiles).values(), *cuts])
+        .withColumn("cap", cap)
+        .select("sector", percentile.alias("cap_percentile"), "cap", capped_cuts.alias("cuts"))
+    )
+
+
+def capped_sums(households: DataFrame, percentiles: CapPercentiles) -> DataFrame:
+    """Each sector's number of `households` and their `total`, `lowest` and `highest` capped MPCE.
+
+    A row counts as often as its `listings`. The search for the caps gives all four figures, so no
+    household is capped or read again.
+    """
+    fractions = [0, *_fractions(percentiles).values()]
+    return locate_quantiles(households, ["sector"], "mpce", fractions, "listings").select(
+        "sector",
+        F.col("row_count").alias("households"),
+        _by_sector(percentiles, capped_total).alias("total"),
+        quantile(0).alias("lowest"),
+        _by_sector(percentiles, quantile).alias("highest"),
     )
 
 
@@ -82,6 +89,23 @@ def capped_household_audit(master: DataFrame, percentiles: CapPercentiles) -> Da
     )
 
 
+def _fractions(percentiles: CapPercentiles) -> dict[int | None, float]:
+    """The percentile of each sector that has its own, and under None that of the others."""
+    if isinstance(percentiles, Mapping):
+        return {None: DEFAULT_CAP_PERCENTILE, **percentiles}
+    return {None: percentiles}
+
+
+def _by_sector(percentiles: CapPercentiles, figure: Callable[[float], Column]) -> Column:
+    """A figure that depends on the percentile of the row's sector."""
+    fractions = _fractions(percentiles)
+    chosen = figure(float(fractions.pop(None)))
+    for sector, fraction in fractions.items():
+        in_sector = F.expr(f"sector = {int(sector)}")
+        chosen = F.when(in_sector, figure(float(fraction))).otherwise(chosen)
+    return chosen
+
+
 def _class_no(classes: int) -> Column:
     cuts_below = "".join(f" + CAST(mpce > cuts[{cut}] AS INT)" for cut in range(classes - 1))
     return F.expr(f"1{cuts_below}")

@@ -177,7 +177,7 @@ def visual_tables(
     shares = as_percentages(sliced.where("has_lines").groupBy(*SEGMENT).agg(*totals), categories)
     pooled = mart.sparkSession.range(1).selectExpr("CAST(NULL AS INT) AS sector")
     return {
-        "sector": sector_dimension(mart.select("sector").union(pooled)),
+        "sector": sector_dimension(cells.select("sector").union(pooled)),
         "kpi": _cards(cells),
         "quintile": quintiles.withColumn("sector_label", sector_label()),
         "state": _leaderboard(cells, state_names),

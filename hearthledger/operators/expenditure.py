@@ -21,6 +21,7 @@ from hearthledger.schema import KEY, MASTER_TYPES
 Measures = Mapping[str, Column]
 
 IS_COMPLETE = "total_monthly_expenditure IS NOT NULL AND p1 > 0"
+MPCE = "total_monthly_expenditure / p1"
 
 
 def monthly_equivalent(spend: DataFrame, rules: RecallRules = STANDARD.recall) -> DataFrame:
@@ -99,12 +100,26 @@ def list_households(households: DataFrame, expenditure: DataFrame) -> DataFrame:
 
 def household_master(listing: DataFrame) -> DataFrame:
     """The complete rows of `list_households`, with MPCE. Any measures follow the usual columns."""
-    derived = {"household_size": "p1", "mpce": "total_monthly_expenditure / p1"}
+    derived = {"household_size": "p1", "mpce": MPCE}
     columns = [f"{derived[name]} AS {name}" if name in derived else name for name in MASTER_TYPES]
     measures = [name for name in listing.columns if name not in MASTER_TYPES and name != "p1"]
     return listing.where(IS_COMPLETE).selectExpr(*columns, *measures)
 
 
+def listed_mpce(
+    households: DataFrame, spend: DataFrame, visits: DataFrame, method: Method = STANDARD
+) -> DataFrame:
+    """Each key of `household_master` once, with its `mpce` and its number of `listings`.
+
+    Without weights the household list only has to be counted. It rides in the aggregate that sums
+    the spend, which saves the join and two of three shuffles.
+    """
+    records = stack([visits, households.selectExpr(*KEY, "true AS is_listed")])
+    totals = household_expenditure(spend, records, method, {"listings": F.count("is_listed")})
+    complete = totals.where(f"listings > 0 AND {IS_COMPLETE}")
+    return complete.selectExpr(*KEY, f"{MPCE} AS mpce", "listings")
+
+
 def durable_buyers(master: DataFrame) -> DataFrame:
     """The households that spent anything at the durables visit."""
     return master.where("e3 > 0").select(*KEY, "e3")

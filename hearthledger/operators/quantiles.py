@@ -4,7 +4,8 @@ Spark's `percentile` holds a whole group in one task, and two sectors hold nearl
 no value is sorted or shuffled. A pass counts the rows of each group in buckets and keeps only the
 buckets, or brackets, that hold a wanted rank. The next pass splits those, until every wanted rank
 is at the end of a bracket or among equal values, and so is known exactly. Two passes serve groups
-of up to some twenty million rows, and each further pass sixteen thousand times as many.
+of up to some twenty million rows, and each further pass sixteen thousand times as many. Buckets
+also carry their sums, so the mean of values capped at a quantile needs no pass of its own.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.operators.joins import null_safe_join
-from hearthledger.sources.scratch import lookup
+from hearthledger.sources.scratch import flagged_lookup
 
 # The first buckets are equally wide on a log scale, which bounds their number for any doubles.
 BUCKETS_PER_LOG_UNIT = 1024
@@ -35,17 +36,21 @@ def exact_quantiles(
 
 
 def locate_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, fractions: Iterable[float]
+    rows: DataFrame, by: Sequence[str], value: str, fractions: Iterable[float], copies: str = "1"
 ) -> DataFrame:
-    """One row per group, from which `quantile` can read any of the given fractions."""
+    """One row per group, from which `quantile` can read any of the given fractions.
+
+    A row counts as often as the SQL expression `copies` says, which must be once at least.
+    """
     if not by:
         rows, by = rows.withColumn("_everyone", F.lit(0)), ["_everyone"]
     ranks = sorted({rank for fraction in fractions for rank in _position(fraction)[:2]})
     wanted = f"array({', '.join(ranks)})"
-    values = rows.selectExpr(*by, f"CAST({value} AS DOUBLE) AS _value").dropna(subset="_value")
-    located = _keep_brackets(_first_buckets(values, by), by, wanted)
-    while not located.where("unsettled").isEmpty():
-        located = _keep_brackets(_split_brackets(values, located, by), by, wanted)
+    values = rows.selectExpr(*by, f"CAST({value} AS DOUBLE) AS _value", f"{copies} AS _copies")
+    values = values.dropna(subset="_value")
+    located, unsettled = _keep_brackets(_first_buckets(values, by), by, wanted)
+    while unsettled:
+        located, unsettled = _keep_brackets(_split_brackets(values, located, by), by, wanted)
     return located
 
 
@@ -62,6 +67,20 @@ def quantile(fraction: float, ceiling: str | None = None) -> Column:
     return F.expr(f"{low} + ({high} - {low}) * {weight}")
 
 
+def capped_total(fraction: float) -> Column:
+    """Read from a row of `locate_quantiles` the sum of the values capped at a quantile."""
+    rank = _position(fraction)[0]
+    own = f"IF({rank} = b.last_rank, b.total, ({rank} - b.first_rank + 1) * b.low)"
+    uncapped = F.expr(_in_bracket(rank, f"b.total_below + {own}"))
+    return uncapped + F.expr(f"row_count - 1 - {rank}") * quantile(fraction)
+
+
+def _in_bracket(rank: str, expression: str) -> str:
+    """SQL for an expression over `b`, the bracket that holds a rank."""
+    holder = f"filter(brackets, b -> b.first_rank <= {rank} AND {rank} <= b.last_rank)"
+    return f"transform({holder}, b -> {expression})[0]"
+
+
 def _position(fraction: float) -> tuple[str, str, str]:
     """SQL for the ranks around position (n - 1) * p and the weight of the upper one.
 
@@ -80,43 +99,52 @@ def _position(fraction: float) -> tuple[str, str, str]:
 
 
 def _count_buckets(values: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
-    summary = ("count(*) AS size", "min(_value) AS low", "max(_value) AS high")
-    return values.groupBy(*by, F.expr(f"{bucket} AS _bucket")).agg(*map(F.expr, summary))
+    sums = ("sum(_copies) AS size", "sum(_value * _copies) AS total")
+    ends = ("min(_value) AS low", "max(_value) AS high")
+    return values.groupBy(*by, F.expr(f"{bucket} AS _bucket")).agg(*map(F.expr, (*sums, *ends)))
 
 
-def _rows_so_far(by: Sequence[str]) -> str:
-    return f"sum(size) OVER (PARTITION BY {', '.join(by)} ORDER BY low ROWS UNBOUNDED PRECEDING)"
+def _in_lower_buckets(amount: str, by: Sequence[str]) -> str:
+    lower = "ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"ifnull(sum({amount}) OVER (PARTITION BY {', '.join(by)} {lower}), 0)"
 
 
 def _first_buckets(values: DataFrame, by: Sequence[str]) -> DataFrame:
     bucket = f"rint(sign(_value) * log1p(abs(_value)) * {BUCKETS_PER_LOG_UNIT})"
     return _count_buckets(values, by, bucket).selectExpr(
         "*",
-        f"{_rows_so_far(by)} - 1 AS last_rank",
+        f"{_in_lower_buckets('size', by)} AS first_rank",
+        f"{_in_lower_buckets('total', by)} AS total_below",
         f"sum(size) OVER (PARTITION BY {', '.join(by)}) AS row_count",
     )
 
 
 def _split_brackets(values: DataFrame, located: DataFrame, by: Sequence[str]) -> DataFrame:
-    brackets = located.selectExpr(*by, "row_count", "inline(brackets)")
+    fields = "start_rank, end_rank, low, high, total, start_total"
+    brackets = located.selectExpr(*by, "row_count", f"inline(brackets) AS ({fields})")
     inside = null_safe_join(values, brackets, by).where("low <= _value AND _value <= high")
-    bucket = f"""IF(last_rank - first_rank < {BUCKETS_PER_BRACKET} OR low = high,
+    bucket = f"""IF(end_rank - start_rank < {BUCKETS_PER_BRACKET} OR low = high,
                     _value, rint((_value - low) / (high - low) * {BUCKETS_PER_BRACKET}))"""
+    bracket = [*by, "start_rank"]
     return (
-        _count_buckets(inside, [*by, "row_count", "first_rank"], bucket)
+        _count_buckets(inside, [*bracket, "start_total", "row_count"], bucket)
+        # One shuffle then serves both the window and the grouping of the brackets.
         .repartition(*by)
-        .selectExpr("*", f"first_rank + {_rows_so_far([*by, 'first_rank'])} - 1 AS last_rank")
+        .selectExpr(
+            "*",
+            f"start_rank + {_in_lower_buckets('size', bracket)} AS first_rank",
+            f"start_total + {_in_lower_buckets('total', bracket)} AS total_below",
+        )
     )
 
 
-def _keep_brackets(buckets: DataFrame, by: Sequence[str], wanted: str) -> DataFrame:
-    """Per group: its `brackets`, and the `value_at` each wanted rank unless it is `unsettled`."""
-    bracket = "struct(last_rank - size + 1 AS first_rank, last_rank, low, high)"
-    holder = "filter(brackets, b -> b.first_rank <= rank AND rank <= b.last_rank)"
-    value = f"transform({holder}, b -> IF(rank = b.first_rank, b.low, b.high))[0]"
+def _keep_brackets(buckets: DataFrame, by: Sequence[str], wanted: str) -> tuple[DataFrame, bool]:
+    """Each group's `brackets` and `value_at` each wanted rank, and whether any is still unknown."""
+    bracket = "struct(first_rank, first_rank + size - 1 last_rank, low, high, total, total_below)"
+    value = _in_bracket("rank", "IF(rank = b.first_rank, b.low, b.high)")
     hides_a_rank = "exists(ranks, rank -> b.first_rank < rank AND rank < b.last_rank)"
-    return lookup(
-        buckets.where(f"exists({wanted}, rank -> last_rank - size < rank AND rank <= last_rank)")
+    located = (
+        buckets.where(f"exists({wanted}, rank -> first_rank <= rank AND rank < first_rank + size)")
         .groupBy(*by, "row_count")
         .agg(
             F.expr(f"collect_list({bracket}) AS brackets"),
@@ -128,3 +156,4 @@ def _keep_brackets(buckets: DataFrame, by: Sequence[str], wanted: str) -> DataFr
             f"exists(brackets, b -> b.low < b.high AND {hides_a_rank}) AS unsettled",
         )
     )
+    return flagged_lookup(located, "unsettled")

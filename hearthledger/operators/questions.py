@@ -15,20 +15,30 @@ def sector_households(mart: DataFrame, sector: int = RURAL) -> DataFrame:
     return chosen.select("fsu_serial_no", "sector", "mpce", "mpce_quintile")
 
 
-def overall_stats(mart: DataFrame) -> DataFrame:
-    """The number of households and their mean, lowest and highest MPCE."""
-    return mart.agg(
-        F.count("*").alias("total_households"),
-        F.avg("mpce").alias("average_mpce"),
-        F.min("mpce").alias("lowest_mpce"),
-        F.max("mpce").alias("highest_mpce"),
+def sector_sums(mart: DataFrame) -> DataFrame:
+    """Each sector's `households` and their `total`, `lowest` and `highest` MPCE."""
+    return mart.groupBy("sector").agg(
+        F.count("*").alias("households"),
+        F.sum("mpce").alias("total"),
+        F.min("mpce").alias("lowest"),
+        F.max("mpce").alias("highest"),
     )
 
 
-def sector_averages(mart: DataFrame) -> DataFrame:
-    """Mean MPCE and sample size of every sector present."""
-    return mart.groupBy("sector").agg(
-        F.avg("mpce").alias("average_mpce"), F.count("*").alias("number_of_households")
+def overall_stats(sums: DataFrame) -> DataFrame:
+    """The number of households and their mean, lowest and highest MPCE, from the sectors' sums."""
+    return sums.selectExpr(
+        "coalesce(sum(households), 0) AS total_households",
+        "sum(total) / sum(households) AS average_mpce",
+        "min(lowest) AS lowest_mpce",
+        "max(highest) AS highest_mpce",
+    )
+
+
+def sector_averages(sums: DataFrame) -> DataFrame:
+    """Mean MPCE and sample size of every sector present, from the sectors' sums."""
+    return sums.selectExpr(
+        "sector", "total / households AS average_mpce", "households AS number_of_households"
     )
 
 
@@ -92,8 +102,8 @@ def all_answers(
     """The answer to every standing question, by report name."""
     return {
         "rural_households": sector_households(mart),
-        "overall_mpce_stats": overall_stats(mart),
-        "sector_average_mpce": sector_averages(mart),
+        "overall_mpce_stats": overall_stats(sector_sums(mart)),
+        "sector_average_mpce": sector_averages(sector_sums(mart)),
         "category_totals": category_totals(category_mart),
         "top_households": top_households(mart),
         "sector_quintile_average": segment_averages(mart).orderBy(*SEGMENT),

@@ -41,12 +41,12 @@ def rural_households(spark: SparkSession, data_dir: str, method: Method = STANDA
 
 def overall_mpce_stats(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Count the households and give their unweighted mean, lowest and highest MPCE."""
-    return questions.overall_stats(Survey.open(spark, data_dir, method).mart())
+    return questions.overall_stats(Survey.open(spark, data_dir, method).sector_sums())
 
 
 def sector_average_mpce(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Compare the sectors by unweighted mean MPCE and sample size."""
-    return questions.sector_averages(Survey.open(spark, data_dir, method).mart())
+    return questions.sector_averages(Survey.open(spark, data_dir, method).sector_sums())
 
 
 def category_totals(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
@@ -59,7 +59,7 @@ def category_totals(spark: SparkSession, data_dir: str, method: Method = STANDAR
 
 def top_households(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Find the ten households with the highest capped MPCE."""
-    return questions.top_households(Survey.open(spark, data_dir, method).mart(*SHORT_KEY))
+    return questions.top_households(Survey.open(spark, data_dir, method).capped(*SHORT_KEY))
 
 
 def sector_quintile_average(
@@ -85,12 +85,12 @@ def above_average_households(
     spark: SparkSession, data_dir: str, method: Method = STANDARD
 ) -> DataFrame:
     """List every household that spends more per head than the national sample mean."""
-    return questions.above_average(Survey.open(spark, data_dir, method).mart("fsu_serial_no"))
+    return questions.above_average(Survey.open(spark, data_dir, method).capped("fsu_serial_no"))
 
 
 def state_rank(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rank the states by unweighted mean MPCE."""
-    return questions.state_ranks(Survey.open(spark, data_dir, method).mart("state"))
+    return questions.state_ranks(Survey.open(spark, data_dir, method).capped("state"))
 
 
 def extreme_quintile_shares(

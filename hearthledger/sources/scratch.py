@@ -115,7 +115,19 @@ def lookup(rows: DataFrame) -> DataFrame:
     It is marked for broadcast only if it proves small. A larger one is stored and joins like any
     other table.
     """
+    return _as_lookup(rows, rows.take(SMALL_TABLE_ROWS + 1))
+
+
+def flagged_lookup(rows: DataFrame, flag: str) -> tuple[DataFrame, bool]:
+    """A `lookup`, and whether its column `flag` is true anywhere."""
     few = rows.take(SMALL_TABLE_ROWS + 1)
+    table = _as_lookup(rows, few)
+    if any(row[flag] for row in few):
+        return table, True
+    return table, len(few) > SMALL_TABLE_ROWS and not table.where(flag).isEmpty()
+
+
+def _as_lookup(rows: DataFrame, few: list[Row]) -> DataFrame:
     if len(few) > SMALL_TABLE_ROWS:
         return materialize(rows)
     return F.broadcast(local_table(rows.sparkSession, few, rows.schema))

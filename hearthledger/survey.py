@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.method import STANDARD, Method
 from hearthledger.operators import categories, expenditure
-from hearthledger.operators.capping import cap_and_classify
+from hearthledger.operators.capping import cap_and_classify, capped_sums, winsorize
 from hearthledger.operators.expenditure import Measures
 from hearthledger.operators.joins import null_safe_join
 from hearthledger.operators.revisions import apply_winners
@@ -146,6 +146,19 @@ class Survey:
         kept = dict.fromkeys([*KEY, *columns, "mpce", *(measures or {})])
         return materialize(self.master(measures).selectExpr(*kept).distinct())
 
+    def sector_sums(self) -> DataFrame:
+        """Each sector's unweighted count, sum and range of capped MPCE; see `capped_sums`."""
+        if self.prepared is None:
+            rows = expenditure.listed_mpce(self.households, self.spend, self.visits, self.method)
+        else:
+            rows = self.master().selectExpr("*", "1L AS listings")
+        stored = materialize(rows.select("sector", "mpce", "listings"))
+        return capped_sums(stored, self.method.cap_percentiles)
+
+    def capped(self, *columns: str) -> DataFrame:
+        """The mart without classes, for questions that need no cuts."""
+        return winsorize(self.stored_master(*columns), self.method.cap_percentiles)
+
     def mart(self, *columns: str, measures: Measures | None = None) -> DataFrame:
         """Households with capped `mpce`, `winsor_scale_factor` and `mpce_quintile`."""
         stored = self.stored_master(*columns, measures=measures)

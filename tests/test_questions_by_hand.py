@@ -52,8 +52,9 @@ def test_households_of_a_sector_keep_their_repeats(mart):
 
 
 def test_plain_averages_ignore_the_weights(mart):
-    assert_rows(questions.overall_stats(mart), (8, 350, 100, 600))
-    assert_rows(questions.sector_averages(mart), (1, 225, 4), (2, 1300 / 3, 3), (9, 600, 1))
+    sums = questions.sector_sums(mart)
+    assert_rows(questions.overall_stats(sums), (8, 350, 100, 600))
+    assert_rows(questions.sector_averages(sums), (1, 225, 4), (2, 1300 / 3, 3), (9, 600, 1))
     segments = [(1, 1, 150), (1, 5, 300), (2, 1, 350), (2, 5, 600), (9, 1, 600)]
     assert_rows(questions.segment_averages(mart), *segments)
 

@@ -1,19 +1,21 @@
 """Who buys what: item, food, durable and online markets by sector and quintile."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.aggregates import named, only_value, total, weighted_mean, weighted_pct
-from hearthledger.method import QUESTIONNAIRES
-from hearthledger.operators.expenditure import Measures, visit_mean
+from hearthledger.functions.aggregates import (
+    named,
+    only_value,
+    stable_sum,
+    total,
+    weighted_mean,
+    weighted_pct,
+)
+from hearthledger.method import QUESTIONNAIRES, STANDARD, RecallRules
+from hearthledger.operators.expenditure import Measures, monthly_equivalent, visit_mean
 from hearthledger.operators.grouping import stack
 from hearthledger.operators.joins import attach, with_households
 from hearthledger.schema import KEY, SEGMENT
-from hearthledger.sources.scratch import collect_small
-
-ItemCodes = Sequence[int | None]
 
 PROFILE_TRAITS = ("household_type", "social_group", "ration_card_type", "cooking_energy")
 HEAD_TRAITS = ("gender", "education_level_code")
@@ -25,44 +27,25 @@ def _segment_sizes(mart: DataFrame, amount: str) -> DataFrame:
     return mart.groupBy(*SEGMENT).agg(F.expr(f"sum({amount}) AS segment_size"))
 
 
-def item_codes(spend: DataFrame) -> ItemCodes:
-    """The code list of the summary items, with None if some line has no item."""
-    return [code for (code,) in collect_small(spend.select("item_code").distinct())]
-
-
-def item_measures(codes: ItemCodes, with_counts: bool = False) -> Measures:
-    """A household's monthly `spend_by_item` and its `lines_by_item`, in the order of the codes.
-
-    They ride along in the household aggregate, so the spend lines are never shuffled or joined.
-    """
-
-    def by_item(amount: str, data_type: str) -> Column:
-        no_item = "item_code IS NULL AND is_spend"
-        tests = (no_item if code is None else f"item_code = {code}" for code in codes)
-        sums = ", ".join(f"sum(IF({test}, {amount}, NULL))" for test in tests)
-        return F.expr(f"CAST(array({sums}) AS ARRAY<{data_type}>)")
-
-    counts = {"lines_by_item": by_item("1", "BIGINT")} if with_counts else {}
-    return {"spend_by_item": by_item("monthly_value", "DOUBLE"), **counts}
-
-
-def _item_rows(mart: DataFrame, codes: ItemCodes) -> DataFrame:
-    """Every household under every `item_code`, with its `spend` on that item."""
-    rows = mart.selectExpr("*", "posexplode(spend_by_item) AS (item_no, spend)")
-    return rows.withColumn("item_code", F.get(F.lit(list(codes)).cast("array<int>"), "item_no"))
+def item_spend(spend: DataFrame, rules: RecallRules = STANDARD.recall) -> DataFrame:
+    """Each household's `lines` and monthly `spend` per item that it has, summed before any join."""
+    return (
+        monthly_equivalent(spend, rules)
+        .groupBy(*KEY, "item_code")
+        .agg(F.count("*").alias("lines"), stable_sum("monthly_value").alias("spend"))
+    )
 
 
-def tail_items(mart: DataFrame, codes: ItemCodes) -> DataFrame:
+def tail_items(mart: DataFrame, items: DataFrame) -> DataFrame:
     """Each item's share in the spend of a sector's capped households, and in everyone else's."""
-    in_tail, amount = "winsor_scale_factor < 1", "spend * final_weight"
+    households = mart.withColumn("in_tail", F.expr("winsor_scale_factor < 1"))
     return (
-        _item_rows(mart, codes)
-        .where("lines_by_item[item_no] > 0")
+        with_households(items, households, "in_tail")
         .groupBy("sector", "item_code")
         .agg(
-            total(f"IF({in_tail}, lines_by_item[item_no], 0)").alias("tail_lines"),
-            total(f"IF({in_tail}, {amount}, 0)").alias("tail"),
-            total(f"IF({in_tail}, 0, {amount})").alias("rest"),
+            total("IF(in_tail, lines * listings, 0)").alias("tail_lines"),
+            total("IF(in_tail, spend * weight, 0)").alias("tail"),
+            total("IF(in_tail, 0, spend * weight)").alias("rest"),
         )
         .selectExpr(
             "sector",
@@ -74,21 +57,26 @@ def tail_items(mart: DataFrame, codes: ItemCodes) -> DataFrame:
     )
 
 
-def item_markets(mart: DataFrame, codes: ItemCodes) -> DataFrame:
+def item_markets(mart: DataFrame, items: DataFrame) -> DataFrame:
     """Buyers, penetration and yearly outlier-scaled spend of every item."""
-    buying = "FILTER (WHERE spend > 0)"
-    represented = f"sum(final_weight) {buying}"
-    annual = f"12 * sum(spend * winsor_scale_factor * final_weight) {buying}"
+    used, bought = mart.where(HAS_WEIGHT), items.where("item_code IS NOT NULL AND spend > 0")
     return (
-        _item_rows(mart.where(HAS_WEIGHT), codes)
+        with_households(bought, used, "mpce_quintile", "winsor_scale_factor")
         .groupBy(*SEGMENT, "item_code")
         .agg(
-            F.expr(f"count(*) {buying} AS buyers"),
-            F.expr(f"{represented} AS buyers_represented"),
-            F.expr(f"100 * {represented} / sum(final_weight) AS penetration_pct"),
-            F.expr(f"{annual} AS annual_spend"),
+            F.sum("listings").alias("buyers"),
+            F.sum("weight").alias("buyers_represented"),
+            F.expr("12 * sum(spend * winsor_scale_factor * weight) AS annual_spend"),
+        )
+        .join(_segment_sizes(used, "final_weight"), list(SEGMENT))
+        .selectExpr(
+            *SEGMENT,
+            "item_code",
+            "buyers",
+            "buyers_represented",
+            "100 * buyers_represented / segment_size AS penetration_pct",
+            "annual_spend",
         )
-        .where("item_code IS NOT NULL AND buyers > 0")
     )
 
 
@@ -160,21 +148,24 @@ def online_spend(mart: DataFrame) -> DataFrame:
     )
 
 
-def mpce_by_traits(
-    mart: DataFrame, persons: DataFrame, profiles: DataFrame, richest: int = 5
-) -> DataFrame:
-    """MPCE by each trait of the household and its head. Conflicting answers count as unknown."""
-    names = (*PROFILE_TRAITS, *HEAD_TRAITS)
+def household_traits(persons: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The traits of each household and its head. Conflicting answers count as unknown."""
     heads = persons.where("relation_to_head_code = '1'")
-    traits = (
+    return (
         stack([profiles.select(*KEY, *PROFILE_TRAITS), heads.select(*KEY, *HEAD_TRAITS)])
         .groupBy(*KEY)
-        .agg(*named({name: only_value(name) for name in names}))
+        .agg(*named({name: only_value(name) for name in (*PROFILE_TRAITS, *HEAD_TRAITS)}))
     )
+
+
+def mpce_by_traits(
+    mart: DataFrame, persons: DataFrame, profiles: DataFrame, richest: int = 5
+) -> DataFrame:
+    """MPCE by each of the `household_traits`."""
     kept = [*SEGMENT, "mpce", "final_weight"]
     return (
-        attach(mart, traits)
-        .unpivot(kept, list(names), "trait", "trait_code")
+        attach(mart, household_traits(persons, profiles))
+        .unpivot(kept, [*PROFILE_TRAITS, *HEAD_TRAITS], "trait", "trait_code")
         .groupBy("sector", "trait", "trait_code")
         .agg(
             F.count("*").alias("households"),

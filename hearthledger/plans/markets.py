@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.method import STANDARD, Method
-from hearthledger.operators import markets, people, prices, reach
+from hearthledger.operators import markets, matching, people, prices, reach
 from hearthledger.operators.baskets import frequent_baskets
 from hearthledger.parallel import run_together
 from hearthledger.plans.ingest import NAMED_FILES
@@ -33,17 +33,15 @@ def top_tail_drivers(spark: SparkSession, data_dir: str, method: Method = STANDA
     of living, which is the case for capping it.
     """
     survey = Survey.open(spark, data_dir, method)
-    codes = markets.item_codes(survey.spend)
-    mart = survey.mart("final_weight", measures=markets.item_measures(codes, with_counts=True))
-    return markets.tail_items(mart, codes)
+    items = markets.item_spend(survey.spend, method.recall)
+    return markets.tail_items(survey.capped(*KEY, "final_weight"), items)
 
 
 def item_market_size(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Size each item's market by sector and quintile: its buyers and their yearly spend."""
     survey = Survey.open(spark, data_dir, method)
-    codes = markets.item_codes(survey.spend)
-    mart = survey.mart("final_weight", measures=markets.item_measures(codes))
-    return markets.item_markets(mart, codes)
+    items = markets.item_spend(survey.spend, method.recall)
+    return markets.item_markets(survey.mart(*KEY, "final_weight"), items)
 
 
 def food_consumption_by_quintile(
@@ -84,6 +82,15 @@ def mpce_by_household_traits(
     return markets.mpce_by_traits(mart, persons, profiles, method.classes)
 
 
+def like_for_like_sector_gap(
+    spark: SparkSession, data_dir: str, method: Method = STANDARD
+) -> DataFrame:
+    """Show how much of the sectors' gap state, livelihood, social group and schooling explain."""
+    mart = Survey.open(spark, data_dir, method).capped(*KEY, "final_weight")
+    persons, profiles = (read_level(spark, data_dir, level) for level in (PERSONS, PROFILES))
+    return matching.matched_gap(mart, markets.household_traits(persons, profiles))
+
+
 def approx_item_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the distinct households and FSUs that report each item, per state and in all.
 

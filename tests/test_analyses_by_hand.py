@@ -209,13 +209,12 @@ def one_class(spark, builder):
 
 def test_item_markets_and_the_tail(spark, shoppers):
     survey = one_class(spark, shoppers)
-    codes = markets.item_codes(survey.spend)
-    mart = survey.mart("final_weight", measures=markets.item_measures(codes, with_counts=True))
+    mart, items = survey.mart(*KEY, "final_weight"), markets.item_spend(survey.spend)
     assert_rows(
-        markets.tail_items(mart, codes),
+        markets.tail_items(mart, items),
         *[(1, 109, 2, 25, 100), (1, 119, 0, 0, 0), (1, 709, 2, 50, 0), (1, None, 2, 25, 0)],
     )
-    sizes = markets.item_markets(mart, codes)
+    sizes = markets.item_markets(mart, items)
     assert_rows(sizes, (1, 1, 109, 3, 4, 100, 3600), (1, 1, 709, 1, 2, 50, 2400))
 
 

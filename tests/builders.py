@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from hearthledger import schema
-from hearthledger.schema import KEY, LEVEL_TABLES, TABLE_TYPES, level_types
+from hearthledger.schema import KEY, LEVEL_TABLES, TABLE_TYPES, level_table, level_types
 from hearthledger.survey import Survey
 
 ARROW_TYPES = {
@@ -39,7 +39,7 @@ class SurveyBuilder:
 
     def add(self, level: int, household: dict, **values) -> None:
         common = {"survey_name": "TEST", "year": "2001", "level": level, "multiplier": 100}
-        self.rows[LEVEL_TABLES[level]].append(common | household | values)
+        self.rows[level_table(level)].append(common | household | values)
 
     def listed(self, household: dict, multiplier: int | None = 100) -> None:
         self.add(schema.HOUSEHOLDS, household, multiplier=multiplier)
@@ -92,8 +92,8 @@ class SurveyBuilder:
 
     def raw_lines(self, level: int) -> list[str]:
         """A typed level as the lines of a CSV file, header first."""
-        columns = TABLE_TYPES[LEVEL_TABLES[level]]
-        rows = ([row.get(name) for name in columns] for row in self.rows[LEVEL_TABLES[level]])
+        columns = level_types(level)
+        rows = ([row.get(name) for name in columns] for row in self.rows[level_table(level)])
         header = ",".join(f"c{no}" for no in range(len(columns)))
         return [header, *(",".join("" if v is None else str(v) for v in row) for row in rows)]
 
@@ -105,6 +105,12 @@ class SurveyBuilder:
         for text in lines[1:]:
             stored.append({"line_id": 3 * len(stored), "file_id": len(files), "line_text": text})
 
+    def deliver_levels(self, wave: "SurveyBuilder") -> None:
+        """Add a file for each level in which a survey has rows."""
+        for level in schema.LEVELS:
+            if wave.rows[level_table(level)]:
+                self.deliver(f"level_{level}.csv", wave.raw_lines(level))
+
     def write(self, folder: Path) -> str:
         """Store every table, filled or not, as a survey folder."""
         folder.mkdir(exist_ok=True)

@@ -76,6 +76,26 @@ def nearest_marks(rows: DataFrame, by: Sequence[str], value: str, is_mark: str)
     return null_safe_join(sliced, carried, piece).withColumns(nearest).drop("_slice", "_mark")
 
 
+def with_successor(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `successor`: a struct of the `order` columns of the group's next row, if it has one.
+
+    Only the first row of each slice is carried across, so the groups may be countless as well.
+    """
+    place = F.struct(F.struct(*by).alias("group"), F.struct(*order).alias("position"))
+    sliced = _slices(rows, by, order).withColumn("_place", place)
+    carried = lookup(
+        sliced.groupBy("_slice")
+        .agg(F.min("_place").alias("first"))
+        .select("_slice", F.lead("first").over(Window.orderBy("_slice")).alias("_next"))
+    )
+    within = F.lead("_place").over(Window.partitionBy("_slice").orderBy("_place"))
+    return (
+        sliced.join(carried, "_slice")
+        .withColumn("_next", F.coalesce(within, "_next"))
+        .selectExpr(*rows.columns, "IF(_next.group = _place.group, _next.position, NULL) successor")
+    )
+
+
 def _slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Range boundaries come from a sample, so the slices are stored to be the same in each pass."""
     ranged = rows.repartitionByRange(*by, *order)

@@ -1,18 +1,20 @@
 """Jobs that correct the levels: by a log of late revisions, or by rule."""
 
 import logging
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.method import STANDARD, Method
-from hearthledger.operators import repairs
+from hearthledger.operators import quantities, repairs
 from hearthledger.operators.capping import cap_and_classify
 from hearthledger.operators.grouping import stack
+from hearthledger.operators.history import line_history, lines_as_of
 from hearthledger.operators.joins import attach
 from hearthledger.operators.revisions import apply_winners, quintile_moves, winning_revisions
 from hearthledger.parallel import run_together
-from hearthledger.schema import HOUSEHOLDS, KEY, LEVEL_TABLES, MASTER_TYPES, SPEND, VISITS
+from hearthledger.schema import FOOD, HOUSEHOLDS, KEY, LEVEL_TABLES, MASTER_TYPES, SPEND, VISITS
 from hearthledger.sources.mart_files import HOUSEHOLD_MART
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.scratch import collect_small, materialize, scratch_scope
@@ -21,6 +23,8 @@ from hearthledger.survey import Survey
 
 log = logging.getLogger(__name__)
 
+HISTORY, CLEAN_FOOD = "spend_line_history", "clean_food"
+
 
 @scratch_scope()
 def apply_spend_revisions(
@@ -34,6 +38,24 @@ def apply_spend_revisions(
     return Publication(spark, out_dir).replace(LEVEL_TABLES[SPEND], revised)
 
 
+@scratch_scope()
+def spend_line_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every version of every spend line, so that any earlier figure can be reproduced.
+
+    `spend_as_of` reads the stored table, which has all columns of the level. Applying the log again
+    changes nothing.
+    """
+    revisions = read_table(spark, data_dir, "spend_revisions")
+    versions = line_history(read_level(spark, data_dir, SPEND), revisions)
+    stored = Publication(spark, out_dir).replace(HISTORY, versions)
+    return stored.drop("survey_name", "year", "level")
+
+
+def spend_as_of(spark: SparkSession, history_dir: str, time: datetime) -> DataFrame:
+    """The spend lines as they stood at a time, from the folder of a `spend_line_history`."""
+    return lines_as_of(read_table(spark, history_dir, HISTORY), time)
+
+
 def revision_impact(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Show how the logged corrections move households between quintiles, before they go live."""
     survey, winners = Survey.open(spark, data_dir, method), _stored_winners(spark, data_dir)
@@ -76,5 +98,26 @@ def repair_and_rebuild(
         return draft.write("repaired_households", attach(attach(after, relinked), before))
 
 
+@scratch_scope()
+def clean_food_quantities(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: quantities.QuantityRules = quantities.QuantityRules(),
+) -> DataFrame:
+    """Correct food quantities entered in grams, and fill in missing ones, from neighbours' prices.
+
+    The whole level is published as `clean_food` with the findings added, and the rows per action
+    are logged. The original level and its recorded quantities stay as they are.
+    """
+    cleaned = quantities.clean_quantities(read_level(spark, data_dir, FOOD), rules)
+    stored = Publication(spark, out_dir).replace(CLEAN_FOOD, cleaned)
+    for action, rows in sorted(collect_small(stored.groupBy("action").count())):
+        log.info("Food quantities %s: %d", action, rows)
+    recorded = (f"{quantities.VALUE} AS value", f"{quantities.QUANTITY} AS reported_quantity")
+    findings = ("price_area", "local_price", "action", "clean_quantity")
+    return stored.selectExpr(*KEY, "item_code", *recorded, *findings)
+
+
 def _stored_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(winning_revisions(read_table(spark, data_dir, "spend_revisions")))

@@ -19,11 +19,12 @@ from hearthledger.plans import (
     questions,
     revisions,
     sampling,
+    waves,
 )
 from hearthledger.streaming import fieldwork, level_ingest, mart_refresh, revision_activity
 
 JOB_MODULES = (
-    *(ingest, households, marts, questions, audits, distribution, dashboard, markets),
+    *(ingest, households, marts, questions, audits, distribution, dashboard, markets, waves),
     *(sampling, models, revisions, level_ingest, fieldwork, revision_activity, mart_refresh),
 )
 SQL_PACKAGES = ("hearthledger.plans", "hearthledger.streaming")

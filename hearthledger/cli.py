@@ -5,13 +5,14 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger import catalog
 from hearthledger.functions.csv_lines import CsvFormat
 from hearthledger.method import STANDARD, Method
-from hearthledger.plans import marts, questions
+from hearthledger.plans import marts, questions, revisions, waves
 from hearthledger.session import build_session
 from hearthledger.sources.extraction import Extraction, LevelError
 from hearthledger.sources.files import Location
@@ -46,6 +47,23 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(marts.summarize_marts(built, args.method).orderBy("sector", "mpce_quintile", "category"))
 
 
+def items(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a folder of raw level files into one table of consumption by household and item."""
+    stored = waves.publish_item_mart(_extraction(spark, args), args.out_dir, args.method)
+    _show(stored.groupBy("level").count().orderBy("level"))
+
+
+def drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare a folder of raw level files, column by column, with the previous wave's tables."""
+    columns = waves.vet_delivery(_extraction(spark, args), args.earlier_dir, args.limit)
+    _deliver(columns.orderBy("distance", ascending=False), args.save)
+
+
+def rewind(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the spend lines as they stood at a time, from their published history."""
+    _deliver(revisions.spend_as_of(spark, args.data_dir, args.time), args.save)
+
+
 def scenario(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the three marts of a folder of tables under your own caps, classes and sector."""
     summary = marts.scenario_marts_run(spark, args.data_dir, args.out_dir, {args.name: args.method})
@@ -166,6 +184,11 @@ def _level_file(text: str) -> tuple[int, str]:
     return int(level), name
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthledger")
     parser.add_argument("--master", help="Spark master, if spark-submit has not set one")
@@ -178,8 +201,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    extracting, building = command(extract), command(build)
-    for raw in (extracting, building):
+    extracting, building, uniting, vetting = map(command, (extract, build, items, drift))
+    for raw in (extracting, building, uniting, vetting):
         raw.add_argument("data_dir", help="folder of raw level files")
         raw.add_argument("--layouts", help="a table of other layouts, as Parquet or CSV")
         raw.add_argument(
@@ -197,6 +220,15 @@ def _parser() -> argparse.ArgumentParser:
     extracting.add_argument("--cache-dir", help="store the typed levels here as Parquet")
     extracting.add_argument("--quarantine-dir", help="store the rejected lines here")
     building.add_argument("out_dir", help="folder for the exports")
+    uniting.add_argument("out_dir", help="folder for the table's releases")
+    vetting.add_argument("earlier_dir", help="folder of Parquet tables, or a level cache")
+    vetting.add_argument(
+        "--limit", type=float, default=waves.DRIFT_LIMIT, help="warn of distances above this"
+    )
+
+    rewinding = command(rewind)
+    rewinding.add_argument("data_dir", metavar="history_dir", help="output of spend_line_history")
+    rewinding.add_argument("time", type=_instant, help="an ISO date or time; UTC without a zone")
 
     for loading in (command(load), command(report)):
         loading.add_argument("data_dir", metavar="export_dir", help="folder of exported marts")
@@ -212,9 +244,9 @@ def _parser() -> argparse.ArgumentParser:
     varying.add_argument("out_dir", help="folder that holds one folder per scenario")
     varying.add_argument("name", help="the scenario's name")
     running.add_argument("--out-dir", help="where a publishing job keeps its releases")
-    for answering in (asking, running):
+    for answering in (asking, running, vetting, rewinding):
         answering.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
-    for analysing in (building, running, varying):
+    for analysing in (building, uniting, running, varying):
         analysing.add_argument(
             "--cap", type=_sector_cap, action="append", default=[], metavar="[SECTOR=]PERCENTILE"
         )

@@ -1,4 +1,4 @@
--- The accepted rows of levels 1, 4, 7, 11, 14 and 15, with the columns that the analysis reads.
+-- The accepted rows of every level but 2 and 3, with the columns that the analysis reads.
 -- uses: accepted_cells
 SELECT level_no, texts, texts['survey_name'] AS survey_name, texts['year'] AS year,
        wholes['fsu_serial_no'] AS fsu_serial_no, wholes['sector']::INT AS sector,
@@ -15,4 +15,4 @@ SELECT level_no, texts, texts['survey_name'] AS survey_name, texts['year'] AS ye
        wholes['household_size']::INT AS household_size, wholes['multiplier'] AS multiplier
 FROM (SELECT level AS level_no, map(list(column_name), list(text)) AS texts,
              map(list(column_name), list(whole)) AS wholes
-      FROM accepted_cells WHERE level IN (1, 4, 7, 11, 14, 15) GROUP BY level, line_id)
+      FROM accepted_cells WHERE level NOT IN (2, 3) GROUP BY level, line_id)

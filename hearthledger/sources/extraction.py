@@ -136,9 +136,12 @@ class Extraction:
         lines = self.delivery.lines([self.file(level)])
         return self._typed(lines.where(self._is_accepted(level)), level)
 
-    def levels(self) -> dict[int, DataFrame]:
-        """Every loaded level as a typed table."""
-        return {level: self.level(level) for level in self.loaded}
+    def levels(self, wanted: Collection[int] | None = None) -> dict[int, DataFrame]:
+        """The loaded levels, or those of them that are `wanted`, as typed tables."""
+        wanted = self.loaded if wanted is None else wanted
+        if skipped := [level for level in wanted if level not in self.loaded]:
+            log.warning("Going on without levels %s, which are not loaded", skipped)
+        return {level: self.level(level) for level in wanted if level in self.loaded}
 
     def survey(self, method: Method = STANDARD) -> Survey:
         """The levels behind the analysis; a `LevelError` if one of them is not loaded."""

@@ -140,6 +140,7 @@ def _add_diary_and_details(survey: SurveyBuilder, households: list[dict], chance
             cost = chance.choice([None, -8.0, chance.randrange(900_000) / 8])
             survey.spends(household, (chance.choice("CCCF"), "10.2", 419, cost))
     for person in survey.rows[LEVEL_TABLES[PERSONS]]:
+        person["education_level_code"] = person["gender"]
         person["used_internet"] = chance.choice(["1", "2", " 1", None])
         for name in ("years_of_education", "meals_from_school", "meals_at_home"):
             person[name] = chance.choice([None, 0, chance.randrange(20)])
@@ -180,7 +181,8 @@ def _deliver(survey: SurveyBuilder) -> None:
     survey.deliver("level_3.xlsx", [])
 
     chance, listed = random.Random(0), survey.raw_lines(HOUSEHOLDS)
-    for level, name in {4: "level_4.csv", 7: "level_07_fixed.csv"}.items():
+    names = {4: "level_4.csv", 7: "level_07_fixed.csv", 10: "spend_lvl_10.csv", 12: "level12.txt"}
+    for level, name in names.items():
         width = len(payload_types(level)) + 1
         rows = (
             line.split(",")[:18] + chance.choices(["1", "2", "2", "", "01"], k=width)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthledger import Survey, catalog
-from hearthledger.operators import baskets, fitting, markets, ordered
+from hearthledger.operators import baskets, fitting, markets, medians, ordered
 from hearthledger.operators.joins import many_to_many_join, null_safe_join
 from hearthledger.operators.revisions import apply_winners, winning_revisions
 from hearthledger.plans import ingest
@@ -35,12 +35,16 @@ def odd_dir(tmp_path_factory):
         "frequent_food_baskets",
         "rake_weights",
         "state_price_levels",
+        "clean_food_quantities",
+        "spend_line_history",
+        "delivery_drift_check",
     ],
 )
 def test_jobs_give_the_same_results_as_on_small_inputs(
     spark, as_if_large, monkeypatch, odd_dir, name
 ):
     monkeypatch.setattr(baskets, "CANDIDATES_PER_PASS", 4)
+    monkeypatch.setattr(medians, "ROWS_IN_TASK", 6)
     expected = run_sql(catalog.definitions()[name], odd_dir)
     assert_same_table(catalog.jobs()[name](spark, odd_dir).toArrow(), expected)
 
@@ -56,6 +60,9 @@ def test_one_group_is_ordered_across_many_tasks(spark, as_if_large):
     assert found[:4] == [(0, None, 10), (10, 10, 10), (500, 10, 900), (989, 900, None)]
     assert found[4:] == [(995, None, None)]
 
+    successors = rows_of(ordered.with_successor(rows, ["team"], ["id"]), "id", "successor.id")
+    assert successors == [(n, None if n in (989, 999) else n + 1) for n in range(1000)]
+
 
 def test_keys_with_equal_hashes_do_not_match_and_integer_widths_may_differ(spark):
     left = spark.sql("VALUES (1, NULL), (NULL, 1), (NULL, NULL) AS t(a, b)")
@@ -145,15 +152,24 @@ def test_a_level_scan_reads_only_its_file_and_shuffles_nothing(spark, tiny_dir):
     assert "EqualTo(file_id" in plan and "Exchange" not in plan
 
 
-def test_item_sums_ride_in_the_only_shuffle_of_the_spend_lines(spark, tiny_dir):
+def test_item_sums_have_a_row_per_item_bought_however_many_codes_there_are(spark, tiny_dir):
     survey = Survey.open(spark, tiny_dir)
-    measures = markets.item_measures(markets.item_codes(survey.spend), with_counts=True)
-    assert plan_of(survey.expenditure(measures)).count(") Exchange") == 1
-    for name in ("item_market_size", "top_tail_drivers"):
-        assert "level14" not in plan_of(catalog.jobs()[name](spark, tiny_dir))
+    recoded = survey.spend.withColumn("item_code", F.expr("int(1000 + pmod(xxhash64(*), 1000))"))
+    items, mart = markets.item_spend(recoded), survey.mart(*KEY, "final_weight")
+    assert items.count() <= survey.spend.count()
+    assert markets.tail_items(mart, items).select("item_code").distinct().count() > 900
+    assert plan_of(markets.item_markets(mart, items)).count("partial_sum") < 10
 
 
-@pytest.mark.parametrize("name", ["food_consumption_by_quintile", "durable_purchase_mix"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "food_consumption_by_quintile",
+        "durable_purchase_mix",
+        "item_market_size",
+        "top_tail_drivers",
+    ],
+)
 def test_a_level_is_never_broadcast_however_small_it_looks(spark, tiny_dir, name):
     steps = plan_of(catalog.jobs()[name](spark, tiny_dir)).split("\n\n")
     (join,) = (step for step in steps if "Left keys [1]: [_hash" in step)

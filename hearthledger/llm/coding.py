@@ -1,6 +1,7 @@
 """Compact encodings for the lists of integers that tasks send each other."""
 
 import numpy as np
+import zstandard
 
 from hearthledger.llm.arrays import offsets_of
 
@@ -52,3 +53,25 @@ def varint_decode(data: np.ndarray) -> np.ndarray:
         more = codes > 127
         unfinished, places = unfinished[more], places[more] + 1
     return values
+
+
+def planes_encode(values: np.ndarray) -> bytes:
+    """Code unsigned integers as their lowest bytes, then their next ones, and so on.
+
+    Each such plane is a Zstandard block with its own entropy code. That comes within a bit or so of
+    the entropy both for the gaps between hashes and for counts, which are mostly tiny.
+    """
+    width = int(values.max(initial=1)).bit_length() + 7 >> 3
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    stream, message = zstandard.ZstdCompressor(level=1).compressobj(), [bytes([width])]
+    for plane in planes:
+        message += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*message, stream.flush()])
+
+
+def planes_decode(message: bytes) -> np.ndarray:
+    width, data = message[0], zstandard.ZstdDecompressor().decompressobj().decompress(message[1:])
+    values = np.zeros((len(data) // width, 8), np.uint8)
+    for place, plane in enumerate(np.frombuffer(data, np.uint8).reshape(width, -1)):
+        values[:, place] = plane
+    return values.view("<u8").ravel()

@@ -1,124 +1,131 @@
 """Adding up counts by key over any number of shards, and telling each shard its keys' totals.
 
-A shard packs its sorted keys into one gap-coded row per hash range. Spark groups the rows by range,
-the counts are summed, and the totals return to the shard in the order of its keys. The number of
-ranges is bounded, so that the rows stay long. With more shards than ranges, the groups are salted
-by shard and their subtotals are summed by key. So no group holds more than `MAX_FAN_OUT` rows, even
-for a key that every shard holds.
+This is a salted sum on packed rows. With n shards there are about √n salts and √n hash ranges. A
+shard sends one row of gap-coded keys per range to the groups of its salt. Each group sends its
+subtotals on, packed alike, to √n owners of finer ranges. The totals come back in the order of the
+keys, so no key returns. At any size a group or owner reads about as much as one shard sends, in √n
+rows, even for a key that every shard holds.
 """
 
+import math
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
-from hearthledger.llm.arrays import binary_array, columns, flat_bytes, heads, offsets_of
-from hearthledger.llm.coding import varint_decode, varint_encode
+from hearthledger.llm.arrays import offsets_of
+from hearthledger.llm.coding import planes_decode, planes_encode
 
-# The most hash ranges, and the most shards that share a salt.
-MAX_FAN_OUT = 2**14
 # The keys with this bit are the vocabulary, whose size and total count every shard is told.
 SINGLE = np.uint64(1)
-REQUESTS = "shard int, hash_range int, size long, key_gaps binary, counts binary"
-SUBTOTALS = "hash_range int, salt int, key long, subtotal long"
-REPLIES = "shard int, hash_range int, totals binary, tokens long, types long"
+REQUESTS = "sender int, receiver int, key_gaps binary, counts binary"
+REPLIES = "sender int, receiver int, totals binary, tokens long, types long"
+
+
+class Totals(NamedTuple):
+    """The corpus's `counts` of some keys, and the summed count and the size of the vocabulary."""
+
+    counts: np.ndarray
+    tokens: int
+    types: int
+
+
+class _Merged(NamedTuple):
+    """The distinct keys of some requests, their summed counts, and each request's places there."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    places: list[np.ndarray]
 
 
 def deal(rows: DataFrame, number: str, groups: int) -> GroupedData:
-    """Group the rows by a number below `groups`, dealing the groups over the tasks in turn."""
+    """Group the rows by a number, dealing about so many `groups` over the tasks in turn."""
     tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartitionById(tasks, number).groupBy(number)
 
 
+def ranges_and_salts(shards: int) -> tuple[int, int]:
+    ranges = math.isqrt(shards - 1) + 1
+    return ranges, math.ceil(shards / ranges)
+
+
 def pack_requests(keys: np.ndarray, counts: np.ndarray, shard: int, shards: int) -> pa.Table:
-    """One shard's sorted keys and their counts, as one row for each hash range."""
-    ranges = (keys >> np.uint64(32)) * np.uint64(min(shards, MAX_FAN_OUT)) >> np.uint64(32)
-    opens = heads(ranges)
-    bounds = np.append(np.flatnonzero(opens), len(keys))
-    return pa.table(
-        {
-            "shard": np.full(len(bounds) - 1, shard, np.int32),
-            "hash_range": ranges[opens].astype(np.int32),
-            "size": np.diff(bounds),
-            "key_gaps": _pack(np.where(opens, keys, keys - np.roll(keys, 1)), bounds),
-            "counts": _pack(counts, bounds),
-        }
-    )
+    """One shard's sorted keys and their counts, as one row for each group of its salt."""
+    ranges, salts = ranges_and_salts(shards)
+    bounds = _owners(keys, shards).searchsorted(np.arange(ranges + 1) * salts)
+    return _requests(keys, counts, bounds, shard, first_receiver=shard // ranges * ranges)
 
 
 def answer_requests(requests: DataFrame, shards: int) -> DataFrame:
-    """One reply per request, with the `corpus` struct of `tokens` and `types` beside it."""
-    if shards <= MAX_FAN_OUT:
-        replies = deal(requests, "hash_range", shards).applyInArrow(_range_replies, REPLIES)
-    else:
-        replies = _salted_replies(requests)
-    corpus = replies.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")))
-    return replies.select("shard", "hash_range", "totals", corpus.scalar().alias("corpus"))
-
-
-def read_totals(replies: pa.Table) -> np.ndarray:
-    """The totals in all replies to one shard, in the order of its sorted keys."""
-    return _unpack(replies.sort_by("hash_range")["totals"])
-
-
-def _salted_replies(requests: DataFrame) -> DataFrame:
-    """Sum each range in several groups, add their subtotals by key, and join the totals back."""
-    group, by_key = ["hash_range", "salt"], Window.partitionBy("key")
-
-    def subtotals(rows: pa.Table) -> pa.Table:
-        keys, counts, _ = _merge(rows)
-        place = {name: pa.repeat(rows[name][0], len(keys)) for name in group}
-        return pa.table({**place, "key": keys.view(np.int64), "subtotal": counts})
-
-    def reply(rows: pa.Table, sums: pa.Table) -> pa.Table:
-        keys, totals, reported = columns(sums, "key", "total", "reported")
-        keys = keys.view(np.uint64)
-        answers = totals[keys.argsort()][_merge(rows)[2]]
-        return _replies(rows, answers, totals[reported & (keys & SINGLE == SINGLE)])
-
-    salted = requests.withColumn("salt", F.expr(f"int(shard DIV {MAX_FAN_OUT})")).groupBy(*group)
-    sums = salted.applyInArrow(subtotals, SUBTOTALS).select(
-        *group,
-        "key",
-        F.sum("subtotal").over(by_key).alias("total"),
-        (F.col("salt") == F.min("salt").over(by_key)).alias("reported"),
-    )
-    return salted.cogroup(sums.groupBy(*group)).applyInArrow(reply, REPLIES)
+    """One reply per request, for its `sender` to read with `read_totals`."""
+    ranges, salts = ranges_and_salts(shards)
+
+    def forward(rows: pa.Table) -> pa.Table:
+        (keys, subtotals, _), group = _merge(rows), rows["receiver"][0].as_py()
+        first_owner = group % ranges * salts
+        bounds = _owners(keys, shards).searchsorted(first_owner + np.arange(salts + 1))
+        return _requests(keys, subtotals, bounds, group, first_owner)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        keys, counts, places = _merge(rows)
+        singles = counts[keys & SINGLE == SINGLE]
+        return _replies(rows, places, Totals(counts, singles.sum(), np.count_nonzero(singles)))
+
+    def pass_back(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        return _replies(rows, _merge(rows).places, read_totals(replies))
+
+    groups = deal(requests, "receiver", shards)
+    owners = deal(groups.applyInArrow(forward, REQUESTS), "receiver", shards)
+    totals = deal(owners.applyInArrow(add_up, REPLIES), "sender", shards)
+    return groups.cogroup(totals).applyInArrow(pass_back, REPLIES)
 
 
-def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, their summed counts, and each requested key's place in them."""
-    sizes, gaps = requests["size"].to_numpy(), _unpack(requests["key_gaps"])
-    firsts = offsets_of(sizes)[:-1]
-    keys = np.cumsum(gaps)
-    keys -= np.repeat(keys[firsts] - gaps[firsts], sizes)
-    keys, places = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(places, _unpack(requests["counts"])).astype(np.int64), places
+def read_totals(replies: pa.Table) -> Totals:
+    """All replies to one sender, in the order of its sorted keys."""
+    counts = np.concatenate(_unpack(replies.sort_by("receiver")["totals"]))
+    return Totals(counts, *(replies[name].to_numpy().sum() for name in ("tokens", "types")))
 
 
-def _range_replies(requests: pa.Table) -> pa.Table:
-    keys, totals, places = _merge(requests)
-    return _replies(requests, totals[places], totals[keys & SINGLE == SINGLE])
+def _owners(keys: np.ndarray, shards: int) -> np.ndarray:
+    owners = np.uint64(math.prod(ranges_and_salts(shards)))
+    return ((keys >> np.uint64(32)) * owners >> np.uint64(32)).view(np.int64)
 
 
-def _replies(requests: pa.Table, totals: np.ndarray, singles: np.ndarray) -> pa.Table:
-    """Answer every key with its total. The first reply also reports the vocabulary's `singles`."""
-    is_first = np.arange(len(requests)) == 0
+def _requests(
+    keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray, sender: int, first_receiver: int
+) -> pa.Table:
+    """An empty part is sent too, since its reply tells that range's share of the vocabulary."""
+    parts = [slice(*ends) for ends in pairwise(bounds)]
     return pa.table(
         {
-            "shard": requests["shard"],
-            "hash_range": requests["hash_range"],
-            "totals": _pack(totals, offsets_of(requests["size"].to_numpy())),
-            "tokens": is_first * singles.sum(),
-            "types": is_first * np.count_nonzero(singles),
+            "sender": np.full(len(parts), sender, np.int32),
+            "receiver": first_receiver + np.arange(len(parts), dtype=np.int32),
+            "key_gaps": [planes_encode(np.diff(keys[at], prepend=np.uint64(0))) for at in parts],
+            "counts": [planes_encode(counts[at]) for at in parts],
         }
     )
 
 
-def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    data, offsets = varint_encode(values)
-    return binary_array(data, offsets[bounds])
+def _merge(requests: pa.Table) -> _Merged:
+    asked = [np.cumsum(gaps) for gaps in _unpack(requests["key_gaps"])]
+    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(places, np.concatenate(_unpack(requests["counts"]))).astype(np.int64)
+    return _Merged(keys, counts, np.split(places, offsets_of(list(map(len, asked)))[1:-1]))
+
+
+def _replies(requests: pa.Table, places: list[np.ndarray], totals: Totals) -> pa.Table:
+    return pa.table(
+        {
+            "sender": requests["sender"],
+            "receiver": requests["receiver"],
+            "totals": [planes_encode(totals.counts[asked]) for asked in places],
+            "tokens": np.full(len(requests), totals.tokens),
+            "types": np.full(len(requests), totals.types),
+        }
+    )
 
 
-def _unpack(messages: pa.ChunkedArray) -> np.ndarray:
-    return varint_decode(flat_bytes(messages)[0])
+def _unpack(messages: pa.ChunkedArray) -> list[np.ndarray]:
+    return list(map(planes_decode, messages.to_pylist()))

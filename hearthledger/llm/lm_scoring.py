@@ -18,6 +18,7 @@ from hearthledger.llm.backoff import END, BackoffAutomaton, Grams, Smoothing, to
 from hearthledger.llm.count_exchange import (
     REQUESTS,
     SINGLE,
+    Totals,
     answer_requests,
     deal,
     pack_requests,
@@ -73,10 +74,11 @@ def score_documents(
         return _requests(_read_shard(rows, order), rows["shard"][0].as_py(), shards)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _scores(rows, _with_totals(_read_shard(rows, order), answers), answers, smoothing)
+        totals = read_totals(answers)
+        return _scores(rows, _with_totals(_read_shard(rows, order), totals), totals, smoothing)
 
     replies = answer_requests(deal(texts, "shard", shards).applyInArrow(ask, REQUESTS), shards)
-    answered = deal(texts, "shard", shards).cogroup(deal(replies, "shard", shards))
+    answered = deal(texts, "shard", shards).cogroup(deal(replies, "sender", shards))
     scores = answered.applyInArrow(score, SCORES)
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
@@ -115,20 +117,20 @@ def _requests(shard: Shard, number: int, shards: int) -> pa.Table:
     return pack_requests(keys, counts, number, shards)
 
 
-def _with_totals(shard: Shard, replies: pa.Table) -> Shard:
+def _with_totals(shard: Shard, corpus: Totals) -> Shard:
     """Replace the shard's own counts by those of the corpus, which arrive in order of key."""
     order = shard.keys().argsort()
     totals = np.empty(len(order), np.int64)
-    totals[order] = read_totals(replies)
+    totals[order] = corpus.counts
     parts = np.split(totals, np.cumsum([len(grams.key) for grams in shard.levels]))
     return shard._replace(
         levels=[grams._replace(count=part) for grams, part in zip(shard.levels, parts)]
     )
 
 
-def _scores(rows: pa.Table, shard: Shard, replies: pa.Table, smoothing: Smoothing) -> pa.Table:
-    corpus, counts = replies["corpus"][0].as_py(), shard.levels[0].count
-    unigrams = token_probabilities(counts, corpus["tokens"], corpus["types"])
+def _scores(rows: pa.Table, shard: Shard, corpus: Totals, smoothing: Smoothing) -> pa.Table:
+    counts = shard.levels[0].count
+    unigrams = token_probabilities(counts, corpus.tokens, corpus.types)
     token_scores = BackoffAutomaton(shard.levels, unigrams, smoothing).traverse(shard.tokens)
     doc_ids, held_out = columns(rows, "doc_id", "held_out")
     starts = shard.offsets[:-1]
@@ -138,7 +140,7 @@ def _scores(rows: pa.Table, shard: Shard, replies: pa.Table, smoothing: Smoothin
             "held_out": held_out,
             "n_tokens": np.diff(shard.offsets),
             "n_known": np.add.reduceat((counts > 0)[shard.tokens], starts, dtype=np.int64),
-            "train_tokens": np.full(len(rows), corpus["tokens"]),
+            "train_tokens": np.full(len(rows), corpus.tokens),
             "base_score": np.add.reduceat(np.log10(unigrams)[shard.tokens], starts),
             "score": np.add.reduceat(token_scores, starts),
         }

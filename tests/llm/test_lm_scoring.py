@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthledger.llm import count_exchange, lm_scoring
 from hearthledger.llm.backoff import Smoothing
+from hearthledger.llm.coding import planes_decode
 from hearthledger.llm.lm_scoring import score_documents
 from hearthledger.llm.queries import document_likelihoods
 from tests.comparing import rows_of
@@ -54,32 +55,30 @@ def test_the_automaton_gives_the_models_probabilities(spark, order):
         assert row[5:] == pytest.approx((base, score, 10 ** (-score / len(events))), rel=1e-9)
 
 
-@pytest.mark.parametrize("fan_out", [4, 8])
-def test_salts_do_not_change_the_scores(spark, monkeypatch, fan_out):
+@pytest.mark.parametrize("shard_bytes", [8000, 30_000])
+def test_salts_do_not_change_the_scores(spark, monkeypatch, shard_bytes):
     docs, held_out = documents(spark, ROWS), F.col("doc_id") % 3 == 0
-    direct = rows_of(score_documents(docs, held_out))
-    monkeypatch.setattr(count_exchange, "MAX_FAN_OUT", fan_out)
-    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 8000)
-    assert rows_of(score_documents(docs, held_out)) == direct
+    with_few = rows_of(score_documents(docs, held_out))
+    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", shard_bytes)
+    assert rows_of(score_documents(docs, held_out)) == with_few
 
 
 @pytest.mark.parametrize("shards", [1, 2**14, 2**14 + 1, 17_000_000])
-def test_the_fan_out_is_bounded_for_any_number_of_shards(shards):
+def test_the_fan_out_is_the_root_of_the_number_of_shards(shards):
     keys = np.arange(2**16, dtype=np.uint64) << np.uint64(48)
     requests = count_exchange.pack_requests(keys, np.ones_like(keys), shards - 1, shards)
-    assert len(requests) == min(shards, count_exchange.MAX_FAN_OUT)
-    assert requests["size"].to_numpy().sum() == len(keys)
+    assert len(requests) == max(count_exchange.ranges_and_salts(shards)) == math.ceil(shards**0.5)
+    sent = [planes_decode(gaps).cumsum() for gaps in requests["key_gaps"].to_pylist()]
+    assert np.array_equal(np.concatenate(sent), keys)
 
 
 def test_more_salts_add_no_shuffles(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 8000)
-
-    def shuffles(fan_out):
-        monkeypatch.setattr(count_exchange, "MAX_FAN_OUT", fan_out)
+    def shuffles(shard_bytes):
+        monkeypatch.setattr(lm_scoring, "SHARD_BYTES", shard_bytes)
         scores = score_documents(documents(spark, ROWS))
         return scores._jdf.queryExecution().executedPlan().toString().count("Exchange")
 
-    assert shuffles(4) == shuffles(8)
+    assert shuffles(1) == shuffles(10**9)
 
 
 def test_the_model_is_a_distribution():
@@ -105,3 +104,4 @@ def test_texts_requests_and_replies_are_each_shuffled_once(spark, tiny_dir):
     scores.collect()
     executed = scores._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial")[0]
     assert "ReusedExchange" in executed and "hashpartitioning" not in executed
+    assert "Subquery" not in executed and executed.count("FlatMapGroupsInArrow") == 3

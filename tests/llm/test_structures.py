@@ -45,6 +45,18 @@ def test_varint_round_trip(values):
     assert coding.varint_decode(data).tolist() == values
 
 
+@examples
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 3), max_size=40))
+def test_byte_planes_round_trip(values):
+    message = coding.planes_encode(np.array(values, np.uint64))
+    assert coding.planes_decode(message).tolist() == values
+
+
+def test_byte_planes_are_close_to_the_entropy():
+    gaps = np.diff(np.sort(np.random.default_rng(0).integers(2**60, size=2**16)))
+    assert 8 * len(coding.planes_encode(gaps)) / len(gaps) < 44 + 2
+
+
 @examples
 @given(sequences)
 def test_suffix_array_is_sorted(symbols):

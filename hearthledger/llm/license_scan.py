@@ -1,9 +1,10 @@
 """Finding license notices by an exact set-similarity join (Xiao, Wang, Lin and Yu, 2008).
 
-A block of text matches a template when it contains enough of the template's distinct words. Words
-are ordered by how many blocks of the corpus hold them, rarest first. A block and a template can
-then only match if their short prefixes meet, and the length and positional filters discard most of
-those that do before the overlap is counted. Everything runs in Spark's built-in functions.
+A block of text matches a template when it contains enough of the template's tokens, which are runs
+of consecutive words. Tokens are ordered by how many blocks of the corpus hold them, rarest first. A
+block and a template can then only match if their short prefixes meet, and the length and positional
+filters discard most of those that do before the overlap is counted. Everything runs in Spark's
+built-in functions.
 """
 
 import math
@@ -18,6 +19,9 @@ from hearthledger.llm.frames import ascii_lower, document_texts
 from hearthledger.sources.scratch import collect_small, local_table, materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A short notice consists of common words, so it takes long runs to tell it from its relatives. One
+# of LONG_NOTICE words is distinctive by its pairs, and is then found despite a changed word.
+LONG_NOTICE, LONG_RUN, SHORT_RUN = 20, 4, 2
 
 # Phrases that mark a license wherever their words stand consecutively, and their labels.
 PHRASES = {
@@ -33,7 +37,8 @@ TEMPLATES = (
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files, to deal in the Software without restriction",
+        "software and associated documentation files (the Software), to deal in the Software "
+        "without restriction",
     ),
     (
         "bsd",
@@ -45,14 +50,24 @@ TEMPLATES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
-    ("gpl-2.0", "under the GNU General Public License, version 2"),
-    ("gpl-3.0", "under the GNU General Public License, version 3"),
+    ("gpl-2.0", "GNU General Public License, version 2"),
+    ("gpl-3.0", "GNU General Public License, version 3"),
+    (
+        "gpl-2.0",
+        "the GNU General Public License as published by the Free Software Foundation; either "
+        "version 2 of the License",
+    ),
+    (
+        "gpl-3.0",
+        "the GNU General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License",
+    ),
     ("lgpl", "GNU Lesser General Public License"),
     ("agpl", "GNU Affero General Public License"),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC"),
-    ("cc-by-sa", "Licensed under CC BY-SA"),
-    ("cc-by", "Creative Commons Attribution International License"),
+    ("cc-by-nc", "CC BY-NC"),
+    ("cc-by-sa", "CC BY-SA"),
+    ("cc-by", "Creative Commons Attribution 4.0 International License"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
@@ -77,34 +92,35 @@ def scan_licenses(
     that tie all match. The copies of a repeated row get the same result. Rows without an id and
     other columns are ignored, and an empty table gives an empty result.
     """
-    sets = [(label, set(words_of(text))) for label, text in templates]
-    if not all(words for _, words in sets) or not all(map(words_of, phrases)):
+    if not all(map(words_of, [*phrases, *(text for _, text in templates)])):
         raise ValueError("Every template and phrase needs a word")
     if not 0 < threshold <= 1 or block_words < 2:
         raise ValueError("The threshold must be within 0 and 1, and a block needs two words")
     needed = 2 * max((len(words_of(text)) for _, text in templates), default=0)
     if block_words < needed:
         raise ValueError(f"The longest template needs blocks of {needed} words, not {block_words}")
-    vocabulary, stride = sorted(set().union(*(words for _, words in sets))), block_words // 2
+    sets, stride = [(label, tokens_of(text)) for label, text in templates], block_words // 2
 
     split = document_texts(docs).select(
         "doc_id", F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0).alias("words")
     )
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - stride, F.lit(1)), F.lit(stride))
-    # Words that no template has cannot add to an overlap, so blocks are stored without them.
-    blocks = F.transform(
-        starts, lambda at: F.array_intersect(F.slice("words", at, block_words), _array(vocabulary))
-    )
     scanned = materialize(
         split.select(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             _phrase_places(phrases).alias("places"),
-            blocks.alias("blocks"),
+            _token_runs(set().union(*(tokens for _, tokens in sets))).alias("runs"),
         )
     )
-    blocks = scanned.select("doc_id", F.posexplode("blocks").alias("block", "tokens"))
-    match = F.struct((F.col("block").cast("long") * stride).alias("word"), "label", "containment")
+    first_block = f"greatest(ceil((end - {block_words}) / {stride}), 0)"
+    last_block = f"least(start, greatest(n_words - {stride} - 1, 0)) DIV {stride}"
+    blocks = (
+        scanned.selectExpr("doc_id", "n_words", "inline(runs)")
+        .selectExpr("doc_id", "token", f"explode(sequence({first_block}, {last_block})) AS block")
+        .groupBy("doc_id", "block")
+        .agg(F.collect_set("token").alias("tokens"))
+    )
+    match = F.struct((F.col("block") * stride).alias("word"), "label", "containment")
     matches = (
         containment_join(blocks, sets, Fraction(str(threshold)))
         .groupBy("doc_id")
@@ -126,16 +142,16 @@ def containment_join(
 ) -> DataFrame:
     """Every (doc_id, block, label, containment) that meets the threshold.
 
-    `blocks` has the distinct template words of each block as `tokens`, and is read twice. The
-    templates are a parameter, so their index is broadcast.
+    `blocks` has the templates' `tokens` that each block holds, and is read twice. The templates
+    are a parameter, so their index is broadcast.
     """
     counts = dict(collect_small(blocks.select(F.explode("tokens")).groupBy("col").count()))
-    vocabulary = set().union(*(words for _, words in templates))
+    vocabulary = set().union(*(wanted for _, wanted in templates))
     rarest_first = sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
 
     index = []
-    for number, (label, words) in enumerate(templates):
-        tokens = [token for token in rarest_first if token in words]
+    for number, (label, wanted) in enumerate(templates):
+        tokens = [token for token in rarest_first if token in wanted]
         needed = math.ceil(threshold * len(tokens))
         for place, token in enumerate(tokens[: len(tokens) - needed + 1]):
             index.append((token, len(tokens) - place - 1, number, label, tokens, needed))
@@ -171,6 +187,34 @@ def words_of(text: str) -> list[str]:
     return re.findall(WORD, text.encode().lower().decode())
 
 
+def tokens_of(template: str) -> set[str]:
+    """A template's runs of words, each joined by spaces. A very short template is one run."""
+    words = words_of(template)
+    length = min(len(words), SHORT_RUN if len(words) >= LONG_NOTICE else LONG_RUN)
+    return {" ".join(words[at : at + length]) for at in range(len(words) - length + 1)}
+
+
+def _token_runs(vocabulary: set[str]) -> Column:
+    """The (start, end, token) of each run in the column `words` that some template has.
+
+    Other runs cannot add to an overlap, and are not even built unless their first word fits.
+    """
+
+    def runs(length: int) -> Column:
+        tokens = sorted(token for token in vocabulary if token.count(" ") + 1 == length)
+        openers = sorted({token.partition(" ")[0] for token in tokens})
+
+        def run(word: Column, at: Column) -> Column:
+            token = F.array_join(F.slice("words", at + 1, length), " ").alias("token")
+            found = F.struct(at.alias("start"), (at + length).alias("end"), token)
+            return F.when(word.isin(openers), found)
+
+        return F.filter(F.transform("words", run), lambda found: found["token"].isin(tokens))
+
+    none = F.array().cast("array<struct<start: int, end: int, token: string>>")
+    return F.concat(none, *map(runs, sorted({token.count(" ") + 1 for token in vocabulary})))
+
+
 def _array(tokens: Sequence[str]) -> Column:
     return F.lit(list(tokens)).cast("array<string>")
 

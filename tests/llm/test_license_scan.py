@@ -1,11 +1,12 @@
 import random
+import re
 from fractions import Fraction
 
 import pytest
 
 from hearthledger.llm.license_scan import TEMPLATES, scan_licenses
 from hearthledger.llm.queries import license_labels
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import documents, identified, odd_rows, plain_words, prose
 
 
@@ -19,12 +20,18 @@ def worn_notices(seed):
     return " ".join(parts)
 
 
+def runs(words, length):
+    return set(zip(*(words[skipped:] for skipped in range(length))))
+
+
 def brute_force(text, threshold):
     words, matches = plain_words(text), set()
     for start in range(0, max(len(words) - 64, 1), 64):
-        block = set(words[start : start + 128])
+        blocks = {length: runs(words[start : start + 128], length) for length in (2, 3, 4)}
         for label, notice in TEMPLATES:
-            wanted = set(plain_words(notice))
+            size = len(plain_words(notice))
+            length = 2 if size >= 20 else min(size, 4)
+            block, wanted = blocks[length], runs(plain_words(notice), length)
             if len(wanted & block) >= Fraction(str(threshold)) * len(wanted):
                 matches.add((start, label, len(wanted & block) / len(wanted)))
     return sorted(matches)
@@ -56,6 +63,36 @@ def test_the_report(spark, tmp_path):
     ]
 
 
+def test_only_notices_get_the_label_of_a_template(spark):
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU {}General Public License as published by the Free Software Foundation; either "
+        "version {} of the License, or (at your option) any later version."
+    )
+    labels = {
+        "The MIT student was released on bail after driving under a bridge without a license.": [],
+        "Copyright MIT Media Lab. Licensed under the Apache License, Version 2.0": ["apache-2.0"],
+        "Free under the GNU General Public License, version 3. See section 2.": ["gpl-3.0"],
+        "Photo by Jane, Raleigh NC. Licensed under CC BY 4.0.": [],
+        "Licensed under the Apache License, Version 2.0, or under the GNU General Public License, "
+        "version 3, but not the MIT License.": ["apache-2.0", "gpl-3.0"],
+        header.format("", 2): ["gpl-2.0"],
+        header.format("", 3): ["gpl-3.0"],
+        header.format("Lesser ", 3): ["lgpl"],
+        "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this "
+        'library and associated documentation files (the "Software"), to deal\n# in the Software '
+        "without restriction, including without limitation the rights": ["mit"],
+        "Licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by"],
+        "Text is available under the CC BY-SA 4.0 license.": ["cc-by-sa"],
+    }
+    found = scan_licenses(documents(spark, list(enumerate(labels))))
+    assert rows_of(found, "doc_id", "matches.label") == list(enumerate(labels.values()))
+
+
+def test_no_python_runs_on_the_executors(spark):
+    assert not re.search("Python|Arrow|Pandas", plan_of(scan_licenses(documents(spark, []))))
+
+
 def test_a_long_template_needs_long_blocks_and_is_then_found_anywhere(spark):
     terms = [("house", " ".join(f"term{number}" for number in range(150)))]
     docs = documents(spark, [(i, f"{prose(i, 17 * i)} {terms[0][1]} end") for i in range(20)])

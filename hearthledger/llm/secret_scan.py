@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthledger.llm.frames import spread_join
+from hearthledger.llm.sparse_join import SparseTable
 from hearthledger.sources.files import Location, without_globs
 from hearthledger.sources.scratch import local_table, materialize, scratch_path
 
@@ -32,7 +33,9 @@ class Rule(NamedTuple):
     """A kind of secret: the leftmost, non-overlapping matches whose `group` is long enough.
 
     `screen` is an RE2 pattern that every text with a finding matches. It is run first, in linear
-    time, and defaults to the pattern itself. Case is folded for ASCII letters only.
+    time, and defaults to the pattern itself. Case is folded for ASCII letters only. The spans come
+    from Python's `re`, which tries every start. So a pattern that can fail after a long run of some
+    characters must not be able to start within such a run; a look-behind prevents that.
     """
 
     kind: str
@@ -63,11 +66,12 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 # Publicly documented formats of keys and tokens.
+WEB_TOKEN = r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"),
     Rule("repository_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_-]{20,})"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("web_token", rf"(?<![A-Za-z0-9_-]){WEB_TOKEN}", screen=WEB_TOKEN),
     Rule("url_login", r"://[^\s/:@]+:[^\s/@]{3,}@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
@@ -114,13 +118,13 @@ def scan_secrets(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     blob = F.unhex(F.sha2(text, 256))
     blobs = versions.select(F.struct(*keys).alias("path"), blob.alias("blob"), text.alias("text"))
+    blobs = blobs.withColumn("place", F.xxhash64("path"))
     paths = materialize(blobs.drop("text"))
     current = F.array(*(F.lit(rule.version) for rule in rules)).cast("array<long>")
 
     pending = materialize(_unseen_pairs(paths, ledger.entries(), current))
     if not pending.isEmpty():
-        # Joining on the path too keeps the copies of a blob from meeting in one task.
-        texts = blobs.join(pending, ["path", "blob"]).drop("path")
+        texts = _pending_texts(blobs.drop("path"), paths, pending)
         scan = partial(_scan, rules=rules, schema=to_arrow_schema(StructType.fromDDL(ENTRIES)))
         ledger.append(texts.mapInArrow(scan, ENTRIES))
 
@@ -128,7 +132,9 @@ def scan_secrets(
         ledger.entries()
         .where(F.size("findings") > 0)
         .groupBy("blob")
-        .agg(F.array_distinct(F.flatten(F.collect_set("findings"))).alias("findings"))
+        .agg(F.sort_array(F.flatten(F.collect_set("findings"))).alias("spans"))
+        # `array_distinct` would compare every struct with every other.
+        .selectExpr("blob", "filter(spans, (span, i) -> NOT span <=> get(spans, i - 1)) findings")
     )
     return spread_join(paths, found, ["blob"], ["path"], "left").select(
         "path.*",
@@ -138,14 +144,38 @@ def scan_secrets(
 
 
 def _unseen_pairs(paths: DataFrame, entries: DataFrame, current: Column) -> DataFrame:
-    """For each blob with work left, one path that holds it and the rule versions still to run."""
+    """For each blob with work left, the `place` of one copy and the rule versions still to run."""
     seen = entries.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
     unseen = F.array_except(current, F.coalesce("seen", F.array()))
     return (
         paths.groupBy("blob")
-        .agg(F.min("path").alias("path"))
+        .agg(F.min("place").alias("place"))
         .join(seen, "blob", "left")
-        .select("path", "blob", unseen.alias("rule_versions"))
+        .select("place", "blob", unseen.alias("rule_versions"))
+        .where(F.size("rule_versions") > 0)
+    )
+
+
+def _pending_texts(texts: DataFrame, paths: DataFrame, pending: DataFrame) -> DataFrame:
+    """The texts to scan, with their `rule_versions`. Most are scanned where they are read.
+
+    Nearly all copies have the same work left: every rule on a first scan, the new ones after a
+    change of rules, and otherwise none. Only the exceptions are joined.
+    """
+    copy, nothing = ["place", "blob"], F.array().cast("array<long>")
+    tasks = materialize(
+        paths.select(*copy, nothing.alias("rule_versions"))
+        .unionByName(pending)
+        .groupBy(*copy)
+        .agg(F.max("rule_versions").alias("rule_versions"))
+    )
+    usual = tasks.groupBy("rule_versions").count().orderBy(F.desc("count")).first()[0]
+    usual = F.lit(usual).cast("array<long>")
+    exceptions = tasks.where(F.col("rule_versions") != usual)
+    return (
+        SparseTable(exceptions, copy, row_bytes="96 + 8 * size(rule_versions)")
+        .added_to(texts)
+        .withColumn("rule_versions", F.coalesce("rule_versions", usual))
         .where(F.size("rule_versions") > 0)
     )
 

@@ -1,5 +1,11 @@
 import hashlib
+import random
+import re
+import time
 
+import pytest
+
+from hearthledger.llm import sparse_join
 from hearthledger.llm.queries import secret_findings
 from hearthledger.llm.secret_scan import RULES, Ledger, Rule, scan_secrets
 from hearthledger.sources.scratch import local_table
@@ -34,7 +40,10 @@ def test_findings_and_odd_rows(spark):
     assert all(row.findings == texts.get(row.blob_sha256, []) for row in found.collect())
 
 
-def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
+@pytest.mark.parametrize("limit", [10**6, 0])
+def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(sparse_join, "BROADCAST_BYTES", limit)
+
     def scan(rows, rules=RULES):
         versions = local_table(spark, rows, VERSIONS)
         found = scan_secrets(versions, ["path", "revision"], str(tmp_path), rules)
@@ -66,5 +75,65 @@ def test_the_report_keeps_base_spans_apart(spark, tmp_path):
     ]
 
 
+def plain_base_spans(text):
+    """Match without any limit on length, and then drop what is too short."""
+    names = "password|passwd|secret|token|api_?key"
+    either_case = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", names)
+    kinds = [
+        ("assign", rf"""({either_case})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
+    return sorted(
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
+        for number, (kind, pattern, group, length) in enumerate(kinds)
+        for match in re.finditer(pattern, text)
+        if len(match[group]) >= length
+    )
+
+
+def test_base_rules_on_random_texts(spark, tmp_path):
+    pieces = ["Token", "PASSWD=", "api_key:", "apikey", "ſecret", "AKIA", "MADEUP", HEX[:11]]
+    pieces += [HEX[:16], ACCESS[:10], " ", "=", ":", "'", '"', "é𝒳", "\n", "x.-"]
+    rows = [(i, "".join(random.Random(i).choices(pieces, k=i % 200))) for i in range(600)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for doc_id, text in rows:
+        spans = plain_base_spans(text)
+        counts = (sum(kind == number for _, kind, _ in spans) for number in range(3))
+        listed = ",".join(span for *_, span in spans)
+        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
+    assert rows_of(secret_findings(spark, str(tmp_path)).drop("spans")) == expected
+    assert all(sum(row[column] for row in expected) > 50 for column in (1, 2, 3))
+
+
+# For each rule, pieces that nearly match it however often they are repeated.
+NEAR_MISSES = {
+    "assign": ["token" + " " * 5000, "token=", "token'"],
+    "access": ["AKIAAKIAAKIAAKI "],
+    "hex": [HEX[:31] + " "],
+    "private_key": ["-----BEGIN ", "-"],
+    "repository_token": ["ghp_", "-ghp_" + "a" * 35, "glpat-glpat-glpat- "],
+    "chat_token": ["xoxb-xoxb-abcd "],
+    "web_token": ["eyJ-", "eyJ-" * 50_000 + "."],
+    "url_login": ["://a:", "://" + "a:" * 50_000],
+}
+
+
+@pytest.mark.parametrize("rule", RULES, ids=lambda rule: rule.kind)
+def test_hostile_texts_take_linear_time(rule):
+    for piece in NEAR_MISSES[rule.kind]:
+        started = time.process_time()
+        rule.spans(piece * (5_000_000 // len(piece)))
+        assert time.process_time() - started < 10
+
+
+def test_a_text_full_of_findings(spark):
+    token = ".".join(["eyJmadeup123"] * 3)
+    text = f"{token} " + f"{ACCESS} " * 200_000 + "eyJ-" * 400_000
+    found = scan_secrets(documents(spark, [(1, text)]))
+    assert found.selectExpr("size(findings)", "findings[0].kind").first() == (200_001, "web_token")
+
+
 def test_empty_table(spark):
     assert rows_of(scan_secrets(documents(spark, []))) == []

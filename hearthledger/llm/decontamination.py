@@ -5,13 +5,14 @@ benchmark phrase, locates the occurrences and merges them into spans. No documen
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.llm.arrays import (
@@ -20,8 +21,8 @@ from hearthledger.llm.arrays import (
     by_size,
     flat_bytes,
     heads,
-    list_fields,
     merge_spans,
+    offsets_of,
     ranges,
     split_words,
     struct_lists,
@@ -37,9 +38,6 @@ SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>
 FINDINGS = f"struct<n_words: long, spans: {SPANS}, item_ids: array<string>>"
 SEPARATOR, FIRST_WORD = 1, 2
 
-# Gives the findings of a column of texts, merged with a column of spans that are known already.
-Search = Callable[[Column, Column], Column]
-
 
 class Phrases(NamedTuple):
     """Windows of benchmark items: window `i` is `words[ends[i] - lengths[i] : ends[i]]`."""
@@ -63,23 +61,21 @@ def find_contamination(
     Words are runs of anything but ASCII punctuation, spaces and controls, with A-Z lower-cased. A
     shorter item is sought whole. Returns for every row `doc_id`, `n_words`, `n_hit`, the merged
     `spans` in words and in bytes, the `item_ids` found as sorted strings, and the `clean_text`
-    without the spans. The benchmark is broadcast in blocks of about `block_bytes`, and each block
-    takes one pass over the documents.
+    without the spans. The benchmark is sent to the executors' disks in blocks of about
+    `block_bytes`. A shard is indexed once, and the blocks run past it one at a time.
 
     A null or empty text has no words, on either side. An item without an id marks words but is not
     listed, and a repeated one is listed once. Each copy of a repeated document gets its own row. A
     long text is indexed whole. Documents without an id and other columns are ignored. An empty
     benchmark marks nothing, and no documents give no rows.
     """
-    nothing = {"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    marked = document_bytes(docs).withColumns(nothing)
-    for block, search in enumerate(_block_searches(benchmark, window, block_bytes)):
-        marked = materialize(marked) if block else marked
-        marked = marked.withColumn("found", search(F.col("text"), F.col("spans")))
-        item_ids = F.array_sort(F.array_compact(F.array_union("item_ids", "found.item_ids")))
-        marked = marked.select(
-            "doc_id", "text", "found.n_words", "found.spans", item_ids.alias("item_ids")
-        )
+    found = _search_for(benchmark, window, block_bytes)(F.col("text"))
+    item_ids = F.array_sort(F.array_compact(F.array_distinct("found.item_ids")))
+    marked = (
+        document_bytes(docs)
+        .withColumn("found", found)
+        .select("doc_id", "text", "found.n_words", "found.spans", item_ids.alias("item_ids"))
+    )
     n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end_word - span.first_word)")
     clean = F.arrow_udf(without_spans, "binary")("text", "spans").cast("string")
     return marked.select(
@@ -98,15 +94,12 @@ def drop_contaminated(
     Each row is judged where it is read, so nothing is joined or shuffled however many go. Null and
     empty texts stay, and the copies of a repeated row stay or go together. No id is needed.
     """
-    text, no_spans = F.col("text").cast("string").cast("binary"), F.array().cast(SPANS)
-    for block, search in enumerate(_block_searches(benchmark, window, block_bytes)):
-        docs = materialize(docs) if block else docs
-        docs = docs.where(F.size(search(text, no_spans)["spans"]) == 0)
-    return docs
+    search = _search_for(benchmark, window, block_bytes)
+    return docs.where(F.size(search(F.col("text").cast("string").cast("binary"))["spans"]) == 0)
 
 
-def _block_searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Search]:
-    """One search for each block of the benchmark, which is broadcast when its turn comes."""
+def _search_for(benchmark: DataFrame, window: int, block_bytes: int) -> Callable[[Column], Column]:
+    """A function that gives the findings in a column of texts."""
     if window < 1:
         raise ValueError("The window must hold at least one word")
     items = benchmark.select(
@@ -114,10 +107,23 @@ def _block_searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iter
     ).where("length(text) > 0")
     items = materialize(items.distinct())
     size = items.agg(F.sum(F.length("text") + F.ifnull(F.length("item_id"), F.lit(0)))).first()[0]
-    blocks = math.ceil((size or 1) / block_bytes)
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
-        yield _search_for(benchmark.sparkSession, _phrases(chosen.toArrow(), window))
+    count, blocks = math.ceil((size or 1) / block_bytes), []
+    for block in range(count):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block)
+        phrases = _phrases(chosen.toArrow(), window)
+        blocks.append(benchmark.sparkSession.sparkContext.broadcast(tuple(phrases)))
+
+    def search(texts: pa.Array) -> pa.Array:
+        shards = by_size(texts, SHARD_BYTES)
+        return pa.concat_arrays([_mark(texts[part], map(_read_block, blocks)) for part in shards])
+
+    return F.arrow_udf(search, FINDINGS)
+
+
+def _read_block(block: Broadcast) -> Phrases:
+    """A worker never lets go of a broadcast's `value`, so its file is read if it has one."""
+    path = getattr(block, "_path", None)
+    return Phrases(*(block.load_from_path(path) if path else block.value))
 
 
 def _phrases(items: pa.Table, window: int) -> Phrases:
@@ -131,22 +137,12 @@ def _phrases(items: pa.Table, window: int) -> Phrases:
     return Phrases(words.vocabulary, words.ids, ends, lengths[owners], owners, item_ids)
 
 
-def _search_for(spark: SparkSession, phrases: Phrases) -> Search:
-    shared = spark.sparkContext.broadcast(tuple(phrases))
-
-    def search(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        sought, shards = Phrases(*shared.value), by_size(texts, SHARD_BYTES)
-        return pa.concat_arrays([_mark(texts[part], spans[part], sought) for part in shards])
-
-    return F.arrow_udf(search, FINDINGS)
-
-
-def _mark(texts: pa.Array, known_spans: pa.Array, phrases: Phrases) -> pa.Array:
-    """The findings in one shard, merged with the spans from earlier blocks of the benchmark."""
+def _mark(texts: pa.Array, blocks: Iterable[Phrases]) -> pa.Array:
+    """The findings of all blocks of the benchmark in one shard."""
     words = split_words(texts, NOT_ALPHANUMERIC)
-    occurrences, item_rows, items = _occurrences(words, phrases)
-    known = list_fields(known_spans, "first_word", "end_word")
-    rows, firsts, ends = merge_spans(*map(np.concatenate, zip(known, occurrences)))
+    index = FMIndex(np.insert(words.ids + FIRST_WORD, words.offsets[1:], SEPARATOR))
+    spans, item_rows, items = zip(*(_occurrences(index, words, phrases) for phrases in blocks))
+    rows, firsts, ends = merge_spans(*map(np.concatenate, zip(*spans)))
     word_zero, byte_zero = words.offsets[rows], flat_bytes(texts)[1][rows]
     spans = struct_lists(
         rows,
@@ -156,17 +152,20 @@ def _mark(texts: pa.Array, known_spans: pa.Array, phrases: Phrases) -> pa.Array:
         start=words.byte_starts[word_zero + firsts] - byte_zero,
         end=words.byte_ends[word_zero + ends - 1] - byte_zero,
     )
+    item_rows = np.concatenate(item_rows)
     item_ids = pa.ListArray.from_arrays(
-        item_rows.searchsorted(np.arange(len(texts) + 1)), phrases.item_ids.take(items)
+        offsets_of(np.bincount(item_rows, minlength=len(texts))),
+        pa.concat_arrays(items).take(item_rows.argsort()),
     )
     return pa.StructArray.from_arrays(
         [np.diff(words.offsets), spans, item_ids], ["n_words", "spans", "item_ids"]
     )
 
 
-def _occurrences(words: Words, phrases: Phrases) -> tuple[tuple, np.ndarray, np.ndarray]:
-    """(row, first word, end word) of every occurrence, and the distinct pairs of row and item."""
-    index = FMIndex(np.insert(words.ids + FIRST_WORD, words.offsets[1:], SEPARATOR))
+def _occurrences(
+    index: FMIndex, words: Words, phrases: Phrases
+) -> tuple[tuple, np.ndarray, pa.Array]:
+    """The occurrences as merged (row, first word, end word), and the pairs of row and item id."""
     known = pc.index_in(phrases.vocabulary, words.vocabulary).fill_null(-FIRST_WORD).to_numpy()
     lows, counts = index.search((known + FIRST_WORD)[phrases.words], phrases.ends, phrases.lengths)
 
@@ -181,9 +180,10 @@ def _occurrences(words: Words, phrases: Phrases) -> tuple[tuple, np.ndarray, np.
     text_starts = words.offsets + np.arange(len(words.offsets))
     rows = text_starts.searchsorted(positions, "right") - 1
     firsts = positions - text_starts[rows]
-    occurrences = rows, firsts, firsts + phrases.lengths[distinct][group]
+    spans = merge_spans(rows, firsts, firsts + phrases.lengths[distinct][group])
 
     rows, group = np.divmod(np.unique(rows << 32 | group), 2**32)
     sharers = np.diff(groups, append=len(found))[group]
     items = phrases.items[found[ranges(groups[group], sharers)]]
-    return occurrences, *np.divmod(np.unique(np.repeat(rows, sharers) << 32 | items), 2**32)
+    rows, items = np.divmod(np.unique(np.repeat(rows, sharers) << 32 | items), 2**32)
+    return spans, rows, phrases.item_ids.take(items)

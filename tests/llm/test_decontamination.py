@@ -1,7 +1,10 @@
 import pytest
 
+from hearthledger.llm import decontamination
 from hearthledger.llm.decontamination import drop_contaminated, find_contamination
+from hearthledger.llm.fm_index import FMIndex
 from hearthledger.llm.queries import benchmark_overlap
+from hearthledger.sources.scratch import materialize
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import documents, identified, odd_rows, plain_words, prose
 
@@ -51,6 +54,21 @@ def test_exactly_the_unmarked_rows_stay(spark, block_bytes):
     assert rows_of(kept) == [row for row in rows_of(docs) if row[0] not in marked]
 
 
+@pytest.mark.parametrize("operator", [find_contamination, drop_contaminated])
+def test_many_blocks_take_one_index_and_no_copy_of_the_corpus(spark, monkeypatch, operator):
+    builds = spark.sparkContext.accumulator(0)
+
+    def counted(symbols):
+        builds.add(1)
+        return FMIndex(symbols)
+
+    monkeypatch.setattr(decontamination, "FMIndex", counted)
+    docs = materialize(documents(spark, ROWS, partitions=1))
+    found = operator(docs, documents(spark, ITEMS, ITEM), block_bytes=50)
+    assert found.collect() and builds.value == 1
+    assert found.inputFiles() == docs.inputFiles()
+
+
 def test_spans_are_merged_and_cut_out(spark):
     docs = documents(spark, [(1, "é: One two, three four. Five one two")])
     found = find_contamination(docs, documents(spark, [(1, "one two three")], ITEM), window=2)

@@ -60,9 +60,10 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @in_small_batches
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights; `epoch` is added.
+    """Repeat or leave out documents so that the sources meet their weights.
 
-    A null source is a source of its own, texts without words go, and a repeated row counts twice.
+    The column `epoch` numbers a document's copies, and replaces any column of that name. A null
+    source is a source of its own, texts without words go, and a repeated row counts twice.
     """
     return apply_mix(docs, plan_mix(docs, cycling_weights))
 

@@ -106,18 +106,20 @@ def household_master(listing: DataFrame) -> DataFrame:
     return listing.where(IS_COMPLETE).selectExpr(*columns, *measures)
 
 
-def listed_mpce(
-    households: DataFrame, spend: DataFrame, visits: DataFrame, method: Method = STANDARD
-) -> DataFrame:
+def listed_mpce(households: DataFrame, expenditure: DataFrame) -> DataFrame:
     """Each key of `household_master` once, with its `mpce` and its number of `listings`.
 
-    Without weights the household list only has to be counted. It rides in the aggregate that sums
-    the spend, which saves the join and two of three shuffles.
+    Without weights the household list only has to be counted. Counts and totals are then both
+    partitioned by key, so they meet without a join or a further shuffle.
     """
-    records = stack([visits, households.selectExpr(*KEY, "true AS is_listed")])
-    totals = household_expenditure(spend, records, method, {"listings": F.count("is_listed")})
-    complete = totals.where(f"listings > 0 AND {IS_COMPLETE}")
-    return complete.selectExpr(*KEY, f"{MPCE} AS mpce", "listings")
+    counts = households.groupBy(*KEY).agg(F.count("*").alias("listings"))
+    totals = expenditure.selectExpr(*KEY, f"IF({IS_COMPLETE}, {MPCE}, NULL) AS mpce")
+    return (
+        stack([totals, counts])
+        .groupBy(*KEY)
+        .agg(F.max("mpce").alias("mpce"), F.max("listings").alias("listings"))
+        .dropna(subset=["mpce", "listings"])
+    )
 
 
 def durable_buyers(master: DataFrame) -> DataFrame:

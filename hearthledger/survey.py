@@ -35,7 +35,8 @@ PREPARED = "household_totals"
 
 def in_scope(rows: DataFrame, method: Method) -> DataFrame:
     """The rows of the method's sector, or all rows if it names none."""
-    return rows if method.sector is None else rows.where(f"sector = {int(method.sector)}")
+    # With `=`, the column would stop being nullable, and every later stage would be compiled anew.
+    return rows if method.sector is None else rows.where(f"sector <=> {int(method.sector)}")
 
 
 class Marts(NamedTuple):
@@ -149,7 +150,7 @@ class Survey:
     def sector_sums(self) -> DataFrame:
         """Each sector's unweighted count, sum and range of capped MPCE; see `capped_sums`."""
         if self.prepared is None:
-            rows = expenditure.listed_mpce(self.households, self.spend, self.visits, self.method)
+            rows = expenditure.listed_mpce(self.households, self.expenditure())
         else:
             rows = self.master().selectExpr("*", "1L AS listings")
         stored = materialize(rows.select("sector", "mpce", "listings"))

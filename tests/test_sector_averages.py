@@ -59,8 +59,8 @@ def test_capped_sums_match_numpy(spark, as_if_large, monkeypatch, buckets):
         assert found[sector] == pytest.approx(expected, rel=1e-13)
 
 
-def test_households_are_shuffled_once_and_not_read_after_the_search(spark, tiny_dir):
+def test_each_level_is_shuffled_once_and_not_read_after_the_search(spark, tiny_dir):
     survey = Survey.open(spark, tiny_dir)
-    plan = plan_of(expenditure.listed_mpce(survey.households, survey.spend, survey.visits))
-    assert plan.count(") Exchange") == 1 and "Join" not in plan
+    plan = plan_of(expenditure.listed_mpce(survey.households, survey.expenditure()))
+    assert plan.count(") Exchange") == 2 and "Join" not in plan
     assert "Scan parquet" not in plan_of(sector_average_mpce(spark, tiny_dir))

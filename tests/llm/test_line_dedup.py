@@ -90,3 +90,15 @@ def test_a_bitmap_is_as_long_as_its_runs(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "\n")]])
 def test_tables_without_lines_to_compare(spark, rows):
     assert removed(spark, rows) == list(brute_force(rows, LineRule()))
+
+
+def test_broken_encodings_and_texts_of_very_many_lines_keep_their_other_bytes(spark):
+    # The first line is deliberately no valid UTF-8.
+    own, notice = b"\xff\xc3 \x80\xe6\x97", NOTICE.encode()
+    rows = [(i, b"\n".join([own, notice] * (100_000 if i == 0 else 1))) for i in range(5)]
+    found = remove_common_lines(documents(spark, rows, "doc_id long, text binary"))
+    assert rows_of(found.selectExpr("doc_id", "n_lines", "n_dropped", "binary(kept)")) == [
+        (0, 200_000, 100_000, b"\n".join([own] * 100_000)),
+        *((i, 2, 1, own) for i in (1, 2, 3)),
+        (4, 2, 0, rows[4][1]),
+    ]

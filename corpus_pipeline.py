@@ -6,7 +6,6 @@ long texts are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthledger.llm.decontamination import drop_contaminated
 from hearthledger.llm.exact_dedup import exact_duplicates

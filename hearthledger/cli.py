@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +64,12 @@ def rewind(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(revisions.spend_as_of(spark, args.data_dir, args.time), args.save)
 
 
+def vintages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give each sector's weighted MPCE as delivered and as it stood on later days."""
+    figures = revisions.mpce_vintages(spark, args.data_dir, args.method, args.day, args.history_dir)
+    _deliver(figures.orderBy("sector", "vintage"), args.save)
+
+
 def scenario(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the three marts of a folder of tables under your own caps, classes and sector."""
     summary = marts.scenario_marts_run(spark, args.data_dir, args.out_dir, {args.name: args.method})
@@ -230,6 +236,12 @@ def _parser() -> argparse.ArgumentParser:
     rewinding.add_argument("data_dir", metavar="history_dir", help="output of spend_line_history")
     rewinding.add_argument("time", type=_instant, help="an ISO date or time; UTC without a zone")
 
+    tracing = command(vintages)
+    tracing.add_argument("--history-dir", help="output of spend_line_history, if there is one")
+    tracing.add_argument(
+        "--day", type=date.fromisoformat, action="append", help="an ISO date; else each month's end"
+    )
+
     for loading in (command(load), command(report)):
         loading.add_argument("data_dir", metavar="export_dir", help="folder of exported marts")
         loading.add_argument("out_dir")
@@ -239,14 +251,14 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("data_dir", metavar="export_dir", help="folder of exported marts")
     asking.add_argument("statement")
     running.add_argument("job", choices=catalog.jobs(), metavar="job")
-    for reading in (command(prepare), running, varying):
+    for reading in (command(prepare), running, varying, tracing):
         reading.add_argument("data_dir", help="folder of Parquet tables, or a level cache")
     varying.add_argument("out_dir", help="folder that holds one folder per scenario")
     varying.add_argument("name", help="the scenario's name")
     running.add_argument("--out-dir", help="where a publishing job keeps its releases")
-    for answering in (asking, running, vetting, rewinding):
+    for answering in (asking, running, vetting, rewinding, tracing):
         answering.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
-    for analysing in (building, uniting, running, varying):
+    for analysing in (building, uniting, running, varying, tracing):
         analysing.add_argument(
             "--cap", type=_sector_cap, action="append", default=[], metavar="[SECTOR=]PERCENTILE"
         )

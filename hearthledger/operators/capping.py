@@ -3,7 +3,7 @@
 These operators read their input several times, so it should be a stored table.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,12 @@ def capped_sums(households: DataFrame, percentiles: CapPercentiles) -> DataFrame
     )
 
 
+def group_caps(households: DataFrame, by: Sequence[str], percentiles: CapPercentiles) -> DataFrame:
+    """The `cap` of each group `by`, which includes the sector. Rows count as in `capped_sums`."""
+    located = locate_quantiles(households, by, "mpce", _fractions(percentiles).values(), "listings")
+    return located.select(*by, _by_sector(percentiles, quantile).alias("cap"))
+
+
 def cap_and_classify(master: DataFrame, percentiles: CapPercentiles, classes: int = 5) -> DataFrame:
     """Cap `mpce`, then add `winsor_scale_factor` and `mpce_quintile`, from one quantile search.
 

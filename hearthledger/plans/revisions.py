@@ -1,13 +1,14 @@
 """Jobs that correct the levels: by a log of late revisions, or by rule."""
 
 import logging
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.method import STANDARD, Method
-from hearthledger.operators import quantities, repairs
+from hearthledger.operators import quantities, repairs, vintages
 from hearthledger.operators.capping import cap_and_classify
 from hearthledger.operators.grouping import stack
 from hearthledger.operators.history import line_history, lines_as_of
@@ -19,7 +20,7 @@ from hearthledger.sources.mart_files import HOUSEHOLD_MART
 from hearthledger.sources.releases import Publication
 from hearthledger.sources.scratch import collect_small, materialize, scratch_scope
 from hearthledger.sources.tables import read_level, read_table
-from hearthledger.survey import Survey
+from hearthledger.survey import Survey, in_scope
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +57,33 @@ def spend_as_of(spark: SparkSession, history_dir: str, time: datetime) -> DataFr
     return lines_as_of(read_table(spark, history_dir, HISTORY), time)
 
 
+def mpce_vintages(
+    spark: SparkSession,
+    data_dir: str,
+    method: Method = STANDARD,
+    days: Iterable[date] | None = None,
+    history_dir: str | None = None,
+) -> DataFrame:
+    """Trace each sector's weighted MPCE through the corrections, to tell when the figure settles.
+
+    The figure is given as delivered, and as it stood at the end of each of the `days`. Without
+    them, those are the ends of the months with an edit. With the folder of a `spend_line_history`,
+    the versions are read from there instead of being derived from the log again.
+    """
+    survey = Survey.open(spark, data_dir, method)
+    edits = partial(read_table, spark, data_dir, "spend_revisions")
+    days = vintages.month_ends(edits()) if days is None else sorted(set(days))
+    if history_dir:
+        history = in_scope(read_table(spark, history_dir, HISTORY), method)
+    else:
+        history = line_history(survey.spend, in_scope(edits(), method))
+    versions = vintages.household_versions(
+        history, survey.households, survey.visits, days, method.recall
+    )
+    stored = materialize(versions.drop(*(set(KEY) - {"sector"})))
+    return vintages.sector_vintages(stored, days, method.cap_percentiles)
+
+
 def revision_impact(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Show how the logged corrections move households between quintiles, before they go live."""
     survey, winners = Survey.open(spark, data_dir, method), _stored_winners(spark, data_dir)

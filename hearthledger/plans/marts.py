@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger import monitoring
+from hearthledger.functions.aggregates import weighted_mean
 from hearthledger.method import RURAL, STANDARD, URBAN, Method
-from hearthledger.operators import audits, categories, distribution, expenditure, people
+from hearthledger.operators import audits, categories, disclosure, distribution, expenditure, people
 from hearthledger.operators.capping import cap_and_classify
 from hearthledger.operators.grouping import stack
 from hearthledger.parallel import run_together
@@ -109,6 +110,36 @@ def household_wide_mart(
     return stored
 
 
+@scratch_scope()
+def public_use_file(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    method: Method = STANDARD,
+    min_households: int = 5,
+) -> DataFrame:
+    """Publish the households without their keys, and without the traits that single one out.
+
+    Every combination of place, size, livelihood, social group and religion that is left is shared
+    by `min_households`, and weights are pooled by sector, state and quintile. Capped MPCE is taken
+    to be unknown to outsiders, and stays exact. The cost is logged: how many households lose each
+    trait, and how far weighted MPCE moves. The file is the only table of its release.
+    """
+    mart = Survey.open(spark, data_dir, method).mart(*KEY, "household_size", "final_weight")
+    described = disclosure.described_households(mart, read_level(spark, data_dir, PROFILES))
+    shared = disclosure.withhold_rare_traits(described, min_households)
+    with Publication(spark, out_dir).release() as draft:
+        stored = draft.write("public_use_file", disclosure.pool_weights(shared))
+    counts = collect_small(stored.groupBy("withheld_steps").count())
+    for step, traits in enumerate(disclosure.WITHHELD):
+        households = sum(rows for steps, rows in counts if steps > step)
+        log.info("Withheld %s from %d households", " and ".join(traits), households)
+    exact, pooled = (rows.agg(weighted_mean()).first()[0] for rows in (shared, stored))
+    if exact and pooled:
+        log.info("Pooling the weights moves weighted MPCE from %.2f to %.2f", exact, pooled)
+    return stored
+
+
 @scratch_scope()
 def scenario_marts_run(
     spark: SparkSession,

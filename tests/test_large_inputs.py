@@ -38,6 +38,8 @@ def odd_dir(tmp_path_factory):
         "clean_food_quantities",
         "spend_line_history",
         "delivery_drift_check",
+        "mpce_vintages",
+        "public_use_file",
     ],
 )
 def test_jobs_give_the_same_results_as_on_small_inputs(

@@ -54,8 +54,17 @@ def remove_common_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     row count as one document and get the same result. Rows without an id and other columns are
     ignored, and an empty table gives an empty result.
     """
-    bitmaps = SparseTable(keep_bitmaps(docs, rule), row_bytes="40 + length(keep_bitmap)")
-    marked = bitmaps.added_to(document_bytes(docs))
+    return apply_bitmaps(docs, keep_bitmaps(docs, rule))
+
+
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """As `remove_common_lines`, for any part of a corpus whose `keep_bitmaps` have been stored.
+
+    The texts must be those that the bitmaps were made from. One without a bitmap stays whole.
+    """
+    losses = bitmaps.select("doc_id", "n_dropped", "keep_bitmap")
+    sparse = SparseTable(losses, row_bytes="40 + length(keep_bitmap)")
+    marked = sparse.added_to(document_bytes(docs))
     # Only the texts that lose a line are handed to Python.
     changed = F.when(F.isnotnull("keep_bitmap"), F.col("text"))
     kept = F.arrow_udf(_kept_lines, "binary")(changed, "keep_bitmap")

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger.llm.arrays import columns, flat_bytes
@@ -44,6 +44,28 @@ class Codebooks(NamedTuple):
 
         return F.arrow_udf(decode, "array<double>")(code)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per `part` and `entry`, to be stored beside the codes, which need it."""
+        parts, entries = np.indices(self.entries.shape[:2]).reshape(2, -1)
+        rows = {"part": parts, "entry": entries, "components": _lists(self.entries[parts, entries])}
+        return spark.createDataFrame(pa.table(rows)).withColumn("scale", F.lit(self.scale))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Codebooks":
+        """The codebooks that `to_table` gave. An empty, incomplete or mixed table is refused."""
+        measures = ("max(part) + 1", "max(entry) + 1", "max(size(components))", "count(*)")
+        *shape, count, is_uniform = table.selectExpr(
+            *measures,
+            """count(DISTINCT part, entry) = count(components) AND min(least(part, entry)) = 0
+               AND count(DISTINCT size(components), scale) = 1""",
+        ).first()
+        if not is_uniform or count != shape[0] * shape[1]:
+            raise ValueError("The table does not hold exactly one whole set of codebooks")
+        _check_range(shape, largest=0)
+        rows = table.toArrow().sort_by([("part", "ascending"), ("entry", "ascending")])
+        entries = _matrix(rows["components"].combine_chunks(), shape[2])
+        return cls(entries.reshape(shape), rows["scale"][0].as_py())
+
 
 def compress_vectors(
     vectors: DataFrame,

@@ -4,7 +4,13 @@ from collections import defaultdict
 import pytest
 
 from hearthledger.llm import sparse_join
-from hearthledger.llm.line_dedup import LineRule, keep_bitmaps, keeps, remove_common_lines
+from hearthledger.llm.line_dedup import (
+    LineRule,
+    apply_bitmaps,
+    keep_bitmaps,
+    keeps,
+    remove_common_lines,
+)
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, identified, lowered, odd_rows, prose
 
@@ -102,3 +108,12 @@ def test_broken_encodings_and_texts_of_very_many_lines_keep_their_other_bytes(sp
         *((i, 2, 1, own) for i in (1, 2, 3)),
         (4, 2, 0, rows[4][1]),
     ]
+
+
+def test_stored_bitmaps_clean_a_part_of_the_corpus_by_the_counts_of_the_whole(spark, tmp_path):
+    keep_bitmaps(documents(spark, ROWS)).write.parquet(f"{tmp_path}/bitmaps")
+    stored = spark.read.parquet(f"{tmp_path}/bitmaps").selectExpr("*", "'extra' AS text")
+    part = documents(spark, ROWS).where("doc_id IN (0, 3, 9000)")
+    expected = [row for row in brute_force(ROWS, LineRule()) if row[0] in (0, 3, 9000)]
+    assert rows_of(apply_bitmaps(part, stored).drop("keep_bitmap")) == expected
+    assert [row[2] > 0 for row in expected] == [True, True, False]

@@ -7,7 +7,7 @@ import pytest
 
 from hearthledger.llm import vector_codes
 from hearthledger.llm.queries import embedding_codes
-from hearthledger.llm.vector_codes import compress_vectors, encode_vectors, reassign
+from hearthledger.llm.vector_codes import Codebooks, compress_vectors, encode_vectors, reassign
 from tests.comparing import rows_of
 from tests.llm.corpora import documents
 
@@ -88,6 +88,26 @@ def test_codes_decode_to_their_error_and_serve_new_vectors(spark):
         assert ((np.floor(1024 * np.array(decoded)) - originals[vec_id]) ** 2).sum() == error
 
 
+def test_stored_codebooks_give_the_same_codes(spark, tmp_path):
+    vectors = documents(spark, random_vectors(200, 6, np.linspace(-1, 1, 99).tolist()), VECTOR)
+    coded, books = compress_vectors(vectors, parts=3, entries=20, rounds=1, scale=100)
+    books.to_table(spark).repartition(3).write.parquet(f"{tmp_path}/books")
+    stored = Codebooks.from_table(spark.read.parquet(f"{tmp_path}/books"))
+    assert (stored.entries.tolist(), stored.scale) == (books.entries.tolist(), 100)
+    assert rows_of(encode_vectors(vectors, stored)) == rows_of(coded)
+
+
+def test_damaged_codebook_tables_are_refused(spark):
+    table = Codebooks(np.arange(12).reshape(2, 3, 2), 10).to_table(spark)
+    short, rest = table.where("entry != 1"), table.where("entry = 1")
+    rescaled = rest.selectExpr("part", "entry", "components", "20 AS scale")
+    emptied = rest.selectExpr("part", "entry", "NULL AS components", "scale")
+    mixed = (short.union(other) for other in (table.where("entry = 0"), rescaled, emptied))
+    for damaged in (table.limit(0), short, table.union(table), *mixed):
+        with pytest.raises(ValueError, match="whole set"):
+            Codebooks.from_table(damaged)
+
+
 def test_the_report_sums_errors_by_label_with_nulls_together(spark, tmp_path):
     rows = random_vectors(400, 8, np.linspace(-1, 1, 99).tolist())
     documents(spark, rows + UNUSABLE, VECTOR).write.parquet(f"{tmp_path}/embeddings.parquet")

@@ -9,7 +9,8 @@ WITH spend AS (
     FROM vintage_lines GROUP BY ALL),
 compared AS (
     SELECT *, vintage > 0 AND versions IS DISTINCT FROM first_value(versions) OVER (
-        PARTITION BY household ORDER BY vintage RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS revised
+        PARTITION BY household ORDER BY vintage RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING
+    ) AS revised
     FROM spend)
 SELECT vintage, as_of, sector, revised, multiplier / 100 AS final_weight,
        (food + consumables / p2 * p1 + durables / p3 * p1) / p1 AS mpce

@@ -59,6 +59,13 @@ def drift(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(columns.orderBy("distance", ascending=False), args.save)
 
 
+def compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish how prices, spending and poverty moved between the last wave and a raw folder."""
+    extraction = _extraction(spark, args)
+    tables = waves.publish_comparison(extraction, args.earlier_dir, args.out_dir, args.method)
+    _show(tables["poverty_change"].where("state IS NULL").orderBy("sector", "measure"))
+
+
 def rewind(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read the spend lines as they stood at a time, from their published history."""
     _deliver(revisions.spend_as_of(spark, args.data_dir, args.time), args.save)
@@ -207,8 +214,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    extracting, building, uniting, vetting = map(command, (extract, build, items, drift))
-    for raw in (extracting, building, uniting, vetting):
+    raw_commands = list(map(command, (extract, build, items, drift, compare)))
+    extracting, building, uniting, vetting, comparing = raw_commands
+    for raw in raw_commands:
         raw.add_argument("data_dir", help="folder of raw level files")
         raw.add_argument("--layouts", help="a table of other layouts, as Parquet or CSV")
         raw.add_argument(
@@ -227,7 +235,9 @@ def _parser() -> argparse.ArgumentParser:
     extracting.add_argument("--quarantine-dir", help="store the rejected lines here")
     building.add_argument("out_dir", help="folder for the exports")
     uniting.add_argument("out_dir", help="folder for the table's releases")
-    vetting.add_argument("earlier_dir", help="folder of Parquet tables, or a level cache")
+    for pairing in (vetting, comparing):
+        pairing.add_argument("earlier_dir", help="folder of Parquet tables, or a level cache")
+    comparing.add_argument("out_dir", help="folder for the tables' releases")
     vetting.add_argument(
         "--limit", type=float, default=waves.DRIFT_LIMIT, help="warn of distances above this"
     )
@@ -258,7 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--out-dir", help="where a publishing job keeps its releases")
     for answering in (asking, running, vetting, rewinding, tracing):
         answering.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
-    for analysing in (building, uniting, running, varying, tracing):
+    for analysing in (building, uniting, comparing, running, varying, tracing):
         analysing.add_argument(
             "--cap", type=_sector_cap, action="append", default=[], metavar="[SECTOR=]PERCENTILE"
         )

@@ -14,6 +14,12 @@ def also_pooled(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.expr(f"explode(array({column}, NULL))"))
 
 
+def both_waves(earlier: DataFrame, later: DataFrame, *columns: str) -> DataFrame:
+    """Some SQL expressions over the rows of two waves of the survey, told apart by `is_later`."""
+    first = earlier.selectExpr(*columns, "false AS is_later")
+    return first.union(later.selectExpr(*columns, "true AS is_later"))
+
+
 def with_grand_total(sums: DataFrame, *labels: str) -> DataFrame:
     """Add a row with null `labels` that adds up every other column, even of an empty table."""
     amounts = [name for name in sums.columns if name not in labels]

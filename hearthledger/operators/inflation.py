@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.aggregates import weighted_mean
-from hearthledger.operators.grouping import also_pooled
+from hearthledger.operators.grouping import also_pooled, both_waves
 from hearthledger.operators.joins import null_safe_join
 from hearthledger.operators.quantiles import exact_quantiles
 from hearthledger.operators.quantities import QUANTITY, VALUE
@@ -22,7 +22,7 @@ def price_indices(earlier_food: DataFrame, later_food: DataFrame) -> DataFrame:
     """
     bought = f"item_code IS NOT NULL AND {VALUE} > 0 AND {QUANTITY} > 0 AND multiplier > 0"
     amounts = (f"{VALUE} / {QUANTITY} AS unit_value", f"{VALUE} * multiplier AS spend")
-    lines = _both_waves(earlier_food.where(bought), later_food.where(bought), *CELL, *amounts)
+    lines = both_waves(earlier_food.where(bought), later_food.where(bought), *CELL, *amounts)
     lines, by = materialize(lines), [*CELL, "is_later"]
     cells = (
         lines.groupBy(*by)
@@ -49,7 +49,7 @@ def price_indices(earlier_food: DataFrame, later_food: DataFrame) -> DataFrame:
 
 def real_growth(indices: DataFrame, earlier_mart: DataFrame, later_mart: DataFrame) -> DataFrame:
     """Add to the indices the growth of weighted MPCE, as recorded and deflated by Fisher's."""
-    households = _both_waves(earlier_mart, later_mart, *AREA, "mpce", "final_weight")
+    households = both_waves(earlier_mart, later_mart, *AREA, "mpce", "final_weight")
     later, earlier = (weighted_mean(f"IF({of}is_later, mpce, NULL)") for of in ("", "NOT "))
     growth = (
         also_pooled(households, "state")
@@ -58,8 +58,3 @@ def real_growth(indices: DataFrame, earlier_mart: DataFrame, later_mart: DataFra
     )
     joined = null_safe_join(indices, growth, AREA, "left")
     return joined.withColumn("real_growth_ratio", F.try_divide("growth_ratio", "fisher"))
-
-
-def _both_waves(earlier: DataFrame, later: DataFrame, *columns: str) -> DataFrame:
-    first = earlier.selectExpr(*columns, "false AS is_later")
-    return first.union(later.selectExpr(*columns, "true AS is_later"))

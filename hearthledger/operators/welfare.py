@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.aggregates import stable_sum, weighted_mean, weighted_pct
+from hearthledger.functions.aggregates import named, stable_sum, weighted_mean, weighted_pct
 from hearthledger.functions.sql_text import literal
 from hearthledger.operators.expenditure import Measures
 from hearthledger.operators.grouping import also_pooled
@@ -26,7 +26,7 @@ NESTED_AREAS = ("sector", "state", "district", "fsu_serial_no")
 HOSPITAL_ITEM = 419
 
 
-def _ranked_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def ranked_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each distinct MPCE of a group with its households and heads, and the heads below it."""
     values = rows.groupBy(*by, "mpce").agg(
         F.count("*").alias("households"), F.expr(f"sum({HEADS}) AS heads")
@@ -39,7 +39,7 @@ def fractile_classes(master: DataFrame, classes: int = 20) -> DataFrame:
     class_no = f"1 + least(INT({classes} * heads_before / heads_total), {classes - 1})"
     share = "try_divide(100 * spend, sum(spend) OVER (PARTITION BY sector))"
     return (
-        _ranked_values(master.where("multiplier > 0"), ["sector"])
+        ranked_values(master.where("multiplier > 0"), ["sector"])
         .groupBy("sector", F.expr(f"{class_no} AS fractile_class"))
         .agg(
             F.sum("households").alias("households"),
@@ -63,7 +63,7 @@ def inequality(master: DataFrame) -> DataFrame:
     gini = f"sum(heads * mpce * (2 * heads_before + heads - heads_total)) / sum(heads) / {spend}"
     theil = f"sum(heads * mpce * ln(mpce)) / {spend} - ln({spend} / sum(heads))"
     return (
-        _ranked_values(rows, by)
+        ranked_values(rows, by)
         .groupBy(*by)
         .agg(
             F.sum("households").alias("households"),
@@ -106,30 +106,38 @@ def theil_decomposition(master: DataFrame, nesting: Sequence[str] = NESTED_AREAS
     )
 
 
-def _with_poverty_line(master: DataFrame, fraction_of_median: float) -> DataFrame:
-    """The weighted households with a positive MPCE, each under its state and under a null state."""
-    rows = master.where("multiplier > 0 AND mpce > 0")
-    lines = lookup(
-        _ranked_values(rows, ["sector"])
+def poverty_lines(rows: DataFrame, fraction_of_median: float) -> DataFrame:
+    """Each sector's `poverty_line`: a fraction of the MPCE of its median person."""
+    return lookup(
+        ranked_values(rows, ["sector"])
         .where("2 * (heads_before + heads) >= heads_total")
         .groupBy("sector")
         .agg(F.expr(f"{literal(fraction_of_median)} * min(mpce) AS poverty_line"))
     )
-    return also_pooled(rows.join(lines, "sector"), "state")
+
+
+def poverty_measures() -> dict[str, Column]:
+    """Aggregates over households with a `poverty_line` (Foster, Greer and Thorbecke, 1984)."""
+    shortfall = "IF(mpce < poverty_line, 1 - mpce / poverty_line, 0)"
+    return {
+        "headcount_ratio": weighted_mean("INT(mpce < poverty_line)", HEADS),
+        "poverty_gap": weighted_mean(shortfall, HEADS),
+        "squared_gap": weighted_mean(f"pow({shortfall}, 2)", HEADS),
+    }
+
+
+def _with_poverty_line(master: DataFrame, fraction_of_median: float) -> DataFrame:
+    """The weighted households with a positive MPCE, each under its state and under a null state."""
+    rows = master.where("multiplier > 0 AND mpce > 0")
+    return also_pooled(rows.join(poverty_lines(rows, fraction_of_median), "sector"), "state")
 
 
 def poverty(master: DataFrame, fraction_of_median: float = 0.6) -> DataFrame:
     """Headcount, gap and squared gap below a line set by each sector's median person."""
-    shortfall = "IF(mpce < poverty_line, 1 - mpce / poverty_line, 0)"
     return (
         _with_poverty_line(master, fraction_of_median)
         .groupBy("sector", "state", "poverty_line")
-        .agg(
-            F.expr(f"sum({HEADS}) / 100 AS persons"),
-            weighted_mean("INT(mpce < poverty_line)", HEADS).alias("headcount_ratio"),
-            weighted_mean(shortfall, HEADS).alias("poverty_gap"),
-            weighted_mean(f"pow({shortfall}, 2)", HEADS).alias("squared_gap"),
-        )
+        .agg(F.expr(f"sum({HEADS}) / 100 AS persons"), *named(poverty_measures()))
     )
 
 

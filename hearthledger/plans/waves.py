@@ -2,18 +2,20 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.method import STANDARD, Method
-from hearthledger.operators import consumption, drift, inflation
+from hearthledger.operators import consumption, drift, growth, inflation
+from hearthledger.operators.capping import winsorize
 from hearthledger.parallel import run_together
 from hearthledger.plans.ingest import NAMED_FILES
 from hearthledger.schema import FOOD, HOUSEHOLD_MART_TYPES, KEY, LEVEL_TABLES, ddl
 from hearthledger.sources.delivery import ArchivedDelivery
 from hearthledger.sources.extraction import Extraction, LevelError
 from hearthledger.sources.releases import Publication
-from hearthledger.sources.scratch import collect_small, local_table, scratch_scope
+from hearthledger.sources.scratch import collect_small, local_table, materialize, scratch_scope
 from hearthledger.sources.tables import read_level
 from hearthledger.survey import ANALYSIS_LEVELS, Survey, in_scope
 
@@ -109,10 +111,7 @@ def food_inflation_between_rounds(
     """
     extraction = _archive(spark, data_dir, named_files)
     earlier_food = in_scope(read_level(spark, data_dir, FOOD), method)
-
-    def later_level(level: int) -> DataFrame:
-        loaded = extraction.levels([level])
-        return loaded[level] if loaded else local_table(spark, [], extraction.schema(level))
+    later_level = partial(_level_or_empty, extraction)
 
     def inputs() -> dict[str, DataFrame]:
         earlier = Survey.open(spark, data_dir, method)
@@ -127,5 +126,79 @@ def food_inflation_between_rounds(
     return inflation.real_growth(**extraction.surviving(inputs))
 
 
+def growth_incidence(
+    spark: SparkSession,
+    data_dir: str,
+    named_files: Mapping[int, str] = NAMED_FILES,
+    method: Method = STANDARD,
+) -> DataFrame:
+    """Show whether the poor or the rich gained more between two waves, in twenty equal classes."""
+    extraction = _archive(spark, data_dir, named_files)
+    return growth.incidence_curve(*_masters(extraction, data_dir, method))
+
+
+def poverty_change_decomposition(
+    spark: SparkSession,
+    data_dir: str,
+    named_files: Mapping[int, str] = NAMED_FILES,
+    method: Method = STANDARD,
+) -> DataFrame:
+    """Split the change in poverty between two waves into growth, redistribution and food prices."""
+    extraction = _archive(spark, data_dir, named_files)
+    indices = _price_indices(extraction, data_dir, method)
+    return growth.poverty_change(*_masters(extraction, data_dir, method), indices)
+
+
+@scratch_scope()
+def publish_comparison(
+    extraction: Extraction, earlier_dir: str, out_dir: str | None, method: Method = STANDARD
+) -> dict[str, DataFrame]:
+    """Publish `food_inflation`, `growth_incidence` and `poverty_change` since the last wave.
+
+    Each level is read once for all three. Without level 1, 14 or 15 this raises `LevelError` and
+    publishes nothing. Without the delivery's food level, prices count as unchanged.
+    """
+    masters = _masters(extraction, earlier_dir, method, required=True)
+    indices = materialize(_price_indices(extraction, earlier_dir, method))
+    capped = (winsorize(master, method.cap_percentiles) for master in masters)
+    tables = {
+        "food_inflation": inflation.real_growth(indices, *capped),
+        "growth_incidence": growth.incidence_curve(*masters),
+        "poverty_change": growth.poverty_change(*masters, indices),
+    }
+    with Publication(extraction.spark, out_dir).release() as draft:
+        return draft.write_all(tables)
+
+
+def _masters(
+    extraction: Extraction, earlier_dir: str, method: Method, required: bool = False
+) -> list[DataFrame]:
+    """The stored masters of both waves. Unless `required`, a level that fails counts as empty."""
+    spark, columns = extraction.spark, (*growth.MASTER_COLUMNS, "final_weight")
+
+    def later() -> Survey:
+        if required:
+            return extraction.survey(method)
+        return Survey(*(_level_or_empty(extraction, level) for level in ANALYSIS_LEVELS), method)
+
+    steps = {
+        "earlier": lambda: Survey.open(spark, earlier_dir, method).stored_master(*columns),
+        "later": lambda: extraction.surviving(lambda: later().stored_master(*columns)),
+    }
+    return list(run_together(spark, steps).values())
+
+
+def _price_indices(extraction: Extraction, earlier_dir: str, method: Method) -> DataFrame:
+    earlier = in_scope(read_level(extraction.spark, earlier_dir, FOOD), method)
+    return extraction.surviving(
+        lambda: inflation.price_indices(earlier, _level_or_empty(extraction, FOOD))
+    )
+
+
+def _level_or_empty(extraction: Extraction, level: int) -> DataFrame:
+    loaded = extraction.levels([level])
+    return loaded[level] if loaded else local_table(extraction.spark, [], extraction.schema(level))
+
+
 def _archive(spark: SparkSession, data_dir: str, named_files: Mapping[int, str]) -> Extraction:
     return Extraction(ArchivedDelivery(spark, data_dir), named_files=named_files)

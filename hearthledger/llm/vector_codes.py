@@ -4,7 +4,11 @@ The codebooks are trained on all vectors by Lloyd's rounds that look only at act
 (Kaukoranta, Fränti and Nevalainen, 2000). Each part is stored with its entry and its exact distance
 from it. If that entry has not moved, no other unmoved one can be nearer, so the part is compared
 with the moved entries alone. All arithmetic is in integers, and so the codes do not depend on the
-partitioning. No vector is shuffled; a round sends only each entry's sums to the session.
+partitioning.
+
+No vector is shuffled. A round reads them once: each task adds up its parts as it assigns them, and
+only each entry's sums go to the session. Between rounds a vector is one string of bytes, which
+Spark stores and hands to Python without touching its components.
 """
 
 import math
@@ -14,16 +18,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from hearthledger.llm.arrays import columns, flat_bytes
+from hearthledger.llm.arrays import binary_array, flat_bytes, offsets_of
 from hearthledger.sources.scratch import Succession
 
 # The most numbers in all codebooks together, which every task is sent.
 CODEBOOK_NUMBERS = 2**22
 PARTS_AT_ONCE = 1024
-UNASSIGNED = -1
+# Every component whose errors fit 64 bits fits this type.
+COMPONENT = np.dtype("<i4")
 
 
 class Codebooks(NamedTuple):
@@ -63,7 +70,7 @@ class Codebooks(NamedTuple):
             raise ValueError("The table does not hold exactly one whole set of codebooks")
         _check_range(shape, largest=0)
         rows = table.toArrow().sort_by([("part", "ascending"), ("entry", "ascending")])
-        entries = _matrix(rows["components"].combine_chunks(), shape[2])
+        entries = rows["components"].combine_chunks().flatten().to_numpy()
         return cls(entries.reshape(shape), rows["scale"][0].as_py())
 
 
@@ -91,7 +98,7 @@ def compress_vectors(
     if not 1 <= entries <= 256 or min(parts, scale) < 1 or rounds < 0:
         raise ValueError("Use 1 to 256 entries, a positive scale and parts, and no negative rounds")
     states = Succession()
-    state = states.store(_scaled(vectors, scale, carry))
+    state = states.store(_first_state(vectors, parts, scale, carry))
     length, largest = _extent(state)
     shape = (parts, entries, max(math.ceil(length / parts), 1))
     _check_range(shape, largest)
@@ -100,15 +107,16 @@ def compress_vectors(
     for _ in range(rounds):
         if not moved.any():
             break
-        state = states.store(_assigned(state, book, moved))
-        previous, book = book, _means(state, book)
-        moved = (book != previous).any(axis=2)
+        stored = states.store(_assigned_with_sums(state, book, moved))
+        previous, book = book, _means(stored, book)
+        state, moved = stored.dropna(subset="vec_id").drop("sums"), (book != previous).any(axis=2)
     return _coded(_assigned(state, book, moved)), Codebooks(book, scale)
 
 
 def encode_vectors(vectors: DataFrame, books: Codebooks, carry: Sequence[str] = ()) -> DataFrame:
     """Code further vectors with trained codebooks. Rows are treated as in `compress_vectors`."""
-    state, (parts, entries, width) = _scaled(vectors, books.scale, carry), books.entries.shape
+    parts, entries, width = books.entries.shape
+    state = _first_state(vectors, parts, books.scale, carry)
     length, largest = _extent(state)
     if length > parts * width or not entries:
         raise ValueError("The codebooks are empty, or were trained on shorter vectors")
@@ -124,7 +132,7 @@ def reassign(
     moved: np.ndarray,
 ) -> None:
     """Bring the `codes` and `distances` of one part position up to date after entries `moved`."""
-    rescans = (codes == UNASSIGNED) | moved[codes]
+    rescans = moved[codes]
     codes[rescans], distances[rescans] = nearest_entries(points[rescans], book)
     settled, active = np.flatnonzero(~rescans), np.flatnonzero(moved)
     if len(active):
@@ -147,21 +155,37 @@ def nearest_entries(points: np.ndarray, book: np.ndarray) -> tuple[np.ndarray, n
     return nearest, ((points - book[nearest]) ** 2).sum(axis=1)
 
 
-def _scaled(vectors: DataFrame, scale: int, carry: Sequence[str]) -> DataFrame:
-    """The usable vectors as integers. Those beyond any range are held at 2^62, to be refused."""
-    is_finite = "forall(embedding, x -> ifnull(abs(x) < double('inf'), false))"
-    whole = f"floor(greatest(least(double(x) * {int(scale)}, {2**62}), {-(2**62)}))"
-    return vectors.where(f"vec_id IS NOT NULL AND {is_finite}").select(
+def _first_state(vectors: DataFrame, parts: int, scale: int, carry: Sequence[str]) -> DataFrame:
+    """The usable vectors as integers. Any first `code` will do, as all entries count as moved."""
+    given = vectors.dropna(subset=["vec_id", "embedding"]).select(
         F.col("vec_id").cast("long"),
-        F.expr(f"transform(embedding, x -> {whole}) AS components"),
+        F.col("embedding").cast("array<double>"),
         *([F.struct(*carry).alias("carried")] if carry else []),
     )
+    schema = given.drop("embedding").schema.add("components", "binary").add("largest", "double")
+    unassigned = {"code": F.lit(bytes(parts)), "distances": F.lit([0] * parts).cast("array<long>")}
+    return given.mapInArrow(partial(_scale_batches, scale=scale), schema).withColumns(unassigned)
+
+
+def _scale_batches(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[pa.RecordBatch]:
+    """Pack the finite vectors. The `largest` magnitude shows those that do not fit."""
+    limit = np.iinfo(COMPONENT).max
+    for batch in filter(len, batches):
+        values = batch["embedding"].flatten().to_numpy(zero_copy_only=False)
+        offsets = offsets_of(batch["embedding"].value_lengths().to_numpy())
+        whole = np.floor(np.where(np.isinf(values), np.nan, values.clip(-limit, limit)) * scale)
+        largest = np.maximum.reduceat(np.append(np.abs(whole), 0), offsets[:-1])
+        largest[np.diff(offsets) == 0] = 0
+        numbers = np.nan_to_num(whole).clip(-limit, limit).astype(COMPONENT)
+        components = binary_array(numbers.tobytes(), offsets * COMPONENT.itemsize)
+        packed = batch.drop_columns("embedding").append_column("components", components)
+        yield packed.append_column("largest", pa.array(largest)).filter(~np.isnan(largest))
 
 
 def _extent(state: DataFrame) -> tuple[int, int]:
     """The greatest length of a vector, and the greatest magnitude of a component."""
-    measures = ("size(components)", "greatest(array_max(components), -array_min(components))")
-    return state.selectExpr(*(f"ifnull(max({measure}), 0)" for measure in measures)).first()
+    size, largest = state.agg(F.max(F.length("components")), F.max("largest")).fillna(0).first()
+    return size // COMPONENT.itemsize, int(largest)
 
 
 def _check_range(shape: tuple[int, int, int], largest: int) -> None:
@@ -177,62 +201,83 @@ def _first_entries(state: DataFrame, shape: tuple[int, int, int]) -> np.ndarray:
     # The ids come first, so that tasks do not each send their own smallest vectors.
     last_id = state.select("vec_id").orderBy("vec_id").limit(entries).agg(F.max("vec_id"))
     first = state.where(F.col("vec_id") <= last_id.first()[0]).select("vec_id", "components")
-    lists = first.orderBy("vec_id", "components").limit(entries).toArrow()["components"]
-    vectors = _matrix(lists.combine_chunks(), parts * width)
+    packed = first.orderBy("vec_id", "components").limit(entries).toArrow()["components"]
+    vectors = _unpacked(packed, parts * width, COMPONENT)
     return vectors.reshape(-1, parts, width).swapaxes(0, 1).copy()
 
 
 def _assigned(state: DataFrame, book: np.ndarray, moved: np.ndarray) -> DataFrame:
-    """The rows with the current `codes` and `distances` of their parts."""
-    if "codes" not in state.columns:
-        unassigned = F.array_repeat(F.lit(UNASSIGNED).cast("long"), len(book))
-        state = state.withColumns({"codes": unassigned, "distances": unassigned})
+    """The rows with their current `code`, and the `distances` of their parts."""
     return state.mapInArrow(partial(_assign_batches, book=book, moved=moved), state.schema)
 
 
+def _assigned_with_sums(state: DataFrame, book: np.ndarray, moved: np.ndarray) -> DataFrame:
+    """As `_assigned`, with one more row per task that holds nothing but its `sums`.
+
+    They are written with the task's vectors, so a task that is run again still counts once.
+    """
+    return state.mapInArrow(
+        lambda batches: _with_sums(_assign_batches(batches, book, moved), book.shape),
+        state.schema.toNullable().add("sums", ArrayType(LongType())),
+    )
+
+
 def _assign_batches(
     batches: Iterator[pa.RecordBatch], book: np.ndarray, moved: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     parts, _, width = book.shape
     for batch in filter(len, batches):
-        points = _matrix(batch["components"], parts * width).reshape(-1, parts, width)
-        codes, distances = (_matrix(batch[name], parts) for name in ("codes", "distances"))
+        points = _unpacked(batch["components"], parts * width, COMPONENT).reshape(-1, parts, width)
+        codes = _unpacked(batch["code"], parts, np.uint8)
+        distances = np.array(batch["distances"].flatten()).reshape(-1, parts)
         for part in range(parts):
             reassign(points[:, part], codes[:, part], distances[:, part], book[part], moved[part])
-        updated = [*batch.columns[:-2], _lists(codes), _lists(distances)]
+        updated = [*batch.columns[:-2], _packed(codes.astype(np.uint8)), _lists(distances)]
         yield pa.record_batch(updated, batch.column_names)
 
 
-def _means(state: DataFrame, book: np.ndarray) -> np.ndarray:
-    """Move each used entry to the floor of its parts' mean. The sums are as many as its numbers."""
-    parts, _, width = book.shape
-    padded = f"components || array_repeat(0L, {parts * width} - size(components))"
-    sums = (
-        state.selectExpr("codes", f"posexplode({padded}) AS (place, component)")
-        .groupBy("place", F.expr(f"codes[int(place DIV {width})] AS entry"))
-        .agg(F.sum("component").alias("total"), F.count("*").alias("members"))
-    )
-    places, entries, totals, members = columns(sums.toArrow(), *sums.columns)
-    means = book.copy()
-    means[places // width, entries, places % width] = totals // members
-    return means
+def _with_sums(
+    batches: Iterator[pa.RecordBatch], shape: tuple[int, int, int]
+) -> Iterator[pa.RecordBatch]:
+    """The batches, then a row with each entry's sum of every component and its number of parts."""
+    parts, entries, width = shape
+    sums, batch = np.zeros(parts * entries * (width + 1), np.int64), None
+    for batch in batches:
+        points = _unpacked(batch["components"], parts * width, COMPONENT).reshape(-1, width)
+        owners = np.arange(parts) * entries + _unpacked(batch["code"], parts, np.uint8)
+        places = owners.reshape(-1, 1) * (width + 1) + np.arange(width + 1)
+        np.add.at(sums, places.ravel(), np.insert(points, width, 1, axis=1).ravel())
+        yield batch.append_column("sums", pa.nulls(len(batch), pa.list_(pa.int64())))
+    if batch is not None:
+        yield batch.take(pa.nulls(1, pa.int64())).append_column("sums", _lists(sums[None]))
+
+
+def _means(stored: DataFrame, book: np.ndarray) -> np.ndarray:
+    """Add up the tasks' sums, and move each used entry to the floor of its parts' mean."""
+    parts, entries, width = book.shape
+    added = stored.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total"))
+    sums = added.toArrow().sort_by("pos")["total"].to_numpy().reshape(parts, entries, width + 1)
+    totals, members = sums[..., :-1], sums[..., -1:]
+    return np.floor_divide(totals, members, out=book.copy(), where=members > 0)
 
 
 def _coded(state: DataFrame) -> DataFrame:
-    code = F.expr("unhex(array_join(transform(codes, code -> lpad(hex(code), 2, '0')), ''))")
-    error = F.expr("aggregate(distances, 0L, (total, distance) -> total + distance)")
-    coded = state.withColumns({"code": code, "error": error})
-    return coded.select("vec_id", "code", "error", *{"carried"} & set(state.columns))
+    error = "aggregate(distances, 0L, (total, distance) -> total + distance) AS error"
+    return state.selectExpr("vec_id", "code", error, *{"carried"} & set(state.columns))
 
 
-def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """One row for each list, filled up with zeros."""
-    matrix = np.zeros((len(lists), width), np.int64)
-    filled = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
-    matrix[filled] = lists.flatten().to_numpy()
+def _unpacked(packed: pa.Array, width: int, number: DTypeLike) -> np.ndarray:
+    """One row for each string of numbers, filled up with zeros."""
+    data, offsets = flat_bytes(packed)
+    numbers, matrix = data.view(number), np.zeros((len(packed), width), np.int64)
+    matrix[np.arange(width) < np.diff(offsets)[:, None] // numbers.itemsize] = numbers
     return matrix
 
 
+def _packed(rows: np.ndarray) -> pa.Array:
+    return binary_array(rows.tobytes(), np.arange(len(rows) + 1) * rows[0].nbytes)
+
+
 def _lists(rows: np.ndarray) -> pa.Array:
     offsets = np.arange(len(rows) + 1) * math.prod(rows.shape[1:])
     return pa.ListArray.from_arrays(offsets, rows.ravel())

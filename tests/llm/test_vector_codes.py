@@ -63,6 +63,14 @@ def test_against_plain_lloyd(spark, rows, parts, entries):
     assert (rows_of(coded), books.entries.tolist()) == plain_lloyd(rows, parts, entries)
 
 
+def test_sums_cover_every_batch_of_every_task(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = random_vectors(300, 4, np.linspace(-1, 1, 999).tolist())
+    vectors = documents(spark, rows + UNUSABLE, VECTOR).repartition(11, "label")
+    coded, books = compress_vectors(vectors, parts=2, entries=8)
+    assert (rows_of(coded), books.entries.tolist()) == plain_lloyd(rows, 2, 8)
+
+
 def test_settled_parts_meet_only_the_moved_entries(monkeypatch):
     met, nearest_entries = [], vector_codes.nearest_entries
 
@@ -118,9 +126,16 @@ def test_the_report_sums_errors_by_label_with_nulls_together(spark, tmp_path):
     assert rows_of(embedding_codes(spark, str(tmp_path))) == expected
 
 
-def test_components_whose_errors_would_overflow_are_refused(spark):
+@pytest.mark.parametrize("vector", [[-1e30] * 4, [1e308], [2.0**21]])
+def test_components_whose_errors_would_overflow_are_refused(spark, vector):
     with pytest.raises(ValueError, match="lower the scale"):
-        compress_vectors(documents(spark, [(1, [-1e30] * 4, 0)], VECTOR))
+        compress_vectors(documents(spark, [(1, vector, 0)], VECTOR), parts=len(vector))
+
+
+def test_the_largest_allowed_components_keep_exact_errors(spark):
+    rows = [(1, [-1.48e6], 0), (2, [], 0), (3, [1.48e6], 0)]
+    coded, books = compress_vectors(documents(spark, rows + UNUSABLE, VECTOR), 1, 1, rounds=0)
+    assert (rows_of(coded), books.entries.tolist()) == plain_lloyd(rows, 1, 1, rounds=0)
 
 
 @pytest.mark.parametrize("rows", [[], UNUSABLE])

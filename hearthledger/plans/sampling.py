@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger import monitoring
 from hearthledger.method import STANDARD, Method
-from hearthledger.operators import audits, sampling, third_visit
+from hearthledger.operators import allocation, audits, sampling, third_visit
 from hearthledger.operators.capping import winsorize
 from hearthledger.operators.grouping import stack
 from hearthledger.operators.raking import rake
@@ -28,6 +28,22 @@ def mpce_standard_errors(
     return sampling.mean_standard_errors(mart)
 
 
+def fsu_allocation(
+    spark: SparkSession,
+    data_dir: str,
+    method: Method = STANDARD,
+    budget_ratio: float = 1.0,
+    min_fsus: int = 2,
+) -> DataFrame:
+    """Deal the next wave's FSUs to the strata so that each sector's MPCE is most precise.
+
+    The plan serves the national means; raise `min_fsus` to protect those of small states. Spreads
+    that were measured on few FSUs are noisy, and then the gain will be less than promised.
+    """
+    mart = Survey.open(spark, data_dir, method).capped(*sampling.CLUSTER, "final_weight")
+    return allocation.allocate(allocation.stratum_spreads(mart), budget_ratio, min_fsus)
+
+
 def half_sample_agreement(
     spark: SparkSession, data_dir: str, method: Method = STANDARD
 ) -> DataFrame:

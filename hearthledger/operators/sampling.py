@@ -84,6 +84,7 @@ def bootstrap_shares(
 
     Each replicate draws n - 1 of a stratum's n FSUs with replacement. The FSUs are numbered, and
     all but the last make one draw each, so even the largest stratum is resampled in parallel.
+    Nothing that grows with the FSUs is broadcast.
     """
     columns = [category.share_column for category in categories]
     totals = materialize(scaled_totals(category_mart, [*CLUSTER, "mpce_quintile"], categories))
@@ -98,8 +99,10 @@ def bootstrap_shares(
         .select(*STRATUM, "position", "replicate")
     )
     rescale = "group_size / greatest(group_size - 1, 1)"
+    units = totals.join(numbered.hint("merge"), list(CLUSTER))
+    # The planner does not count the replicates, so it would take the draws for a small table.
     resampled = (
-        draws.join(totals.join(numbered, list(CLUSTER)), [*STRATUM, "position"])
+        draws.join(units.hint("merge"), ["position", *STRATUM])
         .groupBy(*SEGMENT, "replicate")
         .agg(*named({name: total(f"{name} * {rescale}") for name in columns}))
     )

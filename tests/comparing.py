@@ -1,6 +1,7 @@
 """Comparing Spark results with expected rows."""
 
 import io
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -53,6 +54,13 @@ def plan_of(frame) -> str:
     return text.getvalue()
 
 
+def rows_moved(frame, kind: str = "Shuffle") -> float:
+    """Run a query, and add up the rows of its exchanges of one kind: Shuffle or Broadcast."""
+    frame.collect()
+    counts = re.findall(rf"{kind}QueryStage .*rowCount=([\d.E+]+)", plan_of(frame))
+    return sum(map(float, counts))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthledger.functions.aggregates import total, weighted_mean
 from hearthledger.operators.grouping import stack
 from hearthledger.operators.joins import null_safe_join
+from hearthledger.operators.screening import screen
 from hearthledger.schema import KEY, LINE_KEY, SPEND_TYPES
 
 REVISION_COLUMNS = ("revision_id", "change_type", "edited_at", *SPEND_TYPES)
@@ -30,11 +31,14 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 def apply_winners(spend: DataFrame, winners: DataFrame) -> DataFrame:
     """Spend lines after the winning revisions, each with the `revision_id` that wrote it, if any.
 
-    An upsert replaces all rows of its line by one, and a delete removes them.
+    An upsert replaces all rows of its line by one, and a delete removes them. Only the lines that
+    may have a winner are shuffled. Both tables are read more than once.
     """
-    untouched = null_safe_join(spend, winners.selectExpr(*LINE_KEY), LINE_KEY, "left_anti")
+    edited = winners.selectExpr(*LINE_KEY)
+    candidates, untouched = screen(spend, edited, LINE_KEY)
+    cleared = null_safe_join(candidates, edited.hint("merge"), LINE_KEY, "left_anti")
     upserts = winners.where("change_type = 'upsert'")
-    return stack([untouched, upserts]).selectExpr(*SPEND_TYPES, "revision_id")
+    return stack([untouched, cleared, upserts]).selectExpr(*SPEND_TYPES, "revision_id")
 
 
 def quintile_moves(before: DataFrame, after: DataFrame) -> DataFrame:

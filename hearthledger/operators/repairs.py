@@ -9,6 +9,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.operators.gathering import PART, gather_households
 from hearthledger.schema import KEY, SHORT_KEY
 from hearthledger.sources.scratch import materialize
 
@@ -18,10 +19,12 @@ TALLIES = ("changed", "removed")
 def repair_codes(level: DataFrame) -> DataFrame:
     """Trim and upper-case the questionnaire code, then keep one copy of equal rows."""
     code = F.translate(F.trim("questionnaire_no"), string.ascii_lowercase, string.ascii_uppercase)
+    recoded = {"misspelt": code != F.col("questionnaire_no"), "questionnaire_no": code}
     return (
-        level.withColumns({"misspelt": code != F.col("questionnaire_no"), "questionnaire_no": code})
-        .groupBy(*level.columns)
+        gather_households(level.withColumns(recoded), level.columns)
+        .groupBy(*level.columns, PART)
         .agg(F.count_if("misspelt").alias("changed"), F.expr("count(*) - 1 AS removed"))
+        .drop(PART)
     )
 
 

@@ -11,6 +11,7 @@ from hearthledger.functions.spend import section_major, summary_item
 from hearthledger.functions.sql_text import literal, one_of
 from hearthledger.method import QUESTIONNAIRES, SECTIONS, STANDARD, Method
 from hearthledger.operators.expenditure import Measures, list_households, visit_mean
+from hearthledger.operators.gathering import PART, gather_households
 from hearthledger.operators.grouping import stack
 from hearthledger.operators.quantiles import exact_quantiles
 from hearthledger.schema import HOUSEHOLDS, KEY, LEVEL_GRAINS, SHORT_KEY, quoted
@@ -194,7 +195,7 @@ def benchmark_gaps(stages: Mapping[str, DataFrame], method: Method = STANDARD) -
 def level_keys(levels: Mapping[int, DataFrame]) -> DataFrame:
     """Per level: its households against those of level 1, and its copies and conflicting rows.
 
-    Each level is scanned once and none is joined. Within a short key, hashes tell households,
+    Each row is shuffled once and no level is joined. Within a short key, hashes tell households,
     grains and rows apart. Ever coarser aggregates find the levels that hold a household, as bits.
     """
 
@@ -227,15 +228,16 @@ def level_keys(levels: Mapping[int, DataFrame]) -> DataFrame:
             *SHORT_KEY,
             key_hash(KEY).alias("household"),
             F.lit(no).alias("level"),
-            key_hash([*SHORT_KEY, *LEVEL_GRAINS[no]]).alias("grain"),
+            (key_hash(LEVEL_GRAINS[no]) if LEVEL_GRAINS[no] else F.lit(0)).alias("grain"),
             key_hash(table.columns).alias("version"),
         )
         for no, table in levels.items()
     )
     return (
-        rows.groupBy(*rows.columns)
+        gather_households(rows, ["household", "level", "grain"])
+        .groupBy(*rows.columns, PART)
         .count()
-        .groupBy(*rows.drop("version").columns)
+        .groupBy(*rows.drop("version").columns, PART)
         .agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
         .groupBy(*SHORT_KEY, "household")
         .agg(F.expr("bit_or(1 << level) AS levels"), *map(F.expr, repeats))

@@ -4,15 +4,25 @@ The survey records no prices, and what a household pays also reflects the qualit
 So the price of a food is the median paid in the household's village or urban block.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthledger.operators.distribution import RURAL_OR_URBAN
-from hearthledger.operators.joins import with_households
+from hearthledger.operators.gathering import tasks_for
+from hearthledger.operators.joins import null_safe_join, with_households
 from hearthledger.operators.ordered import running_totals
+from hearthledger.sources.scratch import stored_lookup
 
 LEAST_VARIANCE = 1e-6
 MOST_SQUARED_CORRELATION = 0.99
+# The most food lines of one FSU that a task ranks.
+LINES_IN_TASK = 50_000
+
+QUANTITY, VALUE = "total_consumption_quantity", "total_consumption_value_rs"
+FSU = ("fsu_serial_no", "sector")
+MARKET = (*FSU, "item_code")
+# p, m and y stand for the logarithms of the price, of MPCE and of the quantity per head.
+TERMS = {"w": "1", "m": "m", "y": "y", "mm": "m * m", "my": "m * y"}
 
 
 def price_elasticities(master: DataFrame, food: DataFrame) -> DataFrame:
@@ -20,36 +30,25 @@ def price_elasticities(master: DataFrame, food: DataFrame) -> DataFrame:
 
     The slopes are null where a regressor hardly varies, or both vary together. The sums of the fit
     travel with the unit values through the search for the medians, so no line is joined twice.
+    An ordinary FSU is ranked within one task, and a crowded one in range slices. Both tables are
+    read more than once.
     """
-    market, item = ["sector", "fsu_serial_no", "item_code"], ["sector", "item_code"]
-    quantity, value = "total_consumption_quantity", "total_consumption_value_rs"
+    item = ["sector", "item_code"]
     households = master.where(f"{RURAL_OR_URBAN} AND final_weight > 0 AND mpce > 0")
-    lines = food.where(f"item_code IS NOT NULL AND {quantity} > 0 AND {value} > 0")
-    # p, m and y stand for the logarithms of the price, of MPCE and of the quantity per head.
-    terms = {"w": "1", "m": "m", "y": "y", "mm": "m * m", "my": "m * y"}
-    unit_values = (
-        with_households(lines, households, "mpce", "household_size")
-        .selectExpr("*", "ln(mpce) AS m", f"ln({quantity} / household_size) AS y")
-        .groupBy(*market, F.expr(f"{value} / {quantity} AS paid"))
-        .agg(
-            F.sum("listings").alias("lines"),
-            *(F.expr(f"sum(weight * {term}) AS {name}") for name, term in terms.items()),
-        )
-    )
-    lower, upper = (
-        f"max(IF(lines_before <= {rank}, paid, NULL))"
-        for rank in ("(lines_total - 1) DIV 2", "lines_total DIV 2")
-    )
-    markets = (
-        running_totals(unit_values, market, ["paid"], ["lines"])
-        .groupBy(*market)
-        .agg(
-            F.expr(f"ln(({lower} + {upper}) / 2) AS p"),
-            *(F.sum(name).alias(name) for name in ("lines", *terms)),
-        )
-    )
+    lines = food.where(f"item_code IS NOT NULL AND {QUANTITY} > 0 AND {VALUE} > 0")
+    sizes = lines.groupBy(*FSU).count()
+    crowded = stored_lookup(sizes.where(F.col("count") > LINES_IN_TASK).drop("count"))
 
-    sums = {name: name for name in terms} | {"p": "p * w", "pp": "p * p * w"}
+    def purchases(how: str) -> DataFrame:
+        sides = (null_safe_join(rows, crowded, FSU, how) for rows in (lines, households))
+        return with_households(*sides, "mpce", "household_size")
+
+    tasks = tasks_for(food.sparkSession, lines.count())
+    markets = _market_sums(_ranked_in_tasks(purchases("left_anti"), tasks))
+    if not crowded.isEmpty():
+        markets = markets.unionByName(_market_sums(_ranked_in_slices(purchases("left_semi"))))
+
+    sums = {name: name for name in TERMS} | {"p": "p * w", "pp": "p * p * w"}
     sums |= {"pm": "p * m", "py": "p * y"}
     covariances = (f"{a}{b} - {a} * {b} AS {a}{b}" for a, b in ("pp", "mm", "pm", "py", "my"))
     solvable = (
@@ -70,3 +69,42 @@ def price_elasticities(master: DataFrame, food: DataFrame) -> DataFrame:
             f"(my * pp - py * pm) / {determinant} AS spend_elasticity",
         )
     )
+
+
+def _unit_values(purchases: DataFrame) -> DataFrame:
+    """What each purchase `paid` per unit, the `lines` it stands for, and its weighted `TERMS`."""
+    logs = purchases.selectExpr("*", "ln(mpce) AS m", f"ln({QUANTITY} / household_size) AS y")
+    terms = (f"weight * {term} AS {name}" for name, term in TERMS.items())
+    return logs.selectExpr(*MARKET, f"{VALUE} / {QUANTITY} AS paid", "listings AS lines", *terms)
+
+
+def _ranked_in_tasks(purchases: DataFrame, tasks: int) -> DataFrame:
+    """Unit values with the `lines_before` them in their market, and its `lines_total`."""
+    market = Window.partitionBy(*MARKET).orderBy("paid")
+    so_far = market.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = market.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The terms are derived after the shuffle: the recorded amounts are fewer and compress better.
+    return _unit_values(purchases.repartition(tasks, *FSU)).select(
+        "*",
+        (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before"),
+        F.sum("lines").over(whole).alias("lines_total"),
+    )
+
+
+def _ranked_in_slices(purchases: DataFrame) -> DataFrame:
+    """As `_ranked_in_tasks`, for markets of any size. Equal unit values are merged."""
+    sums = (F.sum(name).alias(name) for name in ("lines", *TERMS))
+    merged = _unit_values(purchases).groupBy(*MARKET, "paid").agg(*sums)
+    return running_totals(merged, MARKET, ["paid"], ["lines"])
+
+
+def _market_sums(ranked: DataFrame) -> DataFrame:
+    """Per market: the logarithm `p` of its median unit value, its `lines` and its `TERMS`."""
+    lower, upper = (
+        f"max(IF(lines_before <= {rank}, paid, NULL))"
+        for rank in ("(lines_total - 1) DIV 2", "lines_total DIV 2")
+    )
+    return ranked.groupBy(*MARKET).agg(
+        F.expr(f"ln(({lower} + {upper}) / 2) AS p"),
+        *(F.sum(name).alias(name) for name in ("lines", *TERMS)),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.aggregates import named, only_value, total, weighted_mean
+from hearthledger.operators.gathering import gather_households
 from hearthledger.operators.grouping import stack
 from hearthledger.operators.joins import attach, with_households
 from hearthledger.schema import DURABLES, FOOD, KEY, PERSONS, PROFILES, SEGMENT, payload_types
@@ -30,8 +31,8 @@ def wide_households(mart: DataFrame, levels: Mapping[int, DataFrame]) -> DataFra
     """Every mart row with its profile and summaries of its members, food and durables.
 
     Exact repeats count once, and conflicting answers are unknown. A level's columns are all null
-    for a household without rows there. Each level is reduced to one row per key before it is
-    joined, so no join multiplies rows.
+    for a household without rows there. Each level is reduced to one row per key in a single
+    shuffle before it is joined, so no join multiplies rows.
     """
     is_head = "relation_to_head_code = '1'"
     items = F.expr("BIGINT(size(collect_set(item_code)))")
@@ -52,9 +53,11 @@ def wide_households(mart: DataFrame, levels: Mapping[int, DataFrame]) -> DataFra
     answers = {name: only_value(name) for name in payload_types(PROFILES)}
     wide = mart
     for level, figures in summaries.items():
-        wide = attach(wide, levels[level].distinct().groupBy(*KEY).agg(*named(figures)))
-    # The widest level comes last, so that its columns are shuffled once.
-    wide = attach(wide, levels[PROFILES].groupBy(*KEY).agg(*named(answers)))
+        rows = gather_households(levels[level], levels[level].columns).distinct()
+        wide = attach(wide, rows.groupBy(*KEY).agg(*named(figures)))
+    # The widest level comes last, so that no further join shuffles its columns.
+    profiles = gather_households(levels[PROFILES], levels[PROFILES].columns)
+    wide = attach(wide, profiles.groupBy(*KEY).agg(*named(answers)))
     return wide.select(*mart.columns, *answers, *(name for of in summaries.values() for name in of))
 
 
